@@ -1,0 +1,19 @@
+"""Expressions that test several columns or rules at once."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_filled(columns: Iterable[str]) -> Column:
+    """True where none of ``columns`` is null. Empty text is a value."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The names of the true conditions, in order and joined by commas; null if none is true."""
+    names = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+    return F.nullif(names, F.lit(""))

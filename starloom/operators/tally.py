@@ -1,0 +1,51 @@
+"""Exact modes, medians and distinct counts for groups of any size, from one pass over the rows.
+
+These statistics cannot be merged from partial results the way a sum can, and Spark's ``mode``
+holds all of a group's distinct values in one task. ``tally`` instead counts every value under its
+own shuffle key. The aggregates below then reduce those counts, grouped by the same keys.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def tally(
+    rows: DataFrame, keys: Sequence[str], facets: Sequence[Sequence[str]], **partials: Column
+) -> DataFrame:
+    """Count the ``occurrences`` of each facet's values within each group of ``keys``.
+
+    A facet is a set of columns that no other facet uses; in a result row the columns of all other
+    facets are null. ``partials`` are further aggregates, such as sums. They are filled in the rows
+    of the first facet only, so every input row reaches them once.
+    """
+    counted = [name for facet in facets for name in facet]
+    in_first_facet = F.grouping(counted[0]) == 0
+    return rows.groupingSets([[*keys, *facet] for facet in facets], *keys, *counted).agg(
+        F.count("*").alias("occurrences"),
+        *(F.when(in_first_facet, partial).alias(name) for name, partial in partials.items()),
+    )
+
+
+def most_frequent(name: str) -> Column:
+    """The value that occurs most often, the lowest one on a tie. Its facet is this column alone."""
+    return F.min_by(name, F.when(F.isnotnull(name), F.struct(-F.col("occurrences"), name)))
+
+
+def highest_frequency(name: str) -> Column:
+    """How often the ``most_frequent`` value occurs."""
+    return F.max(F.when(F.isnotnull(name), F.col("occurrences")))
+
+
+def distinct_values(name: str) -> Column:
+    """The number of different non-null values. Their facet is this column alone."""
+    return F.count(name)
+
+
+def median(name: str) -> Column:
+    """The interpolated median of a column with a narrow range of values, such as days.
+
+    Memory per group is one counter for each different value, whatever the number of rows.
+    """
+    return F.percentile(name, 0.5, F.col("occurrences"))
