@@ -10,36 +10,46 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import calendar_months_between, created_month, period_label
 from starloom.functions.money import money_or_zero, total_money
 from starloom.model import MONEY_TOTAL
-from starloom.operators.tally import distinct_values, highest_frequency, most_frequent, tally
+from starloom.operators.modes import most_counted
 
 
 def lifetime_summary(customers: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each customer's whole history in one row, also for those who never ordered."""
     orders = facts.join(products.select("product_id", "product_price"), "product_id", "left")
-    counts = tally(
-        orders.withColumn("month", created_month()),
-        ["customer_id"],
-        [("month",), ("craftsman_id",)],
-        orders=F.count("*"),
-        money=F.sum("product_price"),
-        first_date=F.min("order_created_date"),
-        last_date=F.max("order_created_date"),
-    )
-    histories = counts.groupBy("customer_id").agg(
-        F.sum("orders").alias("count_order"),
-        F.sum("money").alias("customer_money"),
-        F.min("first_date").alias("first_order_date"),
-        F.max("last_date").alias("last_order_date"),
-        distinct_values("month").alias("active_months"),
-        distinct_values("craftsman_id").alias("count_craftsman"),
-        most_frequent("craftsman_id").alias("popular_craftsman_id"),
-        highest_frequency("craftsman_id").alias("popular_craftsman_orders"),
+    histories = (
+        orders.groupBy("customer_id", "craftsman_id")
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("product_price").alias("money"),
+            F.min("order_created_date").alias("first_date"),
+            F.max("order_created_date").alias("last_date"),
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.sum("count").alias("orders"),
+            F.sum("money").alias("money"),
+            F.min("first_date").alias("first_order_date"),
+            F.max("last_date").alias("last_order_date"),
+            F.count("*").alias("craftsmen"),
+            most_counted("craftsman_id").alias("popular_craftsman_id"),
+            F.max("count").alias("most_orders"),
+        )
     )
+    months = facts.groupBy("customer_id").agg(F.count_distinct(created_month()).alias("months"))
     return (
-        customers.select("customer_id")
-        .join(histories, "customer_id", "left")
-        .withColumn("customer_money", money_or_zero("customer_money"))
-        .fillna(0, ["count_order", "active_months", "count_craftsman", "popular_craftsman_orders"])
+        customers.join(histories, "customer_id", "left")
+        .join(months, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.zeroifnull("orders").alias("count_order"),
+            money_or_zero("money").alias("customer_money"),
+            "first_order_date",
+            "last_order_date",
+            F.zeroifnull("months").alias("active_months"),
+            F.zeroifnull("craftsmen").alias("count_craftsman"),
+            "popular_craftsman_id",
+            F.zeroifnull("most_orders").alias("popular_craftsman_orders"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_money
-from starloom.functions.predicates import all_filled, names_that_hold
+from starloom.functions.rows import all_filled, digest, names_that_hold
 from starloom.model import DIMENSIONS, F_ORDER, MEMBER_KEYS, MONEY, MONEY_TOTAL, ORDER_KEY, TEXT
 from starloom.operators.combine import join_summary, union_all
 from starloom.operators.merge import conflicting_keys
@@ -123,19 +123,20 @@ def reconcile_source(source: Source, extracts: Extracts) -> DataFrame:
 
 def overlap_of_sources(records: DataFrame) -> DataFrame:
     """Per set of sources, the orders that exactly this set delivers, and how many disagree."""
-    delivered = [F.bool_or(F.col("source") == source.name).alias(source.name) for source in SOURCES]
-    sources = names_that_hold({source.name: F.bool_or(source.name) for source in SOURCES})
+    delivers = {source.name: F.bool_or(F.col("source") == source.name) for source in SOURCES}
+    state = F.struct(*F_ORDER.attributes)
     return (
         records.where(all_filled(ORDER_KEY))
-        .groupBy(*ORDER_KEY, *F_ORDER.attributes)
-        .agg(*delivered)
-        .groupBy(*ORDER_KEY)
-        .agg(sources.alias("sources"), F.count("*").alias("states"))
+        .groupBy(digest(ORDER_KEY), "product_price")
+        .agg(
+            names_that_hold(delivers).alias("sources"),
+            (F.min(state) != F.max(state)).alias("conflicting"),
+        )
         .groupBy("sources")
         .agg(
             F.count("*").alias("n_orders"),
             total_money("product_price").alias("order_money"),
-            F.count_if(F.col("states") > 1).alias("conflicting_orders"),
+            F.count_if("conflicting").alias("conflicting_orders"),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import money_or_zero, total_money
-from starloom.functions.predicates import names_that_hold
+from starloom.functions.rows import names_that_hold
 from starloom.marts.customer_report import (
     CUSTOMER_MART,
     REPORT_COLUMNS,

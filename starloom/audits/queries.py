@@ -13,13 +13,13 @@ from starloom.audits.marts import legacy_gap
 from starloom.audits.warehouse import audit_keys, broken_references, repriced_orders
 from starloom.marts.customer_report import accepted_rows, compute_report
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
-from starloom.model import DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
+from starloom.model import D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
 from starloom.operators.combine import union_all
 from starloom.sources.records import LOOKUP_TABLES, SOURCES, read_extracts, records_by_source
 from starloom.storage.locations import read_tables
 from starloom.storage.scratch import materialize
 from starloom.table import Table
-from starloom.warehouse.star import Star, read_priced_orders
+from starloom.warehouse.star import Star
 
 
 def source_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -79,7 +79,7 @@ def warehouse_integrity(spark: SparkSession, location: str) -> DataFrame:
 
 def repriced_order_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Orders stored more than once because their price changed."""
-    return repriced_orders(read_priced_orders(spark, location))
+    return repriced_orders(*read_tables(spark, location, F_ORDER, D_PRODUCT))
 
 
 def report_variant_gap(spark: SparkSession, location: str) -> DataFrame:

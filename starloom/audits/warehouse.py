@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import all_filled
-from starloom.model import MONEY_TOTAL
-from starloom.operators.combine import union_all
+from starloom.functions.rows import all_filled
+from starloom.model import D_PRODUCT, MONEY_TOTAL
+from starloom.operators.combine import join_summary, union_all
 from starloom.operators.constraints import key_statistics
 from starloom.sources.records import SOURCES
 from starloom.table import Table
@@ -62,19 +62,25 @@ def broken_references(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -
     )
 
 
-def repriced_orders(orders: DataFrame) -> DataFrame:
+def repriced_orders(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Orders stored once per price, because a new price makes a new product.
 
-    ``orders`` are facts with their product. The last stored price is taken to be the right one, and
-    the others add up to ``excess_money``.
+    The last stored price is taken to be the right one, and the others add up to ``excess_money``.
+    Only the facts of articles that have several prices are grouped, under an id for their texts.
     """
-    shown = ("craftsman_id", "customer_id", "order_created_date", "product_name")
-    order = (*shown, "product_description")
-    price = F.col("product_price")
+    article, price = ["product_name", "product_description"], F.col("product_price")
+    products = products.where(all_filled(D_PRODUCT.natural_key))
+    repriced = (
+        products.groupBy(*article)
+        .agg(F.min("product_id").alias("article_id"), (F.min(price) < F.max(price)).alias("varies"))
+        .where("varies")
+    )
+    order = ("craftsman_id", "customer_id", "order_created_date", "product_name")
     latest_price = F.max_by(price, "order_id")
     return (
-        orders.where(all_filled([*order, "product_price"]))
-        .groupBy(*order)
+        facts.join(join_summary(products, repriced, article), "product_id")
+        .where(F.isnotnull("order_created_date"))
+        .groupBy(*order, "article_id")
         .agg(
             F.max("order_id").alias("latest_order_id"),
             F.count("*").alias("n_facts"),
@@ -83,5 +89,5 @@ def repriced_orders(orders: DataFrame) -> DataFrame:
             (F.sum(price) - latest_price).cast(MONEY_TOTAL).alias("excess_money"),
         )
         .where(F.col("n_prices") > 1)
-        .select("latest_order_id", *shown, "n_facts", "n_prices", "latest_price", "excess_money")
+        .select("latest_order_id", *order, "n_facts", "n_prices", "latest_price", "excess_money")
     )

@@ -1,11 +1,16 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_now() -> datetime:
+    """The current time as the warehouse stores it: in UTC, without a time zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def timestamp_literal(moment: date) -> Column:
     """A wall-clock timestamp; a plain date stands for the midnight that starts it."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -1,4 +1,4 @@
-"""Expressions that test several columns or rules at once."""
+"""Expressions over several columns or rules at once."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -17,3 +17,11 @@ def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, in order and joined by commas; null if none is true."""
     names = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
     return F.nullif(names, F.lit(""))
+
+
+def digest(columns: Iterable[str]) -> Column:
+    """The 32-byte SHA-256 of several values, to group on in place of long texts.
+
+    Null equals null and differs from empty text.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

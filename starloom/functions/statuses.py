@@ -9,8 +9,8 @@ CREATED, IN_PROGRESS, DELIVERY, DONE = STAGES
 OPEN_STAGES = (CREATED, IN_PROGRESS, DELIVERY)
 
 
-def status_counts(orders: Column) -> list[Column]:
-    """Aggregates: the five status counts of a report, where a row stands for ``orders`` orders.
+def status_counts() -> list[Column]:
+    """Aggregates: the five status counts of a report.
 
     An unknown status counts as not done, and a null status counts nowhere.
     """
@@ -22,7 +22,4 @@ def status_counts(orders: Column) -> list[Column]:
         "count_order_in_progress": status == IN_PROGRESS,
         "count_order_delivery": status == DELIVERY,
     }
-    return [
-        F.sum(F.when(condition, orders).otherwise(0)).alias(name)
-        for name, condition in conditions.items()
-    ]
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]

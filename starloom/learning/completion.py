@@ -3,6 +3,9 @@
 Durations are long-tailed and their causes multiply, so the model works on their logarithm: a
 linear regression on product type, season and price, plus an offset for each craftsman. The offsets
 are a table and not part of the regression, because their number grows with the marketplace.
+
+Orders equal in type, season and price band form a cell. The regression is fitted and evaluated on
+the few thousand cells, never on single orders.
 """
 
 from pyspark.ml.feature import FeatureHasher
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import days_to_complete
 from starloom.functions.statuses import DONE
+from starloom.operators.combine import join_summary
+from starloom.storage.scratch import Scratch
 
 # A craftsman's offset is averaged as if they also had this many perfectly typical orders.
 PRIOR_ORDERS = 3
@@ -23,34 +28,55 @@ def actual_days() -> Column:
 
 
 def fit_completion_model(examples: DataFrame, folder: str) -> None:
-    """Learn from orders that have a product and ``actual_days``; store the model in a new folder."""
-    examples = _with_features(examples).withColumn("label", F.log1p("actual_days"))
-    # The normal equations need a single pass over the orders.
-    regression = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    regression.save(f"{folder}/regression")
-    offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_ORDERS)
-    offsets = regression.transform(examples).groupBy("craftsman_id").agg(offset.alias("offset"))
-    offsets.write.parquet(f"{folder}/craftsman_offsets")
+    """Learn from orders with a product and ``actual_days``, and store the model in a new folder."""
+    orders, log_days = F.sum("orders"), F.sum("log_days")
+    with Scratch(examples.sparkSession) as scratch:
+        totals = scratch.materialize(
+            examples.groupBy("craftsman_id", _cell()).agg(
+                F.count("*").alias("orders"), F.sum(F.log1p("actual_days")).alias("log_days")
+            )
+        )
+        means = totals.groupBy("cell").agg(orders.alias("size"), (log_days / orders).alias("label"))
+        cells = _with_features(scratch.materialize(means))
+        regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="size").fit(cells)
+        regression.save(f"{folder}/regression")
+
+        unexplained = log_days - F.sum(F.col("prediction") * F.col("orders"))
+        offsets = (
+            totals.join(regression.transform(cells), "cell")
+            .groupBy("craftsman_id")
+            .agg((unexplained / (orders + PRIOR_ORDERS)).alias("offset"))
+        )
+        offsets.write.parquet(f"{folder}/craftsman_offsets")
 
 
 def predict_completion(orders: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_days`` to dated orders with their product, by the model in ``folder``."""
     regression = LinearRegressionModel.load(f"{folder}/regression")
     offsets = orders.sparkSession.read.parquet(f"{folder}/craftsman_offsets")
+    cells = regression.transform(_with_features(orders.select(_cell()).distinct()))
     days = F.expm1(F.col("prediction") + F.zeroifnull("offset"))
     return (
-        regression.transform(_with_features(orders))
+        join_summary(orders.select("*", _cell()), cells.select("cell", "prediction"), ["cell"])
         .join(offsets, "craftsman_id", "left")
         .select(*orders.columns, F.greatest(days, F.lit(0.0)).alias("predicted_days"))
     )
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
+def _cell() -> Column:
     price = F.col("product_price")
-    inputs = {
-        "season": F.month("order_created_date").cast("string"),
-        "log_price": F.when(price > 0, F.log1p(price)),
-        "unpriced": F.coalesce(price <= 0, F.lit(True)),
-    }
-    hasher = FeatureHasher(inputCols=["product_type", *inputs], outputCol="features", numFeatures=512)
-    return hasher.transform(orders.withColumns(inputs))
+    return F.struct(
+        "product_type",
+        F.month("order_created_date").alias("season"),
+        F.when(price > 0, F.rint(F.log1p(price) * 4) / 4).alias("log_price"),
+    ).alias("cell")
+
+
+def _with_features(cells: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(
+        inputCols=["product_type", "season", "log_price", "unpriced"],
+        categoricalCols=["season"],
+        outputCol="features",
+        numFeatures=512,
+    )
+    return hasher.transform(cells.select("*", "cell.*", F.isnull("cell.log_price").alias("unpriced")))

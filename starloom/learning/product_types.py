@@ -7,6 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.storage.scratch import Scratch
+
 # The model holds a weight per type and term, so this bounds its size.
 VOCABULARY_SIZE = 1 << 15
 
@@ -18,7 +20,9 @@ def fit_type_model(examples: DataFrame) -> PipelineModel:
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(smoothing=0.1),
     ]
-    return Pipeline(stages=stages).fit(_with_terms(examples))
+    with Scratch(examples.sparkSession) as scratch:
+        terms = scratch.materialize(_with_terms(examples).select("product_type", "terms"))
+        return Pipeline(stages=stages).fit(terms)
 
 
 def predict_types(model: PipelineModel, products: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.combine import spread
 from starloom.operators.numbering import top_per_group, with_group_position, with_position
 from starloom.storage.scratch import materialize
 
@@ -79,8 +80,9 @@ def _peer_rankings(purchases: DataFrame, customers: DataFrame, craftsmen: DataFr
 
 
 def _with_ranks(customers: DataFrame) -> DataFrame:
-    """A row for each ``rank`` from 1 to ``depth``, made in stretches so that no array grows large."""
+    """A row for each ``rank`` from 1 to ``depth``. A great depth is dealt out in stretches."""
     first, depth = F.col("first"), F.col("depth")
-    return customers.withColumn(
-        "first", F.explode(F.sequence(F.lit(1).cast("long"), depth, F.lit(_RANKS_PER_ROW)))
-    ).withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
+    starts = F.sequence(F.lit(1).cast("long"), depth, F.lit(_RANKS_PER_ROW))
+    stretch = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))
+    stretches = spread(customers.withColumn("first", F.explode(starts)), "customer_id", "first")
+    return stretches.withColumn("rank", F.explode(stretch))

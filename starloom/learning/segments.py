@@ -28,10 +28,10 @@ def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFr
     )
     today = totals.agg(F.max("last_order")).first()[0]
     customers = totals.withColumn("recency_days", F.datediff(F.lit(today), "last_order"))
-    if today is None:
+    logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
+    if customers.select(logarithms).distinct().limit(2).count() < 2:
         return customers.select("customer_id", *_MEASURES, F.lit(0).alias("segment"))
 
-    logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
     points = customers.withColumn("point", array_to_vector(logarithms))
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features").fit(points)
     points = scaler.transform(points)

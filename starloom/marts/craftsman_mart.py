@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from starloom.functions.dates import created_month
 from starloom.functions.money import craftsman_payout, rounded_to
 from starloom.marts.customer_report import BY_PERIOD
 from starloom.marts.load_log import load_log_of, log_load
-from starloom.marts.measures import monthly_measures
+from starloom.marts.measures import monthly_measures, top_category
 from starloom.model import BIGINT, MONEY, MONEY_TOTAL, TEXT
-from starloom.operators.tally import distinct_values, most_frequent
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Snapshot, TableStore
@@ -56,14 +56,17 @@ def compute_craftsman_report(star: Star) -> DataFrame:
     months = monthly_measures(
         orders,
         ["craftsman_id"],
-        counted=["product_type", "customer_id"],
-        stamp=F.greatest("load_dttm", CUSTOMER_STAMP, PRODUCT_STAMP),
-        top_product_category=most_frequent("product_type"),
-        count_customer=distinct_values("customer_id"),
+        top_product_category=top_category(),
+        last_written=F.max(F.greatest("load_dttm", CUSTOMER_STAMP, PRODUCT_STAMP)),
+    )
+    # In the same aggregation, a distinct count would split every other measure by customer too.
+    buyers = orders.groupBy("craftsman_id", created_month().alias("month")).agg(
+        F.count_distinct("customer_id").alias("count_customer")
     )
     types = CRAFTSMAN_MART.schema
     return (
-        months.withColumn("craftsman_money", craftsman_payout(F.col("turnover")))
+        months.join(buyers, ["craftsman_id", "month"])
+        .withColumn("craftsman_money", craftsman_payout(F.col("turnover")))
         .withColumns({name: rounded_to(F.col(name), types[name].dataType) for name in _ROUNDED})
         .join(star.craftsmen, "craftsman_id")
         .select(

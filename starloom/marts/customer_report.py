@@ -6,16 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from starloom.functions.dates import created_month
 from starloom.functions.money import rounded_to
-from starloom.functions.predicates import names_that_hold
-from starloom.marts.measures import monthly_measures
+from starloom.functions.rows import names_that_hold
+from starloom.marts.measures import monthly_measures, top_category
 from starloom.model import BIGINT, DATE, MONEY, TEXT
-from starloom.operators.tally import most_frequent
+from starloom.operators.modes import counted_mode, frequent_keys
+from starloom.storage.scratch import Scratch
 from starloom.table import Partitioning, Table, column
 from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP, Star
 
 BY_PERIOD = Partitioning("month", "report_period")
 
+# A customer with more orders than this has their craftsmen counted across the cluster.
+LARGE_CUSTOMER_ORDERS = 10_000
+
 
 def _required(name, kind, comment):
     return column(name, kind, comment, required=True)
@@ -63,20 +68,13 @@ def rounded_measures() -> dict[str, Column]:
     return {name: rounded_to(F.col(name), CUSTOMER_MART.schema[name].dataType) for name in _ROUNDED}
 
 
-def compute_report(star: Star) -> DataFrame:
+def compute_report(star: Star, scratch: Scratch | None = None) -> DataFrame:
     """One row per customer and month, including those that the mart cannot take.
 
     ``reasons`` names a row's missing and overflowing values and is null for a good row.
     ``last_written`` is the latest stamp among its facts and their members.
     """
-    months = monthly_measures(
-        star.sales(),
-        ["customer_id"],
-        counted=["product_type", "craftsman_id"],
-        stamp=F.greatest("load_dttm", CRAFTSMAN_STAMP, PRODUCT_STAMP),
-        top_product_category=most_frequent("product_type"),
-        popular_craftsman_id=most_frequent("craftsman_id"),
-    )
+    months = _customer_months(star, scratch or Scratch(star.facts.sparkSession))
     rounded = rounded_measures()
     required = [name for name in CUSTOMER_MART.required if name in REPORT_COLUMNS]
     violations = {f"null:{name}": F.isnull(name) for name in required} | {
@@ -93,6 +91,39 @@ def compute_report(star: Star) -> DataFrame:
     )
 
 
+def _customer_months(star: Star, scratch: Scratch) -> DataFrame:
+    """The exact measures, from one aggregation but for the top craftsman of large customers."""
+
+    def measures(sales: DataFrame, craftsman: Column) -> DataFrame:
+        return monthly_measures(
+            sales,
+            ["customer_id"],
+            top_product_category=top_category(),
+            popular_craftsman_id=F.mode(craftsman, deterministic=True),
+            last_written=F.max(F.greatest("load_dttm", CRAFTSMAN_STAMP, PRODUCT_STAMP)),
+        )
+
+    large = scratch.materialize(frequent_keys(star.facts, "customer_id", LARGE_CUSTOMER_ORDERS))
+    if large.isEmpty():
+        return measures(star.sales(), F.col("craftsman_id"))
+
+    facts = star.facts.join(large.withColumn("large", F.lit(True)), "customer_id", "left")
+    sales = star._replace(facts=facts).sales()
+    # Inside a struct the null month of undated orders joins like any other.
+    group = F.struct("customer_id", "month")
+    of_large = counted_mode(
+        sales.where("large").withColumn("month", created_month()),
+        ["customer_id", "month"],
+        "craftsman_id",
+        "counted",
+    )
+    return (
+        measures(sales, F.when(F.isnull("large"), F.col("craftsman_id")))
+        .join(of_large.select(group.alias("group"), "counted"), group == F.col("group"), "left")
+        .withColumn("popular_craftsman_id", F.coalesce("popular_craftsman_id", "counted"))
+    )
+
+
 def accepted_rows(report: DataFrame) -> DataFrame:
     """The rows of a computed report that satisfy the mart's constraints."""
     return report.where(F.isnull("reasons")).select(*REPORT_COLUMNS)

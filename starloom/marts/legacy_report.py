@@ -58,7 +58,6 @@ def _flagged_orders(star: Star, watermark: datetime) -> DataFrame:
         "product_price",
         "order_created_date",
         *F_ORDER.attributes,
-        "load_dttm",
         (member_stamp() > timestamp_literal(watermark)).alias("changed"),
     )
 

@@ -8,47 +8,31 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import created_month, days_to_complete, period_label
 from starloom.functions.money import mean_price, platform_fee
 from starloom.functions.statuses import status_counts
-from starloom.operators.tally import median, tally
 
 
-def monthly_measures(
-    orders: DataFrame,
-    keys: Sequence[str],
-    counted: Sequence[str] = (),
-    stamp: Column | None = None,
-    **statistics: Column,
-) -> DataFrame:
-    """Summarize ``orders`` by ``keys`` and ``report_period``, without rounding anything.
+def monthly_measures(orders: DataFrame, keys: Sequence[str], **further: Column) -> DataFrame:
+    """Summarize ``orders`` by ``keys`` and ``month`` of creation, without rounding anything.
 
-    Gives ``turnover`` (the sum of prices, whatever the status), the platform's fee, the number of
-    orders in all and by status, the mean price, the median days to complete and the greatest
-    ``stamp`` as ``last_written``. Measures skip nulls and are null without values.
+    Gives the ``report_period``, ``turnover`` (the sum of prices, whatever the status), the
+    platform's fee, the number of orders in all and by status, the mean price, the median days to
+    complete, and any ``further`` aggregates. Measures skip nulls and are null without values.
 
-    ``statistics`` are further aggregates from ``operators.tally`` over the ``counted`` columns.
+    The median is exact. It is merged from partial results that hold one counter per different
+    number of days, so the calendar bounds its memory, however many orders a group has.
     """
-    group = [*keys, "month"]
-    counts = tally(
-        orders.withColumns({"month": created_month(), "days": days_to_complete()}),
-        group,
-        [("days", "order_status"), *((name,) for name in counted)],
-        orders=F.count("*"),
-        priced_orders=F.count("product_price"),
-        turnover=F.sum("product_price"),
-        last_written=F.max("load_dttm" if stamp is None else stamp),
-    )
-    turnover = F.sum("turnover")
-    return (
-        counts.groupBy(*group)
-        .agg(
-            period_label("month").alias("report_period"),
-            turnover.alias("turnover"),
-            platform_fee(turnover).alias("platform_money"),
-            F.sum("orders").alias("count_order"),
-            mean_price(turnover, F.sum("priced_orders")).alias("avg_price_order"),
-            median("days").alias("median_time_order_completed"),
-            *status_counts(F.col("orders")),
-            F.max("last_written").alias("last_written"),
-            *(statistic.alias(name) for name, statistic in statistics.items()),
-        )
-        .drop("month")
+    turnover = F.sum("product_price")
+    return orders.groupBy(*keys, created_month().alias("month")).agg(
+        period_label(created_month()).alias("report_period"),
+        turnover.alias("turnover"),
+        platform_fee(turnover).alias("platform_money"),
+        F.count("*").alias("count_order"),
+        mean_price().alias("avg_price_order"),
+        F.median(days_to_complete()).alias("median_time_order_completed"),
+        *status_counts(),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
+
+
+def top_category() -> Column:
+    """Aggregate: the most ordered product type, the lowest on a tie. One counter per type."""
+    return F.mode("product_type", deterministic=True)

@@ -22,3 +22,12 @@ def join_summary(
     measured size allows.
     """
     return rows.join(summary.hint("rebalance"), list(on), how)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out rows that are about to be multiplied.
+
+    Few bytes stand for much work here. Naming the number of partitions keeps Spark from merging
+    them for being small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

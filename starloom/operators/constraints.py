@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import all_filled
+from starloom.functions.rows import all_filled
 from starloom.operators.combine import union_all
 from starloom.table import Table
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import all_filled
+from starloom.functions.rows import all_filled
 from starloom.operators.combine import join_summary
 from starloom.operators.numbering import with_new_ids
 from starloom.table import Table
@@ -86,7 +86,9 @@ def upsert(
     """
     key = list(table.natural_key)
     updated = update_from(stored, incoming, key, table.attributes, marks, only_if)
-    unmatched = incoming.join(stored.select(*key).distinct(), key, "left_anti")
+    # With the semi join first, a small batch never causes a shuffle of all stored keys.
+    matched = stored.select(*key).join(incoming, key, "left_semi").distinct()
+    unmatched = join_summary(incoming, matched, key, "left_anti")
     inserted = with_new_ids(unmatched, table.id_column, last_id, identity=incoming.columns)
     return updated.unionByName(inserted.withColumns(dict(marks)).select(*stored.columns))
 

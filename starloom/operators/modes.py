@@ -1,0 +1,26 @@
+"""The most frequent value of a group, for groups of any size.
+
+Spark's ``mode`` needs one shuffle but holds a counter for each of a group's different values in one
+task. That is fine for a category, and too much for the sellers of a very large buyer.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def most_counted(value: str, count: str = "count") -> Column:
+    """Aggregate over one row per value: the value with the highest count, the lowest on a tie."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
+def counted_mode(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's most frequent non-null ``value``, in two shuffles and constant memory."""
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    return counts.groupBy(*keys).agg(most_counted(value).alias(name))
+
+
+def frequent_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
+    """The values of ``key`` that are on more than ``above`` rows."""
+    return rows.groupBy(key).count().where(F.col("count") > above).select(key)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
-from starloom.functions.predicates import all_filled
+from starloom.functions.rows import all_filled
 from starloom.marts.customer_mart import build_mart
 from starloom.marts.customer_report import CUSTOMER_MART, REPORT_COLUMNS
 from starloom.marts.load_log import NEVER_LOADED

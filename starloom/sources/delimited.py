@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField, StructType
 
-from starloom.functions.predicates import names_that_hold
+from starloom.functions.rows import names_that_hold
 from starloom.model import TEXT
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch

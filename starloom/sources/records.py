@@ -16,7 +16,7 @@ from starloom import model
 from starloom.model import D_CUSTOMER, ORDER_RECORDS
 from starloom.operators.combine import union_all
 from starloom.session import run_together
-from starloom.storage.locations import ParquetFolder
+from starloom.storage.locations import ParquetFolder, open_tables
 from starloom.storage.store import Draft
 from starloom.table import Table
 
@@ -73,10 +73,13 @@ SOURCE_TABLES = (*ORDER_TABLES, *LOOKUP_TABLES)
 def read_extracts(
     spark: SparkSession, location: str, tables: Iterable[Table] = SOURCE_TABLES
 ) -> Extracts:
-    """Read source tables by their declared schemas, failing on a missing or mistyped column."""
-    folder, tables = ParquetFolder(spark, location), list(tables)
-    frames = run_together(spark, (partial(folder.read_checked, table) for table in tables))
-    return dict(zip(tables, frames))
+    """Read source tables by their declared schemas, failing on a missing or mistyped column.
+
+    ``location`` is a folder of Parquet extracts, or a store into which text deliveries were landed.
+    """
+    opened, tables = open_tables(spark, location), list(tables)
+    read = opened.read_checked if isinstance(opened, ParquetFolder) else opened.read
+    return dict(zip(tables, run_together(spark, (partial(read, table) for table in tables))))
 
 
 def source_records(source: Source, extracts: Extracts) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import all_filled, names_that_hold
+from starloom.functions.rows import all_filled, names_that_hold
 from starloom.functions.statuses import DONE, STAGES
 from starloom.model import ORDER_KEY, ORDER_RECORDS, TEXT
 from starloom.session import run_together

@@ -9,6 +9,7 @@ folders of every table. Readers see all of a job's writes or none. Nothing is de
 """
 
 import json
+import re
 from collections.abc import Collection
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -18,6 +19,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.operators.constraints import enforce_constraints
 from starloom.session import prepare
@@ -28,6 +30,8 @@ from starloom.table import Table
 # The only partition of a table that is stored in one piece.
 WHOLE = "*"
 
+_WRITE_FOLDER = re.compile(r"(?P<version>\d+)-[0-9a-f]{32}")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published after this one read the tables."""
@@ -85,6 +89,26 @@ class TableStore:
         latest = self.snapshot()
         return Draft(self, latest.version, latest.contents)
 
+    def obsolete_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that neither the last ``keep_versions`` nor a running job can need."""
+        latest = self.snapshot().version
+        needed = {
+            "/".join(folder.split("/")[:2])
+            for version in range(latest, max(latest - max(keep_versions, 1), 0), -1)
+            for stored in self.snapshot(version).contents.tables.values()
+            for folders in stored.partitions.values()
+            for folder in folders
+        }
+        return sorted(
+            f"{self.root}/{table}/{write}"
+            for table in SharedPath(self.spark, self.root).names()
+            if not table.startswith("_")
+            for write in SharedPath(self.spark, f"{self.root}/{table}").names()
+            if (name := _WRITE_FOLDER.fullmatch(write))
+            and int(name["version"]) <= latest
+            and f"{table}/{write}" not in needed
+        )
+
     def version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:010}.json")
 
@@ -105,15 +129,19 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.contents.tables
 
+    def table(self, name: str) -> Table:
+        """A stored table's declaration, for readers that know only its name."""
+        return Table(name, tuple(StructType.fromJson(self._stored(name).schema)))
+
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever held, so that a removed row's is not reused."""
-        return self._stored(table).last_id
+        return self._stored(table.name).last_id
 
     def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or some of its partitions."""
         return [
             folder if urlparse(folder).scheme else f"{self.store.root}/{folder}"
-            for name, folders in sorted(self._stored(table).partitions.items())
+            for name, folders in sorted(self._stored(table.name).partitions.items())
             if partitions is None or name in partitions
             for folder in folders
         ]
@@ -127,16 +155,16 @@ class Snapshot:
 
     def partitions_for(self, table: Table, rows: DataFrame) -> list[str] | None:
         """The partitions to read and rewrite in order to change ``rows``; None for all of them."""
-        stored = self._stored(table).partitions
+        stored = self._stored(table.name).partitions
         if not stored or WHOLE in stored:
             return None
         values = rows.select(F.expr(table.partitioning.expression)).distinct()
         return [str(value) for (value,) in values.collect()]
 
-    def _stored(self, table: Table) -> StoredTable:
-        if not self.has(table):
-            raise LookupError(f"There is no table {table.name} in {self.store.root}")
-        return self.contents.tables[table.name]
+    def _stored(self, name: str) -> StoredTable:
+        if name not in self.contents.tables:
+            raise LookupError(f"There is no table {name} in {self.store.root}")
+        return self.contents.tables[name]
 
 
 class Draft(Snapshot):
@@ -169,7 +197,7 @@ class Draft(Snapshot):
     def write(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the table with ``rows``, or replace only the named partitions."""
         written = self._write_folders(table, rows)
-        stored = self._stored(table)
+        stored = self._stored(table.name)
         if partitions is None:
             kept = {}
         elif strays := set(written).difference(partitions):
@@ -181,7 +209,7 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` without rewriting those already stored."""
         for name, folder in self._write_folders(table, rows).items():
-            self._stored(table).partitions.setdefault(name, []).append(folder)
+            self._stored(table.name).partitions.setdefault(name, []).append(folder)
 
     def save(self, label: str) -> None:
         """Check and record the writes so far, unpublished, for a restarted job to ``resume``."""
@@ -232,7 +260,7 @@ class Draft(Snapshot):
             if table.required
         }
         for table, greatest_id in enforce_constraints(touched).items():
-            stored = self._stored(table)
+            stored = self._stored(table.name)
             stored.last_id = max(stored.last_id, greatest_id)
         self._unchecked.clear()
 

@@ -7,9 +7,9 @@ years later, and a watermark would drop them.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.functions.rows import digest
 from starloom.session import prepare
 from starloom.storage.store import Draft, TableStore
 from starloom.table import Table
@@ -29,10 +29,10 @@ def read_feed(
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, with null equal to null.
 
-    The state holds a 32-byte digest of each row instead of its texts, which can be very long.
+    The state holds a digest of each row instead of its texts, which can be very long.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    keyed = rows.withColumn("_digest", digest(rows.columns))
+    return keyed.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def publish_batches(
@@ -71,6 +71,7 @@ def append_batches(rows: DataFrame, store: TableStore, table: Table) -> DataStre
     return publish_batches(rows, store, table.name, lambda draft, batch: draft.append(table, batch))
 
 
-def catch_up(stream: DataStreamWriter) -> None:
-    """Process what has arrived since the stream last ran, then stop it."""
-    stream.trigger(availableNow=True).start().awaitTermination()
+def run_stream(stream: DataStreamWriter, every: str | None = None) -> None:
+    """Process what arrived since the last run and stop, or go on at intervals like ``1 minute``."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    stream.trigger(**trigger).start().awaitTermination()

@@ -37,7 +37,7 @@ ORDER_PROGRESS = Table(
 )
 
 # Over how many state partitions the orders of one listing are spread.
-LISTING_SALTS = 16
+LISTING_SALTS = 8
 
 
 def stage_stream(extracts: Extracts, store: TableStore) -> DataStreamWriter:

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.predicates import all_filled
+from starloom.functions.dates import utc_now
+from starloom.functions.rows import all_filled
 from starloom.model import DIMENSIONS, ORDER_RECORDS, WAREHOUSE_TABLES
 from starloom.operators.merge import without_keys
 from starloom.session import run_together
@@ -19,19 +20,22 @@ from starloom.warehouse.merging import Load, LoadRules, merge_facts, merge_rows,
 _STREAM = "warehouse_load"
 
 
-def warehouse_stream(records: DataFrame, store: TableStore, stamp: datetime) -> DataStreamWriter:
+def warehouse_stream(
+    records: DataFrame, store: TableStore, stamp: datetime | None = None
+) -> DataStreamWriter:
     """Upsert each batch of order ``records`` into the dimensions and then the facts.
 
-    All batches under one ``stamp`` count as one load and add up to what a single load of their
-    records would write, however they were cut. A restart with a later stamp begins a new load.
+    Without a ``stamp`` each batch is a load of its own at the current time, so marts can be
+    refreshed while the stream runs. With one, all batches are parts of a single load and add up to
+    the same warehouse however they were cut; refresh the marts only once that load is complete.
     """
     distinct = first_arrivals(records.select(*ORDER_RECORDS.columns))
     return publish_batches(distinct, store, _STREAM, partial(_load_batch, stamp=stamp))
 
 
-def _load_batch(draft: Draft, batch: DataFrame, stamp: datetime) -> None:
+def _load_batch(draft: Draft, batch: DataFrame, stamp: datetime | None) -> None:
     draft.create(*WAREHOUSE_TABLES)
-    load = Load.latest(draft)
+    load, stamp = Load.latest(draft), stamp or utc_now()
     if not load or (load.stamp, load.origin) != (stamp, _STREAM):
         load = Load.begin(draft, stamp, _STREAM, LoadRules())
     with Scratch(draft.spark) as scratch:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -57,9 +57,13 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Project ``rows`` to the declared columns, with their order, types and comments."""
-        return rows.to(self.schema.toNullable())
+        return rows.select(*(_declared_as(F.col(field.name), field) for field in self.fields))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.fields]
-        return self.conform(spark.range(0).select(*nulls).limit(0))
+        nulls = (_declared_as(F.lit(None), field) for field in self.fields)
+        return spark.range(0).select(*nulls).limit(0)
+
+
+def _declared_as(value: Column, field: StructField) -> Column:
+    return value.cast(field.dataType.simpleString()).alias(field.name, metadata=field.metadata)

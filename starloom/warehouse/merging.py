@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
-from starloom.functions.predicates import all_filled
+from starloom.functions.rows import all_filled
 from starloom.model import DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
 from starloom.operators.merge import conflicting_keys, greatest_per_key, upsert
 from starloom.operators.numbering import with_position
@@ -103,11 +103,13 @@ def winning_versions(candidates: DataFrame, table: Table, rules: LoadRules) -> D
 
 def merge_rows(draft: Draft, table: Table, incoming: DataFrame, load: Load) -> None:
     """Upsert ``incoming`` into a warehouse table, rewriting only the partitions it falls into."""
-    partitions = draft.partitions_for(table, incoming)
     marks = {"load_dttm": timestamp_literal(load.stamp), "load_id": F.lit(load.load_id)}
-    stored = draft.read(table, partitions)
-    merged = upsert(table, stored, incoming, draft.last_id(table), marks, load.overwrites)
-    draft.write(table, merged, partitions)
+    with Scratch(draft.spark) as scratch:
+        incoming = scratch.materialize(incoming)
+        partitions = draft.partitions_for(table, incoming)
+        stored = draft.read(table, partitions)
+        merged = upsert(table, stored, incoming, draft.last_id(table), marks, load.overwrites)
+        draft.write(table, merged, partitions)
 
 
 def merge_dimension(draft: Draft, dimension: Table, records: DataFrame, load: Load) -> None:
@@ -135,13 +137,11 @@ def merge_facts(draft: Draft, records: DataFrame, load: Load) -> None:
 
     An undated order has no key to match or compete on, so each one is inserted.
     """
-    with Scratch(draft.spark) as scratch:
-        candidates = scratch.materialize(resolve_keys(records, draft))
-        dated = F.col("order_created_date").isNotNull()
-        incoming = winning_versions(candidates.where(dated), F_ORDER, load.rules).unionByName(
-            candidates.where(~dated), allowMissingColumns=True
-        )
-        merge_rows(draft, F_ORDER, incoming, load)
+    candidates, dated = resolve_keys(records, draft), F.isnotnull("order_created_date")
+    incoming = winning_versions(candidates.where(dated), F_ORDER, load.rules).unionByName(
+        candidates.where(~dated), allowMissingColumns=True
+    )
+    merge_rows(draft, F_ORDER, incoming, load)
 
 
 def number_new_members(dimension: Table, stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import all_filled
+from starloom.functions.rows import all_filled
 from starloom.model import BIGINT, DIMENSIONS, F_ORDER, TEXT
 from starloom.operators.combine import join_summary, union_all
 from starloom.session import run_together
