@@ -1,10 +1,11 @@
-"""Audits that compare two versions of the customer report."""
+"""Audits of the customer report: against a rebuild, the legacy calculation and the facts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import created_month, period_label
 from starloom.functions.money import money_or_zero, total_money
-from starloom.functions.rows import names_that_hold
+from starloom.functions.rows import all_filled, names_that_hold
 from starloom.marts.customer_report import (
     CUSTOMER_MART,
     REPORT_COLUMNS,
@@ -12,7 +13,7 @@ from starloom.marts.customer_report import (
     compute_report,
 )
 from starloom.model import MONEY_TOTAL
-from starloom.warehouse.star import Star
+from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP, Star
 
 
 def mart_drift(stored: DataFrame, star: Star) -> DataFrame:
@@ -62,3 +63,32 @@ def legacy_gap(report: DataFrame, legacy: DataFrame) -> DataFrame:
             total_money("legacy_money").alias("as_written_money"),
         )
     )
+
+
+def report_coverage(star: Star, mart: DataFrame) -> DataFrame:
+    """Per month, the orders and money that are ``reported`` in the mart and those that are not.
+
+    An order is left out if it has a ``missing_member`` or if its report row was ``rejected``. The
+    ``reported`` totals equal the mart's, and all three add up to the fact table's.
+    """
+    key = list(CUSTOMER_MART.natural_key)
+    fate = (
+        F.when(~F.col("joins") | F.isnull(CUSTOMER_STAMP), "missing_member")
+        .when(F.isnull("id"), "rejected")
+        .otherwise("reported")
+    )
+    return (
+        star.facts.join(star.craftsmen, "craftsman_id", "left")
+        .join(star.products, "product_id", "left")
+        .groupBy(
+            "customer_id",
+            created_month().alias("month"),
+            all_filled([CRAFTSMAN_STAMP, PRODUCT_STAMP]).alias("joins"),
+        )
+        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("money"))
+        .withColumn("report_period", period_label("month"))
+        .join(star.customers, "customer_id", "left")
+        .join(mart.select("id", *key), key, "left")
+        .groupBy("report_period", fate.alias("fate"))
+        .agg(F.sum("orders").alias("count_order"), total_money("money").alias("order_money"))
+    )

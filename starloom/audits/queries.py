@@ -9,16 +9,19 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.audits import deliveries
-from starloom.audits.marts import legacy_gap
-from starloom.audits.warehouse import audit_keys, broken_references, repriced_orders
-from starloom.marts.customer_report import accepted_rows, compute_report
+from starloom.audits.marts import legacy_gap, report_coverage
+from starloom.audits.warehouse import audit_keys, repriced_orders, setbacks, unlinked_ids
+from starloom.marts.customer_mart import build_mart
+from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.model import D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
 from starloom.operators.combine import union_all
 from starloom.sources.records import LOOKUP_TABLES, SOURCES, read_extracts, records_by_source
-from starloom.storage.locations import read_tables
+from starloom.storage.locations import open_tables, read_tables
 from starloom.storage.scratch import materialize
+from starloom.storage.store import TableStore
 from starloom.table import Table
+from starloom.warehouse.merging import LoadRules, resolve_keys, winning_versions
 from starloom.warehouse.star import Star
 
 
@@ -74,7 +77,7 @@ def key_audit(spark: SparkSession, location: str, warehouse: str | None = None)
 def warehouse_integrity(spark: SparkSession, location: str) -> DataFrame:
     """Facts that point to no member, and members that no fact uses."""
     tables = _by_table(spark, location, WAREHOUSE_TABLES)
-    return broken_references(tables.pop(F_ORDER), tables)
+    return unlinked_ids(tables.pop(F_ORDER), tables)
 
 
 def repriced_order_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -88,6 +91,19 @@ def report_variant_gap(spark: SparkSession, location: str) -> DataFrame:
     return legacy_gap(accepted_rows(compute_report(star)), legacy_rows_of_new_customers(star))
 
 
+def mart_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Per month, how many orders and how much money reach a newly built customer mart."""
+    star = Star.at(spark, location)
+    return report_coverage(star, build_mart(star, TableStore.temporary(spark)).read(CUSTOMER_MART))
+
+
+def order_setbacks(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Stored orders whose progress a load of these extracts would undo."""
+    stored = open_tables(spark, warehouse or location)
+    candidates = resolve_keys(records_by_source(read_extracts(spark, location)), stored)
+    return setbacks(stored.read(F_ORDER), winning_versions(candidates, F_ORDER, LoadRules()))
+
+
 def _by_table(
     spark: SparkSession, location: str, tables: Collection[Table]
 ) -> dict[Table, DataFrame]:

@@ -1,9 +1,10 @@
 """What the audits return, stated independently in DuckDB SQL for the tests."""
 
-from starloom.marts.sql import CUSTOMER_REPORT, LEGACY_REPORT
+from starloom.marts.sql import CUSTOMER_REPORT, LEGACY_REPORT, joined_orders
 from starloom.model import DIMENSIONS, SRC2_LISTINGS, TEXT, WAREHOUSE_TABLES
 from starloom.sources.records import SOURCE_TABLES
 from starloom.sources.sql import HAS_MEMBER_KEYS, MEMBER_KEY_COLUMNS, RECORDS_BY_SOURCE
+from starloom.warehouse.sql import MERGED_FACTS
 
 _ORDER_KEY = f"{MEMBER_KEY_COLUMNS}, order_created_date"
 _HAS_ORDER_KEY = f"{HAS_MEMBER_KEYS} AND order_created_date IS NOT NULL"
@@ -175,7 +176,7 @@ KEY_STATISTICS = " UNION ALL ".join(
     ]
 )
 
-BROKEN_REFERENCES = " UNION ALL ".join(
+UNLINKED_IDS = " UNION ALL ".join(
     f"""
     SELECT 'd_{entity}' AS table_name, {entity}_id AS member_id, 'dangling' AS problem,
            count(*) AS n_facts, max(load_dttm) AS last_load_dttm
@@ -212,3 +213,33 @@ FULL JOIN (
 ) legacy USING (customer_id, report_period)
 GROUP BY 1
 """
+
+ORDERS_BY_FATE = f"""
+SELECT report_period,
+       CASE WHEN order_id NOT IN (SELECT order_id FROM ({joined_orders()})) THEN 'missing_member'
+            WHEN customer_money IS NULL THEN 'rejected' ELSE 'reported' END AS fate,
+       count(*) AS count_order, coalesce(sum(product_price), 0)::DECIMAL(25, 2) AS order_money
+FROM (SELECT *, strftime(order_created_date, '%Y-%m') AS report_period FROM f_order)
+LEFT JOIN d_product USING (product_id)
+LEFT JOIN ({CUSTOMER_REPORT}) USING (customer_id, report_period)
+GROUP BY 1, 2
+"""
+
+UNDONE_ORDERS = f"""
+SELECT * EXCLUDE (stages, was, becomes)
+FROM (
+    SELECT f.* EXCLUDE (load_dttm), m.order_completion_date AS incoming_completion_date,
+           m.order_status AS incoming_status,
+           ['created', 'in progress', 'delivery', 'done'] AS stages,
+           list_position(stages, f.order_status) AS was,
+           list_position(stages, m.order_status) AS becomes,
+           concat_ws(',',
+               if(becomes < was, 'earlier_stage', NULL),
+               if(was IS NOT NULL AND becomes IS NULL, 'stage_unknown', NULL),
+               if(f.order_completion_date IS NOT NULL AND m.order_completion_date IS NULL,
+                  'date_erased', NULL)
+           ) AS effects
+    FROM f_order f JOIN ({MERGED_FACTS}) m ON m.stored_id = f.order_id
+)
+WHERE effects <> ''
+"""

@@ -1,12 +1,13 @@
-"""Audits of keys and references."""
+"""Audits of the warehouse: its keys, its links to members, and facts that are doubled or undone."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import all_filled
-from starloom.model import D_PRODUCT, MONEY_TOTAL
+from starloom.functions.rows import all_filled, names_that_hold
+from starloom.functions.statuses import stage_number
+from starloom.model import D_PRODUCT, F_ORDER, MONEY_TOTAL
 from starloom.operators.combine import join_summary, union_all
 from starloom.operators.constraints import key_statistics
 from starloom.sources.records import SOURCES
@@ -29,14 +30,14 @@ def audit_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(audits)
 
 
-def broken_references(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+def unlinked_ids(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Member ids that facts carry but the dimension lacks, and members that no fact carries."""
-    references = [
+    links = [
         F.struct(F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("member_id"))
         for table in dimensions
     ]
     used = (
-        facts.select(F.inline(F.array(*references)), "load_dttm")
+        facts.select(F.inline(F.array(*links)), "load_dttm")
         .groupBy("table_name", "member_id")
         .agg(F.count("*").alias("n_facts"), F.max("load_dttm").alias("last_used"))
     )
@@ -91,3 +92,24 @@ def repriced_orders(facts: DataFrame, products: DataFrame) -> DataFrame:
         .where(F.col("n_prices") > 1)
         .select("latest_order_id", *order, "n_facts", "n_prices", "latest_price", "excess_money")
     )
+
+
+def setbacks(facts: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored orders that ``incoming`` facts would move to an earlier stage or strip of their date.
+
+    A load overwrites whatever it matches, so a source that sends an old state again undoes the
+    newer one. ``incoming`` holds each key at most once.
+    """
+    key = list(F_ORDER.natural_key)
+    renamed = {name: f"incoming_{name.removeprefix('order_')}" for name in F_ORDER.attributes}
+    effects = {
+        "earlier_stage": stage_number("incoming_status") < stage_number(),
+        "stage_unknown": stage_number().isNotNull() & stage_number("incoming_status").isNull(),
+        "date_erased": F.isnotnull("order_completion_date") & F.isnull("incoming_completion_date"),
+    }
+    return (
+        facts.join(incoming.withColumnsRenamed(renamed), key)
+        .select("order_id", *key, *renamed, *renamed.values())
+        .withColumn("effects", names_that_hold(effects))
+        .where(F.isnotnull("effects"))
+    )

@@ -9,7 +9,7 @@ from starloom.functions.dates import utc_now
 from starloom.marts import craftsman_mart, customer_mart
 from starloom.marts.customer_report import CUSTOMER_MART
 from starloom.marts.export import REPORT_EXPORT, export_report
-from starloom.model import F_ORDER, SRC2_LISTINGS, SRC2_ORDERS
+from starloom.model import F_ORDER, ORDER_RECORDS, SRC2_LISTINGS, SRC2_ORDERS
 from starloom.operators.constraints import ConstraintError
 from starloom.plans.nightly import run_nightly
 from starloom.sources import records
@@ -110,6 +110,11 @@ def build_craftsman_mart(spark: SparkSession, warehouse: str, marts: str) -> Non
     craftsman_mart.build_craftsman_mart(Star.at(spark, warehouse), TableStore(spark, marts))
 
 
+def refresh_craftsman_mart(spark: SparkSession, warehouse: str, marts: str) -> None:
+    """Bring the craftsman mart up to date with what changed since its last logged load."""
+    craftsman_mart.refresh_craftsman_mart(Star.at(spark, warehouse), TableStore(spark, marts))
+
+
 def audit_mart(spark: SparkSession, warehouse: str, marts: str) -> DataFrame:
     """List the rows in which the stored customer mart differs from a rebuild."""
     stored = TableStore(spark, marts).snapshot().read(CUSTOMER_MART)
@@ -122,19 +127,22 @@ def export(spark: SparkSession, marts: str, exports: str) -> list[str]:
     return export_report(report, TableStore(spark, exports)).folders(REPORT_EXPORT)
 
 
-def stream_staging(
-    spark: SparkSession, feeds: str, sources: str, store: str, every: str | None = None
-) -> None:
-    """Stage the four order feeds, joined to the fixed lookup tables in --sources."""
-    extracts = _feeds_and_lookups(spark, feeds, sources)
-    run_stream(orders.stage_stream(extracts, TableStore(spark, store)), every)
+def stream_conform(spark: SparkSession, feeds: str, sources: str, every: str | None = None) -> None:
+    """Join the four order feeds to the lookup tables in --sources, giving a feed of records."""
+    arriving = {table: read_feed(spark, feeds, table) for table in records.ORDER_TABLES}
+    fixed = records.read_extracts(spark, sources, records.LOOKUP_TABLES)
+    run_stream(orders.conform_stream({**arriving, **fixed}, feeds), every)
 
 
-def stream_load(
-    spark: SparkSession, feeds: str, sources: str, warehouse: str, every: str | None = None
-) -> None:
-    """Load the four order feeds, joined to the fixed lookup tables in --sources."""
-    arriving = records.records_by_source(_feeds_and_lookups(spark, feeds, sources))
+def stream_staging(spark: SparkSession, feeds: str, store: str, every: str | None = None) -> None:
+    """Append each new record in the feed of order records to a staging table."""
+    arriving = read_feed(spark, feeds, ORDER_RECORDS)
+    run_stream(orders.stage_stream(arriving, TableStore(spark, store)), every)
+
+
+def stream_load(spark: SparkSession, feeds: str, warehouse: str, every: str | None = None) -> None:
+    """Load the feed of order records into the warehouse, batch by batch."""
+    arriving = read_feed(spark, feeds, ORDER_RECORDS)
     run_stream(warehouse_stream(arriving, TableStore(spark, warehouse)), every)
 
 
@@ -154,7 +162,7 @@ def stream_mart(
     spark: SparkSession, feeds: str, warehouse: str, store: str, every: str | None = None
 ) -> None:
     """Keep a customer mart current from a feed of order facts."""
-    star = Star.at(spark, warehouse)._replace(facts=read_feed(spark, feeds, F_ORDER))
+    star = Star.at(spark, warehouse).with_facts(read_feed(spark, feeds, F_ORDER))
     run_stream(reports.customer_report_stream(star, TableStore(spark, store)), every)
 
 
@@ -185,8 +193,3 @@ def describe(spark: SparkSession, store: str) -> list[str]:
 def obsolete(spark: SparkSession, store: str, keep_versions: int = 7) -> list[str]:
     """Print the data folders that none of the latest versions uses, for a retention job."""
     return TableStore(spark, store).obsolete_folders(keep_versions)
-
-
-def _feeds_and_lookups(spark: SparkSession, feeds: str, sources: str) -> records.Extracts:
-    arriving = {table: read_feed(spark, feeds, table) for table in records.ORDER_TABLES}
-    return {**arriving, **records.read_extracts(spark, sources, records.LOOKUP_TABLES)}

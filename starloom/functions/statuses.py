@@ -23,3 +23,9 @@ def status_counts() -> list[Column]:
         "count_order_delivery": status == DELIVERY,
     }
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+
+def stage_number(status: str = "order_status") -> Column:
+    """A status's 1-based place among the ``STAGES``; null for an unknown or null status."""
+    numbered = enumerate(STAGES, start=1)
+    return F.coalesce(*(F.when(F.col(status) == stage, number) for number, stage in numbered))

@@ -27,13 +27,20 @@ def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFr
         )
     )
     today = totals.agg(F.max("last_order")).first()[0]
-    customers = totals.withColumn("recency_days", F.datediff(F.lit(today), "last_order"))
     logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
-    if customers.select(logarithms).distinct().limit(2).count() < 2:
-        return customers.select("customer_id", *_MEASURES, F.lit(0).alias("segment"))
+    points = totals.withColumn("recency_days", F.datediff(F.lit(today), "last_order")).withColumn(
+        "point", array_to_vector(logarithms)
+    )
+    return _cluster(points, segments, seed).select("customer_id", *_MEASURES, "segment")
+
 
-    points = customers.withColumn("point", array_to_vector(logarithms))
+def _cluster(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    undivided = points.withColumn("segment", F.lit(0))
+    if points.isEmpty():
+        return undivided
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features").fit(points)
-    points = scaler.transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select("customer_id", *_MEASURES, "segment")
+    if not any(scaler.std):
+        return undivided
+    scaled = scaler.transform(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
+    return k_means.fit(scaled).transform(scaled)

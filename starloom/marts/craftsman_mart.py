@@ -1,15 +1,17 @@
 """The monthly craftsman report: what each seller sold and earned in a month."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from starloom.functions.dates import created_month
+from starloom.functions.dates import created_month, period_label
 from starloom.functions.money import craftsman_payout, rounded_to
 from starloom.marts.customer_report import BY_PERIOD
-from starloom.marts.load_log import load_log_of, log_load
+from starloom.marts.delta import changed_orders
+from starloom.marts.load_log import load_log_of, log_load, read_watermark
 from starloom.marts.measures import monthly_measures, top_category
 from starloom.model import BIGINT, MONEY, MONEY_TOTAL, TEXT
 from starloom.session import run_together
@@ -76,9 +78,15 @@ def compute_craftsman_report(star: Star) -> DataFrame:
     )
 
 
-def build_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
-    """Replace the craftsman mart, and publish it together with a new row in its own load log."""
+def build_craftsman_mart(
+    star: Star, store: TableStore, watermark: datetime | None = None
+) -> Snapshot:
+    """Drop the craftsman mart and its own load log, and build both anew.
+
+    The log gets the latest stamp covered, or the ``watermark`` if one is given.
+    """
     draft = store.draft()
+    draft.drop(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     with Scratch(store.spark) as scratch:
         report = scratch.materialize(compute_craftsman_report(star))
@@ -86,7 +94,30 @@ def build_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
             store.spark,
             [
                 partial(draft.write, CRAFTSMAN_MART, report),
-                partial(log_load, draft, CRAFTSMAN_MART_LOG, report),
+                partial(log_load, draft, CRAFTSMAN_MART_LOG, report, watermark),
             ],
         )
     return draft.publish()
+
+
+def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
+    """Recompute the craftsman-months with an order that changed since the logged watermark.
+
+    A busy seller changes every night, so the unit of work is a month and not a whole history.
+    """
+    draft = store.draft()
+    draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
+    key = list(CRAFTSMAN_MART.natural_key)
+    facts = star.facts.withColumn("report_period", period_label("order_created_date"))
+    changed = changed_orders(star.with_facts(facts), read_watermark(draft, CRAFTSMAN_MART_LOG))
+    with Scratch(store.spark) as scratch:
+        due = scratch.materialize(changed.select(*key).dropna().distinct())
+        if due.isEmpty():
+            return draft.copy()
+        affected = star.with_facts(facts.join(due, key, "left_semi"))
+        report = scratch.materialize(compute_craftsman_report(affected))
+        periods = draft.partitions_for(CRAFTSMAN_MART, due)
+        kept = draft.read(CRAFTSMAN_MART, periods).join(due, key, "left_anti")
+        draft.write(CRAFTSMAN_MART, kept.unionByName(report.drop("last_written")), periods)
+        log_load(draft, CRAFTSMAN_MART_LOG, report)
+    return draft.publish()

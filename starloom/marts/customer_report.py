@@ -108,7 +108,7 @@ def _customer_months(star: Star, scratch: Scratch) -> DataFrame:
         return measures(star.sales(), F.col("craftsman_id"))
 
     facts = star.facts.join(large.withColumn("large", F.lit(True)), "customer_id", "left")
-    sales = star._replace(facts=facts).sales()
+    sales = star.with_facts(facts).sales()
     # Inside a struct the null month of undated orders joins like any other.
     group = F.struct("customer_id", "month")
     of_large = counted_mode(

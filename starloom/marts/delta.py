@@ -53,8 +53,14 @@ def known_customers(facts: DataFrame, watermark: datetime) -> DataFrame:
     return seen.select("customer_id").distinct()
 
 
+def changed_orders(star: Star, watermark: datetime) -> DataFrame:
+    """The joined orders whose fact or any member was written after ``watermark``."""
+    stamp = F.greatest("load_dttm", member_stamp())
+    return star.orders().where(stamp > timestamp_literal(watermark))
+
+
 def changed_customers(star: Star, watermark: datetime) -> DataFrame:
-    """The customers with an order whose fact or any member was written after ``watermark``."""
+    """The customers of the ``changed_orders``, found with one shuffle of the facts less."""
     stamp = F.greatest("load_dttm", CRAFTSMAN_STAMP, PRODUCT_STAMP)
     return (
         star.sales()

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import timestamp_literal
 from starloom.model import BIGINT, TIMESTAMP
 from starloom.storage.store import Draft, Snapshot
 from starloom.table import Table, column
@@ -31,9 +32,8 @@ def read_watermark(marts: Snapshot, log: Table) -> datetime:
     return latest or NEVER_LOADED
 
 
-def log_load(draft: Draft, log: Table, rows: DataFrame) -> None:
-    """Append the greatest ``last_written`` of the computed ``rows``; nothing if there are none."""
-    entry = rows.agg(
-        F.lit(draft.last_id(log) + 1).alias("id"), F.max("last_written").alias("load_dttm")
-    )
+def log_load(draft: Draft, log: Table, rows: DataFrame, watermark: datetime | None = None) -> None:
+    """Append the ``watermark``, or else the greatest ``last_written`` of ``rows``, if any."""
+    covered = timestamp_literal(watermark) if watermark else F.max("last_written")
+    entry = rows.agg(F.lit(draft.last_id(log) + 1).alias("id"), covered.alias("load_dttm"))
     draft.append(log, entry.dropna())

@@ -16,8 +16,8 @@ from starloom.operators.combine import union_all
 from starloom.plans.drills import run_until
 from starloom.plans.nightly import run_nightly
 from starloom.storage.store import TableStore
-from starloom.warehouse.load import DIMENSIONS_WRITTEN, load_warehouse
-from starloom.warehouse.queries import TRIAL_STAMP, trial_warehouse
+from starloom.warehouse.load import DIMENSIONS_WRITTEN, load_warehouse, trial_warehouse
+from starloom.warehouse.queries import TRIAL_STAMP
 from starloom.warehouse.star import Star
 
 

@@ -12,6 +12,8 @@ T = TypeVar("T")
 JOB_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of facts is some 100,000 rows, enough for a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Ten years of month folders are listed faster directly than by a cluster job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The streams never drop late rows, so their state grows and belongs on disk, not on the heap.

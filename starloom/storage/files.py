@@ -27,6 +27,11 @@ class SharedPath:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of a folder's names that match a glob pattern, without fetching them all."""
+        matches = self._files.globStatus(self._hadoop.Path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -78,9 +78,8 @@ class TableStore:
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """The tables as last published, or as of an earlier ``version``."""
         if version is None:
-            names = SharedPath(self.spark, f"{self.root}/_versions").names()
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            version = max(numbers, default=0)
+            latest = SharedPath(self.spark, f"{self.root}/_versions").last_name("*.json")
+            version = int(latest.removesuffix(".json")) if latest else 0
         contents = Contents.read(self.version_file(version)) if version else Contents()
         return Snapshot(self, version, contents)
 

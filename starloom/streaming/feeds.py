@@ -26,6 +26,16 @@ def read_feed(
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{feeds}/{table.name}")
 
 
+def write_feed(rows: DataFrame, feeds: str, table: Table) -> DataStreamWriter:
+    """A writer that passes each row of a stream on, exactly once, to readers of ``feeds/NAME``."""
+    return (
+        table.conform(rows)
+        .writeStream.format("parquet")
+        .option("path", f"{feeds}/{table.name}")
+        .option("checkpointLocation", f"{feeds}/_streams/{table.name}")
+    )
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, with null equal to null.
 

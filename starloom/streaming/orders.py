@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType
 
-from starloom.functions.statuses import STAGES
+from starloom.functions.statuses import STAGES, stage_number
 from starloom.model import CRAFTSMAN_ID, CUSTOMER_ID, MONEY, ORDER, ORDER_RECORDS, PRODUCT_ID, TEXT
 from starloom.operators.combine import union_all
 from starloom.sources.records import LISTING_LOOKUP, SOURCES, Extracts, records_by_source
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, TableStore
-from starloom.streaming.feeds import append_batches, first_arrivals, publish_batches
+from starloom.streaming.feeds import append_batches, first_arrivals, publish_batches, write_feed
 from starloom.table import Partitioning, Table, column
 
 _LISTING_FIELDS = (
@@ -40,12 +40,17 @@ ORDER_PROGRESS = Table(
 LISTING_SALTS = 8
 
 
-def stage_stream(extracts: Extracts, store: TableStore) -> DataStreamWriter:
-    """Append each distinct order record to the staging table when it first arrives.
+def conform_stream(extracts: Extracts, feeds: str) -> DataStreamWriter:
+    """Join the four order feeds to their fixed lookup tables, giving a feed of order records.
 
-    In ``extracts`` the order tables are streams and the lookup tables are fixed.
+    This is a stream of its own, without state, because only then does Spark split a hot join key
+    or broadcast by measured size. Staging and the warehouse load both read the feed it writes.
     """
-    records = records_by_source(extracts).drop("source")
+    return write_feed(records_by_source(extracts), feeds, ORDER_RECORDS)
+
+
+def stage_stream(records: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Append each distinct order record to the staging table when it first arrives."""
     return append_batches(first_arrivals(records), store, ORDER_RECORDS)
 
 
@@ -77,10 +82,10 @@ def progress_stream(feeds: Extracts, store: TableStore) -> DataStreamWriter:
         feeds[source.orders].select(F.lit(source.name).alias("source"), *(f.name for f in ORDER))
         for source in SOURCES
     )
-    bits = {stage: 1 << index for index, stage in enumerate(STAGES)}
-    status, seen = F.col("order_status"), F.col("seen")
-    reported = F.coalesce(*(F.when(status == stage, bit) for stage, bit in bits.items()), F.lit(0))
-    furthest = F.coalesce(*(F.when(seen >= bit, stage) for stage, bit in reversed(bits.items())))
+    seen = F.col("seen")
+    reported = F.zeroifnull(F.call_function("shiftleft", F.lit(1), stage_number() - 1))
+    reached = [F.when(seen >= 1 << bit, stage) for bit, stage in enumerate(STAGES)]
+    furthest = F.coalesce(*reversed(reached))
     states = (
         messages.where(F.isnotnull("order_id"))
         .groupBy(*ORDER_PROGRESS.natural_key)

@@ -24,6 +24,7 @@ RECEIVED_FACTS = Table(
     partitioning=F_ORDER.partitioning,
 )
 
+WINDOW_DAYS = 7
 WEEKLY_FEES = Table(
     "weekly_fees",
     (
@@ -55,32 +56,46 @@ def _update_mart(draft: Draft, batch: DataFrame, star: Star) -> None:
         touched = arrived.select("customer_id", period).distinct()
         earlier = with_keys(draft.read(RECEIVED_FACTS, months).select("*", period), touched)
         facts = arrived.unionByName(earlier.drop("report_period"))
-        report = scratch.materialize(compute_report(star._replace(facts=facts), scratch))
+        report = scratch.materialize(compute_report(star.with_facts(facts), scratch))
         draft.append(RECEIVED_FACTS, arrived)
         replace_rows(draft, report, months, keep=partial(without_keys, keys=touched))
 
 
-def weekly_fees_stream(facts: DataFrame, products: DataFrame, store: TableStore) -> DataStreamWriter:
+def weekly_fees_stream(
+    facts: DataFrame, products: DataFrame, store: TableStore
+) -> DataStreamWriter:
     """Keep orders, turnover and fees per product type for the seven days from every day.
 
-    The state holds one total per day and type. Windows are added up from these few rows, instead of
-    counting every order seven times.
+    The stored totals are the only state, and each batch is added to them once. A batch is counted
+    by product and day before it meets the products, so a best seller brings only a row per day to
+    the join, and by type and day before it is spread over the seven windows.
     """
-    daily = (
-        facts.where(F.isnotnull("order_created_date"))
-        .join(products.select("product_id", "product_type", "product_price"), "product_id")
-        .groupBy("order_created_date", "product_type")
-        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("money"))
-    )
-    return publish_batches(daily, store, WEEKLY_FEES.name, _store_windows, "complete")
+    return publish_batches(facts, store, WEEKLY_FEES.name, partial(_add_fees, products=products))
 
 
-def _store_windows(draft: Draft, daily: DataFrame) -> None:
+def _add_fees(draft: Draft, batch: DataFrame, products: DataFrame) -> None:
+    draft.create(WEEKLY_FEES)
     day = F.col("order_created_date")
-    windows = (
-        daily.withColumn("window_start", F.explode(F.sequence(F.date_sub(day, 6), day)))
+    arrived = (
+        batch.where(day.isNotNull())
+        .groupBy("product_id", day)
+        .count()
+        .join(products, "product_id")
+        .groupBy("product_type", day)
+        .agg(
+            F.sum("count").alias("count_order"),
+            total_money(F.col("product_price") * F.col("count")).alias("customer_money"),
+        )
+        .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
+    )
+    totals = (
+        draft.read(WEEKLY_FEES)
+        .unionByName(arrived, allowMissingColumns=True)
         .groupBy("window_start", "product_type")
-        .agg(F.sum("orders").alias("count_order"), total_money("money").alias("customer_money"))
+        .agg(
+            F.sum("count_order").alias("count_order"),
+            total_money("customer_money").alias("customer_money"),
+        )
         .withColumn("platform_money", platform_fee(F.col("customer_money")))
     )
-    draft.write(WEEKLY_FEES, windows)
+    draft.write(WEEKLY_FEES, totals)

@@ -62,7 +62,7 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""
         nulls = (_declared_as(F.lit(None), field) for field in self.fields)
-        return spark.range(0).select(*nulls).limit(0)
+        return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def _declared_as(value: Column, field: StructField) -> Column:

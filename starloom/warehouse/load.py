@@ -59,7 +59,7 @@ class LoadResult(NamedTuple):
         """Every fact with its members' natural keys and what the load did to it."""
         return (
             Star.of(self.warehouse)
-            .orders("left")
+            .described_facts()
             .select(
                 "order_id",
                 self.load.stored_id(F_ORDER).alias("stored_order_id"),
@@ -113,6 +113,13 @@ def adopt_warehouse(
     return draft.publish()
 
 
+def trial_warehouse(
+    spark: SparkSession, location: str, tables: Sequence[Table] = WAREHOUSE_TABLES
+) -> TableStore:
+    """A store in scratch space that starts from the warehouse exported to ``location``."""
+    return adopt_warehouse(TableStore.temporary(spark), location, tables).store
+
+
 def load_warehouse(
     spark: SparkSession,
     sources: str,

@@ -4,20 +4,12 @@ Each takes a folder that holds the source extracts and an exported warehouse. It
 space, leaves that folder as it is, and returns rows read back from what it wrote.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import (
-    D_CRAFTSMAN,
-    D_CUSTOMER,
-    D_PRODUCT,
-    F_ORDER,
-    ORDER_RECORDS,
-    WAREHOUSE_TABLES,
-)
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, ORDER_RECORDS
 from starloom.sources.records import (
     CUSTOMER_TABLES,
     customers_by_source,
@@ -28,7 +20,7 @@ from starloom.sources.records import (
 from starloom.storage.locations import open_tables
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table
-from starloom.warehouse.load import adopt_warehouse, load_warehouse
+from starloom.warehouse.load import load_warehouse, trial_warehouse
 from starloom.warehouse.merging import (
     Load,
     LoadRules,
@@ -44,13 +36,6 @@ from starloom.warehouse.star import Star
 TRIAL_STAMP = datetime(2025, 1, 1, 2)
 
 
-def trial_warehouse(
-    spark: SparkSession, location: str, tables: Sequence[Table] = WAREHOUSE_TABLES
-) -> TableStore:
-    """A store in scratch space that starts from the warehouse exported to ``location``."""
-    return adopt_warehouse(TableStore.temporary(spark), location, tables).store
-
-
 def warehouse_load(spark: SparkSession, location: str, stamp: datetime = TRIAL_STAMP) -> DataFrame:
     """Every fact after a whole load, with its members' keys and what the load did to it."""
     return load_warehouse(spark, location, trial_warehouse(spark, location).root, stamp).facts()
@@ -61,7 +46,7 @@ def warehouse_first_load(
 ) -> DataFrame:
     """Every fact with its members after loading the sources into an empty warehouse."""
     loaded = load_warehouse(spark, location, TableStore.temporary(spark).root, stamp)
-    return Star.of(loaded.warehouse).orders().select(*ORDER_RECORDS.columns, "load_dttm")
+    return Star.of(loaded.warehouse).described_facts().select(*ORDER_RECORDS.columns, "load_dttm")
 
 
 def warehouse_load_changed_only(

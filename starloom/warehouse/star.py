@@ -43,18 +43,31 @@ class Star(NamedTuple):
     def at(cls, spark: SparkSession, location: str) -> Self:
         return cls.of(open_tables(spark, location))
 
-    def sales(self, how: str = "inner") -> DataFrame:
+    def with_facts(self, facts: DataFrame) -> Self:
+        """The same dimensions around other facts."""
+        return self._replace(facts=facts)
+
+    def sales(self) -> DataFrame:
         """Facts with their product and craftsman.
 
         Per-customer jobs aggregate these first and join the far fewer results to ``customers``.
         """
-        return self.facts.join(self.craftsmen, "craftsman_id", how).join(
-            self.products, "product_id", how
-        )
+        return self.facts.join(self.craftsmen, "craftsman_id").join(self.products, "product_id")
+
+    def orders(self) -> DataFrame:
+        """Facts with all three members. Those that point to a deleted member are left out."""
+        return self.sales().join(self.customers, "customer_id")
 
-    def orders(self, how: str = "inner") -> DataFrame:
-        """Facts with all three members. An inner join drops those that point to a deleted one."""
-        return self.sales(how).join(self.customers, "customer_id", how)
+    def described_facts(self) -> DataFrame:
+        """Every fact with its members, null where one is missing.
+
+        Products join last, so that their long descriptions are never shuffled once per fact.
+        """
+        return (
+            self.facts.join(self.craftsmen, "craftsman_id", "left")
+            .join(self.customers, "customer_id", "left")
+            .join(self.products, "product_id", "left")
+        )
 
 
 def read_priced_orders(spark: SparkSession, location: str, how: str = "inner") -> DataFrame:

@@ -24,7 +24,9 @@ from tests.support import (
         (queries.merge_conflicts, sql.CONTRADICTING_MEMBERS),
         (queries.source_id_crosswalk, sql.SOURCE_ID_MAP),
         (queries.key_audit, sql.KEY_STATISTICS),
-        (queries.warehouse_integrity, sql.BROKEN_REFERENCES),
+        (queries.warehouse_integrity, sql.UNLINKED_IDS),
+        (queries.order_setbacks, sql.UNDONE_ORDERS),
+        (queries.mart_coverage, sql.ORDERS_BY_FATE),
         (queries.repriced_order_duplicates, sql.REPRICED_ORDERS),
         (queries.report_variant_gap, sql.LEGACY_GAP_PER_MONTH),
     ],

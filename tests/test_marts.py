@@ -10,7 +10,13 @@ import pytest
 from starloom.audits.marts import mart_drift
 from starloom.functions.money import mean_price, rounded_to
 from starloom.marts import customer_report, queries, sql
-from starloom.marts.craftsman_mart import CRAFTSMAN_MART_LOG, build_craftsman_mart
+from starloom.marts.craftsman_mart import (
+    CRAFTSMAN_MART,
+    CRAFTSMAN_MART_LOG,
+    build_craftsman_mart,
+    compute_craftsman_report,
+    refresh_craftsman_mart,
+)
 from starloom.marts.customer_mart import (
     CUSTOMER_MART_LOG,
     MART_WRITTEN,
@@ -245,12 +251,18 @@ def test_updating_details_changes_nothing_else(store, shop):
     assert rows_of(after.where("customer_address = '1 Ash Road'"), "customer_id") == [(1,), (1,)]
 
 
-def test_each_mart_has_its_own_log(store, shop):
+def test_the_craftsman_mart_is_refreshed_by_its_own_log(store, shop):
     build_mart(shop(), store)
-    build_craftsman_mart(shop(), store)
-    marts = build_craftsman_mart(shop({D_PRODUCT: [product(1, load_dttm=LATER)]}), store)
+    built = build_craftsman_mart(shop(), store)
+    changed = shop({D_PRODUCT: [product(1, "500", load_dttm=LATER)]})
+    marts = refresh_craftsman_mart(changed, store)
+
+    expected = compute_craftsman_report(changed).drop("last_written")
+    assert rows_of(marts.read(CRAFTSMAN_MART)) == rows_of(expected)
+    assert marts.folders(CRAFTSMAN_MART, ["2022-02"]) == built.folders(CRAFTSMAN_MART, ["2022-02"])
     assert rows_of(marts.read(CRAFTSMAN_MART_LOG)) == [(1, LONG_AGO), (2, LATER)]
     assert rows_of(marts.read(CUSTOMER_MART_LOG)) == [(1, LONG_AGO)]
+    assert refresh_craftsman_mart(changed, store).version == marts.version
 
 
 def test_an_export_replaces_the_last_one_and_is_stored_in_order(spark, store, shop, small, configure):

@@ -92,7 +92,9 @@ def test_staging_drops_a_late_repeat_from_another_source(spark, feeds, store, tm
     }
     for table, rows in deliveries.items():
         feeds.deliver(table, *rows)
-        run_stream(orders.stage_stream({table: feeds[table] for table in ORDER_TABLES} | lookups, store))
+        extracts = {table: feeds[table] for table in ORDER_TABLES} | lookups
+        run_stream(orders.conform_stream(extracts, str(feeds.folder)))
+        run_stream(orders.stage_stream(feeds[ORDER_RECORDS], store))
     staged = store.snapshot().read(ORDER_RECORDS)
     assert rows_of(staged, "order_id", "order_status") == [(1, None), (1, "")]
 
@@ -166,7 +168,7 @@ def test_late_orders_correct_the_median_and_mode_of_an_old_month(feeds, store, s
     ids = []
     for rows in deliveries:
         feeds.deliver(F_ORDER, *rows)
-        run_stream(reports.customer_report_stream(star._replace(facts=feeds[F_ORDER]), store))
+        run_stream(reports.customer_report_stream(star.with_facts(feeds[F_ORDER]), store))
         ids.append(set(rows_of(store.snapshot().read(CUSTOMER_MART), "id", "customer_id")))
 
     marts, key = store.snapshot(), CUSTOMER_MART.natural_key

@@ -22,6 +22,7 @@ from starloom.warehouse.load import (
     FACTS_WRITTEN,
     adopt_warehouse,
     load_warehouse,
+    trial_warehouse,
 )
 from starloom.warehouse.merging import ConflictError, LoadRules
 from starloom.warehouse.repair import MERGED_FACTS, MERGED_MEMBERS, repair_duplicates
@@ -172,7 +173,7 @@ def test_a_stopped_load_shows_nothing_and_resumes_to_the_same_warehouse(spark, s
     steps = []
     resumed = job(on_step=steps.append).warehouse
     assert steps == [FACTS_WRITTEN]
-    whole = load_warehouse(spark, hostile, queries.trial_warehouse(spark, hostile).root, MONDAY)
+    whole = load_warehouse(spark, hostile, trial_warehouse(spark, hostile).root, MONDAY)
     for table in WAREHOUSE_TABLES:
         assert rows_of(resumed.read(table)) == rows_of(whole.warehouse.read(table))
 
