@@ -29,7 +29,7 @@ CUSTOMER_SKETCHES = Table(
 
 
 def completion_quantiles(facts: DataFrame) -> DataFrame:
-    """Median and 90th percentile of days to complete, per craftsman and, under a null id, overall."""
+    """Median and 90th percentile of days to complete, per craftsman and overall (null id)."""
     quantiles = F.percentile_approx("days", [0.5, 0.9], QUANTILE_ACCURACY).cast("array<double>")
     return (
         facts.select("craftsman_id", days_to_complete().alias("days"))
@@ -59,7 +59,7 @@ def store_customer_sketches(orders: DataFrame, store: TableStore) -> Snapshot:
 
 
 def buyers_per_period(sketches: DataFrame) -> DataFrame:
-    """Distinct buyers per product type by month, by year and in ``all``, from the sketches alone."""
+    """Distinct buyers per type by month, by year and in ``all``, from the sketches alone."""
     periods = F.array(period_label("month"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
         sketches.withColumn("period", F.explode(periods))
@@ -100,11 +100,9 @@ def customer_overlap(customers: DataFrame) -> DataFrame:
     """For each two sources, the customers in one, the other, either and both, by Theta sketches."""
     key = D_CUSTOMER.natural_key
     names = [source.name for source in SOURCES]
+    buyers = {name: F.when(F.col("source") == name, F.xxhash64(*key)) for name in names}
     sketches = customers.dropna(subset=key).agg(
-        *(
-            F.theta_sketch_agg(F.when(F.col("source") == name, F.xxhash64(*key)), SKETCH_BITS).alias(name)
-            for name in names
-        )
+        *(F.theta_sketch_agg(buyer, SKETCH_BITS).alias(name) for name, buyer in buyers.items())
     )
     pairs = [
         F.struct(

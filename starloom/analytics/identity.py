@@ -24,7 +24,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     clusters = labels.groupBy("component").agg(
         F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return customers.join(join_summary(labels, clusters, ["component"]), "customer_id", "left").select(
+    linked = join_summary(labels, clusters, ["component"])
+    return customers.join(linked, "customer_id", "left").select(
         "customer_id",
         F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

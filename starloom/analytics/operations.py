@@ -60,7 +60,8 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
     An order contributes two events, not a row for each day that it is open. One that claims to be
     completed before it was created closes on the day it opens.
     """
-    created, completed, day = (F.col(name) for name in ("created", "completed", "day"))
+    created, completed = F.col("order_created_date"), F.col("order_completion_date")
+    day = F.col("day")
     events = F.array(
         F.struct(created.alias("day"), F.lit(1).alias("change")),
         F.struct(
@@ -69,14 +70,13 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
         ),
     )
     changes = materialize(
-        orders.withColumnsRenamed({"order_created_date": "created", "order_completion_date": "completed"})
-        .where(created.isNotNull())
+        orders.where(created.isNotNull())
         .select("product_type", "product_price", F.inline(events))
         .groupBy("product_type", "day")
         .agg(
             F.count_if(F.col("change") > 0).alias("opened"),
             F.count_if(F.col("change") < 0).alias("closed"),
-            F.sum(F.col("product_price") * F.col("change").cast("byte")).alias("money"),
+            F.sum(F.col("product_price") * F.col("change")).alias("money"),
         )
     )
     last_day = changes.where(F.col("opened") > 0).agg(F.max(day)).scalar()
@@ -144,7 +144,10 @@ def late_changes(orders: DataFrame) -> DataFrame:
             created_month().alias("month"),
             calendar_months_between("order_created_date", "load_dttm").alias("months_late"),
         )
-        .agg(F.count("*").alias("count_order"), total_money("product_price").alias("customer_money"))
+        .agg(
+            F.count("*").alias("count_order"),
+            total_money("product_price").alias("customer_money"),
+        )
         .select(
             period_label("month").alias("report_period"),
             "months_late",

@@ -16,8 +16,8 @@ def _column_profile(table: str, name: str, is_text: bool) -> str:
     return f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS total_rows,
            count(*) - count({name}) AS null_rows, count(DISTINCT {name}) AS distinct_values,
-           (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name}))
-               AS top_value_rows,
+           (SELECT coalesce(max(n), 0)
+            FROM (SELECT count({name}) AS n FROM {table} GROUP BY {name})) AS top_value_rows,
            ({blank})::BIGINT AS blank_rows, {longest}::INT AS max_length
     FROM {table}
     """
@@ -59,7 +59,8 @@ ORPHANED_ORDERS = " UNION ALL ".join(
 def _reconciliation(source: str, orders: str, lookups: str) -> str:
     return f"""
     SELECT '{source}' AS source, (SELECT count(*) FROM {orders}) AS order_rows,
-           (SELECT count(*) FROM {orders}) - (SELECT count(*) FROM {orders} {lookups}) AS orphan_rows,
+           (SELECT count(*) FROM {orders}) - (SELECT count(*) FROM {orders} {lookups})
+               AS orphan_rows,
            (SELECT count(*) FROM records WHERE source = '{source}') AS joined_records,
            count(*) AS distinct_records,
            count(*) FILTER (NOT {HAS_MEMBER_KEYS}) AS keyless_records,
@@ -80,7 +81,8 @@ _RECONCILED_TABLES = {
     ),
     "src3": (
         "src3_orders",
-        "SEMI JOIN src3_craftsmen USING (craftsman_id) SEMI JOIN src3_customers USING (customer_id)",
+        "SEMI JOIN src3_craftsmen USING (craftsman_id) "
+        "SEMI JOIN src3_customers USING (customer_id)",
     ),
     "ext": ("ext_products_orders", "SEMI JOIN ext_customers USING (customer_id)"),
 }

@@ -93,7 +93,9 @@ def refresh_mart(spark: SparkSession, warehouse: str, marts: str) -> None:
     customer_mart.refresh_mart(Star.at(spark, warehouse), TableStore(spark, marts))
 
 
-def rebuild_months(spark: SparkSession, warehouse: str, marts: str, first: date, last: date) -> None:
+def rebuild_months(
+    spark: SparkSession, warehouse: str, marts: str, first: date, last: date
+) -> None:
     """Recompute the customer mart from the month of one date to that of another."""
     customer_mart.rebuild_periods(Star.at(spark, warehouse), TableStore(spark, marts), first, last)
 

@@ -79,4 +79,5 @@ def _with_features(cells: DataFrame) -> DataFrame:
         outputCol="features",
         numFeatures=512,
     )
-    return hasher.transform(cells.select("*", "cell.*", F.isnull("cell.log_price").alias("unpriced")))
+    unpriced = F.isnull("cell.log_price").alias("unpriced")
+    return hasher.transform(cells.select("*", "cell.*", unpriced))

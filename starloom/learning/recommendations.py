@@ -32,18 +32,20 @@ def recommend(facts: DataFrame, cutoff: date, count: int) -> DataFrame:
     overall ranking and of their peers' ranking, and the result is the same.
     """
     age = F.datediff(F.lit(cutoff), F.min("order_created_date"))
+    # Decimals add up to the same sum in any order, so reruns and retried tasks rank alike.
+    freshness = F.exp(-age / TREND_DAYS).cast("decimal(13, 12)")
     purchases = materialize(
         facts.where(F.col("order_created_date") < cutoff)
         .groupBy("customer_id", "craftsman_id")
-        .agg(F.count("*").alias("orders"), F.exp(-age / TREND_DAYS).alias("freshness"))
+        .agg(F.count("*").alias("orders"), freshness.alias("freshness"))
     )
-    craftsmen = with_position(
-        purchases.groupBy("craftsman_id")
-        .agg(F.count("*").alias("customers"), F.sum("freshness").alias("trend"))
-        .withColumn("score", F.try_divide(F.col("trend") * PRIOR_PURCHASES, F.lit(purchases.count()))),
-        [F.desc("score"), "craftsman_id"],
-        "rank",
+    trend = F.sum("freshness").cast("double")
+    trends = purchases.groupBy("craftsman_id").agg(
+        F.count("*").alias("customers"),
+        trend.alias("trend"),
+        F.try_divide(trend * PRIOR_PURCHASES, F.lit(purchases.count())).alias("score"),
     )
+    craftsmen = with_position(trends, [F.desc("score"), "craftsman_id"], "rank")
     # Of two craftsmen used equally often, the smaller one says more about a customer's taste.
     preference = F.struct(-F.col("orders"), "customers", "craftsman_id")
     customers = materialize(

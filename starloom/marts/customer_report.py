@@ -11,6 +11,7 @@ from starloom.functions.money import rounded_to
 from starloom.functions.rows import names_that_hold
 from starloom.marts.measures import monthly_measures, top_category
 from starloom.model import BIGINT, DATE, MONEY, TEXT
+from starloom.operators.combine import join_null_safe
 from starloom.operators.modes import counted_mode, frequent_keys
 from starloom.storage.scratch import Scratch
 from starloom.table import Partitioning, Table, column
@@ -18,7 +19,7 @@ from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STA
 
 BY_PERIOD = Partitioning("month", "report_period")
 
-# A customer with more orders than this has their craftsmen counted across the cluster.
+# The orders of a customer who has more than this many are never brought into one task.
 LARGE_CUSTOMER_ORDERS = 10_000
 
 
@@ -54,7 +55,7 @@ REPORT_COLUMNS = [field.name for field in REPORT_FIELDS]
 
 CUSTOMER_MART = Table(
     "customer_report",
-    (_required("id", BIGINT, "Generated; stays the same when the row is refreshed"), *REPORT_FIELDS),
+    (_required("id", BIGINT, "Generated; kept when the row is refreshed"), *REPORT_FIELDS),
     id_column="id",
     natural_key=("customer_id", "report_period"),
     partitioning=BY_PERIOD,
@@ -68,59 +69,67 @@ def rounded_measures() -> dict[str, Column]:
     return {name: rounded_to(F.col(name), CUSTOMER_MART.schema[name].dataType) for name in _ROUNDED}
 
 
-def compute_report(star: Star, scratch: Scratch | None = None) -> DataFrame:
-    """One row per customer and month, including those that the mart cannot take.
+def compute_report(
+    star: Star, scratch: Scratch | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """One row per month of every customer, or ``only`` of some, even if the mart cannot take it.
 
     ``reasons`` names a row's missing and overflowing values and is null for a good row.
     ``last_written`` is the latest stamp among its facts and their members.
     """
-    months = _customer_months(star, scratch or Scratch(star.facts.sparkSession))
     rounded = rounded_measures()
     required = [name for name in CUSTOMER_MART.required if name in REPORT_COLUMNS]
     violations = {f"null:{name}": F.isnull(name) for name in required} | {
         f"overflow:{name}": F.isnotnull(name) & value.isNull() for name, value in rounded.items()
     }
     return (
-        months.withColumnRenamed("turnover", "customer_money")
-        .join(star.customers, "customer_id")
+        _exact_report(star, scratch or Scratch(star.facts.sparkSession), only)
+        .withColumnRenamed("turnover", "customer_money")
         .select(
-            *(rounded.get(name, F.col(name)).alias(name) for name in REPORT_COLUMNS),
+            *(rounded[name].alias(name) if name in rounded else name for name in REPORT_COLUMNS),
             names_that_hold(violations).alias("reasons"),
             F.greatest("last_written", CUSTOMER_STAMP).alias("last_written"),
         )
     )
 
 
-def _customer_months(star: Star, scratch: Scratch) -> DataFrame:
-    """The exact measures, from one aggregation but for the top craftsman of large customers."""
+def _exact_report(star: Star, scratch: Scratch, only: DataFrame | None) -> DataFrame:
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if only is None else rows.join(only, "customer_id", "left_semi")
 
-    def measures(sales: DataFrame, craftsman: Column) -> DataFrame:
-        return monthly_measures(
-            sales,
-            ["customer_id"],
-            top_product_category=top_category(),
-            popular_craftsman_id=F.mode(craftsman, deterministic=True),
-            last_written=F.max(F.greatest("load_dttm", CRAFTSMAN_STAMP, PRODUCT_STAMP)),
-        )
-
-    large = scratch.materialize(frequent_keys(star.facts, "customer_id", LARGE_CUSTOMER_ORDERS))
+    large = scratch.materialize(
+        wanted(frequent_keys(star.facts, "customer_id", LARGE_CUSTOMER_ORDERS))
+    )
     if large.isEmpty():
-        return measures(star.sales(), F.col("craftsman_id"))
-
-    facts = star.facts.join(large.withColumn("large", F.lit(True)), "customer_id", "left")
-    sales = star.with_facts(facts).sales()
-    # Inside a struct the null month of undated orders joins like any other.
-    group = F.struct("customer_id", "month")
-    of_large = counted_mode(
-        sales.where("large").withColumn("month", created_month()),
-        ["customer_id", "month"],
-        "craftsman_id",
-        "counted",
+        return _months_of_small_customers(star.with_facts(wanted(star.facts)))
+    of_small = star.with_facts(wanted(star.facts.join(large, "customer_id", "left_anti")))
+    of_large = star.with_facts(star.facts.join(large, "customer_id", "left_semi"))
+    return _months_of_small_customers(of_small).unionByName(_months_of_large_customers(of_large))
+
+
+def _months_of_small_customers(star: Star) -> DataFrame:
+    """Most months hold an order or two, so partial results would be larger than the orders.
+
+    One shuffle of the orders by customer serves both the aggregation and the last join.
+    """
+    sales = star.sales().repartition("customer_id")
+    months = _measures(sales, popular_craftsman_id=F.mode("craftsman_id", deterministic=True))
+    return months.join(star.customers, "customer_id")
+
+
+def _months_of_large_customers(star: Star) -> DataFrame:
+    """Orders are aggregated before the shuffle, and craftsmen are counted under their own keys."""
+    sales, group = star.sales(), ["customer_id", "month"]
+    top = counted_mode(
+        sales.withColumn("month", created_month()), group, "craftsman_id", "popular_craftsman_id"
     )
-    return (
-        measures(sales, F.when(F.isnull("large"), F.col("craftsman_id")))
-        .join(of_large.select(group.alias("group"), "counted"), group == F.col("group"), "left")
-        .withColumn("popular_craftsman_id", F.coalesce("popular_craftsman_id", "counted"))
+    return join_null_safe(_measures(sales), top, group).join(star.customers, "customer_id")
+
+
+def _measures(sales: DataFrame, **further: Column) -> DataFrame:
+    stamp = F.max(F.greatest("load_dttm", CRAFTSMAN_STAMP, PRODUCT_STAMP))
+    return monthly_measures(
+        sales, ["customer_id"], top_product_category=top_category(), last_written=stamp, **further
     )
 
 

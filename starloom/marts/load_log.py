@@ -27,7 +27,7 @@ def load_log_of(mart: Table) -> Table:
 
 
 def read_watermark(marts: Snapshot, log: Table) -> datetime:
-    """The greatest logged value. Warehouse rows stamped strictly after it are still to be taken in."""
+    """The greatest logged value. Rows stamped strictly after it are still to be taken in."""
     latest = marts.read(log).agg(F.max("load_dttm").cast(TIMESTAMP)).first()[0]
     return latest or NEVER_LOADED
 

@@ -124,6 +124,5 @@ def report_export_sorted(spark: SparkSession, location: str) -> DataFrame:
     """Each report row's place in the sorted export."""
     report = accepted_rows(materialize(compute_report(Star.at(spark, location))))
     exported = export_report(report, TableStore.temporary(spark)).read(REPORT_EXPORT)
-    return exported.select(
-        "position", "period_position", "report_period", "customer_id", "count_order", "customer_money"
-    )
+    shown = ("report_period", "customer_id", "count_order", "customer_money")
+    return exported.select("position", "period_position", *shown)

@@ -162,7 +162,9 @@ SELECT customer_id, customer_id IN {_KNOWN_CUSTOMERS} AS is_known,
        count(*) FILTER (changed) AS changed_orders,
        count(DISTINCT report_period) FILTER (changed) AS changed_periods,
        count(*) AS total_orders, max(member_stamp) <= {WATERMARK} AS fact_only
-FROM (SELECT *, greatest(fact_stamp, member_stamp) > {WATERMARK} AS changed FROM ({joined_orders()}))
+FROM (
+    SELECT *, greatest(fact_stamp, member_stamp) > {WATERMARK} AS changed FROM ({joined_orders()})
+)
 GROUP BY customer_id
 HAVING bool_or(changed)
 """

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,6 +25,16 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
+def join_null_safe(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_summary``, but a null in the key equals a null."""
+    renamed = {name: f"_{name}" for name in on}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    joined = join_summary(rows, summary.withColumnsRenamed(renamed), same, how)
+    return joined.drop(*renamed.values())
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal out rows that are about to be multiplied.
 

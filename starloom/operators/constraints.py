@@ -41,11 +41,11 @@ def enforce_constraints(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
 
 def _findings(table: Table, rows: DataFrame) -> DataFrame:
     # One bit per required column keeps the rows that are shuffled for the id check narrow.
-    null_bits = [F.isnull(name).cast("long") * (1 << bit) for bit, name in enumerate(table.required)]
+    bits = [F.isnull(name).cast("long") * (1 << bit) for bit, name in enumerate(table.required)]
     row_id = F.col(table.id_column) if table.id_column else F.lit(None).cast("long")
     return rows.agg(
         F.lit(table.name).alias("table_name"),
-        F.zeroifnull(F.bit_or(sum(null_bits, F.lit(0)))).alias("null_columns"),
+        F.zeroifnull(F.bit_or(sum(bits, F.lit(0)))).alias("null_columns"),
         (F.count(row_id) - F.count_distinct(row_id)).alias("repeated_ids"),
         F.zeroifnull(F.max(row_id)).alias("greatest_id"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import all_filled
-from starloom.operators.combine import join_summary
+from starloom.operators.combine import join_null_safe, join_summary
 from starloom.operators.numbering import with_new_ids
 from starloom.table import Table
 
@@ -95,17 +95,12 @@ def upsert(
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal one of the distinct ``keys`` in its columns. Here null equals null."""
-    return _match_keys(rows, keys, "left_semi")
+    return join_null_safe(rows, keys, keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    return _match_keys(rows, keys, "left_anti")
-
-
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
-    return join_summary(rows, keys.toDF(*(f"_{name}" for name in keys.columns)), same, how)
+    return join_null_safe(rows, keys, keys.columns, "left_anti")
 
 
 def changed_values(

@@ -54,7 +54,9 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, position.alias(name))
 
 
-def with_group_position(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
+def with_group_position(
+    rows: DataFrame, group: Sequence[str], position: str, name: str
+) -> DataFrame:
     """Add the 1-based place within ``group``, given a ``position`` that sorts by the group first.
 
     Unlike a window, this never brings a whole group into one task. The group must not be null.

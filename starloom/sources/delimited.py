@@ -38,8 +38,8 @@ def malformed_rows_table(table: Table) -> Table:
         f"{table.name}_malformed",
         (
             column("file_name", TEXT, "The delivered file that holds the row"),
-            column("content", TEXT, "The row's fields as JSON, or its raw text if it did not split"),
-            column("reasons", TEXT, "field_count, or the columns whose value does not fit its type"),
+            column("content", TEXT, "The fields as JSON, or the raw text if they do not add up"),
+            column("reasons", TEXT, "field_count, or the columns whose values do not fit"),
         ),
     )
 
@@ -99,7 +99,7 @@ def _parsed(field: StructField) -> Column:
     text = F.col(field.name)
     match field.dataType:
         case DateType():
-            pattern = r"\d{4}-\d\d-\d\d"
+            pattern = r"[+-]?\d{4,}-\d\d-\d\d"
         case DecimalType(scale=scale):
             pattern = rf"[+-]?\d+(\.\d{{0,{scale}}}0*)?"
         case IntegralType():

@@ -5,9 +5,8 @@ order with a null or unknown id is dropped, and an id listed in several versions
 each version.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from starloom import model
 from starloom.model import D_CUSTOMER, ORDER_RECORDS
 from starloom.operators.combine import union_all
-from starloom.session import run_together
 from starloom.storage.locations import ParquetFolder, open_tables
 from starloom.storage.store import Draft
 from starloom.table import Table
@@ -71,15 +69,16 @@ SOURCE_TABLES = (*ORDER_TABLES, *LOOKUP_TABLES)
 
 
 def read_extracts(
-    spark: SparkSession, location: str, tables: Iterable[Table] = SOURCE_TABLES
+    spark: SparkSession, location: str, tables: Collection[Table] = SOURCE_TABLES
 ) -> Extracts:
     """Read source tables by their declared schemas, failing on a missing or mistyped column.
 
     ``location`` is a folder of Parquet extracts, or a store into which text deliveries were landed.
     """
-    opened, tables = open_tables(spark, location), list(tables)
-    read = opened.read_checked if isinstance(opened, ParquetFolder) else opened.read
-    return dict(zip(tables, run_together(spark, (partial(read, table) for table in tables))))
+    opened = open_tables(spark, location)
+    if isinstance(opened, ParquetFolder):
+        opened.check(tables)
+    return {table: opened.read(table) for table in tables}
 
 
 def source_records(source: Source, extracts: Extracts) -> DataFrame:

@@ -1,8 +1,12 @@
 """Reading declared tables from a location."""
 
+from collections.abc import Collection, Iterable
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.session import prepare
+from starloom.session import prepare, run_together
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table
 
@@ -25,18 +29,20 @@ class ParquetFolder:
         """The table's rows, by its declared schema."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
-    def read_checked(self, table: Table) -> DataFrame:
-        """Like ``read``, but fail where Spark would fill a missing column with nulls."""
-        found = dict(self.spark.read.parquet(self.path(table)).dtypes)
+    def check(self, tables: Iterable[Table], ignoring: Collection[str] = ()) -> None:
+        """Fail on a mistyped column, or on a missing one that ``read`` would fill with nulls."""
+        found = run_together(self.spark, (partial(self._misfits, t, ignoring) for t in tables))
+        if any(found):
+            raise SchemaError(f"In {self.location}: {'; '.join(chain(*found))}")
+
+    def _misfits(self, table: Table, ignoring: Collection[str]) -> list[str]:
+        stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
         declared = {field.name: field.dataType.simpleString() for field in table.fields}
-        problems = [
-            f"{name} should be {kind} but is {found.get(name, 'missing')}"
+        return [
+            f"{table.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"
             for name, kind in declared.items()
-            if found.get(name) != kind
+            if stored.get(name) != kind and name not in ignoring
         ]
-        if problems:
-            raise SchemaError(f"{self.path(table)}: {'; '.join(problems)}")
-        return self.read(table)
 
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot | ParquetFolder:

@@ -190,10 +190,12 @@ class Draft(Snapshot):
 
     def adopt(self, table: Table, location: str, last_id: int) -> None:
         """Use Parquet files written elsewhere as the table, without copying or changing them."""
-        partitions = {WHOLE: [str(SharedPath(self.spark, location))]}
-        self.contents.tables[table.name] = StoredTable(table.schema.jsonValue(), partitions, last_id)
+        files = {WHOLE: [str(SharedPath(self.spark, location))]}
+        self.contents.tables[table.name] = StoredTable(table.schema.jsonValue(), files, last_id)
 
-    def write(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def write(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> None:
         """Replace the table with ``rows``, or replace only the named partitions."""
         written = self._write_folders(table, rows)
         stored = self._stored(table.name)

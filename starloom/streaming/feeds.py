@@ -21,7 +21,7 @@ BATCH_BYTES = 16 * 1024**3
 def read_feed(
     spark: SparkSession, feeds: str, table: Table, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that arrive in the folder ``feeds/NAME``, by the table's declared schema."""
+    """The Parquet files that arrive in ``feeds/NAME``, read by the table's declared schema."""
     reader = prepare(spark).readStream.schema(table.schema)
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{feeds}/{table.name}")
 

@@ -55,7 +55,7 @@ def _update_mart(draft: Draft, batch: DataFrame, star: Star) -> None:
         months = draft.partitions_for(RECEIVED_FACTS, arrived)
         touched = arrived.select("customer_id", period).distinct()
         earlier = with_keys(draft.read(RECEIVED_FACTS, months).select("*", period), touched)
-        facts = arrived.unionByName(earlier.drop("report_period"))
+        facts = scratch.materialize(arrived.unionByName(earlier.drop("report_period")))
         report = scratch.materialize(compute_report(star.with_facts(facts), scratch))
         draft.append(RECEIVED_FACTS, arrived)
         replace_rows(draft, report, months, keep=partial(without_keys, keys=touched))

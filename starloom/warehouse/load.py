@@ -100,6 +100,7 @@ def adopt_warehouse(
     draft, folder = store.draft(), ParquetFolder(store.spark, location)
     if draft.version:
         raise ValueError(f"{store.root} already holds tables")
+    folder.check(tables, ignoring=["load_dttm", "load_id"])
     id_columns = [table.id_column for table in tables]
     ids_in_use = union_all(
         folder.read(table)

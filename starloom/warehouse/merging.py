@@ -94,7 +94,7 @@ class Load:
 
 
 def winning_versions(candidates: DataFrame, table: Table, rules: LoadRules) -> DataFrame:
-    """One version of each of the table's keys. No source says which is newest: the greatest wins."""
+    """One version per natural key. No source says which is newest, so the greatest wins."""
     key, attributes = table.natural_key, table.attributes
     if rules.strict and (conflicts := conflicting_keys(candidates, key, attributes).count()):
         raise ConflictError(f"{conflicts} keys of {table.name} arrive in contradicting versions")

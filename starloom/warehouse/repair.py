@@ -47,7 +47,7 @@ def repair_duplicates(store: TableStore) -> Snapshot:
 
 
 def surplus_members(dimension: Table, members: DataFrame) -> DataFrame:
-    """Map each member to the one with the lowest id and the same natural key, if that is another."""
+    """Map each further member with the same natural key to the one with the lowest id."""
     key, member_id = dimension.natural_key, F.col(dimension.id_column)
     survivors = (
         members.where(all_filled(key))

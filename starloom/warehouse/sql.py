@@ -3,7 +3,7 @@
 The values of generated ids are left open by the load, so these statements do not return them.
 """
 
-from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
 from starloom.sources.sql import (
     CUSTOMERS_BY_SOURCE,
     DISTINCT_RECORDS,
@@ -38,7 +38,8 @@ def upserted(table: Table, stored: str, candidates: str, stamp: str = STAMP) ->
 
 
 def _members(dimension: Table, records: str) -> str:
-    return f"SELECT DISTINCT {', '.join(dimension.natural_key + dimension.attributes)} FROM {records}"
+    fields = ", ".join(dimension.natural_key + dimension.attributes)
+    return f"SELECT DISTINCT {fields} FROM {records}"
 
 
 def _resolved(records: str, prefix: str = "") -> str:
@@ -54,7 +55,7 @@ def _resolved(records: str, prefix: str = "") -> str:
 
 def loaded_tables(before: str, after: str, stamp: str = STAMP) -> str:
     """Table expressions for a load of ``records``, from and to tables with the given prefixes."""
-    candidates = {table: _members(table, "records") for table in (D_CRAFTSMAN, D_PRODUCT, D_CUSTOMER)}
+    candidates = {table: _members(table, "records") for table in DIMENSIONS.values()}
     candidates[F_ORDER] = _resolved("records", after)
     return ",\n".join(
         f"{after}{table.name} AS MATERIALIZED ({upserted(table, before + table.name, rows, stamp)})"
@@ -113,7 +114,7 @@ _CHANGES_PER_COLUMN = " UNION ALL ".join(
     FROM {table.name} s JOIN new_{table.name} n USING ({table.id_column})
     WHERE s.{name} IS DISTINCT FROM n.{name}
     """
-    for table in (D_CRAFTSMAN, D_PRODUCT, D_CUSTOMER, F_ORDER)
+    for table in WAREHOUSE_TABLES
     for name in table.attributes
 )
 
@@ -135,10 +136,10 @@ WHERE customer_name IS NOT NULL AND customer_email IS NOT NULL
 
 
 def _survivor(dimension: Table) -> str:
-    row_id = dimension.id_column
+    row_id, key = dimension.id_column, ", ".join(dimension.natural_key)
     return f"""coalesce((
         SELECT min(twin.{row_id})
-        FROM {dimension.name} own JOIN {dimension.name} twin USING ({", ".join(dimension.natural_key)})
+        FROM {dimension.name} own JOIN {dimension.name} twin USING ({key})
         WHERE own.{row_id} = f.{row_id}
     ), f.{row_id}) AS {row_id}"""
 

@@ -13,6 +13,8 @@ from starloom.sources.records import LOOKUP_TABLES, ORDER_TABLES
 # The last two sort one way by code point and the other way in UTF-16.
 NAMES = ["Ann", "ann", " Ann", "Anna", "Zoé", "Zoé", "Яна", "", "An～", "An\U0001f9f6"]
 
+PRICES = ["0", "-0.05", "-25", "0.01", "24.99", "25", "4.95", "199999999.99", "9999999999999.99"]
+
 VALUES = {
     "name": NAMES,
     "email": ["a@example.com", "A@Example.com ", "É@example.com", "é@example.com", "", " "],
@@ -20,7 +22,7 @@ VALUES = {
     "birthday": [date(1900, 1, 1), date(1980, 2, 29), date(2001, 12, 31)],
     "description": ["", "x" * 30_000 + "a", "x" * 30_000 + "b"],
     "type": ["toys", "Toys", "toys ", "decor", "", "разное"],
-    "price": [*map(Decimal, "0 -0.05 -25 0.01 24.99 25 4.95 199999999.99 9999999999999.99".split())],
+    "price": [Decimal(price) for price in PRICES],
     "status": ["created", "in progress", "delivery", "done", "done", "Done", "done ", "", "lost"],
     "created_date": [
         date(2021, 12, 31),

@@ -19,7 +19,7 @@ LONG_AGO = datetime(2023, 1, 1, 2)
 
 
 def arrow_table(table, rows):
-    """Dictionaries as a table in its exported layout. Missing values are null, extra ones unused."""
+    """Dictionaries as an exported table. Missing values are null and extra ones are ignored."""
     fields = [(f.name, to_arrow_type(f.dataType)) for f in table.fields if f.name != "load_id"]
     return pa.Table.from_pylist(list(rows), pa.schema(fields))
 
@@ -108,7 +108,8 @@ def assert_matches_sql(result, location: str, sql: str, generated=()):
     actual, expected = result.drop(*generated).toArrow(), duck(location).sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual, expected = _counted(actual), _counted(expected)
-    assert {"missing": expected - actual, "extra": actual - expected} == {"missing": {}, "extra": {}}
+    missing, extra = expected - actual, actual - expected
+    assert not missing and not extra
 
 
 def _counted(table) -> Counter:

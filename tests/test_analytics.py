@@ -48,7 +48,8 @@ def test_a_chain_of_alternating_links_is_one_cluster(spark, tmp_path):
 
 
 def test_influence_is_within_one_percent_of_the_exact_pagerank(spark, location):
-    edges = sql_rows(location, "SELECT craftsman_id, customer_id, count(*) FROM f_order GROUP BY ALL")
+    purchases = "SELECT craftsman_id, customer_id, count(*) FROM f_order GROUP BY ALL"
+    edges = sql_rows(location, purchases)
     nodes = sorted({("craftsman", k) for k, _, _ in edges} | {("customer", c) for _, c, _ in edges})
     index = {node: number for number, node in enumerate(nodes)}
     links = np.zeros((len(nodes), len(nodes)))

@@ -46,7 +46,7 @@ def test_reconciliation_counts_a_huge_join_without_producing_it(spark, tmp_path)
 def test_the_last_stored_price_of_a_repriced_order_counts(spark, tmp_path):
     prices = {1: "30", 2: "30", 3: "20"}
     tables = {
-        D_PRODUCT: [product(number, price, product_name="bowl") for number, price in prices.items()],
+        D_PRODUCT: [product(n, price, product_name="bowl") for n, price in prices.items()],
         F_ORDER: [fact(number, 1, 1, "2024-01-01") for number in prices]
         + [fact(number + 3, 2, 1, "2024-01-01", product_id=number) for number in (1, 2)],
     }

@@ -4,8 +4,13 @@ import pytest
 
 from starloom.cli import build_parser, main
 from starloom.marts.customer_report import CUSTOMER_MART
+from starloom.model import F_ORDER, ORDER_RECORDS
 from starloom.operators.constraints import ConstraintError
+from starloom.sources.records import ORDER_TABLES
+from starloom.sources.sql import DISTINCT_RECORDS
 from starloom.storage.store import TableStore
+from starloom.warehouse.sql import FIRST_LOADED_ORDERS
+from tests.support import assert_matches_sql, sql_rows
 
 
 def run(command: str, **options):
@@ -44,3 +49,32 @@ def test_from_an_exported_warehouse_to_an_exported_report(spark, small, tmp_path
 def test_a_strict_build_fails_on_a_bad_row(spark, hostile, tmp_path):
     with pytest.raises(ConstraintError, match="report_period"):
         run("build-mart --strict", warehouse=hostile, marts=tmp_path / "marts")
+
+
+def test_the_maintenance_commands_leave_a_consistent_mart(spark, small, tmp_path, capsys):
+    stores = {"warehouse": tmp_path / "warehouse", "marts": tmp_path / "marts"}
+    run("adopt", exported=small, warehouse=stores["warehouse"])
+    run("refresh-mart", **stores)
+    run("update-details", sources=small, marts=stores["marts"])
+    run("repair", warehouse=stores["warehouse"])
+    run("rebuild-months", first="2022-01-01", last="2024-12-31", **stores)
+    run("audit-mart", output=tmp_path / "drift", **stores)
+    assert spark.read.parquet(str(tmp_path / "drift")).isEmpty()
+
+    capsys.readouterr()
+    run("obsolete --keep-versions 1", store=stores["marts"])
+    assert capsys.readouterr().out.count("/customer_report/") == 2
+
+
+def test_the_stream_commands_load_a_feed(spark, small, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    feeds, store = tmp_path / "feeds", tmp_path / "store"
+    for table in ORDER_TABLES:
+        spark.read.parquet(f"{small}/{table.name}.parquet").write.parquet(str(feeds / table.name))
+    run("stream-conform", feeds=feeds, sources=small)
+    run("stream-staging", feeds=feeds, store=store)
+    run("stream-load", feeds=feeds, warehouse=store)
+
+    stored = TableStore(spark, str(store)).snapshot()
+    assert_matches_sql(stored.read(ORDER_RECORDS), small, DISTINCT_RECORDS)
+    assert stored.read(F_ORDER).count() == len(sql_rows(small, FIRST_LOADED_ORDERS))

@@ -36,7 +36,8 @@ def altered(small, tmp_path):
 
     def apply(statement):
         connection = duck(small)
-        connection.execute("CREATE TABLE facts AS FROM f_order; CREATE TABLE items AS FROM d_product")
+        connection.execute("CREATE TABLE facts AS FROM f_order")
+        connection.execute("CREATE TABLE items AS FROM d_product")
         connection.execute(statement)
         connection.execute(f"COPY facts TO '{tmp_path}/f_order.parquet'")
         connection.execute(f"COPY items TO '{tmp_path}/d_product.parquet'")
@@ -110,7 +111,9 @@ def test_one_example_is_enough_to_run(spark, tmp_path, query, rows):
 
 def test_every_later_order_gets_a_usable_duration(spark, location):
     result = queries.predict_completion_days(spark, location)
-    later = f"SELECT order_id, actual_days FROM ({DURATIONS}) WHERE order_created_date >= '2024-07-01'"
+    later = f"""
+    SELECT order_id, actual_days FROM ({DURATIONS}) WHERE order_created_date >= '2024-07-01'
+    """
     assert_matches_sql(result, location, later, generated=["predicted_days"])
     assert all(0 <= days < math.inf for (days,) in rows_of(result, "predicted_days"))
 
@@ -136,7 +139,8 @@ def test_equal_products_get_one_known_type(spark, location):
     key_of, answers = {row[0]: row[1:] for row in sql_rows(location, keys)}, {}
     for number, _, predicted, confidence in rows_of(result):
         assert (predicted,) in known and 0 <= confidence <= 1
-        assert answers.setdefault(key_of[number], (predicted, confidence)) == (predicted, confidence)
+        answer = (predicted, confidence)
+        assert answers.setdefault(key_of[number], answer) == answer
 
 
 def test_most_stored_types_are_predicted(spark, medium):

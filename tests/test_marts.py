@@ -82,10 +82,10 @@ def shop(spark, tmp_path):
     versions = count()
 
     def star(changes=None):
-        tables = {
-            table: {row[table.id_column]: row for row in rows + (changes or {}).get(table, [])}.values()
-            for table, rows in SHOP.items()
-        }
+        tables = {}
+        for table, rows in SHOP.items():
+            by_id = {row[table.id_column]: row for row in rows + (changes or {}).get(table, [])}
+            tables[table] = by_id.values()
         return Star.at(spark, write_tables(tmp_path / f"shop{next(versions)}", tables))
 
     return star
@@ -208,7 +208,8 @@ def test_a_refresh_keeps_ids_adds_months_and_moves_rows_in_and_out_of_quarantine
 def test_a_stopped_refresh_shows_nothing_and_can_be_run_again(store, shop):
     built = refresh_mart(shop(), store).after
     assert built.read(CUSTOMER_MART).count() == 5
-    corrected = shop({F_ORDER: [fact(8, 3, 3, "2022-01-04", "2022-01-06", "done", load_dttm=LATER)]})
+    by_hand = fact(8, 3, 3, "2022-01-04", "2022-01-06", "done", load_dttm=LATER)
+    corrected = shop({F_ORDER: [by_hand]})
     run_until(MART_WRITTEN, partial(refresh_mart, corrected, store))
     assert store.snapshot().contents == built.contents
 
@@ -265,7 +266,7 @@ def test_the_craftsman_mart_is_refreshed_by_its_own_log(store, shop):
     assert refresh_craftsman_mart(changed, store).version == marts.version
 
 
-def test_an_export_replaces_the_last_one_and_is_stored_in_order(spark, store, shop, small, configure):
+def test_an_export_replaces_the_last_and_is_stored_in_order(spark, store, shop, small, configure):
     export_report(accepted_rows(compute_report(shop())), store)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     report = accepted_rows(compute_report(Star.at(spark, small)))

@@ -56,7 +56,8 @@ def test_upsert_equals_a_row_by_row_merge(spark, stored, incoming):
         marks={"mark": F.lit("new")},
     ).collect()
     assert len({row.id for row in merged}) == len(merged)
-    assert Counter((row.id if row.id <= 100 else None, *row[1:]) for row in merged) == Counter(expected)
+    actual = [(row.id if row.id <= 100 else None, *row[1:]) for row in merged]
+    assert Counter(actual) == Counter(expected)
 
 
 def test_key_filters_match_null_with_null(spark):

@@ -113,7 +113,8 @@ def test_malformed_rows_are_set_aside_with_content_and_file(store, tmp_path, lin
     landed = ingest_delivery(store, PRICES, str(tmp_path / "in"), line_ending)
 
     assert rows_of(landed.read(PRICES), "label") == [("good",)]
-    malformed = rows_of(landed.read(malformed_rows_table(PRICES)), "reasons", "file_name", "content")
+    set_aside = landed.read(malformed_rows_table(PRICES))
+    malformed = rows_of(set_aside, "reasons", "file_name", "content")
     assert [row[0] for row in malformed] == ["field_count"] * 2 + ["id,day"] + ["price"] * 3
     assert {row[1] for row in malformed} == {"monday.csv"}
     assert "6,short" in malformed[0][2] and '"day":"2023-02-29"' in malformed[2][2]

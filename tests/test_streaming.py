@@ -65,7 +65,7 @@ def star(spark, tmp_path):
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_batch_that_fails_around_its_publication_counts_once(feeds, store, monkeypatch, published):
+def test_a_batch_that_fails_around_publishing_counts_once(feeds, store, monkeypatch, published):
     def run():
         run_stream(append_batches(first_arrivals(feeds[SRC1_ORDERS]), store, ORDER_RECORDS))
 
@@ -86,9 +86,10 @@ def test_a_batch_that_fails_around_its_publication_counts_once(feeds, store, mon
 def test_staging_drops_a_late_repeat_from_another_source(spark, feeds, store, tmp_path):
     location = write_tables(tmp_path / "lookups", {table: [record()] for table in LOOKUP_TABLES})
     lookups = read_extracts(spark, location, LOOKUP_TABLES)
+    repeated = record(1, order_status=None)
     deliveries = {
-        SRC1_ORDERS: [record(1, order_status=None)],
-        EXT_ORDERS: [record(1, order_status=None), record(1, order_status=""), record(2, customer_id=9)],
+        SRC1_ORDERS: [repeated],
+        EXT_ORDERS: [repeated, record(1, order_status=""), record(2, customer_id=9)],
     }
     for table, rows in deliveries.items():
         feeds.deliver(table, *rows)
@@ -183,7 +184,8 @@ def test_late_orders_correct_the_median_and_mode_of_an_old_month(feeds, store, s
 
 
 def test_a_late_order_reaches_all_seven_of_its_windows(feeds, store, star):
-    for rows in ([fact(1, 1, 1, "2022-01-09"), fact(2, 1, 1, "2024-01-01")], [fact(3, 1, 1, "2022-01-07")]):
+    on_time = [fact(1, 1, 1, "2022-01-09"), fact(2, 1, 1, "2024-01-01")]
+    for rows in (on_time, [fact(3, 1, 1, "2022-01-07")]):
         feeds.deliver(F_ORDER, *rows)
         run_stream(reports.weekly_fees_stream(feeds[F_ORDER], star.products, store))
     assert rows_of(store.snapshot().read(reports.WEEKLY_FEES).dropna()) == [

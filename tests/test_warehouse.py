@@ -104,7 +104,8 @@ def test_a_second_load_updates_in_place_and_keeps_the_rest(load):
     repriced = record(1, product_price=Decimal("12.00"), **moved)
     second = load(TUESDAY, record(1, **moved), repriced, keyless)
 
-    assert rows_of(second.facts(), "action", "product_price", "order_completion_date", "load_dttm") == [
+    shown = ("action", "product_price", "order_completion_date", "load_dttm")
+    assert rows_of(second.facts(), *shown) == [
         ("inserted", 12, None, TUESDAY),
         ("kept", 10, None, MONDAY),
         ("updated", 10, None, TUESDAY),
@@ -117,7 +118,8 @@ def test_a_second_load_updates_in_place_and_keeps_the_rest(load):
     ]
     for table in WAREHOUSE_TABLES:
         keys = (table.id_column, *table.natural_key)
-        assert set(rows_of(first.read(table), *keys)) <= set(rows_of(second.warehouse.read(table), *keys))
+        after = rows_of(second.warehouse.read(table), *keys)
+        assert set(rows_of(first.read(table), *keys)) <= set(after)
 
 
 def test_a_load_rewrites_only_the_months_it_touches(load):
@@ -134,7 +136,8 @@ def test_a_load_rewrites_only_the_months_it_touches(load):
 def test_a_changed_only_load_restamps_and_logs_only_real_changes(load):
     load(MONDAY, record(), changed_only=True)
     second = load(TUESDAY, record(order_status="delivery"), changed_only=True)
-    assert [row[2:] for row in rows_of(second.changes())] == [("order_status", "created", "delivery")]
+    changes = rows_of(second.changes(), "column_name", "old_value", "new_value")
+    assert changes == [("order_status", "created", "delivery")]
     third = load(WEDNESDAY, record(order_status="delivery"), changed_only=True)
     assert third.changes().isEmpty()
     assert rows_of(third.warehouse.read(F_ORDER), "load_dttm") == [(TUESDAY,)]
@@ -164,7 +167,7 @@ def test_a_published_load_is_not_applied_twice_and_time_cannot_go_back(spark, st
 
 
 @pytest.mark.parametrize("step", [DIMENSIONS_WRITTEN, FACTS_WRITTEN])
-def test_a_stopped_load_shows_nothing_and_resumes_to_the_same_warehouse(spark, store, hostile, step):
+def test_a_stopped_load_shows_nothing_and_resumes_to_the_same_rows(spark, store, hostile, step):
     adopted = adopt_warehouse(store, hostile)
     job = partial(load_warehouse, spark, hostile, store.root, MONDAY)
     run_until(step, job)
