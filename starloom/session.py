@@ -16,13 +16,18 @@ JOB_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Ten years of month folders are listed faster directly than by a cluster job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # The streams never drop late rows, so their state grows and belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+}
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# The streams never drop late rows, so their state grows and belongs on disk, not on the heap.
+STATE_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams keeps one database per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 STARTUP_SETTINGS = {
@@ -48,8 +53,9 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply each of ``JOB_SETTINGS`` that the session's owner has not set."""
-    for name, value in JOB_SETTINGS.items():
+    """Apply the job and state settings, except where the session's owner has made a choice."""
+    own_state_store = spark.conf.get(_STATE_STORE, None)
+    for name, value in (JOB_SETTINGS if own_state_store else JOB_SETTINGS | STATE_SETTINGS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
