@@ -6,7 +6,7 @@ orders have been aggregated, so their size is set by the calendar.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import (
@@ -22,28 +22,38 @@ from starloom.storage.scratch import materialize
 
 
 def revenue_rollup(orders: DataFrame) -> DataFrame:
-    """Turnover, fee and payout by month and category, with totals by month, by year and overall."""
-    level = (
-        F.when(F.grouping("product_type") == 0, "category")
-        .when(F.grouping("month") == 0, "month")
-        .when(F.grouping("report_year") == 0, "year")
-        .otherwise("total")
-    )
-    money = F.col("customer_money")
+    """Turnover, fee and payout by month and category, with totals by month, by year and overall.
+
+    A customer is counted on their first row of a month, of a year and of all time. That gives the
+    exact distinct counts with one shuffle by customer, where a rollup would need one per level.
+    """
+    month, money = F.col("month"), F.col("customer_money")
+    previous = F.lag(month).over(Window.partitionBy("customer_id").orderBy(month))
+
+    def by_level(*choices: Column) -> Column:
+        return F.array(*choices)[F.bit_count(F.grouping_id())]
+
     return (
         orders.where(F.isnotnull("order_created_date"))
-        .withColumns({"report_year": F.year("order_created_date"), "month": created_month()})
+        .groupBy("customer_id", created_month().alias("month"), "product_type")
+        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("money"))
+        .withColumns({"report_year": F.year(month), "previous": previous})
         .rollup("report_year", "month", "product_type")
         .agg(
-            level.alias("level"),
-            F.count("*").alias("count_order"),
-            F.count_distinct("customer_id").alias("count_customer"),
-            total_money("product_price").alias("customer_money"),
+            by_level(*map(F.lit, ("category", "month", "year", "total"))).alias("level"),
+            F.sum("orders").alias("count_order"),
+            by_level(
+                F.count("*"),
+                F.count_if(~month.eqNullSafe(F.col("previous"))),
+                F.count_if(~F.year(month).eqNullSafe(F.year("previous"))),
+                F.count_if(F.isnull("previous")),
+            ).alias("count_customer"),
+            total_money("money").alias("customer_money"),
         )
         .select(
             "level",
             "report_year",
-            period_label("month").alias("report_period"),
+            period_label(month).alias("report_period"),
             "product_type",
             "count_order",
             "count_customer",

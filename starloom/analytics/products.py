@@ -34,12 +34,15 @@ def leading_categories(orders: DataFrame) -> DataFrame:
     )
 
 
-def category_ranks(orders: DataFrame) -> DataFrame:
+def category_ranks(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each craftsman's product types by number of orders. Ties share a rank."""
     craftsman, count = Window.partitionBy("craftsman_id"), F.col("count_product")
     return (
-        orders.groupBy("craftsman_id", "product_type")
-        .agg(F.count("*").alias("count_product"))
+        facts.groupBy("craftsman_id", "product_id")
+        .count()
+        .join(products, "product_id")
+        .groupBy("craftsman_id", "product_type")
+        .agg(F.sum("count").alias("count_product"))
         .select(
             "*",
             F.rank().over(craftsman.orderBy(count.desc())).cast("long").alias("rank_count_product"),

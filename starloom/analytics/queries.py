@@ -34,7 +34,7 @@ def top_categories_with_ties(spark: SparkSession, location: str) -> DataFrame:
 
 def craftsman_category_ranks(spark: SparkSession, location: str) -> DataFrame:
     """Each craftsman's categories, counted and ranked by orders."""
-    return products.category_ranks(read_priced_orders(spark, location))
+    return products.category_ranks(*read_tables(spark, location, F_ORDER, D_PRODUCT))
 
 
 def top_products_by_month(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_money
@@ -18,16 +18,36 @@ def profile_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Exact null, distinct, top-value, blank and length statistics for every column.
 
     All tables are turned into one list of cells, so each is read once and every value is counted
-    under its own shuffle key.
+    under its own shuffle key. A cell carries the number of its column, which is shorter than names.
     """
-    value, rows, is_text = F.col("value"), F.col("rows"), F.col("is_text")
+    columns = [(table, field) for table in tables for field in table.fields]
+    value, rows, number = F.col("value"), F.col("count"), F.col("number")
+
+    def cells(table: Table) -> DataFrame:
+        texts = [
+            F.col(field.name).cast(TEXT).alias(str(index))
+            for index, (owner, field) in enumerate(columns)
+            if owner is table
+        ]
+        return tables[table].select(*texts).unpivot([], None, "number", "value")
+
+    counts = union_all(map(cells, tables)).groupBy(number, value).count()
+    # A null that occurs 0 times makes the columns of an empty table show up too.
+    placeholders = counts.sparkSession.range(len(columns), numPartitions=1).select(
+        F.col("id").cast(TEXT), F.lit(None), F.lit(0)
+    )
+
+    def about_column(answers: list) -> Column:
+        return F.lit(answers)[number.cast("int")]
+
+    is_text = about_column([field.dataType == TEXT for _, field in columns])
     blank_rows = F.zeroifnull(F.sum(F.when(F.trim(value) == "", rows)))
     return (
-        union_all(_cells(table, frame) for table, frame in tables.items())
-        .groupBy("table_name", "column_name", "is_text", "value")
-        .agg(F.sum(rows).alias("rows"))
-        .groupBy("table_name", "column_name", "is_text")
+        counts.union(placeholders)
+        .groupBy(number)
         .agg(
+            about_column([table.name for table, _ in columns]).alias("table_name"),
+            about_column([field.name for _, field in columns]).alias("column_name"),
             F.sum(rows).alias("total_rows"),
             F.sum(F.when(value.isNull(), rows)).alias("null_rows"),
             F.count(value).alias("distinct_values"),
@@ -35,25 +55,7 @@ def profile_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
             F.when(is_text, blank_rows).alias("blank_rows"),
             F.when(is_text, F.max(F.length(value))).alias("max_length"),
         )
-        .drop("is_text")
-    )
-
-
-def _cells(table: Table, rows: DataFrame) -> DataFrame:
-    # One all-null row of weight 0 makes the columns of an empty table show up too.
-    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType == TEXT).alias("is_text"),
-            F.col(field.name).cast(TEXT).alias("value"),
-        )
-        for field in table.fields
-    ]
-    return (
-        rows.withColumn("rows", F.lit(1))
-        .unionByName(placeholder, allowMissingColumns=True)
-        .select(F.lit(table.name).alias("table_name"), "rows", F.inline(F.array(*cells)))
+        .drop(number)
     )
 
 

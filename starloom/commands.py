@@ -1,5 +1,6 @@
 """The jobs as commands. Each takes locations as text, and its parameters become its options."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.warehouse import warehouse_stream
 from starloom.warehouse.load import adopt_warehouse, load_warehouse
 from starloom.warehouse.merging import LoadRules
-from starloom.warehouse.repair import repair_duplicates
+from starloom.warehouse.repair import PURGED_MEMBERS, purge_keyless_members, repair_duplicates
 from starloom.warehouse.star import Star
 
 
@@ -71,9 +72,14 @@ def nightly(
     return loaded.summary()
 
 
-def repair(spark: SparkSession, warehouse: str) -> None:
-    """Merge members and facts that are stored more than once. Rebuild the marts afterwards."""
-    repair_duplicates(TableStore(spark, warehouse))
+def repair(spark: SparkSession, warehouse: str, at: datetime | None = None) -> None:
+    """Merge members and facts that are stored more than once. The next refresh picks it up."""
+    repair_duplicates(TableStore(spark, warehouse), at)
+
+
+def purge(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Remove the members that have a null in their key and no orders, and show them."""
+    return purge_keyless_members(TableStore(spark, warehouse)).read(PURGED_MEMBERS)
 
 
 def build_mart(spark: SparkSession, warehouse: str, marts: str, strict: bool = False) -> None:
@@ -182,6 +188,13 @@ def show(spark: SparkSession, store: str, table: str, version: int | None = None
     return snapshot.read(snapshot.table(table))
 
 
+def sql(spark: SparkSession, stores: Sequence[str], statement: str) -> DataFrame:
+    """Run a Spark SQL query over the published tables of one or more stores, by their names."""
+    for store in stores:
+        TableStore(spark, store).snapshot().create_views()
+    return spark.sql(statement)
+
+
 def describe(spark: SparkSession, store: str) -> list[str]:
     """Print the type and description of every column of every published table."""
     snapshot = TableStore(spark, store).snapshot()
@@ -192,6 +205,14 @@ def describe(spark: SparkSession, store: str) -> list[str]:
     ]
 
 
+def compact(spark: SparkSession, store: str, max_folders: int = 32) -> None:
+    """Merge the small files that streams and logs append. No other job may write meanwhile."""
+    draft = TableStore(spark, store).draft()
+    for name in draft.contents.tables:
+        draft.compact(draft.table(name), max_folders)
+    draft.publish()
+
+
 def obsolete(spark: SparkSession, store: str, keep_versions: int = 7) -> list[str]:
     """Print the data folders that none of the latest versions uses, for a retention job."""
     return TableStore(spark, store).obsolete_folders(keep_versions)

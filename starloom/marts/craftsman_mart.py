@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from starloom.functions.dates import created_month, period_label
+from starloom.functions.dates import period_label
 from starloom.functions.money import craftsman_payout, rounded_to
 from starloom.marts.customer_report import BY_PERIOD
-from starloom.marts.delta import changed_orders
+from starloom.marts.delta import confirmed_changes, touched_orders
 from starloom.marts.load_log import load_log_of, log_load, read_watermark
-from starloom.marts.measures import monthly_measures, top_category
-from starloom.model import BIGINT, MONEY, MONEY_TOTAL, TEXT
+from starloom.marts.measures import RowFilter, summarize_months
+from starloom.model import BIGINT, MEMBER_IDS, MONEY, MONEY_TOTAL, TEXT
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table, column
-from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP, Star
+from starloom.warehouse.star import Star
 
 CRAFTSMAN_MART = Table(
     "craftsman_report",
@@ -48,33 +48,21 @@ CRAFTSMAN_MART_LOG = load_log_of(CRAFTSMAN_MART)
 _ROUNDED = ("craftsman_money", "platform_money", "avg_price_order", "median_time_order_completed")
 
 
-def compute_craftsman_report(star: Star) -> DataFrame:
-    """One row per craftsman and month of their dated orders, and when it was ``last_written``."""
-    orders = (
-        star.facts.where(F.isnotnull("order_created_date"))
-        .join(star.customers, "customer_id")
-        .join(star.products, "product_id")
-    )
-    months = monthly_measures(
-        orders,
-        ["craftsman_id"],
-        top_product_category=top_category(),
-        last_written=F.max(F.greatest("load_dttm", CUSTOMER_STAMP, PRODUCT_STAMP)),
-    )
-    # In the same aggregation, a distinct count would split every other measure by customer too.
-    buyers = orders.groupBy("craftsman_id", created_month().alias("month")).agg(
-        F.count_distinct("customer_id").alias("count_customer")
-    )
-    types = CRAFTSMAN_MART.schema
+def compute_craftsman_report(
+    star: Star, scratch: Scratch | None = None, only: RowFilter | None = None
+) -> DataFrame:
+    """One row per craftsman and month of all dated facts or ``only`` of some.
+
+    ``last_written`` is the latest stamp among a row's facts and their members.
+    """
+    dated = star.with_facts(star.facts.where(F.isnotnull("order_created_date")))
+    scratch, types = scratch or Scratch(star.facts.sparkSession), CRAFTSMAN_MART.schema
     return (
-        months.join(buyers, ["craftsman_id", "month"])
+        summarize_months(dated, "craftsman_id", "customer_id", scratch, only)
+        .withColumnRenamed("partners", "count_customer")
         .withColumn("craftsman_money", craftsman_payout(F.col("turnover")))
         .withColumns({name: rounded_to(F.col(name), types[name].dataType) for name in _ROUNDED})
-        .join(star.craftsmen, "craftsman_id")
-        .select(
-            *CRAFTSMAN_MART.columns,
-            F.greatest("last_written", CRAFTSMAN_STAMP).alias("last_written"),
-        )
+        .select(*CRAFTSMAN_MART.columns, "last_written")
     )
 
 
@@ -89,7 +77,7 @@ def build_craftsman_mart(
     draft.drop(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     with Scratch(store.spark) as scratch:
-        report = scratch.materialize(compute_craftsman_report(star))
+        report = scratch.materialize(compute_craftsman_report(star, scratch))
         run_together(
             store.spark,
             [
@@ -107,17 +95,24 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
     """
     draft = store.draft()
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
-    key = list(CRAFTSMAN_MART.natural_key)
-    facts = star.facts.withColumn("report_period", period_label("order_created_date"))
-    changed = changed_orders(star.with_facts(facts), read_watermark(draft, CRAFTSMAN_MART_LOG))
+    key, watermark = list(CRAFTSMAN_MART.natural_key), read_watermark(draft, CRAFTSMAN_MART_LOG)
+    period = period_label("order_created_date").alias("report_period")
     with Scratch(store.spark) as scratch:
-        due = scratch.materialize(changed.select(*key).dropna().distinct())
+        touched = touched_orders(star, watermark, MEMBER_IDS, scratch)
+        due = scratch.materialize(touched.select("craftsman_id", period).dropna().distinct())
         if due.isEmpty():
             return draft.copy()
-        affected = star.with_facts(facts.join(due, key, "left_semi"))
-        report = scratch.materialize(compute_craftsman_report(affected))
+
+        def of_due(facts: DataFrame) -> DataFrame:
+            return facts.select("*", period).join(due, key, "left_semi").drop("report_period")
+
+        report = scratch.materialize(compute_craftsman_report(star, scratch, only=of_due))
+        changed = confirmed_changes(star, report, watermark, "craftsman_id")
+        if changed.isEmpty():
+            return draft.copy()
+
         periods = draft.partitions_for(CRAFTSMAN_MART, due)
         kept = draft.read(CRAFTSMAN_MART, periods).join(due, key, "left_anti")
         draft.write(CRAFTSMAN_MART, kept.unionByName(report.drop("last_written")), periods)
-        log_load(draft, CRAFTSMAN_MART_LOG, report)
+        log_load(draft, CRAFTSMAN_MART_LOG, changed)
     return draft.publish()

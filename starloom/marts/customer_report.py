@@ -6,22 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from starloom.functions.dates import created_month
 from starloom.functions.money import rounded_to
 from starloom.functions.rows import names_that_hold
-from starloom.marts.measures import monthly_measures, top_category
+from starloom.marts.measures import RowFilter, summarize_months
 from starloom.model import BIGINT, DATE, MONEY, TEXT
-from starloom.operators.combine import join_null_safe
-from starloom.operators.modes import counted_mode, frequent_keys
 from starloom.storage.scratch import Scratch
 from starloom.table import Partitioning, Table, column
-from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP, Star
+from starloom.warehouse.star import Star
 
 BY_PERIOD = Partitioning("month", "report_period")
 
-# The orders of a customer who has more than this many are never brought into one task.
-LARGE_CUSTOMER_ORDERS = 10_000
-
 
 def _required(name, kind, comment):
     return column(name, kind, comment, required=True)
@@ -70,9 +64,9 @@ def rounded_measures() -> dict[str, Column]:
 
 
 def compute_report(
-    star: Star, scratch: Scratch | None = None, only: DataFrame | None = None
+    star: Star, scratch: Scratch | None = None, only: RowFilter | None = None
 ) -> DataFrame:
-    """One row per month of every customer, or ``only`` of some, even if the mart cannot take it.
+    """One row per customer and month of all facts or ``only`` of some, be it good or not.
 
     ``reasons`` names a row's missing and overflowing values and is null for a good row.
     ``last_written`` is the latest stamp among its facts and their members.
@@ -82,60 +76,21 @@ def compute_report(
     violations = {f"null:{name}": F.isnull(name) for name in required} | {
         f"overflow:{name}": F.isnotnull(name) & value.isNull() for name, value in rounded.items()
     }
+    scratch = scratch or Scratch(star.facts.sparkSession)
     return (
-        _exact_report(star, scratch or Scratch(star.facts.sparkSession), only)
-        .withColumnRenamed("turnover", "customer_money")
+        summarize_months(star, "customer_id", "craftsman_id", scratch, only)
+        .withColumnsRenamed({"turnover": "customer_money", "top_partner": "popular_craftsman_id"})
         .select(
             *(rounded[name].alias(name) if name in rounded else name for name in REPORT_COLUMNS),
             names_that_hold(violations).alias("reasons"),
-            F.greatest("last_written", CUSTOMER_STAMP).alias("last_written"),
+            "last_written",
         )
     )
 
 
-def _exact_report(star: Star, scratch: Scratch, only: DataFrame | None) -> DataFrame:
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else rows.join(only, "customer_id", "left_semi")
-
-    large = scratch.materialize(
-        wanted(frequent_keys(star.facts, "customer_id", LARGE_CUSTOMER_ORDERS))
-    )
-    if large.isEmpty():
-        return _months_of_small_customers(star.with_facts(wanted(star.facts)))
-    of_small = star.with_facts(wanted(star.facts.join(large, "customer_id", "left_anti")))
-    of_large = star.with_facts(star.facts.join(large, "customer_id", "left_semi"))
-    return _months_of_small_customers(of_small).unionByName(_months_of_large_customers(of_large))
-
-
-def _months_of_small_customers(star: Star) -> DataFrame:
-    """Most months hold an order or two, so partial results would be larger than the orders.
-
-    One shuffle of the orders by customer serves both the aggregation and the last join.
-    """
-    sales = star.sales().repartition("customer_id")
-    months = _measures(sales, popular_craftsman_id=F.mode("craftsman_id", deterministic=True))
-    return months.join(star.customers, "customer_id")
-
-
-def _months_of_large_customers(star: Star) -> DataFrame:
-    """Orders are aggregated before the shuffle, and craftsmen are counted under their own keys."""
-    sales, group = star.sales(), ["customer_id", "month"]
-    top = counted_mode(
-        sales.withColumn("month", created_month()), group, "craftsman_id", "popular_craftsman_id"
-    )
-    return join_null_safe(_measures(sales), top, group).join(star.customers, "customer_id")
-
-
-def _measures(sales: DataFrame, **further: Column) -> DataFrame:
-    stamp = F.max(F.greatest("load_dttm", CRAFTSMAN_STAMP, PRODUCT_STAMP))
-    return monthly_measures(
-        sales, ["customer_id"], top_product_category=top_category(), last_written=stamp, **further
-    )
-
-
 def accepted_rows(report: DataFrame) -> DataFrame:
     """The rows of a computed report that satisfy the mart's constraints."""
-    return report.where(F.isnull("reasons")).select(*REPORT_COLUMNS)
+    return report.where(F.isnull("reasons")).drop("reasons", "last_written")
 
 
 def rejected_rows(report: DataFrame) -> DataFrame:

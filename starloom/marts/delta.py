@@ -5,7 +5,9 @@ enough as long as every load restamps every member it meets. The refresh also lo
 own stamp, and so catches corrections by hand and changed-only loads.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,10 @@ from starloom.functions.dates import (
     timestamp_literal,
 )
 from starloom.marts.load_log import read_watermark
-from starloom.model import BIGINT, CUSTOMER, DATE
+from starloom.model import BIGINT, CUSTOMER, DATE, REVISIONS
 from starloom.operators.combine import join_summary
+from starloom.session import run_together
+from starloom.storage.scratch import Scratch
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table, column
 from starloom.warehouse.star import (
@@ -27,6 +31,7 @@ from starloom.warehouse.star import (
     MEMBER_STAMPS,
     PRODUCT_STAMP,
     Star,
+    latest_stamp,
 )
 
 DAILY_LOG = Table(
@@ -53,30 +58,59 @@ def known_customers(facts: DataFrame, watermark: datetime) -> DataFrame:
     return seen.select("customer_id").distinct()
 
 
-def changed_orders(star: Star, watermark: datetime) -> DataFrame:
-    """The joined orders whose fact or any member was written after ``watermark``."""
-    stamp = F.greatest("load_dttm", member_stamp())
-    return star.orders().where(stamp > timestamp_literal(watermark))
+def written_after(rows: DataFrame, watermark: datetime) -> DataFrame:
+    """The rows with any stamp strictly after ``watermark``."""
+    return rows.where(latest_stamp(rows) > timestamp_literal(watermark))
 
 
-def changed_customers(star: Star, watermark: datetime) -> DataFrame:
-    """The customers of the ``changed_orders``, found with one shuffle of the facts less."""
-    stamp = F.greatest("load_dttm", CRAFTSMAN_STAMP, PRODUCT_STAMP)
+def touched_orders(
+    star: Star, watermark: datetime, members: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The orders revised or written after ``watermark``, themselves or in one of ``members``.
+
+    The facts meet only the members that changed. Those are written down first so that their size
+    is known: after a small load Spark broadcasts them, and the facts are scanned but not shuffled.
+    """
+
+    def changed_members(id_column: str) -> DataFrame:
+        changed = written_after(star.members(id_column), watermark)
+        stamps = set(MEMBER_STAMPS).intersection(changed.columns)
+        return scratch.materialize(changed.select(id_column, *stamps))
+
+    facts = star.facts
+    changes = run_together(facts.sparkSession, (partial(changed_members, name) for name in members))
+    for id_column, changed in zip(members, changes):
+        facts = facts.join(changed, id_column, "left")
+    revised = written_after(star.revisions, watermark)
+    return written_after(facts, watermark).select(*REVISIONS.columns).unionByName(revised)
+
+
+def touched_customers(star: Star, watermark: datetime, scratch: Scratch) -> DataFrame:
+    """The customers who were written after ``watermark`` or have an order that was touched."""
+    orders = touched_orders(star, watermark, ["craftsman_id", "product_id"], scratch)
+    themselves = written_after(star.customers, watermark)
+    return orders.select("customer_id").union(themselves.select("customer_id")).distinct()
+
+
+def confirmed_changes(star: Star, report: DataFrame, watermark: datetime, member: str) -> DataFrame:
+    """Each ``member`` that a recomputed ``report`` shows changed, and when it was ``last_written``.
+
+    These can be fewer than were touched: a fact that lacks one of its members is in no report.
+    """
+    stamps = report.select(member, F.col("last_written").alias("load_dttm"))
     return (
-        star.sales()
-        .groupBy("customer_id")
-        .agg(F.max(stamp).alias("last_written"))
-        .join(star.customers, "customer_id")
-        .where(F.greatest("last_written", CUSTOMER_STAMP) > timestamp_literal(watermark))
-        .select("customer_id")
+        written_after(stamps.union(star.revisions.select(member, "load_dttm")), watermark)
+        .groupBy(member)
+        .agg(F.max("load_dttm").alias("last_written"))
     )
 
 
 def extract_delta(star: Star, watermark: datetime, known: DataFrame) -> DataFrame:
     """The orders that changed by the member rule, marked where the customer is ``known``."""
-    changed = star.orders().where(member_stamp() > timestamp_literal(watermark))
     markers = known.withColumn("exist_customer_id", F.col("customer_id"))
-    return join_summary(changed, markers, ["customer_id"], "left").select(
+    marked = join_summary(star.sales(), markers, ["customer_id"], "left")
+    orders = marked.join(star.customers, "customer_id")
+    return orders.where(member_stamp() > timestamp_literal(watermark)).select(
         "order_id",
         *(field.name for field in CUSTOMER),
         "product_id",

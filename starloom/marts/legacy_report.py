@@ -19,8 +19,7 @@ from starloom.functions.money import craftsman_payout
 from starloom.marts.customer_report import REPORT_COLUMNS, rounded_measures
 from starloom.marts.delta import member_stamp
 from starloom.marts.load_log import NEVER_LOADED
-from starloom.marts.measures import monthly_measures
-from starloom.model import F_ORDER
+from starloom.marts.measures import order_totals, with_month_and_days
 from starloom.operators.combine import join_summary
 from starloom.storage.scratch import materialize
 from starloom.warehouse.star import Star
@@ -51,13 +50,14 @@ def legacy_rows_of_known_customers(star: Star, watermark: datetime, known: DataF
 
 
 def _flagged_orders(star: Star, watermark: datetime) -> DataFrame:
-    return star.orders().select(
+    return with_month_and_days(star.orders()).select(
         "customer_id",
         "craftsman_id",
         "product_type",
         "product_price",
-        "order_created_date",
-        *F_ORDER.attributes,
+        "month",
+        "days",
+        "order_status",
         (member_stamp() > timestamp_literal(watermark)).alias("changed"),
     )
 
@@ -71,13 +71,18 @@ def _legacy_rows(orders: DataFrame, delta: DataFrame, customers: DataFrame) -> D
         .withColumn("rank", rank)
         .where(F.col("rank") == 1)
     )
-    candidates = orders.join(leading_types, "craftsman_id")
+    # Winners are chosen among the pairs of buyer and seller, and only their orders are added up.
+    pair = ["customer_id", "craftsman_id"]
+    candidates = orders.select(*pair).distinct().join(leading_types, "craftsman_id")
+    candidates = materialize(candidates.select(*pair, "count"))
     highest = candidates.groupBy("customer_id").agg(F.max("count").alias("count"))
     winners = join_summary(candidates, highest, ["customer_id", "count"], "left_semi")
+    reported = orders.join(winners, pair, "left_semi")
     return (
-        monthly_measures(winners, ["customer_id", "craftsman_id", "top_product_category"])
+        order_totals(reported, pair, median_time_order_completed=F.median("days"))
         .withColumn("customer_money", craftsman_payout(F.col("turnover")))
         .withColumns(rounded_measures())
+        .join(leading_types, "craftsman_id")
         .withColumnRenamed("craftsman_id", "popular_craftsman_id")
         .join(customers, "customer_id")
         .select(*REPORT_COLUMNS)

@@ -1,6 +1,10 @@
-"""The measures that every monthly report shares."""
+"""The measures that every monthly report shares.
 
-from collections.abc import Sequence
+Most customers and craftsmen have an order or two in a month, and a few have a large share of all
+orders. No one plan suits both, so the two kinds are summarized apart, with the same results.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,31 +12,109 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import created_month, days_to_complete, period_label
 from starloom.functions.money import mean_price, platform_fee
 from starloom.functions.statuses import status_counts
+from starloom.operators.combine import join_null_safe, union_all
+from starloom.operators.statistics import frequent_keys, if_middle, most_counted, occurrence
+from starloom.storage.scratch import Scratch
+from starloom.warehouse.star import Star, latest_stamp
 
+# The orders of a member who has more than this many are never brought into one task.
+LARGE_MEMBER_ORDERS = 10_000
 
-def monthly_measures(orders: DataFrame, keys: Sequence[str], **further: Column) -> DataFrame:
-    """Summarize ``orders`` by ``keys`` and ``month`` of creation, without rounding anything.
+RowFilter = Callable[[DataFrame], DataFrame]
 
-    Gives the ``report_period``, ``turnover`` (the sum of prices, whatever the status), the
-    platform's fee, the number of orders in all and by status, the mean price, the median days to
-    complete, and any ``further`` aggregates. Measures skip nulls and are null without values.
 
-    The median is exact. It is merged from partial results that hold one counter per different
-    number of days, so the calendar bounds its memory, however many orders a group has.
+def summarize_months(
+    star: Star, member: str, partner: str, scratch: Scratch, only: RowFilter | None = None
+) -> DataFrame:
+    """One row per ``member`` and month, with the member's fields and exact, unrounded measures.
+
+    ``member`` and ``partner`` are the id columns of the buyer and the seller, either way round.
+    Besides the ``order_totals`` a row has ``median_time_order_completed``, the most frequent
+    ``top_product_category`` and ``top_partner``, the number of different ``partners``, and
+    ``last_written``, the latest stamp among its facts and their members. ``only`` picks the facts
+    to summarize; it runs after the large members are set apart, so it may join on ``member``.
+    """
+    large = scratch.materialize(frequent_keys(star.facts, member, LARGE_MEMBER_ORDERS))
+    if large.isEmpty():
+        plans = {_summarize_small: star.facts}
+    else:
+        plans = {
+            _summarize_small: star.facts.join(large, member, "left_anti"),
+            _summarize_large: star.facts.join(large, member, "left_semi"),
+        }
+    months = []
+    for summarize, facts in plans.items():
+        orders = (only(facts) if only else facts).join(star.members(partner), partner)
+        orders = with_month_and_days(orders.join(star.products, "product_id"))
+        summary = summarize(orders.withColumn("load_dttm", latest_stamp(orders)), member, partner)
+        months.append(summary.join(star.members(member), member))
+    return union_all(months).withColumn("last_written", latest_stamp(months[0]))
+
+
+def with_month_and_days(orders: DataFrame) -> DataFrame:
+    """Add each order's ``month`` of creation and the ``days`` that it took."""
+    return orders.withColumns({"month": created_month(), "days": days_to_complete()})
+
+
+def order_totals(orders: DataFrame, keys: Sequence[str], **further: Column) -> DataFrame:
+    """Add up ``orders`` by ``keys`` and ``month``, without rounding anything.
+
+    Gives the ``report_period``, ``turnover`` (the sum of prices, whatever the status), the
+    platform's fee, the number of orders in all and by status, the mean price, and any ``further``
+    aggregates. Measures skip nulls and are null without values.
     """
     turnover = F.sum("product_price")
-    return orders.groupBy(*keys, created_month().alias("month")).agg(
-        period_label(created_month()).alias("report_period"),
+    return orders.groupBy(*keys, "month").agg(
+        period_label("month").alias("report_period"),
         turnover.alias("turnover"),
         platform_fee(turnover).alias("platform_money"),
         F.count("*").alias("count_order"),
         mean_price().alias("avg_price_order"),
-        F.median(days_to_complete()).alias("median_time_order_completed"),
         *status_counts(),
         *(aggregate.alias(name) for name, aggregate in further.items()),
     )
 
 
-def top_category() -> Column:
-    """Aggregate: the most ordered product type, the lowest on a tie. One counter per type."""
-    return F.mode("product_type", deterministic=True)
+def _summarize_small(orders: DataFrame, member: str, partner: str) -> DataFrame:
+    """Partial results would be larger than these few orders, so the orders are shuffled as they are.
+
+    That one shuffle serves the windows, the aggregation and the join to the member's fields.
+    """
+    group = (member, "month")
+    ranked = orders.repartition(member).withColumns(
+        {
+            "nth_of_partner": occurrence(partner, group),
+            "nth_of_type": occurrence("product_type", group),
+            "middle_days": if_middle("days", group),
+        }
+    )
+    return order_totals(
+        ranked,
+        [member],
+        median_time_order_completed=F.avg("middle_days"),
+        top_product_category=most_counted("product_type", "nth_of_type"),
+        top_partner=most_counted(partner, "nth_of_partner"),
+        partners=F.count_if(F.col("nth_of_partner") == 1),
+        load_dttm=F.max("load_dttm"),
+    )
+
+
+def _summarize_large(orders: DataFrame, member: str, partner: str) -> DataFrame:
+    """Orders are aggregated before the shuffle, into a counter per number of days and per type.
+
+    The partners have no such bound, so each is counted under a shuffle key of its own.
+    """
+    totals = order_totals(
+        orders,
+        [member],
+        median_time_order_completed=F.median("days"),
+        top_product_category=F.mode("product_type", deterministic=True),
+        load_dttm=F.max("load_dttm"),
+    )
+    partners = (
+        orders.groupBy(member, "month", partner)
+        .count()
+        .groupBy(member, "month")
+        .agg(most_counted(partner).alias("top_partner"), F.count("*").alias("partners"))
+    )
+    return join_null_safe(totals, partners, [member, "month"])

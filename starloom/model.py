@@ -109,8 +109,21 @@ F_ORDER = Table(
     ),
 )
 
+# A load leaves its trace in the stamps of the rows it writes. A repair, which moves and removes
+# facts, leaves it here.
+REVISIONS = Table(
+    "revisions",
+    (
+        column("craftsman_id", BIGINT, "The seller of an order that was moved or removed"),
+        column("customer_id", BIGINT, "Its buyer"),
+        column("order_created_date", DATE, "The day it was created"),
+        column("load_dttm", TIMESTAMP, "When that was done, in UTC"),
+    ),
+)
+
 DIMENSIONS = {"craftsman": D_CRAFTSMAN, "product": D_PRODUCT, "customer": D_CUSTOMER}
 WAREHOUSE_TABLES = (*DIMENSIONS.values(), F_ORDER)
+MEMBER_IDS = tuple(dimension.id_column for dimension in DIMENSIONS.values())
 
 # What identifies an order before it has warehouse ids.
 MEMBER_KEYS = (*D_CRAFTSMAN.natural_key, *D_CUSTOMER.natural_key, *D_PRODUCT.natural_key)

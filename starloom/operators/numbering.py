@@ -1,12 +1,13 @@
 """Ids and positions for tables far too large for one ``row_number`` window."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.combine import join_summary
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import Scratch
 
 # How many id sequences run side by side, and so the most tasks that can share the numbering.
 ID_LANES = 1 << 16
@@ -31,6 +32,18 @@ def with_new_ids(rows: DataFrame, name: str, after: int, identity: Sequence[str]
     )
 
 
+def with_serial_numbers(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+    """Write ``rows`` to ``scratch`` and read them back with unique positive numbers.
+
+    Nothing is shuffled: the partitions that wrote the rows count in turn. The numbers have gaps,
+    and another run may deal them differently.
+    """
+    written = scratch.materialize(_with_places(rows))
+    partitions = written.agg(F.max("_partition") + 1).scalar()
+    number = F.col("_index") * partitions + F.col("_partition") + 1
+    return written.select(*rows.columns, number.alias(name))
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's 1-based place in a total ``order``, without gaps.
 
@@ -38,20 +51,14 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     before them. Spark picks the range bounds by sampling, so the ranges are written down before
     they are measured.
     """
-    sequence = F.col("_sequence")
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_sequence", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright(sequence, _INDEX_BITS))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = Scratch(rows.sparkSession).materialize(_with_places(ordered))
 
-    # One row per shuffle partition, however many rows are numbered.
-    sizes = ranges.groupBy("_range").count()
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = sizes.select("_range", rows_before.alias("_offset"))
-
-    position = F.col("_offset") + sequence.bitwiseAND((1 << _INDEX_BITS) - 1) + 1
-    return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, position.alias(name))
+    # One number per shuffle partition, however many rows are numbered.
+    sizes = dict(ranges.groupBy("_partition").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    position = F.lit(list(starts))[F.col("_partition")] + F.col("_index")
+    return ranges.select(*rows.columns, position.alias(name))
 
 
 def with_group_position(
@@ -75,3 +82,9 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """A retried task may order its rows anew, so places hold only once they are written down."""
+    index = F.monotonically_increasing_id().bitwiseAND((1 << _INDEX_BITS) - 1)
+    return rows.withColumns({"_partition": F.spark_partition_id(), "_index": index})

@@ -1,0 +1,38 @@
+"""Building blocks for exact modes, medians and distinct counts.
+
+Spark's ``mode`` and ``median`` set up and serialize a hash map per group, which costs more than
+the data when most groups hold a few rows. The window expressions here get the same answers from
+sorted rows. They bring a group into one task, so take out the ``frequent_keys`` first.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def frequent_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
+    """The values of ``key`` that are on more than ``above`` rows."""
+    return rows.groupBy(key).count().where(F.col("count") > above).select(key)
+
+
+def most_counted(value: str, count: str = "count") -> Column:
+    """Aggregate: the ``value`` on the row with the highest ``count``, the lowest on a tie."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
+def occurrence(value: str, group: Sequence[str]) -> Column:
+    """Window: numbers a group's rows with the same ``value`` from 1; 0 where it is null.
+
+    The group's mode is the ``most_counted`` by this number, and its distinct count is that of 1s.
+    """
+    number = F.row_number().over(Window.partitionBy(*group, value).orderBy(value))
+    return F.when(F.isnull(value), 0).otherwise(number)
+
+
+def if_middle(value: str, group: Sequence[str]) -> Column:
+    """Window: ``value`` on the one or two middle rows of a group, whose mean is thus its median."""
+    ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.count(value).over(whole)
+    return F.when(F.abs(2 * F.row_number().over(ordered) - size - 1) <= 1, F.col(value))

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
 from starloom.functions.rows import all_filled
-from starloom.marts.customer_mart import build_mart
+from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, REPORT_COLUMNS
 from starloom.marts.load_log import NEVER_LOADED
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, WAREHOUSE_TABLES
 from starloom.operators.combine import union_all
 from starloom.plans.drills import run_until
 from starloom.plans.nightly import run_nightly
-from starloom.storage.store import TableStore
+from starloom.storage.store import Snapshot, TableStore
 from starloom.warehouse.load import DIMENSIONS_WRITTEN, load_warehouse, trial_warehouse
 from starloom.warehouse.queries import TRIAL_STAMP
+from starloom.warehouse.repair import repair_duplicates
 from starloom.warehouse.star import Star
 
 
@@ -29,9 +30,7 @@ def sources_to_report(spark: SparkSession, location: str) -> DataFrame:
     warehouse, marts = trial_warehouse(spark, location), TableStore.temporary(spark)
     stored = warehouse.snapshot()
     build_mart(Star.of(stored), marts)
-
-    stamps = union_all(stored.read(table).select("load_dttm") for table in WAREHOUSE_TABLES)
-    stamp = (stamps.agg(F.max("load_dttm")).first()[0] or NEVER_LOADED) + timedelta(days=1)
+    stamp = _day_after_last_write(stored)
     (load, _), refresh = run_nightly(spark, location, warehouse.root, marts.root, stamp)
 
     craftsman_id = load.stored_id(D_CRAFTSMAN, "popular_craftsman_id")
@@ -43,6 +42,15 @@ def sources_to_report(spark: SparkSession, location: str) -> DataFrame:
     return mart.select(*(stored_ids.get(name, name) for name in REPORT_COLUMNS))
 
 
+def mart_refresh_after_repair(spark: SparkSession, location: str) -> DataFrame:
+    """The customer mart after a repair of duplicates and the refresh that follows it."""
+    warehouse, marts = trial_warehouse(spark, location), TableStore.temporary(spark)
+    stored = warehouse.snapshot()
+    build_mart(Star.of(stored), marts)
+    repaired = repair_duplicates(warehouse, _day_after_last_write(stored))
+    return refresh_mart(Star.of(repaired), marts).after.read(CUSTOMER_MART).select(*REPORT_COLUMNS)
+
+
 def warehouse_reload(
     spark: SparkSession, location: str, stamp: datetime = TRIAL_STAMP, nights: int = 2
 ) -> DataFrame:
@@ -76,3 +84,8 @@ def warehouse_load_restart(
         )
         for table in WAREHOUSE_TABLES
     )
+
+
+def _day_after_last_write(warehouse: Snapshot) -> datetime:
+    stamps = union_all(warehouse.read(table).select("load_dttm") for table in WAREHOUSE_TABLES)
+    return (stamps.agg(F.max("load_dttm")).first()[0] or NEVER_LOADED) + timedelta(days=1)

@@ -4,7 +4,7 @@ from starloom.marts.customer_report import REPORT_COLUMNS
 from starloom.marts.sql import customer_report_of, joined_orders
 from starloom.model import WAREHOUSE_TABLES
 from starloom.sources.sql import DISTINCT_RECORDS
-from starloom.warehouse.sql import STAMP, loaded_tables
+from starloom.warehouse.sql import REPAIRED_FACTS, STAMP, actions_per_table, loaded_tables
 
 _AFTER_ONE_LOAD = f"WITH records AS ({DISTINCT_RECORDS}), {loaded_tables('', 'run1_')}"
 
@@ -23,21 +23,13 @@ SELECT {", ".join(_STORED_IDS.get(name, name) for name in REPORT_COLUMNS)}
 FROM ({customer_report_of(joined_orders("run1_f_order", "run1_"))}) report
 """
 
-_ACTIONS_PER_RUN_AND_TABLE = " UNION ALL ".join(
-    f"""
-    SELECT {run} AS run, '{table.name}' AS table_name,
-           count(*) FILTER (action = 'inserted') AS rows_inserted,
-           count(*) FILTER (action = 'updated') AS rows_updated,
-           count(*) FILTER (action = 'kept') AS rows_kept, count(*) AS rows_after
-    FROM run{run}_{table.name}
-    """
-    for run in (1, 2)
-    for table in WAREHOUSE_TABLES
-)
+REPORT_AFTER_REPAIR = customer_report_of(joined_orders(f"({REPAIRED_FACTS})"))
 
 ACTIONS_OF_TWO_LOADS = f"""
 {_AFTER_ONE_LOAD}, {loaded_tables("run1_", "run2_", f"{STAMP} + INTERVAL 1 DAY")}
-{_ACTIONS_PER_RUN_AND_TABLE}
+SELECT 1 AS run, * FROM ({actions_per_table("run1_")})
+UNION ALL
+SELECT 2, * FROM ({actions_per_table("run2_")})
 """
 
 TABLE_COUNTS_AFTER_LOAD = _AFTER_ONE_LOAD + " UNION ALL ".join(

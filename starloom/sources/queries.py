@@ -1,13 +1,45 @@
-"""Trial runs of staging and screening: they write to scratch space and return what was written."""
+"""Each source's order records, and trial runs of staging and screening.
+
+A trial run writes to scratch space and returns what was written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import ORDER_RECORDS
-from starloom.sources.records import read_extracts, stage_records
+from starloom.sources.records import (
+    EXTERNAL,
+    NORMALIZED,
+    TWO_TABLE,
+    WIDE,
+    Source,
+    read_extracts,
+    source_records,
+    stage_records,
+)
 from starloom.sources.screening import QUARANTINED_RECORDS, screen_staged_records
 from starloom.storage.store import TableStore
 
 
+def wide_source_records(spark: SparkSession, location: str) -> DataFrame:
+    """The distinct records of the source that delivers everything in one table."""
+    return _records_of(spark, location, WIDE)
+
+
+def two_table_source_records(spark: SparkSession, location: str) -> DataFrame:
+    """The distinct records of the source that delivers orders and listings apart."""
+    return _records_of(spark, location, TWO_TABLE)
+
+
+def normalized_source_records(spark: SparkSession, location: str) -> DataFrame:
+    """The distinct records of the source that delivers orders, craftsmen and customers apart."""
+    return _records_of(spark, location, NORMALIZED)
+
+
+def external_source_records(spark: SparkSession, location: str) -> DataFrame:
+    """The distinct records of the outside shop, which delivers orders and customers apart."""
+    return _records_of(spark, location, EXTERNAL)
+
+
 def stage_order_records(spark: SparkSession, location: str) -> DataFrame:
     """The distinct order records of all four sources."""
     draft = TableStore.temporary(spark).draft()
@@ -21,3 +53,7 @@ def validate_order_records(spark: SparkSession, location: str) -> DataFrame:
     stage_records(draft, read_extracts(spark, location))
     screen_staged_records(draft)
     return draft.publish().read(QUARANTINED_RECORDS)
+
+
+def _records_of(spark: SparkSession, location: str, source: Source) -> DataFrame:
+    return source_records(source, read_extracts(spark, location, source.tables)).distinct()

@@ -39,28 +39,33 @@ class Source:
     customers: Table
     lookups: tuple[Lookup, ...] = ()
 
+    @property
+    def tables(self) -> list[Table]:
+        return [self.orders, *(lookup.table for lookup in self.lookups)]
+
 
 LISTING_LOOKUP = Lookup("listing", model.SRC2_LISTINGS, ("craftsman_id", "product_id"))
 
-SOURCES = (
-    Source("src1", model.SRC1_ORDERS, customers=model.SRC1_ORDERS),
-    Source("src2", model.SRC2_ORDERS, customers=model.SRC2_ORDERS, lookups=(LISTING_LOOKUP,)),
-    Source(
-        "src3",
-        model.SRC3_ORDERS,
-        customers=model.SRC3_CUSTOMERS,
-        lookups=(
-            Lookup("craftsman", model.SRC3_CRAFTSMEN, ("craftsman_id",)),
-            Lookup("customer", model.SRC3_CUSTOMERS, ("customer_id",)),
-        ),
-    ),
-    Source(
-        "ext",
-        model.EXT_ORDERS,
-        customers=model.EXT_CUSTOMERS,
-        lookups=(Lookup("customer", model.EXT_CUSTOMERS, ("customer_id",)),),
+WIDE = Source("src1", model.SRC1_ORDERS, customers=model.SRC1_ORDERS)
+TWO_TABLE = Source(
+    "src2", model.SRC2_ORDERS, customers=model.SRC2_ORDERS, lookups=(LISTING_LOOKUP,)
+)
+NORMALIZED = Source(
+    "src3",
+    model.SRC3_ORDERS,
+    customers=model.SRC3_CUSTOMERS,
+    lookups=(
+        Lookup("craftsman", model.SRC3_CRAFTSMEN, ("craftsman_id",)),
+        Lookup("customer", model.SRC3_CUSTOMERS, ("customer_id",)),
     ),
 )
+EXTERNAL = Source(
+    "ext",
+    model.EXT_ORDERS,
+    customers=model.EXT_CUSTOMERS,
+    lookups=(Lookup("customer", model.EXT_CUSTOMERS, ("customer_id",)),),
+)
+SOURCES = (WIDE, TWO_TABLE, NORMALIZED, EXTERNAL)
 
 ORDER_TABLES = tuple(source.orders for source in SOURCES)
 LOOKUP_TABLES = tuple(lookup.table for source in SOURCES for lookup in source.lookups)

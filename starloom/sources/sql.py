@@ -26,6 +26,11 @@ FROM (
 
 DISTINCT_RECORDS = f"SELECT DISTINCT * EXCLUDE (source) FROM ({RECORDS_BY_SOURCE})"
 
+WIDE_RECORDS = f"{DISTINCT_RECORDS} WHERE source = 'src1'"
+TWO_TABLE_RECORDS = f"{DISTINCT_RECORDS} WHERE source = 'src2'"
+NORMALIZED_RECORDS = f"{DISTINCT_RECORDS} WHERE source = 'src3'"
+EXTERNAL_RECORDS = f"{DISTINCT_RECORDS} WHERE source = 'ext'"
+
 CUSTOMERS_BY_SOURCE = """
 SELECT source, customer_name, customer_email, customer_address, customer_birthday
 FROM (
@@ -60,3 +65,5 @@ FROM (
 )
 WHERE reasons <> ''
 """
+
+VALID_RECORDS = f"{DISTINCT_RECORDS} EXCEPT SELECT * EXCLUDE (reasons) FROM ({QUARANTINED_RECORDS})"

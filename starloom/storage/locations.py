@@ -7,6 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import prepare, run_together
+from starloom.storage.files import SharedPath
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table
 
@@ -25,6 +26,9 @@ class ParquetFolder:
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return SharedPath(self.spark, self.path(table)).exists()
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows, by its declared schema."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))

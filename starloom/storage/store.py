@@ -9,6 +9,7 @@ folders of every table. Readers see all of a job's writes or none. Nothing is de
 """
 
 import json
+import logging
 import re
 from collections.abc import Collection
 from copy import deepcopy
@@ -27,6 +28,8 @@ from starloom.storage.files import SharedPath
 from starloom.storage.scratch import Scratch
 from starloom.table import Table
 
+logger = logging.getLogger(__name__)
+
 # The only partition of a table that is stored in one piece.
 WHOLE = "*"
 
@@ -132,6 +135,11 @@ class Snapshot:
         """A stored table's declaration, for readers that know only its name."""
         return Table(name, tuple(StructType.fromJson(self._stored(name).schema)))
 
+    def create_views(self) -> None:
+        """Make every table a temporary view of the session, under its name, for ``spark.sql``."""
+        for name in self.contents.tables:
+            self.read(self.table(name)).createOrReplaceTempView(name)
+
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever held, so that a removed row's is not reused."""
         return self._stored(table.name).last_id
@@ -207,10 +215,20 @@ class Draft(Snapshot):
             kept = {name: old for name, old in stored.partitions.items() if name not in partitions}
         stored.partitions = kept | {name: [folder] for name, folder in written.items()}
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` without rewriting those already stored."""
-        for name, folder in self._write_folders(table, rows).items():
+    def append(self, table: Table, rows: DataFrame) -> list[str]:
+        """Add ``rows`` without rewriting those already stored. Returns the partitions that grew."""
+        written = self._write_folders(table, rows)
+        for name, folder in written.items():
             self._stored(table.name).partitions.setdefault(name, []).append(folder)
+        return list(written)
+
+    def compact(self, table: Table, max_folders: int) -> None:
+        """Rewrite each partition that appends have scattered over more than ``max_folders``."""
+        partitions = self._stored(table.name).partitions
+        for name in [name for name, folders in partitions.items() if len(folders) > max_folders]:
+            folder = self._new_folder(table)
+            self.read(table, [name]).hint("rebalance").write.parquet(f"{self.store.root}/{folder}")
+            partitions[name] = [folder]
 
     def save(self, label: str) -> None:
         """Check and record the writes so far, unpublished, for a restarted job to ``resume``."""
@@ -233,12 +251,17 @@ class Draft(Snapshot):
             self.contents.write(self.store.version_file(version))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another job published {error} first") from error
+        logger.info("Published version %d of %s", version, self.store.root)
         return Snapshot(self.store, version, deepcopy(self.contents))
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self.version + 1}-{uuid4().hex}"
+
     def _write_folders(self, table: Table, rows: DataFrame) -> dict[str, str]:
         self.create(table)
-        folder = f"{table.name}/{self.version + 1}-{uuid4().hex}"
+        folder = self._new_folder(table)
         path = f"{self.store.root}/{folder}"
+        logger.info("Writing %s", path)
         rows = table.conform(rows)
         if table.partitioning is None:
             rows.write.parquet(path)

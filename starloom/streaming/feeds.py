@@ -26,13 +26,19 @@ def read_feed(
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{feeds}/{table.name}")
 
 
-def write_feed(rows: DataFrame, feeds: str, table: Table) -> DataStreamWriter:
-    """A writer that passes each row of a stream on, exactly once, to readers of ``feeds/NAME``."""
+def relay(rows: DataFrame, feeds: str, table: Table) -> DataStreamWriter:
+    """A writer that passes each distinct row of a stream on to ``feeds/NAME``, at least once.
+
+    A batch's copies of a row are merged before the shuffle, which a stateful operator cannot do.
+    """
+
+    def pass_on(batch: DataFrame, _: int) -> None:
+        batch.distinct().write.parquet(f"{feeds}/{table.name}", mode="append")
+
     return (
         table.conform(rows)
-        .writeStream.format("parquet")
-        .option("path", f"{feeds}/{table.name}")
-        .option("checkpointLocation", f"{feeds}/_streams/{table.name}")
+        .writeStream.option("checkpointLocation", f"{feeds}/_streams/{table.name}")
+        .foreachBatch(pass_on)
     )
 
 

@@ -11,7 +11,7 @@ from starloom.operators.combine import union_all
 from starloom.sources.records import LISTING_LOOKUP, SOURCES, Extracts, records_by_source
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, TableStore
-from starloom.streaming.feeds import append_batches, first_arrivals, publish_batches, write_feed
+from starloom.streaming.feeds import append_batches, first_arrivals, publish_batches, relay
 from starloom.table import Partitioning, Table, column
 
 _LISTING_FIELDS = (
@@ -37,16 +37,17 @@ ORDER_PROGRESS = Table(
 )
 
 # Over how many state partitions the orders of one listing are spread.
-LISTING_SALTS = 8
+LISTING_SALTS = 4096
 
 
 def conform_stream(extracts: Extracts, feeds: str) -> DataStreamWriter:
     """Join the four order feeds to their fixed lookup tables, giving a feed of order records.
 
     This is a stream of its own, without state, because only then does Spark split a hot join key
-    or broadcast by measured size. Staging and the warehouse load both read the feed it writes.
+    or broadcast by measured size. Staging and the warehouse load both read the feed it writes, and
+    neither minds a record that comes again.
     """
-    return write_feed(records_by_source(extracts), feeds, ORDER_RECORDS)
+    return relay(records_by_source(extracts), feeds, ORDER_RECORDS)
 
 
 def stage_stream(records: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -57,19 +58,18 @@ def stage_stream(records: DataFrame, store: TableStore) -> DataStreamWriter:
 def listing_stream(
     orders: DataFrame, listings: DataFrame, store: TableStore, salts: int = LISTING_SALTS
 ) -> DataStreamWriter:
-    """Append each pair of an order and its listing, whichever of the two streams brings it first.
+    """Append each pair of an order and its listing, whichever of the two feeds brings it first.
 
     Spark cannot split a hot key of a stateful join by itself. So each order takes one of ``salts``
-    values, and each listing is offered to all of them. ``salts`` is fixed for a stream's life.
+    values from its place in the feed, and a listing is copied to just those that its orders have
+    taken: to all for a best seller, to a few for most. ``salts`` may change between runs.
     """
     ids = list(LISTING_LOOKUP.ids)
-    orders = orders.select(*(field.name for field in ORDER), "customer_id", *ids)
+    salt = F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), F.lit(salts))
+    orders = orders.select(*(f.name for f in ORDER), "customer_id", *ids, salt.alias("salt"))
     listings = listings.select(*ids, *(field.name for field in _LISTING_FIELDS))
-    pairs = orders.withColumn("salt", F.pmod(F.hash(*orders.columns), F.lit(salts))).join(
-        listings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
-        [*ids, "salt"],
-    )
-    return append_batches(pairs, store, LISTED_ORDERS)
+    copies = orders.select(*ids, "salt").distinct().join(listings, ids)
+    return append_batches(orders.join(copies, [*ids, "salt"]), store, LISTED_ORDERS)
 
 
 def progress_stream(feeds: Extracts, store: TableStore) -> DataStreamWriter:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import period_label
 from starloom.functions.money import platform_fee, total_money
-from starloom.marts.customer_mart import REJECTED_ROWS, replace_rows
-from starloom.marts.customer_report import CUSTOMER_MART, compute_report
+from starloom.marts.customer_mart import REJECTED_ROWS, replace_rows, stage_report
+from starloom.marts.customer_report import CUSTOMER_MART
 from starloom.model import BIGINT, DATE, F_ORDER, MONEY_SHARE, MONEY_TOTAL, TEXT
 from starloom.operators.merge import with_keys, without_keys
 from starloom.storage.scratch import Scratch
@@ -50,14 +50,15 @@ def customer_report_stream(star: Star, store: TableStore) -> DataStreamWriter:
 def _update_mart(draft: Draft, batch: DataFrame, star: Star) -> None:
     draft.create(RECEIVED_FACTS, CUSTOMER_MART, REJECTED_ROWS)
     period = period_label("order_created_date").alias("report_period")
+    months = draft.append(RECEIVED_FACTS, batch)
+    received = star.with_facts(draft.read(RECEIVED_FACTS, months))
     with Scratch(draft.spark) as scratch:
-        arrived = scratch.materialize(batch)
-        months = draft.partitions_for(RECEIVED_FACTS, arrived)
-        touched = arrived.select("customer_id", period).distinct()
-        earlier = with_keys(draft.read(RECEIVED_FACTS, months).select("*", period), touched)
-        facts = scratch.materialize(arrived.unionByName(earlier.drop("report_period")))
-        report = scratch.materialize(compute_report(star.with_facts(facts), scratch))
-        draft.append(RECEIVED_FACTS, arrived)
+        touched = scratch.materialize(batch.select("customer_id", period).distinct())
+
+        def of_touched(facts: DataFrame) -> DataFrame:
+            return with_keys(facts.select("*", period), touched).drop("report_period")
+
+        report = stage_report(received, scratch, only=of_touched)
         replace_rows(draft, report, months, keep=partial(without_keys, keys=touched))
 
 

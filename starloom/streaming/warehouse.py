@@ -4,6 +4,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import utc_now
@@ -28,9 +29,13 @@ def warehouse_stream(
     Without a ``stamp`` each batch is a load of its own at the current time, so marts can be
     refreshed while the stream runs. With one, all batches are parts of a single load and add up to
     the same warehouse however they were cut; refresh the marts only once that load is complete.
+
+    A dated record that comes again just matches its own fact. An undated one would be inserted
+    twice, so the stream remembers those, and only those.
     """
-    distinct = first_arrivals(records.select(*ORDER_RECORDS.columns))
-    return publish_batches(distinct, store, _STREAM, partial(_load_batch, stamp=stamp))
+    records, dated = records.select(*ORDER_RECORDS.columns), F.isnotnull("order_created_date")
+    to_load = records.where(dated).union(first_arrivals(records.where(~dated)))
+    return publish_batches(to_load, store, _STREAM, partial(_load_batch, stamp=stamp))
 
 
 def _load_batch(draft: Draft, batch: DataFrame, stamp: datetime | None) -> None:

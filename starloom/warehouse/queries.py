@@ -29,7 +29,12 @@ from starloom.warehouse.merging import (
     number_new_members,
     resolve_keys,
 )
-from starloom.warehouse.repair import MERGED_FACTS, repair_duplicates
+from starloom.warehouse.repair import (
+    MERGED_FACTS,
+    PURGED_MEMBERS,
+    purge_keyless_members,
+    repair_duplicates,
+)
 from starloom.warehouse.star import Star
 
 # A fixed load time makes trial runs repeatable.
@@ -57,6 +62,14 @@ def warehouse_load_changed_only(
     return load_warehouse(spark, location, warehouse, stamp, LoadRules(changed_only=True)).changes()
 
 
+def warehouse_load_screened(
+    spark: SparkSession, location: str, stamp: datetime = TRIAL_STAMP
+) -> DataFrame:
+    """What a load does to each table when it first quarantines the records that break a rule."""
+    warehouse = trial_warehouse(spark, location).root
+    return load_warehouse(spark, location, warehouse, stamp, LoadRules(screen=True)).summary()
+
+
 def merge_dim_craftsman(
     spark: SparkSession, location: str, stamp: datetime = TRIAL_STAMP
 ) -> DataFrame:
@@ -111,6 +124,11 @@ def dimension_duplicate_repair(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def keyless_member_purge(spark: SparkSession, location: str) -> DataFrame:
+    """The members that a purge removes, because no order has or can ever get their id."""
+    return purge_keyless_members(trial_warehouse(spark, location)).read(PURGED_MEMBERS)
+
+
 def _merged_dimension(
     spark: SparkSession, location: str, dimension: Table, stamp: datetime
 ) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Repairing a warehouse that stores members or facts more than once."""
+"""Repairing a warehouse that stores members or facts more than once, or members of no use."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import timestamp_literal, utc_now
 from starloom.functions.rows import all_filled
-from starloom.model import BIGINT, DIMENSIONS, F_ORDER, TEXT
+from starloom.model import BIGINT, DIMENSIONS, F_ORDER, REVISIONS, TEXT, TIMESTAMP
 from starloom.operators.combine import join_summary, union_all
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.table import Table, column
+from starloom.warehouse.merging import Load, LoadRules
 
 MERGED_MEMBERS = Table(
     "merged_members",
@@ -28,21 +31,46 @@ MERGED_FACTS = Table(
         column("merged_facts", BIGINT, "How many facts it stands for, itself included"),
     ),
 )
+PURGED_MEMBERS = Table(
+    "purged_members",
+    (
+        column("table_name", TEXT),
+        column("member_id", BIGINT, "A member that the last purge removed"),
+        column("load_dttm", TIMESTAMP, "When it had been written"),
+    ),
+)
 
 
-def repair_duplicates(store: TableStore) -> Snapshot:
+def repair_duplicates(store: TableStore, stamp: datetime | None = None) -> Snapshot:
     """Keep one member per natural key, repoint the facts, and keep one fact per key.
 
-    All tables are published together. No row is restamped, so the marts need a rebuild afterwards;
-    a refresh would not notice the repair.
+    All tables are published together. No row is restamped. The orders that were moved or removed
+    are listed as revisions at ``stamp``, by default now, for the marts' next refresh to find.
     """
     draft = store.draft()
+    stamp = Load.begin(draft, stamp or utc_now(), "repair", LoadRules()).stamp
     draft.write(
         MERGED_MEMBERS,
         union_all(surplus_members(table, draft.read(table)) for table in DIMENSIONS.values()),
     )
     dimensions = [partial(_repair_dimension, draft, table) for table in DIMENSIONS.values()]
-    run_together(store.spark, [partial(_repair_facts, draft), *dimensions])
+    run_together(store.spark, [partial(_repair_facts, draft, stamp), *dimensions])
+    return draft.publish()
+
+
+def purge_keyless_members(store: TableStore) -> Snapshot:
+    """Remove the members with a null in their natural key that no fact uses.
+
+    Such a member never matches, so every unscreened load stores it again and no order can reach
+    it. One whose details were erased after it had orders stays. No report changes.
+    """
+    draft = store.draft()
+    facts = draft.read(F_ORDER)
+    draft.write(
+        PURGED_MEMBERS,
+        union_all(_unreachable(table, draft.read(table), facts) for table in DIMENSIONS.values()),
+    )
+    run_together(store.spark, (partial(_purge, draft, table) for table in DIMENSIONS.values()))
     return draft.publish()
 
 
@@ -92,8 +120,8 @@ def _repair_dimension(draft: Draft, dimension: Table) -> None:
     draft.write(dimension, draft.read(dimension).join(removed, dimension.id_column, "left_anti"))
 
 
-def _repair_facts(draft: Draft) -> None:
-    facts = draft.read(F_ORDER)
+def _repair_facts(draft: Draft, stamp: datetime) -> None:
+    facts = before = draft.read(F_ORDER)
     for dimension in DIMENSIONS.values():
         facts = (
             facts.join(_replacements(draft, dimension), dimension.id_column, "left")
@@ -102,5 +130,35 @@ def _repair_facts(draft: Draft) -> None:
         )
     with Scratch(draft.spark) as scratch:
         survivors = scratch.materialize(collapse_facts(facts))
-        draft.write(F_ORDER, survivors)
-        draft.write(MERGED_FACTS, survivors.where(F.col("merged_facts") > 1))
+        revised = _in_only_one(before, survivors).withColumn("load_dttm", timestamp_literal(stamp))
+        run_together(
+            draft.spark,
+            [
+                partial(draft.write, F_ORDER, survivors),
+                partial(draft.write, MERGED_FACTS, survivors.where(F.col("merged_facts") > 1)),
+                partial(draft.append, REVISIONS, revised),
+            ],
+        )
+
+
+def _in_only_one(before: DataFrame, after: DataFrame) -> DataFrame:
+    """A removed fact once, and a repointed one under both its old and its new members."""
+    identity = (F_ORDER.id_column, *F_ORDER.natural_key)
+    both = before.select(*identity).union(after.select(*identity))
+    return both.groupBy(*identity).count().where(F.col("count") == 1)
+
+
+def _unreachable(dimension: Table, members: DataFrame, facts: DataFrame) -> DataFrame:
+    member_id = dimension.id_column
+    return (
+        members.where(~all_filled(dimension.natural_key))
+        .join(facts.select(member_id).distinct(), member_id, "left_anti")
+        .withColumns({"table_name": F.lit(dimension.name), "member_id": F.col(member_id)})
+        .select(*PURGED_MEMBERS.columns)
+    )
+
+
+def _purge(draft: Draft, dimension: Table) -> None:
+    purged = draft.read(PURGED_MEMBERS).where(F.col("table_name") == dimension.name)
+    same_id = F.col(dimension.id_column) == F.col("member_id")
+    draft.write(dimension, draft.read(dimension).join(purged, same_id, "left_anti"))

@@ -9,6 +9,7 @@ from starloom.sources.sql import (
     DISTINCT_RECORDS,
     MEMBER_KEY_COLUMNS,
     RECORD_COLUMNS,
+    VALID_RECORDS,
 )
 from starloom.table import Table
 
@@ -76,6 +77,20 @@ def facts_after_loading(records: str) -> str:
     """
 
 
+def actions_per_table(prefix: str) -> str:
+    """The rows inserted, updated and kept in each of the ``loaded_tables`` with this prefix."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table.name}' AS table_name,
+               count(*) FILTER (action = 'inserted') AS rows_inserted,
+               count(*) FILTER (action = 'updated') AS rows_updated,
+               count(*) FILTER (action = 'kept') AS rows_kept, count(*) AS rows_after
+        FROM {prefix}{table.name}
+        """
+        for table in WAREHOUSE_TABLES
+    )
+
+
 def _merged(table: Table, candidates: str) -> str:
     return f"""
     WITH records AS ({DISTINCT_RECORDS})
@@ -92,6 +107,11 @@ RESOLVED_RECORDS = _resolved(f"({DISTINCT_RECORDS})")
 
 LOADED_FACTS = facts_after_loading(DISTINCT_RECORDS)
 
+ACTIONS_OF_SCREENED_LOAD = f"""
+WITH records AS ({VALID_RECORDS}), {loaded_tables("", "new_")}
+{actions_per_table("new_")}
+"""
+
 FIRST_LOADED_ORDERS = f"""
 WITH records AS ({DISTINCT_RECORDS}),
 no_d_craftsman AS (FROM d_craftsman LIMIT 0), no_d_product AS (FROM d_product LIMIT 0),
@@ -154,3 +174,12 @@ WINDOW same_key AS (PARTITION BY product_id, craftsman_id, customer_id, order_cr
 QUALIFY order_created_date IS NULL
      OR row_number() OVER (same_key ORDER BY load_dttm DESC, order_id) = 1
 """
+
+UNREACHABLE_MEMBERS = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, {table.id_column} AS member_id, load_dttm
+    FROM {table.name} ANTI JOIN f_order USING ({table.id_column})
+    WHERE {" IS NULL OR ".join(table.natural_key)} IS NULL
+    """
+    for table in DIMENSIONS.values()
+)

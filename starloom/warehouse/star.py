@@ -6,9 +6,10 @@ dimension that it finds small enough, and otherwise splits the partitions of hot
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, REVISIONS
 from starloom.storage.locations import ParquetFolder, open_tables, read_tables
 from starloom.storage.store import Snapshot
 
@@ -19,6 +20,12 @@ PRODUCT_STAMP = "products_load_dttm"
 MEMBER_STAMPS = (CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP)
 
 
+def latest_stamp(rows: DataFrame) -> Column:
+    """The latest among the stamps that ``rows`` carry: a fact's own and those of its members."""
+    stamps = [F.col(name) for name in ("load_dttm", *MEMBER_STAMPS) if name in rows.columns]
+    return F.greatest(*stamps) if len(stamps) > 1 else stamps[0]
+
+
 class Star(NamedTuple):
     """The facts and their dimensions, whose stamps are renamed so that joins have no clashes."""
 
@@ -26,6 +33,7 @@ class Star(NamedTuple):
     craftsmen: DataFrame
     products: DataFrame
     customers: DataFrame
+    revisions: DataFrame
 
     @classmethod
     def of(cls, tables: Snapshot | ParquetFolder) -> Self:
@@ -37,6 +45,7 @@ class Star(NamedTuple):
             dimension(D_CRAFTSMAN, CRAFTSMAN_STAMP),
             dimension(D_PRODUCT, PRODUCT_STAMP),
             dimension(D_CUSTOMER, CUSTOMER_STAMP),
+            tables.read(REVISIONS) if tables.has(REVISIONS) else REVISIONS.empty(tables.spark),
         )
 
     @classmethod
@@ -47,6 +56,14 @@ class Star(NamedTuple):
         """The same dimensions around other facts."""
         return self._replace(facts=facts)
 
+    def members(self, id_column: str) -> DataFrame:
+        """The dimension that the facts' ``id_column`` points to."""
+        return {
+            "craftsman_id": self.craftsmen,
+            "product_id": self.products,
+            "customer_id": self.customers,
+        }[id_column]
+
     def sales(self) -> DataFrame:
         """Facts with their product and craftsman.
 

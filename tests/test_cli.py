@@ -39,6 +39,10 @@ def test_from_an_exported_warehouse_to_an_exported_report(spark, small, tmp_path
     exported = spark.read.parquet(*capsys.readouterr().out.split())
     assert exported.count() == TableStore(spark, str(marts)).snapshot().read(CUSTOMER_MART).count()
 
+    joined = "SELECT id FROM customer_report JOIN d_customer USING (customer_id)"
+    run(f"sql --stores {warehouse} {marts}", statement=joined, output=tmp_path / "joined")
+    assert spark.read.parquet(str(tmp_path / "joined")).count() == exported.count()
+
     run("query customer_cohort_retention", location=warehouse)
     run("describe", store=marts)
     run("show", store=marts, table="customer_report_loads")
@@ -57,6 +61,8 @@ def test_the_maintenance_commands_leave_a_consistent_mart(spark, small, tmp_path
     run("refresh-mart", **stores)
     run("update-details", sources=small, marts=stores["marts"])
     run("repair", warehouse=stores["warehouse"])
+    run("purge", warehouse=stores["warehouse"])
+    run("compact", store=stores["marts"])
     run("rebuild-months", first="2022-01-01", last="2024-12-31", **stores)
     run("audit-mart", output=tmp_path / "drift", **stores)
     assert spark.read.parquet(str(tmp_path / "drift")).isEmpty()

@@ -9,7 +9,7 @@ import pytest
 
 from starloom.audits.marts import mart_drift
 from starloom.functions.money import mean_price, rounded_to
-from starloom.marts import customer_report, queries, sql
+from starloom.marts import measures, queries, sql
 from starloom.marts.craftsman_mart import (
     CRAFTSMAN_MART,
     CRAFTSMAN_MART_LOG,
@@ -32,6 +32,8 @@ from starloom.marts.export import REPORT_EXPORT, export_report
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, MONEY
 from starloom.plans.drills import run_until
+from starloom.warehouse.load import trial_warehouse
+from starloom.warehouse.repair import repair_duplicates
 from starloom.warehouse.star import Star
 from tests.support import (
     LONG_AGO,
@@ -117,10 +119,11 @@ def test_customer_report_matches_its_sql(spark, location):
     assert report.select("id").dropna().distinct().count() == report.count()
 
 
-def test_large_customers_get_the_same_rows_as_small_ones(spark, hostile, monkeypatch):
-    expected = rows_of(compute_report(Star.at(spark, hostile)))
-    monkeypatch.setattr(customer_report, "LARGE_CUSTOMER_ORDERS", 6)
-    assert rows_of(compute_report(Star.at(spark, hostile))) == expected
+@pytest.mark.parametrize("compute, limit", [(compute_report, 6), (compute_craftsman_report, 20)])
+def test_large_members_get_the_same_rows_as_small_ones(spark, hostile, monkeypatch, compute, limit):
+    expected = rows_of(compute(Star.at(spark, hostile)))
+    monkeypatch.setattr(measures, "LARGE_MEMBER_ORDERS", limit)
+    assert rows_of(compute(Star.at(spark, hostile))) == expected
 
 
 def test_the_time_zone_of_the_session_changes_nothing(spark, hostile, configure):
@@ -220,6 +223,30 @@ def test_a_stopped_refresh_shows_nothing_and_can_be_run_again(store, shop):
     assert refresh.after.folders(CUSTOMER_MART, february) == built.folders(CUSTOMER_MART, february)
 
 
+def test_a_new_fact_without_its_product_changes_no_mart(store, shop):
+    build_mart(shop(), store)
+    version = build_craftsman_mart(shop(), store).version
+    dangling = shop({F_ORDER: [fact(99, 1, 1, "2022-01-05", load_dttm=LATER)]})
+    assert refresh_mart(dangling, store).customers.isEmpty()
+    assert refresh_craftsman_mart(dangling, store).version == store.snapshot().version == version
+
+
+def test_both_refreshes_take_in_a_repair_once(spark, store, hostile):
+    warehouse = trial_warehouse(spark, hostile)
+    build_mart(Star.of(warehouse.snapshot()), store)
+    built = build_craftsman_mart(Star.of(warehouse.snapshot()), store)
+    repaired = Star.of(repair_duplicates(warehouse, datetime(2025, 2, 1)))
+    assert not mart_drift(built.read(CUSTOMER_MART), repaired).isEmpty()
+
+    for _ in range(2):
+        refresh_mart(repaired, store)
+        marts = refresh_craftsman_mart(repaired, store)
+        assert marts.version == built.version + 2
+    assert mart_drift(marts.read(CUSTOMER_MART), repaired).isEmpty()
+    rebuilt = compute_craftsman_report(repaired).drop("last_written")
+    assert rows_of(marts.read(CRAFTSMAN_MART)) == rows_of(rebuilt)
+
+
 def test_a_backfill_changes_only_its_months(store, shop):
     built = build_mart(shop(), store)
     changed = shop(

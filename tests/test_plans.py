@@ -8,6 +8,7 @@ from tests.support import assert_matches_sql, by_name
     "query, expected",
     [
         (queries.sources_to_report, sql.REPORT_AFTER_LOAD),
+        (queries.mart_refresh_after_repair, sql.REPORT_AFTER_REPAIR),
         (queries.warehouse_reload, sql.ACTIONS_OF_TWO_LOADS),
         (queries.warehouse_load_restart, sql.TABLE_COUNTS_AFTER_LOAD),
     ],

@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.analytics import queries as analytics
-from starloom.marts import customer_report
+from starloom.marts import measures
 from starloom.marts.customer_report import compute_report
+from starloom.marts.delta import touched_orders
+from starloom.marts.queries import TRIAL_WATERMARK
+from starloom.model import MEMBER_IDS
 from starloom.operators.combine import join_summary
 from starloom.operators.merge import greatest_per_key, update_from, with_keys
 from starloom.operators.similarity import overlapping_sets, within_one_edit
+from starloom.storage.scratch import Scratch
 from starloom.warehouse.star import Star
 
 
@@ -76,7 +80,7 @@ def test_the_pairs_of_one_large_group_come_from_many_tasks(spark):
 
 
 def test_the_report_prunes_columns_and_stays_in_the_jvm(spark, small, monkeypatch, capsys):
-    monkeypatch.setattr(customer_report, "LARGE_CUSTOMER_ORDERS", 20)
+    monkeypatch.setattr(measures, "LARGE_MEMBER_ORDERS", 20)
     plan = plan_of(compute_report(Star.at(spark, small)), capsys)
     unwanted = "product_description|craftsman_name|Cartesian|NestedLoop|Python|SinglePartition"
     assert "Union" in plan and not re.search(unwanted, plan)
@@ -85,3 +89,10 @@ def test_the_report_prunes_columns_and_stays_in_the_jvm(spark, small, monkeypatc
 def test_best_sellers_are_cut_to_length_before_the_shuffle(spark, small, capsys):
     plan = plan_of(analytics.top_products_by_month(spark, small), capsys)
     assert "row_number(), 10, Partial" in plan
+
+
+def test_a_small_change_is_found_without_shuffling_the_facts(spark, large, configure, capsys):
+    # The changed members stay below this size, and every whole dimension is above it.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    touched = touched_orders(Star.at(spark, large), TRIAL_WATERMARK, MEMBER_IDS, Scratch(spark))
+    assert "hashpartitioning" not in plan_of(touched, capsys)

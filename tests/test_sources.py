@@ -33,6 +33,10 @@ PRICES = Table(
 @pytest.mark.parametrize(
     "query, expected",
     [
+        (queries.wide_source_records, sql.WIDE_RECORDS),
+        (queries.two_table_source_records, sql.TWO_TABLE_RECORDS),
+        (queries.normalized_source_records, sql.NORMALIZED_RECORDS),
+        (queries.external_source_records, sql.EXTERNAL_RECORDS),
         (queries.stage_order_records, sql.DISTINCT_RECORDS),
         (queries.validate_order_records, sql.QUARANTINED_RECORDS),
     ],

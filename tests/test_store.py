@@ -91,6 +91,21 @@ def test_replacing_partitions_leaves_the_other_folders_alone(store):
         publish(store, FILED, (4, "d"), partitions=["b"])
 
 
+def test_compacting_merges_only_scattered_partitions_and_keeps_every_row(store):
+    draft = store.draft()
+    for number, topic in enumerate("aaabb"):
+        assert draft.append(FILED, notes(store, (number, topic))) == [topic]
+    scattered = draft.publish()
+
+    draft = store.draft()
+    draft.compact(FILED, max_folders=2)
+    compacted = draft.publish()
+    assert rows_of(compacted.read(FILED)) == rows_of(scattered.read(FILED))
+    assert len(compacted.folders(FILED, ["a"])) == 1
+    assert compacted.folders(FILED, ["b"]) == scattered.folders(FILED, ["b"])
+    assert len(store.obsolete_folders(keep_versions=1)) == 3
+
+
 def test_the_second_of_two_writers_fails(store):
     slow = store.draft()
     slow.write(NOTES, notes(store, (1, "slow")))

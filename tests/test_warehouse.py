@@ -25,7 +25,12 @@ from starloom.warehouse.load import (
     trial_warehouse,
 )
 from starloom.warehouse.merging import ConflictError, LoadRules
-from starloom.warehouse.repair import MERGED_FACTS, MERGED_MEMBERS, repair_duplicates
+from starloom.warehouse.repair import (
+    MERGED_FACTS,
+    MERGED_MEMBERS,
+    purge_keyless_members,
+    repair_duplicates,
+)
 from tests.support import (
     assert_matches_sql,
     by_name,
@@ -56,6 +61,8 @@ def load(spark, store, tmp_path):
     [
         (queries.resolve_order_keys, sql.RESOLVED_RECORDS),
         (queries.warehouse_load_changed_only, sql.OVERWRITTEN_VALUES),
+        (queries.warehouse_load_screened, sql.ACTIONS_OF_SCREENED_LOAD),
+        (queries.keyless_member_purge, sql.UNREACHABLE_MEMBERS),
         (queries.assign_surrogate_keys, sql.NUMBERED_NEW_CUSTOMERS),
         (queries.dimension_duplicate_repair, sql.REPAIRED_FACTS),
     ],
@@ -202,3 +209,10 @@ def test_repair_accounts_for_every_member_and_a_second_one_merges_nothing(store,
 
     again = repair_duplicates(store)
     assert again.read(MERGED_MEMBERS).isEmpty() and again.read(MERGED_FACTS).isEmpty()
+
+
+def test_a_purge_keeps_complete_members_and_erased_ones_with_orders(store, tmp_path):
+    erased = [person("customer", number, customer_email=None) for number in (1, 2)]
+    exported = {D_CUSTOMER: [*erased, person("customer", 3)], F_ORDER: [fact(1, 1, 1, None)]}
+    adopt_warehouse(store, write_tables(tmp_path / "exported", exported))
+    assert rows_of(purge_keyless_members(store).read(D_CUSTOMER), "customer_id") == [(1,), (3,)]
