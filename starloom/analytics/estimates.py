@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from starloom.functions.dates import created_month, days_to_complete, period_label
-from starloom.model import BIGINT, D_CUSTOMER, DATE, DIMENSIONS, TEXT
+from starloom.model import BIGINT, D_CUSTOMER, DATE, MEMBER_IDS, TEXT
 from starloom.sources.records import SOURCES
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table, column
@@ -77,14 +77,13 @@ def hot_keys(facts: DataFrame, share: float) -> DataFrame:
     A first pass keeps ``2 / share`` counters per column and misses no such id. A second pass counts
     only those candidates. Neither shuffles the long tail of ids.
     """
-    names = [dimension.id_column for dimension in DIMENSIONS.values()]
-    candidates = facts.freqItems(names, share / 2).first()
+    candidates = facts.freqItems(MEMBER_IDS, share / 2).first()
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.when(F.col(name).isin(ids), F.col(name)).alias("member_id"),
         )
-        for name, ids in zip(names, candidates)
+        for name, ids in zip(MEMBER_IDS, candidates)
     ]
     return (
         facts.select(F.inline(F.array(*cells)))

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.audits import deliveries
 from starloom.audits.marts import legacy_gap, report_coverage
-from starloom.audits.warehouse import audit_keys, repriced_orders, setbacks, unlinked_ids
+from starloom.audits.warehouse import (
+    audit_keys,
+    repriced_orders,
+    setbacks,
+    stray_labels,
+    unlinked_ids,
+)
 from starloom.marts.customer_mart import build_mart
 from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
@@ -22,7 +28,7 @@ from starloom.storage.scratch import materialize
 from starloom.storage.store import TableStore
 from starloom.table import Table
 from starloom.warehouse.merging import LoadRules, resolve_keys, winning_versions
-from starloom.warehouse.star import Star
+from starloom.warehouse.star import Star, read_priced_orders
 
 
 def source_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -85,6 +91,11 @@ def repriced_order_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return repriced_orders(*read_tables(spark, location, F_ORDER, D_PRODUCT))
 
 
+def nonstandard_labels(spark: SparkSession, location: str) -> DataFrame:
+    """Unknown statuses and unusual spellings of types, with the orders and money they affect."""
+    return stray_labels(read_priced_orders(spark, location, how="left"))
+
+
 def report_variant_gap(spark: SparkSession, location: str) -> DataFrame:
     """Per month, the rows, customers and money by which the legacy report differs."""
     star = Star.at(spark, location)

@@ -245,3 +245,25 @@ FROM (
 )
 WHERE effects <> ''
 """
+
+STRAY_LABELS = """
+WITH labels AS MATERIALIZED (
+    SELECT column_name, label, lower(trim(replace(label, '_', ' '), ' ')) AS plain,
+           count(*) AS count_order, coalesce(sum(product_price), 0)::DECIMAL(25, 2) AS order_money
+    FROM (FROM f_order LEFT JOIN d_product USING (product_id))
+    UNPIVOT (label FOR column_name IN (order_status, product_type))
+    GROUP BY 1, 2
+)
+FROM (
+    SELECT column_name, label,
+           CASE WHEN column_name = 'product_type' THEN (
+                    SELECT first(o.label ORDER BY o.count_order DESC, o.label) FROM labels o
+                    WHERE o.column_name = l.column_name AND o.plain = l.plain
+                )
+                WHEN plain IN ('created', 'in progress', 'delivery', 'done') THEN plain
+           END AS likely_label,
+           count_order, order_money
+    FROM labels l
+)
+WHERE label IS DISTINCT FROM likely_label
+"""

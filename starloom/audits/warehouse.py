@@ -1,15 +1,17 @@
-"""Audits of the warehouse: its keys, its links to members, and facts that are doubled or undone."""
+"""Audits of the warehouse: its keys, links and labels, and facts that are doubled or undone."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.money import total_money
 from starloom.functions.rows import all_filled, names_that_hold
-from starloom.functions.statuses import stage_number
+from starloom.functions.statuses import STAGES, stage_number
 from starloom.model import D_PRODUCT, F_ORDER, MONEY_TOTAL
 from starloom.operators.combine import join_summary, union_all
 from starloom.operators.constraints import key_statistics
+from starloom.operators.statistics import most_counted
 from starloom.sources.records import SOURCES
 from starloom.table import Table
 
@@ -113,3 +115,25 @@ def setbacks(facts: DataFrame, incoming: DataFrame) -> DataFrame:
         .withColumn("effects", names_that_hold(effects))
         .where(F.isnotnull("effects"))
     )
+
+
+def stray_labels(orders: DataFrame) -> DataFrame:
+    """The statuses and product types that the reports, which compare exactly, count apart.
+
+    ``likely_label`` is what a label matches when case, outer spaces and underscores are ignored:
+    one of the four stages, or the most ordered spelling of a type. It is null for a status that is
+    no stage at all. ``orders`` are facts with their product.
+    """
+    label, plain = F.col("label"), F.col("plain")
+    usual = most_counted("label", "count_order").over(Window.partitionBy("column_name", plain))
+    stage = F.when(plain.isin(*STAGES), plain)
+    likely = F.when(F.col("column_name") == "order_status", stage).otherwise(usual)
+    return (
+        orders.unpivot("product_price", ["order_status", "product_type"], "column_name", "label")
+        .where(label.isNotNull())
+        .groupBy("column_name", label)
+        .agg(F.count("*").alias("count_order"), total_money("product_price").alias("order_money"))
+        .withColumn("plain", F.lower(F.trim(F.translate(label, "_", " "))))
+        .select("column_name", label, likely.alias("likely_label"), "count_order", "order_money")
+        .where(~label.eqNullSafe(F.col("likely_label")))
+    )

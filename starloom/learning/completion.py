@@ -27,8 +27,11 @@ def actual_days() -> Column:
     return F.when((F.col("order_status") == DONE) & (days_to_complete() >= 0), days_to_complete())
 
 
-def fit_completion_model(examples: DataFrame, folder: str) -> None:
-    """Learn from orders with a product and ``actual_days``, and store the model in a new folder."""
+def fit_completion_model(examples: DataFrame, folder: str) -> bool:
+    """Learn from orders with a product and ``actual_days``, and store the model in a new folder.
+
+    Returns whether there was anything to learn from.
+    """
     orders, log_days = F.sum("orders"), F.sum("log_days")
     with Scratch(examples.sparkSession) as scratch:
         totals = scratch.materialize(
@@ -36,6 +39,8 @@ def fit_completion_model(examples: DataFrame, folder: str) -> None:
                 F.count("*").alias("orders"), F.sum(F.log1p("actual_days")).alias("log_days")
             )
         )
+        if totals.isEmpty():
+            return False
         means = totals.groupBy("cell").agg(orders.alias("size"), (log_days / orders).alias("label"))
         cells = _with_features(scratch.materialize(means))
         regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="size").fit(cells)
@@ -48,6 +53,7 @@ def fit_completion_model(examples: DataFrame, folder: str) -> None:
             .agg((unexplained / (orders + PRIOR_ORDERS)).alias("offset"))
         )
         offsets.write.parquet(f"{folder}/craftsman_offsets")
+    return True
 
 
 def predict_completion(orders: DataFrame, folder: str) -> DataFrame:

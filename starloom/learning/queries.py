@@ -25,12 +25,11 @@ def predict_completion_days(
     orders = read_priced_orders(spark, location).withColumn("actual_days", actual_days())
     earlier = F.col("order_created_date") < cutoff
     examples, later = orders.where(earlier & F.isnotnull("actual_days")), orders.where(~earlier)
-    if examples.isEmpty():
-        predicted = later.withColumn("predicted_days", F.lit(0.0))
-    else:
-        model = Scratch(spark).path("completion_model")
-        fit_completion_model(examples, model)
+    model = Scratch(spark).path("completion_model")
+    if fit_completion_model(examples, model):
         predicted = predict_completion(later, model)
+    else:
+        predicted = later.withColumn("predicted_days", F.lit(0.0))
     return predicted.select("order_id", "actual_days", "predicted_days")
 
 

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.storage.scratch import materialize
@@ -20,23 +20,33 @@ def repeat_probabilities(orders: DataFrame, cutoff: date, horizon_days: int) ->
     whose answers all lie before the cutoff. ``ordered_again`` shows what ``orders`` hold for the
     predicted span and plays no part in the prediction.
     """
-    earlier = cutoff - timedelta(days=horizon_days)
-    examples = materialize(_histories(orders, earlier, horizon_days)).select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("ordered_again").cast("double").alias("label"),
+    horizon = timedelta(days=horizon_days)
+    histories = materialize(
+        orders.where(F.col("order_created_date") < cutoff + horizon)
+        .groupBy("customer_id")
+        .agg(
+            _history(cutoff - horizon, horizon_days).alias("earlier"),
+            _history(cutoff, horizon_days).alias("latest"),
+        )
+    )
+    examples, customers = (
+        histories.select("customer_id", f"{moment}.*")
+        .where(F.col("past_orders") > 0)
+        .withColumn("features", array_to_vector(F.col("features")))
+        for moment in ("earlier", "latest")
     )
-    customers = _histories(orders, cutoff, horizon_days)
     if examples.isEmpty():
         scored = customers.withColumn("probability", F.lit(0.5))
     else:
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
-        scored = model.transform(
-            customers.withColumn("features", array_to_vector(F.col("features")))
-        ).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        labelled = examples.withColumn("label", F.col("ordered_again").cast("double"))
+        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled)
+        chance = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(customers).withColumn("probability", chance)
     return scored.select("customer_id", "past_orders", "probability", "ordered_again")
 
 
-def _histories(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def _history(cutoff: date, horizon_days: int) -> Column:
+    """Aggregate: what is known of a customer at ``cutoff``, and whether they then ordered."""
     days_after = F.datediff("order_created_date", F.lit(cutoff))
     age = F.when(days_after < 0, -days_after)
     spent = F.sum(F.when(days_after < 0, F.col("product_price")))
@@ -47,13 +57,8 @@ def _histories(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         F.greatest(spent, F.lit(0)),
         *(F.sum(F.exp(-age / span)) for span in MEMORY_SPANS),
     ]
-    return (
-        orders.where(F.col("order_created_date") < cutoff + timedelta(days=horizon_days))
-        .groupBy("customer_id")
-        .agg(
-            F.count(age).alias("past_orders"),
-            F.array(*map(F.log1p, features)).alias("features"),
-            F.bool_or(days_after >= 0).alias("ordered_again"),
-        )
-        .where(F.col("past_orders") > 0)
+    return F.struct(
+        F.count(age).alias("past_orders"),
+        F.array(*map(F.log1p, features)).alias("features"),
+        F.bool_or(days_after.between(0, horizon_days - 1)).alias("ordered_again"),
     )

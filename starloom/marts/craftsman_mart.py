@@ -9,10 +9,10 @@ from pyspark.sql.types import DecimalType
 
 from starloom.functions.dates import period_label
 from starloom.functions.money import craftsman_payout, rounded_to
+from starloom.marts.changes import confirmed_changes, touched_orders
 from starloom.marts.customer_report import BY_PERIOD
-from starloom.marts.delta import confirmed_changes, touched_orders
 from starloom.marts.load_log import load_log_of, log_load, read_watermark
-from starloom.marts.measures import RowFilter, summarize_months
+from starloom.marts.measures import summarize_months
 from starloom.model import BIGINT, MEMBER_IDS, MONEY, MONEY_TOTAL, TEXT
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch
@@ -49,9 +49,9 @@ _ROUNDED = ("craftsman_money", "platform_money", "avg_price_order", "median_time
 
 
 def compute_craftsman_report(
-    star: Star, scratch: Scratch | None = None, only: RowFilter | None = None
+    star: Star, scratch: Scratch | None = None, only: DataFrame | None = None
 ) -> DataFrame:
-    """One row per craftsman and month of all dated facts or ``only`` of some.
+    """One row per craftsman and month of their dated orders, or ``only`` for some.
 
     ``last_written`` is the latest stamp among a row's facts and their members.
     """
@@ -102,11 +102,7 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
         due = scratch.materialize(touched.select("craftsman_id", period).dropna().distinct())
         if due.isEmpty():
             return draft.copy()
-
-        def of_due(facts: DataFrame) -> DataFrame:
-            return facts.select("*", period).join(due, key, "left_semi").drop("report_period")
-
-        report = scratch.materialize(compute_craftsman_report(star, scratch, only=of_due))
+        report = scratch.materialize(compute_craftsman_report(star, scratch, only=due))
         changed = confirmed_changes(star, report, watermark, "craftsman_id")
         if changed.isEmpty():
             return draft.copy()

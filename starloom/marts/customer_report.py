@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from starloom.functions.money import rounded_to
 from starloom.functions.rows import names_that_hold
-from starloom.marts.measures import RowFilter, summarize_months
+from starloom.marts.measures import summarize_months
 from starloom.model import BIGINT, DATE, MONEY, TEXT
 from starloom.storage.scratch import Scratch
 from starloom.table import Partitioning, Table, column
@@ -64,9 +64,9 @@ def rounded_measures() -> dict[str, Column]:
 
 
 def compute_report(
-    star: Star, scratch: Scratch | None = None, only: RowFilter | None = None
+    star: Star, scratch: Scratch | None = None, only: DataFrame | None = None
 ) -> DataFrame:
-    """One row per customer and month of all facts or ``only`` of some, be it good or not.
+    """One row per customer and month, or ``only`` for some, even if the mart cannot take it.
 
     ``reasons`` names a row's missing and overflowing values and is null for a good row.
     ``last_written`` is the latest stamp among its facts and their members.

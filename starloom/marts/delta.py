@@ -1,13 +1,11 @@
-"""Finding what changed in the warehouse since a watermark.
+"""Reports on what changed in the warehouse since a watermark.
 
-There are two rules. The member rule looks at the stamps of an order's three members, which is
-enough as long as every load restamps every member it meets. The refresh also looks at the fact's
-own stamp, and so catches corrections by hand and changed-only loads.
+The member rule looks at the stamps of an order's three members, which is enough as long as every
+load restamps every member it meets. A refresh also looks at the fact's own stamp, and so catches
+corrections by hand and changed-only loads.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +16,14 @@ from starloom.functions.dates import (
     period_label,
     timestamp_literal,
 )
-from starloom.marts.load_log import read_watermark
-from starloom.model import BIGINT, CUSTOMER, DATE, REVISIONS
+from starloom.model import CUSTOMER
 from starloom.operators.combine import join_summary
-from starloom.session import run_together
-from starloom.storage.scratch import Scratch
-from starloom.storage.store import Snapshot, TableStore
-from starloom.table import Table, column
 from starloom.warehouse.star import (
     CRAFTSMAN_STAMP,
     CUSTOMER_STAMP,
     MEMBER_STAMPS,
     PRODUCT_STAMP,
     Star,
-    latest_stamp,
-)
-
-DAILY_LOG = Table(
-    "daily_load_log",
-    (
-        column("id", BIGINT, "Generated; rises with each run", required=True),
-        column("run_date", DATE, "The day of the run", required=True),
-        column("watermark", DATE, "The date that the run started from", required=True),
-        column("delta_orders", BIGINT, "Orders found changed since then", required=True),
-        column("load_dttm", DATE, "The date that the next run starts from", required=True),
-    ),
-    id_column="id",
 )
 
 
@@ -58,53 +38,6 @@ def known_customers(facts: DataFrame, watermark: datetime) -> DataFrame:
     return seen.select("customer_id").distinct()
 
 
-def written_after(rows: DataFrame, watermark: datetime) -> DataFrame:
-    """The rows with any stamp strictly after ``watermark``."""
-    return rows.where(latest_stamp(rows) > timestamp_literal(watermark))
-
-
-def touched_orders(
-    star: Star, watermark: datetime, members: Sequence[str], scratch: Scratch
-) -> DataFrame:
-    """The orders revised or written after ``watermark``, themselves or in one of ``members``.
-
-    The facts meet only the members that changed. Those are written down first so that their size
-    is known: after a small load Spark broadcasts them, and the facts are scanned but not shuffled.
-    """
-
-    def changed_members(id_column: str) -> DataFrame:
-        changed = written_after(star.members(id_column), watermark)
-        stamps = set(MEMBER_STAMPS).intersection(changed.columns)
-        return scratch.materialize(changed.select(id_column, *stamps))
-
-    facts = star.facts
-    changes = run_together(facts.sparkSession, (partial(changed_members, name) for name in members))
-    for id_column, changed in zip(members, changes):
-        facts = facts.join(changed, id_column, "left")
-    revised = written_after(star.revisions, watermark)
-    return written_after(facts, watermark).select(*REVISIONS.columns).unionByName(revised)
-
-
-def touched_customers(star: Star, watermark: datetime, scratch: Scratch) -> DataFrame:
-    """The customers who were written after ``watermark`` or have an order that was touched."""
-    orders = touched_orders(star, watermark, ["craftsman_id", "product_id"], scratch)
-    themselves = written_after(star.customers, watermark)
-    return orders.select("customer_id").union(themselves.select("customer_id")).distinct()
-
-
-def confirmed_changes(star: Star, report: DataFrame, watermark: datetime, member: str) -> DataFrame:
-    """Each ``member`` that a recomputed ``report`` shows changed, and when it was ``last_written``.
-
-    These can be fewer than were touched: a fact that lacks one of its members is in no report.
-    """
-    stamps = report.select(member, F.col("last_written").alias("load_dttm"))
-    return (
-        written_after(stamps.union(star.revisions.select(member, "load_dttm")), watermark)
-        .groupBy(member)
-        .agg(F.max("load_dttm").alias("last_written"))
-    )
-
-
 def extract_delta(star: Star, watermark: datetime, known: DataFrame) -> DataFrame:
     """The orders that changed by the member rule, marked where the customer is ``known``."""
     markers = known.withColumn("exist_customer_id", F.col("customer_id"))
@@ -157,30 +90,3 @@ def measure_refresh(star: Star, watermark: datetime, known: DataFrame) -> DataFr
         .join(known.withColumn("seen", F.lit(True)), "customer_id", "left")
         .select("customer_id", F.isnotnull("seen").alias("is_known"), *measures)
     )
-
-
-def orders_per_member_stamp(star: Star) -> DataFrame:
-    """How many ``orders`` were last changed at each ``stamp``, by the member rule."""
-    return star.orders().groupBy(member_stamp().alias("stamp")).agg(F.count("*").alias("orders"))
-
-
-def advance_daily_log(store: TableStore, stamps: DataFrame, run_date: date) -> Snapshot:
-    """Append the run at the start of ``run_date`` to a log that keeps dates instead of times.
-
-    The run logs the date of its delta's latest stamp, or its own date if the delta is empty. A date
-    reads as its midnight, so the next run counts the rest of that day again. ``stamps`` comes from
-    ``orders_per_member_stamp``.
-    """
-    draft = store.draft()
-    draft.create(DAILY_LOG)
-    watermark, stamp = read_watermark(draft, DAILY_LOG), F.col("stamp")
-    in_delta = (stamp > timestamp_literal(watermark)) & (stamp < timestamp_literal(run_date))
-    entry = stamps.where(in_delta).agg(
-        F.lit(draft.last_id(DAILY_LOG) + 1).alias("id"),
-        F.lit(run_date).alias("run_date"),
-        F.lit(watermark.date()).alias("watermark"),
-        F.zeroifnull(F.sum("orders")).alias("delta_orders"),
-        F.coalesce(F.max(stamp).cast(DATE), F.lit(run_date)).alias("load_dttm"),
-    )
-    draft.append(DAILY_LOG, entry)
-    return draft.publish()

@@ -4,7 +4,7 @@ Most customers and craftsmen have an order or two in a month, and a few have a l
 orders. No one plan suits both, so the two kinds are summarized apart, with the same results.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import created_month, days_to_complete, period_label
 from starloom.functions.money import mean_price, platform_fee
 from starloom.functions.statuses import status_counts
-from starloom.operators.combine import join_null_safe, union_all
+from starloom.operators.combine import join_null_safe
+from starloom.operators.merge import with_keys
 from starloom.operators.statistics import frequent_keys, if_middle, most_counted, occurrence
 from starloom.storage.scratch import Scratch
 from starloom.warehouse.star import Star, latest_stamp
@@ -20,35 +21,39 @@ from starloom.warehouse.star import Star, latest_stamp
 # The orders of a member who has more than this many are never brought into one task.
 LARGE_MEMBER_ORDERS = 10_000
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 
 def summarize_months(
-    star: Star, member: str, partner: str, scratch: Scratch, only: RowFilter | None = None
+    star: Star, member: str, partner: str, scratch: Scratch, only: DataFrame | None = None
 ) -> DataFrame:
     """One row per ``member`` and month, with the member's fields and exact, unrounded measures.
 
     ``member`` and ``partner`` are the id columns of the buyer and the seller, either way round.
+    ``only`` lists the members to summarize, or pairs of a member and a ``report_period``.
+
     Besides the ``order_totals`` a row has ``median_time_order_completed``, the most frequent
     ``top_product_category`` and ``top_partner``, the number of different ``partners``, and
-    ``last_written``, the latest stamp among its facts and their members. ``only`` picks the facts
-    to summarize; it runs after the large members are set apart, so it may join on ``member``.
+    ``last_written``, the latest stamp among its facts and their members.
     """
+
+    def orders_of(facts: DataFrame) -> DataFrame:
+        if only is not None:
+            period = period_label("order_created_date")
+            facts = with_keys(facts.withColumn("report_period", period), only)
+        orders = facts.join(star.members(partner), partner).join(star.products, "product_id")
+        return with_month_and_days(orders).withColumn("load_dttm", latest_stamp(orders))
+
+    def with_member(months: DataFrame) -> DataFrame:
+        rows = months.join(star.members(member), member)
+        return rows.withColumn("last_written", latest_stamp(rows))
+
     large = scratch.materialize(frequent_keys(star.facts, member, LARGE_MEMBER_ORDERS))
     if large.isEmpty():
-        plans = {_summarize_small: star.facts}
-    else:
-        plans = {
-            _summarize_small: star.facts.join(large, member, "left_anti"),
-            _summarize_large: star.facts.join(large, member, "left_semi"),
-        }
-    months = []
-    for summarize, facts in plans.items():
-        orders = (only(facts) if only else facts).join(star.members(partner), partner)
-        orders = with_month_and_days(orders.join(star.products, "product_id"))
-        summary = summarize(orders.withColumn("load_dttm", latest_stamp(orders)), member, partner)
-        months.append(summary.join(star.members(member), member))
-    return union_all(months).withColumn("last_written", latest_stamp(months[0]))
+        return with_member(_summarize_small(orders_of(star.facts), member, partner))
+    of_small = orders_of(star.facts.join(large, member, "left_anti"))
+    of_large = orders_of(star.facts.join(large, member, "left_semi"))
+    return with_member(_summarize_small(of_small, member, partner)).unionByName(
+        with_member(_summarize_large(of_large, member, partner))
+    )
 
 
 def with_month_and_days(orders: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def order_totals(orders: DataFrame, keys: Sequence[str], **further: Column) -> D
 
 
 def _summarize_small(orders: DataFrame, member: str, partner: str) -> DataFrame:
-    """Partial results would be larger than these few orders, so the orders are shuffled as they are.
+    """Partial results would be larger than these few orders, so the orders are shuffled instead.
 
     That one shuffle serves the windows, the aggregation and the join to the member's fields.
     """

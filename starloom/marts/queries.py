@@ -13,19 +13,14 @@ from pyspark.sql import functions as F
 from starloom.marts.craftsman_mart import CRAFTSMAN_MART, build_craftsman_mart
 from starloom.marts.customer_mart import build_mart, build_mart_if_clean, update_customer_details
 from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
-from starloom.marts.delta import (
-    DAILY_LOG,
-    advance_daily_log,
-    extract_delta,
-    known_customers,
-    measure_refresh,
-    orders_per_member_stamp,
-)
+from starloom.marts.daily_log import DAILY_LOG, advance_daily_log, orders_per_member_stamp
+from starloom.marts.delta import extract_delta, known_customers, measure_refresh
 from starloom.marts.export import REPORT_EXPORT, export_report
 from starloom.marts.legacy_report import (
     legacy_rows_of_known_customers,
     legacy_rows_of_new_customers,
 )
+from starloom.marts.load_log import NEVER_LOADED
 from starloom.model import CUSTOMER, D_CUSTOMER
 from starloom.sources.records import CUSTOMER_TABLES, customers_by_source, read_extracts
 from starloom.storage.scratch import materialize
@@ -53,9 +48,11 @@ def mart_constraint_gate(spark: SparkSession, location: str) -> DataFrame:
     return build_mart_if_clean(Star.at(spark, location), TableStore.temporary(spark))
 
 
-def legacy_customer_report(spark: SparkSession, location: str) -> DataFrame:
+def legacy_customer_report(
+    spark: SparkSession, location: str, watermark: datetime = NEVER_LOADED
+) -> DataFrame:
     """The customer report by the legacy calculation, for an empty mart."""
-    return legacy_rows_of_new_customers(Star.at(spark, location))
+    return legacy_rows_of_new_customers(Star.at(spark, location), watermark)
 
 
 def legacy_known_customer_report(

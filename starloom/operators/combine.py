@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,7 +13,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str | Column], how: str = "inner"
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` that was just aggregated on the join key.
 
@@ -26,13 +26,12 @@ def join_summary(
 
 
 def join_null_safe(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``join_summary``, but a null in the key equals a null."""
+    """Join on columns of the same name, where a null equals a null."""
     renamed = {name: f"_{name}" for name in on}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = join_summary(rows, summary.withColumnsRenamed(renamed), same, how)
-    return joined.drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

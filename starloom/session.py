@@ -12,7 +12,7 @@ T = TypeVar("T")
 JOB_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hash, without sorting the facts, where every partition of the other side measures less.
+    # Join by hash, without sorting the facts, if no partition of the other side is larger.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A megabyte of facts is some 100,000 rows, enough for a task of its own.
     "spark.sql.files.openCostInBytes": "1m",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom import model
 from starloom.model import D_CUSTOMER, ORDER_RECORDS
 from starloom.operators.combine import union_all
-from starloom.storage.locations import ParquetFolder, open_tables
+from starloom.storage.locations import ExternalTables, open_tables
 from starloom.storage.store import Draft
 from starloom.table import Table
 
@@ -78,10 +78,10 @@ def read_extracts(
 ) -> Extracts:
     """Read source tables by their declared schemas, failing on a missing or mistyped column.
 
-    ``location`` is a folder of Parquet extracts, or a store into which text deliveries were landed.
+    ``location`` holds external tables, or is a store into which text deliveries were landed.
     """
     opened = open_tables(spark, location)
-    if isinstance(opened, ParquetFolder):
+    if isinstance(opened, ExternalTables):
         opened.check(tables)
     return {table: opened.read(table) for table in tables}
 

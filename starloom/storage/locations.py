@@ -1,37 +1,43 @@
-"""Reading declared tables from a location."""
+"""Reading declared tables from a location: a store, a folder of Parquet files or a catalog."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.session import prepare, run_together
 from starloom.storage.files import SharedPath
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SchemaError(ValueError):
-    """Files lack a declared column or hold it with another type."""
+    """A table lacks a declared column or holds it with another type."""
 
 
-class ParquetFolder:
-    """A folder that holds each table as a Parquet file or folder called ``NAME.parquet``."""
+class ExternalTables(ABC):
+    """Tables that another system wrote, so their columns cannot be taken on trust."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = prepare(spark)
         self.location = location.rstrip("/")
 
-    def path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}.parquet"
-
+    @abstractmethod
     def has(self, table: Table) -> bool:
-        return SharedPath(self.spark, self.path(table)).exists()
+        """Whether the table exists."""
 
+    @abstractmethod
     def read(self, table: Table) -> DataFrame:
         """The table's rows, by its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+
+    @abstractmethod
+    def column_types(self, table: Table) -> dict[str, str]:
+        """The columns that the table really has."""
 
     def check(self, tables: Iterable[Table], ignoring: Collection[str] = ()) -> None:
         """Fail on a mistyped column, or on a missing one that ``read`` would fill with nulls."""
@@ -40,7 +46,7 @@ class ParquetFolder:
             raise SchemaError(f"In {self.location}: {'; '.join(chain(*found))}")
 
     def _misfits(self, table: Table, ignoring: Collection[str]) -> list[str]:
-        stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
+        stored = self.column_types(table)
         declared = {field.name: field.dataType.simpleString() for field in table.fields}
         return [
             f"{table.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"
@@ -49,13 +55,59 @@ class ParquetFolder:
         ]
 
 
-def open_tables(spark: SparkSession, location: str) -> Snapshot | ParquetFolder:
-    """The latest version of the store at ``location``, or else the plain files there."""
-    snapshot = TableStore(spark, location).snapshot()
-    return snapshot if snapshot.version else ParquetFolder(spark, location)
+class ParquetFolder(ExternalTables):
+    """A folder that holds each table as a Parquet file or folder called ``NAME.parquet``."""
+
+    def path(self, table: Table) -> str:
+        return f"{self.location}/{table.name}.parquet"
+
+    def has(self, table: Table) -> bool:
+        return SharedPath(self.spark, self.path(table)).exists()
+
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
+
+    def column_types(self, table: Table) -> dict[str, str]:
+        return dict(self.spark.read.parquet(self.path(table)).dtypes)
+
+
+class CatalogSchema(ExternalTables):
+    """The tables or views of one schema in Spark's catalog, located as ``catalog:SCHEMA``."""
+
+    def has(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self._name(table))
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self.spark.table(self._name(table))
+        missing = set(table.columns).difference(rows.columns)
+        return table.conform(rows.withColumns(dict.fromkeys(missing, F.lit(None))))
+
+    def column_types(self, table: Table) -> dict[str, str]:
+        return dict(self.spark.table(self._name(table)).dtypes)
+
+    def _name(self, table: Table) -> str:
+        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table.name}"
+
+
+Tables = Snapshot | ExternalTables
+
+
+def open_external(spark: SparkSession, location: str) -> ExternalTables:
+    """The catalog schema or the plain files at ``location``."""
+    kind = CatalogSchema if location.startswith(CATALOG_PREFIX) else ParquetFolder
+    return kind(spark, location)
+
+
+def open_tables(spark: SparkSession, location: str) -> Tables:
+    """The latest version of the store at ``location``, or else the external tables there."""
+    if not location.startswith(CATALOG_PREFIX):
+        snapshot = TableStore(spark, location).snapshot()
+        if snapshot.version:
+            return snapshot
+    return open_external(spark, location)
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Several tables, all as of the same moment."""
+    """Several tables. Those of a store are all as of the same moment."""
     opened = open_tables(spark, location)
     return [opened.read(table) for table in tables]

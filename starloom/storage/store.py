@@ -196,10 +196,15 @@ class Draft(Snapshot):
             self.contents.tables.pop(table.name, None)
             self._unchecked.pop(table, None)
 
-    def adopt(self, table: Table, location: str, last_id: int) -> None:
+    def adopt(self, table: Table, location: str) -> None:
         """Use Parquet files written elsewhere as the table, without copying or changing them."""
         files = {WHOLE: [str(SharedPath(self.spark, location))]}
-        self.contents.tables[table.name] = StoredTable(table.schema.jsonValue(), files, last_id)
+        self.contents.tables[table.name] = StoredTable(table.schema.jsonValue(), files)
+
+    def reserve_ids(self, table: Table, last_id: int) -> None:
+        """Keep all ids up to ``last_id`` from being given to new rows."""
+        stored = self._stored(table.name)
+        stored.last_id = max(stored.last_id, last_id)
 
     def write(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
@@ -284,8 +289,7 @@ class Draft(Snapshot):
             if table.required
         }
         for table, greatest_id in enforce_constraints(touched).items():
-            stored = self._stored(table.name)
-            stored.last_id = max(stored.last_id, greatest_id)
+            self.reserve_ids(table, greatest_id)
         self._unchecked.clear()
 
     def _saved_file(self, label: str) -> SharedPath:

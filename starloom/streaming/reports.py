@@ -11,7 +11,7 @@ from starloom.functions.money import platform_fee, total_money
 from starloom.marts.customer_mart import REJECTED_ROWS, replace_rows, stage_report
 from starloom.marts.customer_report import CUSTOMER_MART
 from starloom.model import BIGINT, DATE, F_ORDER, MONEY_SHARE, MONEY_TOTAL, TEXT
-from starloom.operators.merge import with_keys, without_keys
+from starloom.operators.merge import without_keys
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, TableStore
 from starloom.streaming.feeds import publish_batches
@@ -54,11 +54,7 @@ def _update_mart(draft: Draft, batch: DataFrame, star: Star) -> None:
     received = star.with_facts(draft.read(RECEIVED_FACTS, months))
     with Scratch(draft.spark) as scratch:
         touched = scratch.materialize(batch.select("customer_id", period).distinct())
-
-        def of_touched(facts: DataFrame) -> DataFrame:
-            return with_keys(facts.select("*", period), touched).drop("report_period")
-
-        report = stage_report(received, scratch, only=of_touched)
+        report = stage_report(received, scratch, only=touched)
         replace_rows(draft, report, months, keep=partial(without_keys, keys=touched))
 
 

@@ -24,7 +24,7 @@ from starloom.operators.merge import changed_values
 from starloom.session import run_together
 from starloom.sources.records import read_extracts, stage_records
 from starloom.sources.screening import screen_staged_records
-from starloom.storage.locations import ParquetFolder
+from starloom.storage.locations import ParquetFolder, open_external
 from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.table import Table, column
 from starloom.warehouse.merging import Load, LoadRules, merge_dimension, merge_facts
@@ -92,25 +92,29 @@ class LoadResult(NamedTuple):
 def adopt_warehouse(
     store: TableStore, location: str, tables: Sequence[Table] = WAREHOUSE_TABLES
 ) -> Snapshot:
-    """Start an empty store from warehouse tables that were exported as plain Parquet files.
+    """Start an empty store from the tables of an existing warehouse, which are only ever read.
 
-    The files are only ever read. New ids will also exceed those that facts point to, so a fact
-    whose member was deleted never ends up with someone else.
+    Parquet files are used where they lie, and catalog tables are copied. New ids will also exceed
+    those that facts point to, so a fact whose member was deleted never ends up with someone else.
     """
-    draft, folder = store.draft(), ParquetFolder(store.spark, location)
+    draft, existing = store.draft(), open_external(store.spark, location)
     if draft.version:
         raise ValueError(f"{store.root} already holds tables")
-    folder.check(tables, ignoring=["load_dttm", "load_id"])
+    existing.check(tables, ignoring=["load_dttm", "load_id"])
     id_columns = [table.id_column for table in tables]
     ids_in_use = union_all(
-        folder.read(table)
+        existing.read(table)
         .agg(*(F.max(name).alias(name) for name in id_columns if name in table.columns))
         .unpivot([], None, "id_column", "greatest")
         for table in tables
     ).collect()
     for table in tables:
+        if isinstance(existing, ParquetFolder):
+            draft.adopt(table, existing.path(table))
+        else:
+            draft.write(table, existing.read(table))
         used = [greatest or 0 for name, greatest in ids_in_use if name == table.id_column]
-        draft.adopt(table, folder.path(table), last_id=max(used))
+        draft.reserve_ids(table, max(used))
     return draft.publish()
 
 
@@ -129,7 +133,7 @@ def load_warehouse(
     rules: LoadRules = LoadRules(),
     on_step: Callable[[str], None] = logger.info,
 ) -> LoadResult:
-    """Load the extracts in the folder ``sources`` into the store ``warehouse``, as of ``stamp``.
+    """Load the extracts at ``sources`` into the store ``warehouse``, as of ``stamp``.
 
     The job stages the distinct order records, upserts the three dimensions and then the facts, and
     publishes all tables at once. It creates those that are absent.

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
 from starloom.functions.rows import all_filled
-from starloom.model import DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
+from starloom.model import DIMENSIONS, F_ORDER, MEMBER_IDS, WAREHOUSE_TABLES
 from starloom.operators.merge import conflicting_keys, greatest_per_key, upsert
 from starloom.operators.numbering import with_position
-from starloom.storage.locations import ParquetFolder
+from starloom.storage.locations import Tables
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, Snapshot
 from starloom.table import Table
@@ -117,13 +117,12 @@ def merge_dimension(draft: Draft, dimension: Table, records: DataFrame, load: Lo
     merge_rows(draft, dimension, winning_versions(records, dimension, load.rules), load)
 
 
-def resolve_keys(records: DataFrame, warehouse: Snapshot | ParquetFolder) -> DataFrame:
+def resolve_keys(records: DataFrame, warehouse: Tables) -> DataFrame:
     """Replace each record's natural keys with every combination of member ids that has them.
 
     A record that lacks one of its three members gives no row.
     """
-    id_columns = [dimension.id_column for dimension in DIMENSIONS.values()]
-    resolved = records.withColumnRenamed("order_id", "source_order_id").drop(*id_columns)
+    resolved = records.withColumnRenamed("order_id", "source_order_id").drop(*MEMBER_IDS)
     # Products go first, so that their long descriptions pass through one shuffle only.
     for entity in ("product", "craftsman", "customer"):
         dimension = DIMENSIONS[entity]

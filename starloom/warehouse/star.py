@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, REVISIONS
-from starloom.storage.locations import ParquetFolder, open_tables, read_tables
-from starloom.storage.store import Snapshot
+from starloom.storage.locations import Tables, open_tables, read_tables
 
 # What each member's ``load_dttm`` is called next to the fact's own.
 CRAFTSMAN_STAMP = "craftsman_load_dttm"
@@ -36,7 +35,7 @@ class Star(NamedTuple):
     revisions: DataFrame
 
     @classmethod
-    def of(cls, tables: Snapshot | ParquetFolder) -> Self:
+    def of(cls, tables: Tables) -> Self:
         def dimension(table, stamp):
             return tables.read(table).drop("load_id").withColumnRenamed("load_dttm", stamp)
 

@@ -26,6 +26,7 @@ from tests.support import (
         (queries.key_audit, sql.KEY_STATISTICS),
         (queries.warehouse_integrity, sql.UNLINKED_IDS),
         (queries.order_setbacks, sql.UNDONE_ORDERS),
+        (queries.nonstandard_labels, sql.STRAY_LABELS),
         (queries.mart_coverage, sql.ORDERS_BY_FATE),
         (queries.repriced_order_duplicates, sql.REPRICED_ORDERS),
         (queries.report_variant_gap, sql.LEGACY_GAP_PER_MONTH),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.analytics import queries as analytics
 from starloom.marts import measures
+from starloom.marts.changes import touched_orders
 from starloom.marts.customer_report import compute_report
-from starloom.marts.delta import touched_orders
 from starloom.marts.queries import TRIAL_WATERMARK
 from starloom.model import MEMBER_IDS
 from starloom.operators.combine import join_summary

@@ -31,7 +31,9 @@ from starloom.warehouse.repair import (
     purge_keyless_members,
     repair_duplicates,
 )
+from starloom.warehouse.star import Star
 from tests.support import (
+    ALL_TABLES,
     assert_matches_sql,
     by_name,
     fact,
@@ -103,6 +105,16 @@ def test_first_load_matches_its_sql_and_gives_each_key_one_id(spark, location):
         assert len(members) == len({row[0] for row in members}) == len({row[1:] for row in members})
 
 
+def test_sources_and_an_existing_warehouse_can_come_from_the_catalog(spark, hostile):
+    for table in ALL_TABLES:
+        rows = spark.read.parquet(f"{hostile}/{table.name}.parquet")
+        rows.createOrReplaceGlobalTempView(table.name)
+    loaded = queries.warehouse_load(spark, "catalog:global_temp")
+    assert_matches_sql(loaded, hostile, sql.LOADED_FACTS, generated=["order_id"])
+    star = Star.at(spark, "catalog:global_temp")
+    assert rows_of(star.orders()) == rows_of(Star.at(spark, hostile).orders())
+
+
 def test_a_second_load_updates_in_place_and_keeps_the_rest(load):
     done = {"order_status": "done", "order_completion_date": date(2024, 3, 9)}
     keyless = record(3, customer_email=None)
