@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import calendar_months_between, created_month, period_label
 from starloom.functions.money import money_or_zero, total_money
 from starloom.model import MONEY_TOTAL
-from starloom.operators.statistics import most_counted
+from starloom.operators.frequencies import most_counted
 
 
 def lifetime_summary(customers: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:

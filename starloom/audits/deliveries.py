@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from starloom.functions.money import total_money
 from starloom.functions.rows import all_filled, digest, names_that_hold
 from starloom.model import DIMENSIONS, F_ORDER, MEMBER_KEYS, MONEY, MONEY_TOTAL, ORDER_KEY, TEXT
 from starloom.operators.combine import join_summary, union_all
 from starloom.operators.merge import conflicting_keys
-from starloom.sources.records import SOURCES, Extracts, Source, source_records
+from starloom.sources.records import SOURCES, Extracts, Source, records_by_source
 from starloom.table import Table
 
 
@@ -81,12 +82,35 @@ def orphaned_orders(extracts: Extracts) -> DataFrame:
     return union_all(orphans)
 
 
-def reconcile_source(source: Source, extracts: Extracts) -> DataFrame:
-    """One row that accounts for a source's orders on their way to the fact table.
+def reconcile_sources(extracts: Extracts) -> DataFrame:
+    """One row per source that accounts for its orders on their way to the fact table."""
+    has_members, has_key = F.col("has_members"), F.col("has_key")
 
-    Repeated rows travel as one row with a count of ``copies``, so the size of the join is
-    multiplied out and never produced.
-    """
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    totals = (
+        records_by_source(extracts)
+        .distinct()
+        .withColumns({"has_members": all_filled(MEMBER_KEYS), "has_key": all_filled(ORDER_KEY)})
+        .groupBy("source", digest(ORDER_KEY), "product_price", has_members, has_key)
+        .count()
+        .groupBy("source")
+        .agg(
+            F.sum("count").alias("distinct_records"),
+            records_where(~has_members).alias("keyless_records"),
+            records_where(has_members & ~has_key).alias("undated_records"),
+            records_where(has_key).alias("keyed_records"),
+            F.count_if(has_key).alias("order_keys"),
+            total_money(F.when(has_key, F.col("product_price"))).alias("order_money"),
+        )
+    )
+    joins = union_all(_join_sizes(source, extracts) for source in SOURCES)
+    return joins.join(totals, "source", "left").fillna(0)
+
+
+def _join_sizes(source: Source, extracts: Extracts) -> DataFrame:
+    """Rows travel as counts of ``copies``, so the join's size is worked out and never produced."""
     orders = extracts[source.orders]
     ids = [name for lookup in source.lookups for name in lookup.ids]
     fates = orders.groupBy(*ids).agg(F.count("*").alias("rows"), F.count("*").alias("copies"))
@@ -97,29 +121,11 @@ def reconcile_source(source: Source, extracts: Extracts) -> DataFrame:
             .withColumn("copies", F.col("copies") * F.zeroifnull("count"))
             .drop("count")
         )
-    joins = fates.agg(
-        F.struct(
-            F.zeroifnull(F.sum("rows")).alias("order_rows"),
-            F.zeroifnull(F.sum(F.when(F.col("copies") == 0, F.col("rows")))).alias("orphan_rows"),
-            F.zeroifnull(F.sum("copies")).alias("joined_records"),
-        )
-    )
-
-    def records_where(condition):
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
-    has_members, has_key = all_filled(MEMBER_KEYS), all_filled(ORDER_KEY)
-    keys = source_records(source, extracts).distinct().groupBy(*ORDER_KEY).count()
-    totals = keys.agg(
-        F.zeroifnull(F.sum("count")).alias("distinct_records"),
-        records_where(~has_members).alias("keyless_records"),
-        records_where(has_members & ~has_key).alias("undated_records"),
-        records_where(has_key).alias("keyed_records"),
-        F.count_if(has_key).alias("order_keys"),
-        total_money(F.when(has_key, F.col("product_price"))).alias("order_money"),
-    )
-    return totals.withColumn("joins", joins.scalar()).select(
-        F.lit(source.name).alias("source"), "joins.*", *totals.columns
+    return fates.agg(
+        F.lit(source.name).alias("source"),
+        F.sum("rows").alias("order_rows"),
+        F.sum(F.when(F.col("copies") == 0, F.col("rows"))).alias("orphan_rows"),
+        F.sum("copies").alias("joined_records"),
     )
 
 
@@ -165,30 +171,18 @@ def contradicting_members(records: DataFrame, dimensions: Mapping[Table, DataFra
 
     It would raise an ``error`` if the key is stored, and otherwise insert a ``duplicate``.
     """
-    conflicts = []
-    for entity, dimension in DIMENSIONS.items():
-        key = list(dimension.natural_key)
-        stored = dimensions[dimension].groupBy(*key).count()
-
-        def key_field(suffix, kind):
-            name = f"{entity}_{suffix}"
-            return F.col(name) if name in key else F.lit(None).cast(kind)
-
-        conflicts.append(
-            conflicting_keys(records, key, dimension.attributes)
-            .join(stored, key, "left")
-            .select(
-                F.lit(entity).alias("entity"),
-                key_field("name", TEXT).alias("member_name"),
-                key_field("email", TEXT).alias("email"),
-                key_field("description", TEXT).alias("description"),
-                key_field("price", MONEY).alias("price"),
-                "versions",
-                F.zeroifnull("count").alias("stored_rows"),
-                F.when(F.col("count") > 0, "error").otherwise("duplicate").alias("outcome"),
-            )
+    delivered = _named_members(records)
+    stored = _stored_members(dimensions).groupBy("member").count()
+    return (
+        conflicting_keys(delivered, ["member"], ["version"])
+        .join(stored, "member", "left")
+        .select(
+            "member.*",
+            "versions",
+            F.zeroifnull("count").alias("stored_rows"),
+            F.when(F.col("count") > 0, "error").otherwise("duplicate").alias("outcome"),
         )
-    return union_all(conflicts)
+    )
 
 
 def map_source_ids(records: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
@@ -197,19 +191,51 @@ def map_source_ids(records: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
     ``records`` are distinct within each source. They are counted per member before the lookup, so
     a member with many orders is looked up once.
     """
-    mappings = []
-    for entity, dimension in DIMENSIONS.items():
-        key, member_id = list(dimension.natural_key), F.col(dimension.id_column)
-        members = dimensions[dimension].select(*key, member_id.alias("warehouse_id"))
-        mappings.append(
-            records.where(member_id.isNotNull())
-            .groupBy("source", member_id.alias("source_id"), *key)
-            .count()
-            .join(members, key, "left")
-            .select("source", F.lit(entity).alias("entity"), "source_id", "warehouse_id", "count")
-        )
     return (
-        union_all(mappings)
+        _named_members(records)
+        .where(F.isnotnull("source_id"))
+        .groupBy("source", "entity", "source_id", "member")
+        .count()
+        .join(_stored_members(dimensions), "member", "left")
         .groupBy("source", "entity", "source_id", "warehouse_id")
         .agg(F.sum("count").alias("n_records"))
     )
+
+
+def _named_members(records: DataFrame) -> DataFrame:
+    """Three rows per record, so that one pass over the sources serves all three dimensions."""
+    members = [
+        F.struct(
+            F.lit(entity).alias("entity"),
+            F.col(dimension.id_column).alias("source_id"),
+            _member_key(entity),
+            F.array(*(F.col(name).cast(TEXT) for name in dimension.attributes)).alias("version"),
+        )
+        for entity, dimension in DIMENSIONS.items()
+    ]
+    return records.select("source", F.inline(F.array(*members)))
+
+
+def _stored_members(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+    return union_all(
+        dimensions[table].select(_member_key(entity), F.col(table.id_column).alias("warehouse_id"))
+        for entity, table in DIMENSIONS.items()
+    )
+
+
+def _member_key(entity: str) -> Column:
+    """A natural key in the one shape that fits every dimension; null if it holds a null."""
+    key = DIMENSIONS[entity].natural_key
+
+    def part(suffix: str, kind: DataType) -> Column:
+        name = f"{entity}_{suffix}"
+        return F.col(name) if name in key else F.lit(None).cast(kind)
+
+    member = F.struct(
+        F.lit(entity).alias("entity"),
+        part("name", TEXT).alias("member_name"),
+        part("email", TEXT).alias("email"),
+        part("description", TEXT).alias("description"),
+        part("price", MONEY).alias("price"),
+    )
+    return F.when(all_filled(key), member).alias("member")

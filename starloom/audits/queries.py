@@ -21,10 +21,8 @@ from starloom.marts.customer_mart import build_mart
 from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.model import D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
-from starloom.operators.combine import union_all
 from starloom.sources.records import LOOKUP_TABLES, SOURCES, read_extracts, records_by_source
 from starloom.storage.locations import open_tables, read_tables
-from starloom.storage.scratch import materialize
 from starloom.storage.store import TableStore
 from starloom.table import Table
 from starloom.warehouse.merging import LoadRules, resolve_keys, winning_versions
@@ -44,8 +42,7 @@ def source_orphans(spark: SparkSession, location: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Per source, how many order rows are dropped, multiplied, repeated, unkeyed or collapsed."""
-    extracts = read_extracts(spark, location)
-    return union_all(deliveries.reconcile_source(source, extracts) for source in SOURCES)
+    return deliveries.reconcile_sources(read_extracts(spark, location))
 
 
 def source_overlap(spark: SparkSession, location: str) -> DataFrame:
@@ -71,7 +68,7 @@ def source_id_crosswalk(
     """Each source's own member ids beside the warehouse's, for tracing rows back."""
     records = records_by_source(read_extracts(spark, location)).distinct()
     dimensions = _by_table(spark, warehouse or location, DIMENSIONS.values())
-    return deliveries.map_source_ids(materialize(records), dimensions)
+    return deliveries.map_source_ids(records, dimensions)
 
 
 def key_audit(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:

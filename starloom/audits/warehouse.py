@@ -11,7 +11,7 @@ from starloom.functions.statuses import STAGES, stage_number
 from starloom.model import D_PRODUCT, F_ORDER, MONEY_TOTAL
 from starloom.operators.combine import join_summary, union_all
 from starloom.operators.constraints import key_statistics
-from starloom.operators.statistics import most_counted
+from starloom.operators.frequencies import most_counted
 from starloom.sources.records import SOURCES
 from starloom.table import Table
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.storage.scratch import materialize
@@ -31,7 +31,7 @@ def forecast_demand(orders: DataFrame, start: date, weeks: int) -> DataFrame:
         .count()
     )
 
-    def mean_of(first: int, length: int):
+    def mean_of(first: int, length: int) -> Column:
         return F.zeroifnull(F.sum(F.when(week.between(first, first + length - 1), count))) / length
 
     level_a_year_ago = mean_of(-WEEKS_PER_YEAR - LEVEL_WEEKS, LEVEL_WEEKS)

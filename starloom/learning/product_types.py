@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.storage.scratch import Scratch
@@ -37,7 +37,7 @@ def predict_types(model: PipelineModel, products: DataFrame) -> DataFrame:
 def _with_terms(products: DataFrame) -> DataFrame:
     """Each distinct word of the name and of the description, and the price's order of magnitude."""
 
-    def words(name: str):
+    def words(name: str) -> Column:
         text = F.lower(F.coalesce(name, F.lit("")))
         return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
 

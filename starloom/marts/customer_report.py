@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType, StructField
 
 from starloom.functions.money import rounded_to
 from starloom.functions.rows import names_that_hold
@@ -17,7 +17,7 @@ from starloom.warehouse.star import Star
 BY_PERIOD = Partitioning("month", "report_period")
 
 
-def _required(name, kind, comment):
+def _required(name: str, kind: DataType, comment: str) -> StructField:
     return column(name, kind, comment, required=True)
 
 

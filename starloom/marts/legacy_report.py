@@ -19,7 +19,8 @@ from starloom.functions.money import craftsman_payout
 from starloom.marts.customer_report import REPORT_COLUMNS, rounded_measures
 from starloom.marts.delta import member_stamp
 from starloom.marts.load_log import NEVER_LOADED
-from starloom.marts.measures import order_totals, with_month_and_days
+from starloom.marts.measures import monthly_measures
+from starloom.model import F_ORDER
 from starloom.operators.combine import join_summary
 from starloom.storage.scratch import materialize
 from starloom.warehouse.star import Star
@@ -50,14 +51,13 @@ def legacy_rows_of_known_customers(star: Star, watermark: datetime, known: DataF
 
 
 def _flagged_orders(star: Star, watermark: datetime) -> DataFrame:
-    return with_month_and_days(star.orders()).select(
+    return star.orders().select(
         "customer_id",
         "craftsman_id",
         "product_type",
         "product_price",
-        "month",
-        "days",
-        "order_status",
+        "order_created_date",
+        *F_ORDER.attributes,
         (member_stamp() > timestamp_literal(watermark)).alias("changed"),
     )
 
@@ -77,9 +77,8 @@ def _legacy_rows(orders: DataFrame, delta: DataFrame, customers: DataFrame) -> D
     candidates = materialize(candidates.select(*pair, "count"))
     highest = candidates.groupBy("customer_id").agg(F.max("count").alias("count"))
     winners = join_summary(candidates, highest, ["customer_id", "count"], "left_semi")
-    reported = orders.join(winners, pair, "left_semi")
     return (
-        order_totals(reported, pair, median_time_order_completed=F.median("days"))
+        monthly_measures(orders.join(winners, pair, "left_semi"), pair)
         .withColumn("customer_money", craftsman_payout(F.col("turnover")))
         .withColumns(rounded_measures())
         .join(leading_types, "craftsman_id")

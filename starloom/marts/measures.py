@@ -13,8 +13,8 @@ from starloom.functions.dates import created_month, days_to_complete, period_lab
 from starloom.functions.money import mean_price, platform_fee
 from starloom.functions.statuses import status_counts
 from starloom.operators.combine import join_null_safe
+from starloom.operators.frequencies import counted_mode, frequent_keys
 from starloom.operators.merge import with_keys
-from starloom.operators.statistics import frequent_keys, if_middle, most_counted, occurrence
 from starloom.storage.scratch import Scratch
 from starloom.warehouse.star import Star, latest_stamp
 
@@ -30,9 +30,9 @@ def summarize_months(
     ``member`` and ``partner`` are the id columns of the buyer and the seller, either way round.
     ``only`` lists the members to summarize, or pairs of a member and a ``report_period``.
 
-    Besides the ``order_totals`` a row has ``median_time_order_completed``, the most frequent
-    ``top_product_category`` and ``top_partner``, the number of different ``partners``, and
-    ``last_written``, the latest stamp among its facts and their members.
+    Besides the ``monthly_measures`` a row has the most frequent ``top_product_category`` and
+    ``top_partner``, the number of different ``partners``, and ``last_written``, the latest stamp
+    among its facts and their members.
     """
 
     def orders_of(facts: DataFrame) -> DataFrame:
@@ -40,10 +40,13 @@ def summarize_months(
             period = period_label("order_created_date")
             facts = with_keys(facts.withColumn("report_period", period), only)
         orders = facts.join(star.members(partner), partner).join(star.products, "product_id")
-        return with_month_and_days(orders).withColumn("load_dttm", latest_stamp(orders))
+        return orders.withColumn("load_dttm", latest_stamp(orders))
 
     def with_member(months: DataFrame) -> DataFrame:
-        rows = months.join(star.members(member), member)
+        members = star.members(member)
+        if only is not None:
+            members = members.join(only, member, "left_semi")
+        rows = months.join(members, member)
         return rows.withColumn("last_written", latest_stamp(rows))
 
     large = scratch.materialize(frequent_keys(star.facts, member, LARGE_MEMBER_ORDERS))
@@ -56,25 +59,24 @@ def summarize_months(
     )
 
 
-def with_month_and_days(orders: DataFrame) -> DataFrame:
-    """Add each order's ``month`` of creation and the ``days`` that it took."""
-    return orders.withColumns({"month": created_month(), "days": days_to_complete()})
-
-
-def order_totals(orders: DataFrame, keys: Sequence[str], **further: Column) -> DataFrame:
-    """Add up ``orders`` by ``keys`` and ``month``, without rounding anything.
+def monthly_measures(orders: DataFrame, keys: Sequence[str], **further: Column) -> DataFrame:
+    """Summarize ``orders`` by ``keys`` and ``month`` of creation, without rounding anything.
 
     Gives the ``report_period``, ``turnover`` (the sum of prices, whatever the status), the
-    platform's fee, the number of orders in all and by status, the mean price, and any ``further``
-    aggregates. Measures skip nulls and are null without values.
+    platform's fee, the number of orders in all and by status, the mean price, the median days to
+    complete, and any ``further`` aggregates. Measures skip nulls and are null without values.
+
+    The median is exact. It is merged from partial results that hold one counter per different
+    number of days, so the calendar bounds its memory, however many orders a group has.
     """
     turnover = F.sum("product_price")
-    return orders.groupBy(*keys, "month").agg(
-        period_label("month").alias("report_period"),
+    return orders.groupBy(*keys, created_month().alias("month")).agg(
+        period_label(created_month()).alias("report_period"),
         turnover.alias("turnover"),
         platform_fee(turnover).alias("platform_money"),
         F.count("*").alias("count_order"),
         mean_price().alias("avg_price_order"),
+        F.median(days_to_complete()).alias("median_time_order_completed"),
         *status_counts(),
         *(aggregate.alias(name) for name, aggregate in further.items()),
     )
@@ -83,43 +85,27 @@ def order_totals(orders: DataFrame, keys: Sequence[str], **further: Column) -> D
 def _summarize_small(orders: DataFrame, member: str, partner: str) -> DataFrame:
     """Partial results would be larger than these few orders, so the orders are shuffled instead.
 
-    That one shuffle serves the windows, the aggregation and the join to the member's fields.
+    That one shuffle also serves the join to the member's fields. No group here has more partners
+    than ``LARGE_MEMBER_ORDERS``.
     """
-    group = (member, "month")
-    ranked = orders.repartition(member).withColumns(
-        {
-            "nth_of_partner": occurrence(partner, group),
-            "nth_of_type": occurrence("product_type", group),
-            "middle_days": if_middle("days", group),
-        }
-    )
-    return order_totals(
-        ranked,
-        [member],
-        median_time_order_completed=F.avg("middle_days"),
-        top_product_category=most_counted("product_type", "nth_of_type"),
-        top_partner=most_counted(partner, "nth_of_partner"),
-        partners=F.count_if(F.col("nth_of_partner") == 1),
-        load_dttm=F.max("load_dttm"),
+    return _summarize(
+        orders.repartition(member),
+        member,
+        top_partner=F.mode(partner, deterministic=True),
+        partners=F.size(F.collect_set(partner)).cast("long"),
     )
 
 
 def _summarize_large(orders: DataFrame, member: str, partner: str) -> DataFrame:
-    """Orders are aggregated before the shuffle, into a counter per number of days and per type.
+    """Orders are aggregated before the shuffle, and partners are counted under their own keys."""
+    group = [member, "month"]
+    partners = counted_mode(orders.withColumn("month", created_month()), group, partner)
+    partners = partners.withColumnsRenamed({"mode": "top_partner", "distinct": "partners"})
+    return join_null_safe(_summarize(orders, member), partners, group)
 
-    The partners have no such bound, so each is counted under a shuffle key of its own.
-    """
-    totals = order_totals(
-        orders,
-        [member],
-        median_time_order_completed=F.median("days"),
-        top_product_category=F.mode("product_type", deterministic=True),
-        load_dttm=F.max("load_dttm"),
-    )
-    partners = (
-        orders.groupBy(member, "month", partner)
-        .count()
-        .groupBy(member, "month")
-        .agg(most_counted(partner).alias("top_partner"), F.count("*").alias("partners"))
+
+def _summarize(orders: DataFrame, member: str, **further: Column) -> DataFrame:
+    top_type = F.mode("product_type", deterministic=True)
+    return monthly_measures(
+        orders, [member], top_product_category=top_type, load_dttm=F.max("load_dttm"), **further
     )
-    return join_null_safe(totals, partners, [member, "month"])

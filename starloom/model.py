@@ -4,7 +4,14 @@ Customers buy handmade products from craftsmen. An order is one purchase of one
 quantity, so it is worth the product's price.
 """
 
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
 
 from starloom.table import Partitioning, Table, column
 
@@ -68,7 +75,7 @@ _LOAD_MARKS = (
 )
 
 
-def _warehouse_id(name: str):
+def _warehouse_id(name: str) -> StructField:
     return column(name, BIGINT, "Generated by the warehouse; not a source id", required=True)
 
 

@@ -16,7 +16,14 @@ from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, TableStore
 from starloom.streaming.feeds import first_arrivals, publish_batches
 from starloom.table import Table
-from starloom.warehouse.merging import Load, LoadRules, merge_facts, merge_rows, winning_versions
+from starloom.warehouse.merging import (
+    Load,
+    LoadRules,
+    merge_facts,
+    merge_rows,
+    resolve_keys,
+    winning_versions,
+)
 
 _STREAM = "warehouse_load"
 
@@ -49,7 +56,7 @@ def _load_batch(draft: Draft, batch: DataFrame, stamp: datetime | None) -> None:
             draft.spark,
             (partial(_merge_members, draft, table, records, load) for table in DIMENSIONS.values()),
         )
-        merge_facts(draft, records, load)
+        merge_facts(draft, resolve_keys(records, draft, load.may_have_met()), load)
 
 
 def _merge_members(draft: Draft, dimension: Table, records: DataFrame, load: Load) -> None:

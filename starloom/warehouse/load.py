@@ -27,7 +27,7 @@ from starloom.sources.screening import screen_staged_records
 from starloom.storage.locations import ParquetFolder, open_external
 from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.table import Table, column
-from starloom.warehouse.merging import Load, LoadRules, merge_dimension, merge_facts
+from starloom.warehouse.merging import Load, LoadRules, merge_dimension, merge_facts, resolve_keys
 from starloom.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
@@ -156,7 +156,7 @@ def load_warehouse(
         on_step(DIMENSIONS_WRITTEN)
 
     load = Load.latest(draft)
-    merge_facts(draft, draft.read(ORDER_RECORDS), load)
+    merge_facts(draft, resolve_keys(draft.read(ORDER_RECORDS), draft, load.may_have_met()), load)
     on_step(FACTS_WRITTEN)
     if rules.changed_only:
         _log_changes(store.snapshot(draft.version), draft, load)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
 from starloom.functions.rows import all_filled
-from starloom.model import DIMENSIONS, F_ORDER, MEMBER_IDS, WAREHOUSE_TABLES
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, MEMBER_IDS, WAREHOUSE_TABLES
 from starloom.operators.merge import conflicting_keys, greatest_per_key, upsert
 from starloom.operators.numbering import with_position
 from starloom.storage.locations import Tables
@@ -73,6 +73,10 @@ class Load:
         """True for the rows that this load inserted or restamped."""
         return F.col("load_id").eqNullSafe(self.load_id)
 
+    def may_have_met(self) -> Column:
+        """True at least for every member that this load has inserted or matched."""
+        return F.lit(True) if self.rules.changed_only else self.wrote_row()
+
     def stored_id(self, table: Table, name: str | None = None) -> Column:
         """An id of ``table``, held in column ``name``, or null if this load generated it."""
         row_id = F.col(name or table.id_column)
@@ -117,26 +121,28 @@ def merge_dimension(draft: Draft, dimension: Table, records: DataFrame, load: Lo
     merge_rows(draft, dimension, winning_versions(records, dimension, load.rules), load)
 
 
-def resolve_keys(records: DataFrame, warehouse: Tables) -> DataFrame:
+def resolve_keys(records: DataFrame, warehouse: Tables, among: Column | None = None) -> DataFrame:
     """Replace each record's natural keys with every combination of member ids that has them.
 
-    A record that lacks one of its three members gives no row.
+    A record that lacks one of its three members gives no row. ``among`` is a condition that all
+    matching members are known to meet; it keeps the rest of each dimension out of the shuffle.
     """
     resolved = records.withColumnRenamed("order_id", "source_order_id").drop(*MEMBER_IDS)
     # Products go first, so that their long descriptions pass through one shuffle only.
-    for entity in ("product", "craftsman", "customer"):
-        dimension = DIMENSIONS[entity]
-        members = warehouse.read(dimension).select(dimension.id_column, *dimension.natural_key)
-        resolved = resolved.join(members, list(dimension.natural_key))
+    for dimension in (D_PRODUCT, D_CRAFTSMAN, D_CUSTOMER):
+        key, members = list(dimension.natural_key), warehouse.read(dimension)
+        if among is not None:
+            members = members.where(among)
+        resolved = resolved.join(members.select(dimension.id_column, *key), key)
     return resolved.select("source_order_id", *F_ORDER.natural_key, *F_ORDER.attributes)
 
 
-def merge_facts(draft: Draft, records: DataFrame, load: Load) -> None:
-    """Upsert the distinct order ``records`` whose members the draft holds.
+def merge_facts(draft: Draft, candidates: DataFrame, load: Load) -> None:
+    """Upsert the orders that ``resolve_keys`` gives for distinct records.
 
     An undated order has no key to match or compete on, so each one is inserted.
     """
-    candidates, dated = resolve_keys(records, draft), F.isnotnull("order_created_date")
+    dated = F.isnotnull("order_created_date")
     incoming = winning_versions(candidates.where(dated), F_ORDER, load.rules).unionByName(
         candidates.where(~dated), allowMissingColumns=True
     )

@@ -103,7 +103,7 @@ def merge_fact_order(
     """The facts after an upsert of the orders whose members are already stored."""
     draft = trial_warehouse(spark, location).draft()
     load = Load.begin(draft, stamp, location, LoadRules())
-    merge_facts(draft, distinct_records(read_extracts(spark, location)), load)
+    merge_facts(draft, resolve_keys(distinct_records(read_extracts(spark, location)), draft), load)
     return _with_actions(draft.publish(), F_ORDER, load)
 
 

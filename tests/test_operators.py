@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
-from statistics import median, multimode
 
 import numpy as np
 import pytest
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import BIGINT, TEXT
 from starloom.operators.components import connected_components
+from starloom.operators.frequencies import counted_mode
 from starloom.operators.merge import greatest_per_key, upsert, with_keys, without_keys
 from starloom.operators.numbering import (
     with_group_position,
@@ -22,7 +22,6 @@ from starloom.operators.numbering import (
 )
 from starloom.operators.pagerank import bipartite_pagerank
 from starloom.operators.similarity import overlapping_sets, within_one_edit
-from starloom.operators.statistics import if_middle, most_counted, occurrence
 from starloom.storage.scratch import Scratch
 from starloom.table import Table, column
 from tests.support import frame, rows_of
@@ -109,31 +108,10 @@ def test_serial_numbers_are_unique_and_the_same_on_every_read(spark):
     assert rows_of(numbered.where("id > 4000"), "serial", "id") == [r for r in rows if r[1] > 4000]
 
 
-def test_the_mode_skips_nulls_and_takes_the_lowest_of_a_tie(spark):
+def test_counted_mode_skips_nulls_and_takes_the_lowest_of_a_tie(spark):
     rows = [(1, 9), (1, 9), (1, 2), (2, 5), (2, -5), (3, None), (3, None), (3, 7), (4, None)]
-    numbered = frame(spark, "g int, v int", rows).withColumn("count", occurrence("v", ["g"]))
-    modes = numbered.groupBy("g").agg(most_counted("v"))
-    assert rows_of(modes) == [(1, 9), (2, -5), (3, 7), (4, None)]
-
-
-def test_windows_give_exact_medians_modes_and_distinct_counts(spark):
-    random, choices, groups = Random(6), [None, *range(-3, 4)], defaultdict(list)
-    rows = [(int(random.random() ** 3 * 90), random.choice(choices)) for _ in range(500)]
-    for group, value in rows:
-        groups[group] += [] if value is None else [value]
-    expected = [
-        (group, median(values), min(multimode(values)), len(set(values)))
-        if values
-        else (group, None, None, 0)
-        for group, values in sorted(groups.items())
-    ]
-    found = (
-        frame(spark, "g int, v int", rows)
-        .withColumns({"count": occurrence("v", ["g"]), "middle": if_middle("v", ["g"])})
-        .groupBy("g")
-        .agg(F.avg("middle"), most_counted("v"), F.count_if(F.col("count") == 1))
-    )
-    assert rows_of(found) == expected
+    modes = counted_mode(frame(spark, "g int, v int", rows), ["g"], "v")
+    assert rows_of(modes) == [(1, 9, 2), (2, -5, 2), (3, 7, 1)]
 
 
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark):

@@ -23,7 +23,7 @@ from starloom.model import (
 from starloom.sources.records import LOOKUP_TABLES, ORDER_TABLES, read_extracts
 from starloom.storage.store import Draft
 from starloom.streaming import orders, reports
-from starloom.streaming.feeds import append_batches, first_arrivals, read_feed, run_stream
+from starloom.streaming.feeds import append_batches, first_arrivals, read_feed, relay, run_stream
 from starloom.streaming.warehouse import warehouse_stream
 from starloom.warehouse.load import adopt_warehouse
 from starloom.warehouse.star import Star
@@ -112,6 +112,24 @@ def test_orders_and_listings_meet_whichever_comes_first(feeds, store):
         assert store.snapshot().read(orders.LISTED_ORDERS).count() == pairs
 
 
+def test_copies_of_one_order_are_joined_by_all_tasks(feeds, store, configure):
+    configure({"spark.sql.shuffle.partitions": 4})
+    feeds.deliver(SRC2_LISTINGS, record())
+    for salts in (orders.LISTING_SALTS, 100):
+        feeds.deliver(SRC2_ORDERS, *[record()] * 1000)
+        run_stream(orders.listing_stream(feeds[SRC2_ORDERS], feeds[SRC2_LISTINGS], store, salts))
+    files = store.snapshot().read(orders.LISTED_ORDERS).groupBy("_metadata.file_name").count()
+    pairs_per_task = [pairs for (pairs,) in rows_of(files, "count")]
+    assert sum(pairs_per_task) == 2000 and max(pairs_per_task) < 450
+
+
+def test_copies_of_a_record_are_merged_before_they_reach_any_state(spark, feeds):
+    feeds.deliver(SRC1_ORDERS, *[record(1)] * 1000, record(2))
+    run_stream(relay(feeds[SRC1_ORDERS], str(feeds.folder), ORDER_RECORDS))
+    relayed = spark.read.parquet(str(feeds.folder / ORDER_RECORDS.name))
+    assert rows_of(relayed, "order_id") == [(1,), (2,)]
+
+
 def test_an_outdated_message_never_moves_an_order_back(feeds, store):
     done = record(1, order_status="done", order_completion_date=date(2024, 3, 9))
     earlier = record(1, order_created_date=date(2024, 3, 1))
