@@ -19,7 +19,7 @@ from starloom.storage.store import TableStore
 from starloom.streaming import orders, reports
 from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.warehouse import warehouse_stream
-from starloom.warehouse.load import adopt_warehouse, load_warehouse
+from starloom.warehouse.load import adopt_warehouse, load_warehouse, open_warehouse
 from starloom.warehouse.merging import LoadRules
 from starloom.warehouse.repair import PURGED_MEMBERS, purge_keyless_members, repair_duplicates
 from starloom.warehouse.star import Star
@@ -74,12 +74,12 @@ def nightly(
 
 def repair(spark: SparkSession, warehouse: str, at: datetime | None = None) -> None:
     """Merge members and facts that are stored more than once. The next refresh picks it up."""
-    repair_duplicates(TableStore(spark, warehouse), at)
+    repair_duplicates(open_warehouse(spark, warehouse), at)
 
 
 def purge(spark: SparkSession, warehouse: str) -> DataFrame:
     """Remove the members that have a null in their key and no orders, and show them."""
-    return purge_keyless_members(TableStore(spark, warehouse)).read(PURGED_MEMBERS)
+    return purge_keyless_members(open_warehouse(spark, warehouse)).read(PURGED_MEMBERS)
 
 
 def build_mart(spark: SparkSession, warehouse: str, marts: str, strict: bool = False) -> None:
@@ -151,7 +151,7 @@ def stream_staging(spark: SparkSession, feeds: str, store: str, every: str | Non
 def stream_load(spark: SparkSession, feeds: str, warehouse: str, every: str | None = None) -> None:
     """Load the feed of order records into the warehouse, batch by batch."""
     arriving = read_feed(spark, feeds, ORDER_RECORDS)
-    run_stream(warehouse_stream(arriving, TableStore(spark, warehouse)), every)
+    run_stream(warehouse_stream(arriving, open_warehouse(spark, warehouse)), every)
 
 
 def stream_listings(spark: SparkSession, feeds: str, store: str, every: str | None = None) -> None:
@@ -208,9 +208,10 @@ def describe(spark: SparkSession, store: str) -> list[str]:
 def compact(spark: SparkSession, store: str, max_folders: int = 32) -> None:
     """Merge the small files that streams and logs append. No other job may write meanwhile."""
     draft = TableStore(spark, store).draft()
-    for name in draft.contents.tables:
-        draft.compact(draft.table(name), max_folders)
-    draft.publish()
+    tables = map(draft.table, draft.contents.tables)
+    rewritten = [draft.compact(table, max(max_folders, 1)) for table in tables]
+    if any(rewritten):
+        draft.publish()
 
 
 def obsolete(spark: SparkSession, store: str, keep_versions: int = 7) -> list[str]:

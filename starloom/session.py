@@ -12,6 +12,9 @@ T = TypeVar("T")
 JOB_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark measures skew in bytes, and the rows of a hot key compress far better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash, without sorting the facts, if no partition of the other side is larger.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A megabyte of facts is some 100,000 rows, enough for a task of its own.

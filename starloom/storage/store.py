@@ -227,13 +227,15 @@ class Draft(Snapshot):
             self._stored(table.name).partitions.setdefault(name, []).append(folder)
         return list(written)
 
-    def compact(self, table: Table, max_folders: int) -> None:
-        """Rewrite each partition that appends have scattered over more than ``max_folders``."""
+    def compact(self, table: Table, max_folders: int) -> list[str]:
+        """Rewrite and return the partitions that appends have spread over too many folders."""
         partitions = self._stored(table.name).partitions
-        for name in [name for name, folders in partitions.items() if len(folders) > max_folders]:
+        scattered = [name for name, folders in partitions.items() if len(folders) > max_folders]
+        for name in scattered:
             folder = self._new_folder(table)
             self.read(table, [name]).hint("rebalance").write.parquet(f"{self.store.root}/{folder}")
             partitions[name] = [folder]
+        return scattered
 
     def save(self, label: str) -> None:
         """Check and record the writes so far, unpublished, for a restarted job to ``resume``."""

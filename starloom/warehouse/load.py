@@ -118,6 +118,14 @@ def adopt_warehouse(
     return draft.publish()
 
 
+def open_warehouse(spark: SparkSession, root: str) -> TableStore:
+    """The store at ``root``. Exported tables that lie there are adopted, lest a load hide them."""
+    store = TableStore(spark, root)
+    if not store.snapshot().version and any(map(ParquetFolder(spark, root).has, WAREHOUSE_TABLES)):
+        adopt_warehouse(store, root)
+    return store
+
+
 def trial_warehouse(
     spark: SparkSession, location: str, tables: Sequence[Table] = WAREHOUSE_TABLES
 ) -> TableStore:
@@ -141,7 +149,7 @@ def load_warehouse(
     Starting it again with the same arguments is always safe. A load that stopped after the
     dimensions goes on with the facts, and one that was published is not applied twice.
     """
-    store = TableStore(spark, warehouse)
+    store = open_warehouse(spark, warehouse)
     draft = store.draft()
     request = (stamp, sources, rules)
     last = Load.latest(draft)

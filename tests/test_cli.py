@@ -72,6 +72,11 @@ def test_the_maintenance_commands_leave_a_consistent_mart(spark, small, tmp_path
     assert capsys.readouterr().out.count("/customer_report/") == 2
 
 
+def test_compacting_a_folder_that_is_no_store_writes_nothing(spark, tmp_path):
+    run("compact", store=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_stream_commands_load_a_feed(spark, small, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": 2})
     feeds, store = tmp_path / "feeds", tmp_path / "store"

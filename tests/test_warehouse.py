@@ -2,6 +2,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +35,7 @@ from starloom.warehouse.repair import (
 from starloom.warehouse.star import Star
 from tests.support import (
     ALL_TABLES,
+    LONG_AGO,
     assert_matches_sql,
     by_name,
     fact,
@@ -209,6 +211,12 @@ def test_a_new_member_never_takes_the_id_of_a_deleted_one(store, load, tmp_path)
         adopt_warehouse(store, str(tmp_path / "exported"))
 
 
+def test_a_load_into_a_folder_of_exported_tables_builds_on_them(store, load):
+    write_tables(Path(store.root), {D_CUSTOMER: [person("customer", 1), person("customer", 7)]})
+    customers = load(MONDAY, record()).warehouse.read(D_CUSTOMER)
+    assert rows_of(customers, "customer_id", "load_dttm") == [(1, MONDAY), (7, LONG_AGO)]
+
+
 def test_repair_accounts_for_every_member_and_a_second_one_merges_nothing(store, hostile):
     adopted = adopt_warehouse(store, hostile)
     repaired = repair_duplicates(store)
