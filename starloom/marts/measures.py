@@ -27,7 +27,7 @@ def summarize_months(
 ) -> DataFrame:
     """One row per ``member`` and month, with the member's fields and exact, unrounded measures.
 
-    ``member`` and ``partner`` are the id columns of the buyer and the seller, either way round.
+    ``member`` and ``partner`` are the id columns of the buyer and the seller, in either order.
     ``only`` lists the members to summarize, or pairs of a member and a ``report_period``.
 
     Besides the ``monthly_measures`` a row has the most frequent ``top_product_category`` and

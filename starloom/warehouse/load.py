@@ -17,6 +17,7 @@ from starloom.model import (
     ORDER_KEY,
     ORDER_RECORDS,
     TEXT,
+    TIMESTAMP,
     WAREHOUSE_TABLES,
 )
 from starloom.operators.combine import union_all
@@ -36,6 +37,7 @@ CHANGE_LOG = Table(
     "change_log",
     (
         column("load_id", BIGINT, "The load that changed the value"),
+        column("load_dttm", TIMESTAMP, "That load's time, in UTC"),
         column("table_name", TEXT),
         column("row_id", BIGINT),
         column("column_name", TEXT),
@@ -86,7 +88,7 @@ class LoadResult(NamedTuple):
 
     def changes(self) -> DataFrame:
         """The values that a ``changed_only`` load overwrote."""
-        return self.warehouse.read(CHANGE_LOG).where(self.load.wrote_row()).drop("load_id")
+        return self.warehouse.read(CHANGE_LOG).where(self.load.wrote_row()).drop(*self.load.marks())
 
 
 def adopt_warehouse(
@@ -188,7 +190,7 @@ def _log_changes(before: Snapshot, draft: Draft, load: Load) -> None:
             draft.read(table).where(load.wrote_row()),
             table.id_column,
             table.attributes,
-        ).withColumns({"load_id": F.lit(load.load_id), "table_name": F.lit(table.name)})
+        ).withColumns(load.marks() | {"table_name": F.lit(table.name)})
         for table in WAREHOUSE_TABLES
         if before.has(table)
     ]

@@ -69,6 +69,10 @@ class Load:
         draft.notes["load"] = asdict(load) | {"stamp": stamp.isoformat()}
         return load
 
+    def marks(self) -> dict[str, Column]:
+        """The columns that this load sets in every row it writes."""
+        return {"load_dttm": timestamp_literal(self.stamp), "load_id": F.lit(self.load_id)}
+
     def wrote_row(self) -> Column:
         """True for the rows that this load inserted or restamped."""
         return F.col("load_id").eqNullSafe(self.load_id)
@@ -107,12 +111,11 @@ def winning_versions(candidates: DataFrame, table: Table, rules: LoadRules) -> D
 
 def merge_rows(draft: Draft, table: Table, incoming: DataFrame, load: Load) -> None:
     """Upsert ``incoming`` into a warehouse table, rewriting only the partitions it falls into."""
-    marks = {"load_dttm": timestamp_literal(load.stamp), "load_id": F.lit(load.load_id)}
     with Scratch(draft.spark) as scratch:
         incoming = scratch.materialize(incoming)
         partitions = draft.partitions_for(table, incoming)
-        stored = draft.read(table, partitions)
-        merged = upsert(table, stored, incoming, draft.last_id(table), marks, load.overwrites)
+        stored, last_id = draft.read(table, partitions), draft.last_id(table)
+        merged = upsert(table, stored, incoming, last_id, load.marks(), load.overwrites)
         draft.write(table, merged, partitions)
 
 

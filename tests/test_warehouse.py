@@ -19,6 +19,7 @@ from starloom.plans.drills import run_until
 from starloom.sources.screening import QUARANTINED_RECORDS
 from starloom.warehouse import queries, sql
 from starloom.warehouse.load import (
+    CHANGE_LOG,
     DIMENSIONS_WRITTEN,
     FACTS_WRITTEN,
     adopt_warehouse,
@@ -161,6 +162,7 @@ def test_a_changed_only_load_restamps_and_logs_only_real_changes(load):
     assert changes == [("order_status", "created", "delivery")]
     third = load(WEDNESDAY, record(order_status="delivery"), changed_only=True)
     assert third.changes().isEmpty()
+    assert rows_of(third.warehouse.read(CHANGE_LOG), "load_id", "load_dttm") == [(2, TUESDAY)]
     assert rows_of(third.warehouse.read(F_ORDER), "load_dttm") == [(TUESDAY,)]
     assert rows_of(third.warehouse.read(D_PRODUCT), "load_dttm") == [(MONDAY,)]
 
