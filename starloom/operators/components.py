@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from starloom.operators.combine import join_summary
 from starloom.storage.scratch import Scratch
 
+# Edges mostly tie nodes to the lowest of their group. Such stars collapse at once if the first
+# passes rank the nodes by value instead of by hash.
+_ORDERED_PASSES = 2
+
 
 def edges_from_shared_values(rows: DataFrame, node: str, values: Sequence[Column]) -> DataFrame:
     """Edges ``(a, b)`` that connect the rows which agree on any one of the non-null ``values``.
@@ -30,34 +34,36 @@ def edges_from_shared_values(rows: DataFrame, node: str, values: Sequence[Column
     return edges.where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with its ``component``.
 
     The label is one of the component's nodes. In each pass every node merges into the neighbour
     with the lowest hash, which shrinks any graph by a constant factor on average. The number of
     passes is thus logarithmic even for one long chain, and finished components drop out at once.
+    The result is a table in ``scratch``; those of the passes are removed.
     """
-    scratch = Scratch(edges.sparkSession)
-    edges = scratch.materialize(edges)
-    merges = []
-    while True:
-        merges.append(scratch.materialize(_choose_representatives(edges, seed=len(merges))))
-        edges = scratch.materialize(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        onward = labels.toDF("component", "final")
-        labels = merge.join(onward, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    spark = edges.sparkSession
+    with Scratch(spark) as passes:
+        edges = passes.materialize(edges)
+        merges = []
+        while True:
+            merges.append(passes.materialize(_choose_representatives(edges, seed=len(merges))))
+            edges = passes.materialize(_contract(edges, merges[-1]))
+            if edges.isEmpty():
+                break
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            onward = labels.toDF("component", "final")
+            labels = merge.join(onward, "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return (scratch or Scratch(spark)).materialize(labels)
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     return (

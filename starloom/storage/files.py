@@ -39,12 +39,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def create_file(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         unfinished = self._hadoop.Path(self._path.getParent(), f"_{uuid4().hex}.tmp")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(unfinished, self._path):
@@ -57,7 +60,7 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/starloom-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

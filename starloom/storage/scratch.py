@@ -4,7 +4,6 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 the true size of the next join's input.
 """
 
-import tempfile
 from typing import Self
 from uuid import uuid4
 
@@ -14,14 +13,12 @@ from starloom.storage.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"file://{tempfile.gettempdir()}"
+    """The folder named by ``spark.checkpoint.dir``, or else one in the SQL warehouse folder."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/starloom-scratch"
+    )
 
 
 class Scratch:

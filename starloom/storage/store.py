@@ -63,7 +63,7 @@ class Contents:
         return cls(tables, stored["notes"])
 
     def write(self, file: SharedPath) -> None:
-        file.create_text(json.dumps(asdict(self), indent=1))
+        file.create_file(json.dumps(asdict(self), indent=1).encode())
 
 
 class TableStore:

@@ -94,8 +94,8 @@ def rows_of(result, *columns) -> list[tuple]:
 def duck(location: str):
     """A DuckDB connection with a view for each table in ``location``."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{location}/{table.name}.parquet'")
+    for file in Path(location).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
