@@ -1,7 +1,8 @@
 """How the marketplace runs: revenue, backlog, delays and late changes.
 
-``orders`` are facts with their product. Windows here run over days, months or durations, after the
-orders have been aggregated, so their size is set by the calendar.
+``orders`` are facts with their product. Where a report does not need single orders, the facts are
+counted before they meet the products, so a best seller brings few rows to that join. Windows run
+over days, months or durations after aggregation, so their size is set by the calendar.
 """
 
 from datetime import date
@@ -14,10 +15,12 @@ from starloom.functions.dates import (
     created_month,
     days_to_complete,
     period_label,
+    seconds_between,
 )
 from starloom.functions.money import craftsman_payout, money_or_zero, platform_fee, total_money
-from starloom.functions.statuses import DONE, OPEN_STAGES
+from starloom.functions.statuses import DONE, OPEN_STAGES, stage_number
 from starloom.model import MONEY_SHARE
+from starloom.operators.combine import join_summary
 from starloom.storage.scratch import materialize
 
 
@@ -64,7 +67,7 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_backlog(orders: DataFrame) -> DataFrame:
+def daily_backlog(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per product type and day, the orders opened, closed and still open, up to the last order.
 
     An order contributes two events, not a row for each day that it is open. One that claims to be
@@ -80,13 +83,19 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
         ),
     )
     changes = materialize(
-        orders.where(created.isNotNull())
-        .select("product_type", "product_price", F.inline(events))
-        .groupBy("product_type", "day")
+        facts.where(created.isNotNull())
+        .select("product_id", F.inline(events))
+        .groupBy("product_id", "day")
         .agg(
             F.count_if(F.col("change") > 0).alias("opened"),
             F.count_if(F.col("change") < 0).alias("closed"),
-            F.sum(F.col("product_price") * F.col("change")).alias("money"),
+        )
+        .join(products, "product_id")
+        .groupBy("product_type", "day")
+        .agg(
+            F.sum("opened").alias("opened"),
+            F.sum("closed").alias("closed"),
+            F.sum(F.col("product_price") * (F.col("opened") - F.col("closed"))).alias("money"),
         )
     )
     last_day = changes.where(F.col("opened") > 0).agg(F.max(day)).scalar()
@@ -113,50 +122,64 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
     )
 
 
-def overdue_orders(orders: DataFrame, as_of: date, percent: int = 90) -> DataFrame:
+def overdue_orders(
+    facts: DataFrame, products: DataFrame, as_of: date, percent: int = 90
+) -> DataFrame:
     """Open orders older than the time in which ``percent`` of their type's orders were done."""
-    orders = orders.dropna(subset=["order_created_date", "product_type"])
+    products = products.select("product_id", "product_type").dropna()
     same_type = Window.partitionBy("product_type")
     limits = materialize(
-        orders.where((F.col("order_status") == DONE) & (days_to_complete() >= 0))
-        .groupBy("product_type", days_to_complete().alias("days"))
+        facts.where((F.col("order_status") == DONE) & (days_to_complete() >= 0))
+        .groupBy("product_id", days_to_complete().alias("days"))
         .count()
+        .join(products, "product_id")
+        .groupBy("product_type", "days")
+        .agg(F.sum("count").alias("count"))
         .withColumn("done_by_then", F.sum("count").over(same_type.orderBy("days")))
         .withColumn("done", F.sum("count").over(same_type))
         .where(F.col("done_by_then") * 100 >= F.col("done") * percent)
         .groupBy("product_type")
         .agg(F.min("days").alias("limit_days"))
     )
-    return (
-        orders.where(F.col("order_status").isin(*OPEN_STAGES))
-        .withColumn("age_days", F.datediff(F.lit(as_of), "order_created_date"))
-        .join(limits, "product_type")
+    open_orders = facts.where(F.col("order_status").isin(*OPEN_STAGES)).withColumn(
+        "age_days", F.datediff(F.lit(as_of), "order_created_date")
+    )
+    # Each product and age is judged once, and a best seller's orders are then fetched day by day.
+    case = ["product_id", "age_days"]
+    overdue = (
+        open_orders.select(*case)
+        .distinct()
+        .join(products.join(limits, "product_type"), "product_id")
         .where(F.col("age_days") > F.col("limit_days"))
-        .select(
-            "order_id",
-            "craftsman_id",
-            "customer_id",
-            "product_type",
-            "order_status",
-            "age_days",
-            "limit_days",
-        )
+    )
+    return join_summary(open_orders, overdue, case).select(
+        "order_id",
+        "craftsman_id",
+        "customer_id",
+        "product_type",
+        "order_status",
+        "age_days",
+        "limit_days",
     )
 
 
-def late_changes(orders: DataFrame) -> DataFrame:
+def late_changes(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per month of creation, how many months later its orders were last written."""
     month = Window.partitionBy("month")
     settled = F.sum("count_order").over(month.orderBy("months_late"))
     return (
-        orders.where(F.isnotnull("order_created_date"))
+        facts.where(F.isnotnull("order_created_date"))
         .groupBy(
+            "product_id",
             created_month().alias("month"),
             calendar_months_between("order_created_date", "load_dttm").alias("months_late"),
         )
+        .count()
+        .join(products, "product_id")
+        .groupBy("month", "months_late")
         .agg(
-            F.count("*").alias("count_order"),
-            total_money("product_price").alias("customer_money"),
+            F.sum("count").alias("count_order"),
+            total_money(F.col("product_price") * F.col("count")).alias("customer_money"),
         )
         .select(
             period_label("month").alias("report_period"),
@@ -166,3 +189,30 @@ def late_changes(orders: DataFrame) -> DataFrame:
             (settled / F.sum("count_order").over(month)).alias("settled_share"),
         )
     )
+
+
+def status_stays(feed: DataFrame) -> DataFrame:
+    """Each unbroken stay of a source's order in one status, rebuilt from the feed's messages.
+
+    Messages count by their update time, however late they arrived. Ties go by stage, and unknown
+    statuses come last. Repeats are merged before an order's messages meet in one task.
+    """
+    order = ["source", "order_id"]
+    in_time = Window.partitionBy(*order).orderBy(
+        "entered_at", stage_number().asc_nulls_last(), "order_status"
+    )
+    return (
+        feed.select(*order, "order_status", F.col("updated_at").alias("entered_at"))
+        .dropna()
+        .distinct()
+        .withColumn("previous", F.lag("order_status").over(in_time))
+        .where(~F.col("order_status").eqNullSafe(F.col("previous")))
+        .select(
+            *order,
+            F.row_number().over(in_time).alias("stay"),
+            "order_status",
+            "entered_at",
+            F.lead("entered_at").over(in_time).alias("left_at"),
+        )
+        .withColumn("stay_seconds", seconds_between("entered_at", "left_at"))
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import created_month, period_label
 from starloom.model import D_PRODUCT, MONEY_TOTAL
 from starloom.operators.combine import join_summary
-from starloom.operators.numbering import top_per_group, with_position
+from starloom.operators.numbering import top_per_group, with_group_position, with_position
+from starloom.storage.scratch import Scratch
 
 
 def leading_categories(orders: DataFrame) -> DataFrame:
@@ -97,16 +98,17 @@ def price_history(facts: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("orders").alias("count_order"),
         )
     )
-    position = F.col("position")
-    prices = with_position(prices, [*article, "first_order_date", "product_price"], "position")
-    articles = prices.groupBy(*article).agg(
-        F.min("product_id").alias("article_id"), F.min(position).alias("start")
-    )
-    previous = prices.select((position + 1).alias("position"), F.col("product_price").alias("old"))
-    version = position - F.col("start") + 1
+    with Scratch(facts.sparkSession) as scratch:
+        prices = scratch.materialize(prices)
+        articles = prices.groupBy(*article).agg(F.min("product_id").alias("article_id"))
+        # Spark gathers a sample of the sort keys, so the long descriptions must not be among them.
+        named = join_summary(prices, articles, article).drop("product_description")
+        prices = with_position(named, ["article_id", "first_order_date", "product_price"], "place")
+    previous = prices.select(F.col("place") + 1, "product_price").toDF("place", "old")
+    version = F.col("version")
     return (
-        join_summary(prices, articles, article)
-        .join(previous, "position", "left")
+        with_group_position(prices, ["article_id"], "place", "version")
+        .join(previous, "place", "left")
         .select(
             "product_id",
             "article_id",

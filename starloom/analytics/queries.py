@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import customers, estimates, identity, network, operations, products
-from starloom.model import D_CUSTOMER, D_PRODUCT, F_ORDER
+from starloom.model import D_CUSTOMER, D_PRODUCT, F_ORDER, ORDER_FEED
 from starloom.sources.records import CUSTOMER_TABLES, customers_by_source, read_extracts
 from starloom.storage.locations import read_tables
 from starloom.storage.store import TableStore
@@ -54,19 +54,24 @@ def platform_revenue_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, location: str) -> DataFrame:
     """The uncompleted orders of each category on each day."""
-    return operations.daily_backlog(read_priced_orders(spark, location))
+    return operations.daily_backlog(*read_tables(spark, location, F_ORDER, D_PRODUCT))
 
 
 def overdue_open_orders(
     spark: SparkSession, location: str, as_of: date = date(2024, 11, 1)
 ) -> DataFrame:
     """Open orders that have taken longer than nine in ten completed ones of their category."""
-    return operations.overdue_orders(read_priced_orders(spark, location), as_of)
+    return operations.overdue_orders(*read_tables(spark, location, F_ORDER, D_PRODUCT), as_of)
 
 
 def late_change_matrix(spark: SparkSession, location: str) -> DataFrame:
     """How long after their month orders are still written, which shows when a month is final."""
-    return operations.late_changes(read_priced_orders(spark, location))
+    return operations.late_changes(*read_tables(spark, location, F_ORDER, D_PRODUCT))
+
+
+def order_status_history(spark: SparkSession, location: str) -> DataFrame:
+    """How long each order of the feed waited, was being made and was in delivery."""
+    return operations.status_stays(*read_tables(spark, location, ORDER_FEED))
 
 
 def craftsman_shared_customers(spark: SparkSession, location: str, at_least: int = 5) -> DataFrame:

@@ -214,3 +214,23 @@ WHERE x = y OR list_bool_or([
     FOR i IN range(greatest(length(x), length(y)))
 ])
 """
+
+STATUS_STAYS = """
+WITH changes AS (
+    SELECT source, order_id, order_status, updated_at, row_number() OVER in_time AS place
+    FROM order_feed
+    WHERE order_id IS NOT NULL AND updated_at IS NOT NULL AND order_status IS NOT NULL
+    WINDOW in_time AS (
+        PARTITION BY source, order_id
+        ORDER BY updated_at,
+            list_position(['created', 'in progress', 'delivery', 'done'], order_status) NULLS LAST,
+            order_status
+    )
+    QUALIFY order_status IS DISTINCT FROM lag(order_status) OVER in_time
+)
+SELECT source, order_id, (row_number() OVER stays)::INT AS stay, order_status,
+       updated_at AS entered_at, lead(updated_at) OVER stays AS left_at,
+       (epoch_us(left_at) - epoch_us(entered_at)) // 1000000 AS stay_seconds
+FROM changes
+WINDOW stays AS (PARTITION BY source, order_id ORDER BY place)
+"""

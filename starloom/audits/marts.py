@@ -6,31 +6,23 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import created_month, period_label
 from starloom.functions.money import money_or_zero, total_money
 from starloom.functions.rows import all_filled, names_that_hold
-from starloom.marts.customer_report import (
-    CUSTOMER_MART,
-    REPORT_COLUMNS,
-    accepted_rows,
-    compute_report,
-)
+from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
+from starloom.marts.preview import COMPARED, side_by_side
 from starloom.model import MONEY_TOTAL
 from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP, Star
 
 
 def mart_drift(stored: DataFrame, star: Star) -> DataFrame:
     """The rows of a mart that are ``missing``, ``surplus`` or ``different`` next to a rebuild."""
-    rebuilt = accepted_rows(compute_report(star))
-    key = list(CUSTOMER_MART.natural_key)
-    compared = sorted(set(REPORT_COLUMNS).difference(key))
-    old, new = F.col("stored"), F.col("rebuilt")
-    differing = names_that_hold({name: ~old[name].eqNullSafe(new[name]) for name in compared})
+    old, new = F.col("before"), F.col("after")
+    differing = names_that_hold({name: ~old[name].eqNullSafe(new[name]) for name in COMPARED})
     drift = F.when(old.isNull(), "missing").when(new.isNull(), "surplus").otherwise("different")
     money_gap = money_or_zero(new["customer_money"]) - money_or_zero(old["customer_money"])
     return (
-        stored.select(*key, F.struct(*compared).alias("stored"))
-        .join(rebuilt.select(*key, F.struct(*compared).alias("rebuilt")), key, "full")
+        side_by_side(stored, accepted_rows(compute_report(star)))
         .where(~old.eqNullSafe(new))
         .select(
-            *key,
+            *CUSTOMER_MART.natural_key,
             drift.alias("drift"),
             F.when(drift == "different", differing).alias("columns_differing"),
             money_gap.cast(MONEY_TOTAL).alias("money_gap"),

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.audits import deliveries
+from starloom.audits.feed import audit_deliveries
 from starloom.audits.marts import legacy_gap, report_coverage
 from starloom.audits.warehouse import (
     audit_keys,
@@ -20,13 +21,13 @@ from starloom.audits.warehouse import (
 from starloom.marts.customer_mart import build_mart
 from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
-from starloom.model import D_PRODUCT, DIMENSIONS, F_ORDER, WAREHOUSE_TABLES
+from starloom.model import D_PRODUCT, DIMENSIONS, F_ORDER, ORDER_FEED, WAREHOUSE_TABLES
 from starloom.sources.records import LOOKUP_TABLES, SOURCES, read_extracts, records_by_source
 from starloom.storage.locations import open_tables, read_tables
 from starloom.storage.store import TableStore
 from starloom.table import Table
 from starloom.warehouse.merging import LoadRules, resolve_keys, winning_versions
-from starloom.warehouse.star import Star, read_priced_orders
+from starloom.warehouse.star import Star
 
 
 def source_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -71,6 +72,11 @@ def source_id_crosswalk(
     return deliveries.map_source_ids(records, dimensions)
 
 
+def delivery_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Each source's deliveries in the feed: which are missing or late, and what they bring."""
+    return audit_deliveries(*read_tables(spark, location, ORDER_FEED))
+
+
 def key_audit(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Nulls and repeats in the keys of all source and warehouse tables."""
     stored = _by_table(spark, warehouse or location, WAREHOUSE_TABLES)
@@ -90,7 +96,7 @@ def repriced_order_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def nonstandard_labels(spark: SparkSession, location: str) -> DataFrame:
     """Unknown statuses and unusual spellings of types, with the orders and money they affect."""
-    return stray_labels(read_priced_orders(spark, location, how="left"))
+    return stray_labels(*read_tables(spark, location, F_ORDER, D_PRODUCT))
 
 
 def report_variant_gap(spark: SparkSession, location: str) -> DataFrame:

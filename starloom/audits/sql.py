@@ -267,3 +267,31 @@ FROM (
 )
 WHERE label IS DISTINCT FROM likely_label
 """
+
+DELIVERY_COUNTS = """
+WITH slots AS (
+    SELECT *, lag(delivered_at) OVER (PARTITION BY source ORDER BY delivered_at) AS previous
+    FROM (SELECT DISTINCT source FROM order_feed), (SELECT DISTINCT delivered_at FROM order_feed)
+),
+usable AS (FROM order_feed WHERE order_id IS NOT NULL AND updated_at IS NOT NULL),
+orders AS (
+    SELECT source, delivered_at, max(updated_at) AS latest, (
+        SELECT max(updated_at) FROM usable e
+        WHERE e.source = u.source AND e.order_id = u.order_id AND e.delivered_at < u.delivered_at
+    ) AS earlier
+    FROM usable u GROUP BY source, delivered_at, order_id
+)
+SELECT source, delivered_at, delivered_rows, delivered_rows - usable_rows AS unusable_rows,
+       late_rows, newest_update, new_orders, newer_orders, repeated_orders, outdated_orders
+FROM slots s,
+    (SELECT count(*) AS delivered_rows FROM order_feed f
+     WHERE f.source = s.source AND f.delivered_at = s.delivered_at),
+    (SELECT count(*) AS usable_rows, count(CASE WHEN updated_at < previous THEN 1 END) AS late_rows,
+            max(updated_at) AS newest_update
+     FROM usable u WHERE u.source = s.source AND u.delivered_at = s.delivered_at),
+    (SELECT count(*) FILTER (earlier IS NULL) AS new_orders,
+            count(*) FILTER (latest > earlier) AS newer_orders,
+            count(*) FILTER (latest = earlier) AS repeated_orders,
+            count(*) FILTER (latest < earlier) AS outdated_orders
+     FROM orders o WHERE o.source = s.source AND o.delivered_at = s.delivered_at)
+"""

@@ -117,22 +117,26 @@ def setbacks(facts: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def stray_labels(orders: DataFrame) -> DataFrame:
+def stray_labels(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The statuses and product types that the reports, which compare exactly, count apart.
 
     ``likely_label`` is what a label matches when case, outer spaces and underscores are ignored:
     one of the four stages, or the most ordered spelling of a type. It is null for a status that is
-    no stage at all. ``orders`` are facts with their product.
+    no stage at all.
     """
     label, plain = F.col("label"), F.col("plain")
     usual = most_counted("label", "count_order").over(Window.partitionBy("column_name", plain))
     stage = F.when(plain.isin(*STAGES), plain)
     likely = F.when(F.col("column_name") == "order_status", stage).otherwise(usual)
     return (
-        orders.unpivot("product_price", ["order_status", "product_type"], "column_name", "label")
+        facts.groupBy("product_id", "order_status")
+        .count()
+        .join(products, "product_id", "left")
+        .withColumn("money", F.col("product_price") * F.col("count"))
+        .unpivot(["count", "money"], ["order_status", "product_type"], "column_name", "label")
         .where(label.isNotNull())
         .groupBy("column_name", label)
-        .agg(F.count("*").alias("count_order"), total_money("product_price").alias("order_money"))
+        .agg(F.sum("count").alias("count_order"), total_money("money").alias("order_money"))
         .withColumn("plain", F.lower(F.trim(F.translate(label, "_", " "))))
         .select("column_name", label, likely.alias("likely_label"), "count_order", "order_money")
         .where(~label.eqNullSafe(F.col("likely_label")))

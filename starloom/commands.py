@@ -7,22 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.audits.marts import mart_drift
 from starloom.functions.dates import utc_now
-from starloom.marts import craftsman_mart, customer_mart
+from starloom.marts import craftsman_mart, customer_mart, legacy_mart, preview
 from starloom.marts.customer_report import CUSTOMER_MART
 from starloom.marts.export import REPORT_EXPORT, export_report
-from starloom.model import F_ORDER, ORDER_RECORDS, SRC2_LISTINGS, SRC2_ORDERS
+from starloom.model import F_ORDER, ORDER_FEED, ORDER_RECORDS, SRC2_LISTINGS, SRC2_ORDERS
 from starloom.operators.constraints import ConstraintError
+from starloom.plans import catch_up as backlog
 from starloom.plans.nightly import run_nightly
 from starloom.sources import records
 from starloom.sources.delimited import ingest_delivery, malformed_rows_table
+from starloom.storage.locations import read_tables
 from starloom.storage.store import TableStore
 from starloom.streaming import orders, reports
 from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.warehouse import warehouse_stream
+from starloom.warehouse.history import load_customer_history
 from starloom.warehouse.load import adopt_warehouse, load_warehouse, open_warehouse
 from starloom.warehouse.merging import LoadRules
 from starloom.warehouse.repair import PURGED_MEMBERS, purge_keyless_members, repair_duplicates
 from starloom.warehouse.star import Star
+from starloom.warehouse.versioned import load_versioned
 
 
 def ingest(
@@ -44,21 +48,25 @@ def adopt(spark: SparkSession, exported: str, warehouse: str) -> None:
 
 def load(
     spark: SparkSession,
-    sources: str,
+    sources: Sequence[str],
     warehouse: str,
     at: datetime | None = None,
     changed_only: bool = False,
     strict: bool = False,
     screen: bool = False,
 ) -> DataFrame:
-    """Load the source extracts into the warehouse. Give --at to be able to resume a failed run."""
+    """Load the source extracts into the warehouse. Give --at to be able to resume a failed run.
+
+    --sources takes a location for all, SOURCE=LOCATION for one that lies elsewhere, and TABLE=NAME
+    for a table that its source calls otherwise.
+    """
     rules = LoadRules(changed_only, strict, screen)
-    return load_warehouse(spark, sources, warehouse, at or utc_now(), rules).summary()
+    return load_warehouse(spark, _located(sources), warehouse, at or utc_now(), rules).summary()
 
 
 def nightly(
     spark: SparkSession,
-    sources: str,
+    sources: Sequence[str],
     warehouse: str,
     marts: str,
     at: datetime | None = None,
@@ -66,12 +74,28 @@ def nightly(
     strict: bool = False,
     screen: bool = False,
 ) -> DataFrame:
-    """Load the warehouse, then refresh the customer mart."""
+    """Load the warehouse, then refresh both marts. The options are those of load."""
     rules = LoadRules(changed_only, strict, screen)
-    loaded, _ = run_nightly(spark, sources, warehouse, marts, at or utc_now(), rules)
+    loaded, _ = run_nightly(spark, _located(sources), warehouse, marts, at or utc_now(), rules)
     return loaded.summary()
 
 
+def catch_up(spark: SparkSession, feed: str, warehouse: str, marts: str) -> DataFrame:
+    """Load each new delivery of the order feed, and show how it restated the customer mart."""
+    (messages,) = read_tables(spark, feed, ORDER_FEED)
+    return backlog.catch_up(messages, open_warehouse(spark, warehouse), TableStore(spark, marts))
+
+
+def load_versions(spark: SparkSession, feed: str, warehouse: str) -> None:
+    """Load each new delivery of the order feed into a warehouse where the newest version wins."""
+    load_versioned(*read_tables(spark, feed, ORDER_FEED), TableStore(spark, warehouse))
+
+
+def track_addresses(spark: SparkSession, feed: str, warehouse: str) -> None:
+    """Load the customers of each new delivery, and keep the history of their addresses."""
+    load_customer_history(*read_tables(spark, feed, ORDER_FEED), open_warehouse(spark, warehouse))
+
+
 def repair(spark: SparkSession, warehouse: str, at: datetime | None = None) -> None:
     """Merge members and facts that are stored more than once. The next refresh picks it up."""
     repair_duplicates(open_warehouse(spark, warehouse), at)
@@ -99,6 +123,25 @@ def refresh_mart(spark: SparkSession, warehouse: str, marts: str) -> None:
     customer_mart.refresh_mart(Star.at(spark, warehouse), TableStore(spark, marts))
 
 
+def preview_refresh(spark: SparkSession, warehouse: str, marts: str) -> DataFrame:
+    """Show whom the next refresh of the customer mart would recompute, and what would change."""
+    return preview.preview_refresh(Star.at(spark, warehouse), TableStore(spark, marts))
+
+
+def refresh_legacy_mart(
+    spark: SparkSession, warehouse: str, marts: str, on: date | None = None
+) -> None:
+    """Build or refresh the mart of the legacy calculation, with its log of dates."""
+    star, store = Star.at(spark, warehouse), TableStore(spark, marts)
+    legacy_mart.refresh_legacy_mart(star, store, on or utc_now().date())
+
+
+def name_table(spark: SparkSession, store: str, table: str, view: str) -> None:
+    """Keep a view in Spark's catalog showing a table as last published, from now on."""
+    stored = TableStore(spark, store)
+    stored.name_in_catalog({view: stored.snapshot().table(table)})
+
+
 def rebuild_months(
     spark: SparkSession, warehouse: str, marts: str, first: date, last: date
 ) -> None:
@@ -106,9 +149,9 @@ def rebuild_months(
     customer_mart.rebuild_periods(Star.at(spark, warehouse), TableStore(spark, marts), first, last)
 
 
-def update_details(spark: SparkSession, sources: str, marts: str) -> None:
+def update_details(spark: SparkSession, sources: Sequence[str], marts: str) -> None:
     """Copy addresses and birthdays from the source extracts into existing customer mart rows."""
-    extracts = records.read_extracts(spark, sources, records.CUSTOMER_TABLES)
+    extracts = records.read_extracts(spark, _located(sources), records.CUSTOMER_TABLES)
     customers = records.customers_by_source(extracts)
     customer_mart.update_customer_details(TableStore(spark, marts), customers)
 
@@ -135,10 +178,12 @@ def export(spark: SparkSession, marts: str, exports: str) -> list[str]:
     return export_report(report, TableStore(spark, exports)).folders(REPORT_EXPORT)
 
 
-def stream_conform(spark: SparkSession, feeds: str, sources: str, every: str | None = None) -> None:
+def stream_conform(
+    spark: SparkSession, feeds: str, sources: Sequence[str], every: str | None = None
+) -> None:
     """Join the four order feeds to the lookup tables in --sources, giving a feed of records."""
     arriving = {table: read_feed(spark, feeds, table) for table in records.ORDER_TABLES}
-    fixed = records.read_extracts(spark, sources, records.LOOKUP_TABLES)
+    fixed = records.read_extracts(spark, _located(sources), records.LOOKUP_TABLES)
     run_stream(orders.conform_stream({**arriving, **fixed}, feeds), every)
 
 
@@ -217,3 +262,26 @@ def compact(spark: SparkSession, store: str, max_folders: int = 32) -> None:
 def obsolete(spark: SparkSession, store: str, keep_versions: int = 7) -> list[str]:
     """Print the data folders that none of the latest versions uses, for a retention job."""
     return TableStore(spark, store).obsolete_folders(keep_versions)
+
+
+def _located(entries: Sequence[str]) -> records.Sources:
+    """Read the values of --sources: LOCATION, SOURCE=LOCATION or TABLE=NAME."""
+    known = [item.name for item in (*records.SOURCES, *records.SOURCE_TABLES)]
+    given, common = {}, []
+    for entry in [entries] if isinstance(entries, str) else entries:
+        name, _, value = entry.partition("=")
+        if value and name in known:
+            given[name] = value
+        else:
+            common.append(entry)
+    if len(common) > 1 or not (common or all(source.name in given for source in records.SOURCES)):
+        raise ValueError("Give one location for all sources, or SOURCE=LOCATION for each")
+    if not given:
+        return common[0]
+    return {
+        source.name: records.SourceLocation(
+            given.get(source.name) or common[0],
+            {table.name: given[table.name] for table in source.tables if table.name in given},
+        )
+        for source in records.SOURCES
+    }

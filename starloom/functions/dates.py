@@ -34,6 +34,11 @@ def calendar_months_between(start: Column | str, end: Column | str) -> Column:
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """The whole seconds from one wall-clock timestamp to a later one."""
+    return (F.col(end) - F.col(start)).cast("long")
+
+
 def days_to_complete() -> Column:
     """Days from an order's creation to its completion; null if either date is."""
     return F.datediff("order_completion_date", "order_created_date")

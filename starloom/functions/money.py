@@ -32,12 +32,12 @@ def total_money(amount: Column | str) -> Column:
     return money_or_zero(F.sum(amount))
 
 
-def mean_price() -> Column:
-    """Aggregate: the mean of the known prices to 15 places, or null without any.
+def mean_price(total: Column, count: Column) -> Column:
+    """The mean of ``count`` prices to 15 places, or null without any.
 
     Spark's ``avg`` keeps six places, which can tip a later rounding to cents the wrong way.
     """
-    return F.try_divide(F.sum("product_price"), F.count("product_price"))
+    return F.try_divide(total.cast(MONEY_TOTAL), count)
 
 
 def rounded_to(value: Column, kind: DataType) -> Column:

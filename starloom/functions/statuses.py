@@ -8,6 +8,14 @@ STAGES = ("created", "in progress", "delivery", "done")
 CREATED, IN_PROGRESS, DELIVERY, DONE = STAGES
 OPEN_STAGES = (CREATED, IN_PROGRESS, DELIVERY)
 
+STATUS_COUNTS = (
+    "count_order_done",
+    "count_order_not_done",
+    "count_order_created",
+    "count_order_in_progress",
+    "count_order_delivery",
+)
+
 
 def status_counts() -> list[Column]:
     """Aggregates: the five status counts of a report.
@@ -15,14 +23,8 @@ def status_counts() -> list[Column]:
     An unknown status counts as not done, and a null status counts nowhere.
     """
     status = F.col("order_status")
-    conditions = {
-        "count_order_done": status == DONE,
-        "count_order_not_done": status != DONE,
-        "count_order_created": status == CREATED,
-        "count_order_in_progress": status == IN_PROGRESS,
-        "count_order_delivery": status == DELIVERY,
-    }
-    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    conditions = (status == DONE, status != DONE, *(status == stage for stage in OPEN_STAGES))
+    return [F.count_if(holds).alias(name) for name, holds in zip(STATUS_COUNTS, conditions)]
 
 
 def stage_number(status: str = "order_status") -> Column:

@@ -14,7 +14,7 @@ LEVEL_WEEKS = 8
 PRIOR_ORDERS = 20
 
 
-def forecast_demand(orders: DataFrame, start: date, weeks: int) -> DataFrame:
+def forecast_demand(facts: DataFrame, products: DataFrame, start: date, weeks: int) -> DataFrame:
     """Forecast each type's orders for ``weeks`` weeks from ``start``, beside the actual ones.
 
     A forecast is the type's recent level times a seasonal factor: how the same week a year ago
@@ -26,9 +26,12 @@ def forecast_demand(orders: DataFrame, start: date, weeks: int) -> DataFrame:
     week, count = F.col("week"), F.col("count")
     week_number = F.floor(F.datediff("order_created_date", F.lit(start)) / 7).cast("int")
     weekly = materialize(
-        orders.dropna(subset=["order_created_date", "product_type"])
-        .groupBy("product_type", week_number.alias("week"))
+        facts.where(F.isnotnull("order_created_date"))
+        .groupBy("product_id", week_number.alias("week"))
         .count()
+        .join(products.where(F.isnotnull("product_type")), "product_id")
+        .groupBy("product_type", "week")
+        .agg(F.sum(count).alias("count"))
     )
 
     def mean_of(first: int, length: int) -> Column:

@@ -1,40 +1,93 @@
-"""A product's category, from its name, description and price."""
+"""A product's category, from its name, description and price, by naive Bayes.
+
+The model is a table of term weights, and scoring is a join, so the vocabulary has no limit.
+"""
+
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.storage.scratch import Scratch
+from starloom.operators.combine import join_salted
+from starloom.storage.scratch import materialize
+
+SMOOTHING = 0.1
+
+# Weights are whole multiples of a billionth, so that they add up alike in any order.
+_SCALE = 10**9
+
+
+class TypeModel(NamedTuple):
+    """The ``counts`` of each term by type and, with a null type, in all; and a row per type."""
+
+    counts: DataFrame
+    types: DataFrame
+
+
+def fit_type_model(examples: DataFrame) -> TypeModel:
+    """Count the terms of products that have a type. There is nothing to iterate."""
+    counts = materialize(
+        examples.select("product_type", F.explode(_terms()).alias("term"))
+        .groupingSets([["term", "product_type"], ["term"]], "term", "product_type")
+        .count()
+    )
+    vocabulary = counts.where(F.isnull("product_type")).count()
+    totals = counts.groupBy("product_type").agg(F.sum("count").alias("terms"))
+    unseen = F.log(SMOOTHING / (F.col("terms") + SMOOTHING * vocabulary))
+    types = (
+        examples.groupBy("product_type")
+        .count()
+        .join(totals, "product_type")
+        .select("product_type", F.log("count").alias("prior"), unseen.alias("unseen"))
+    )
+    return TypeModel(counts, materialize(types))
+
 
-# The model holds a weight per type and term, so this bounds its size.
-VOCABULARY_SIZE = 1 << 15
+def predict_types(model: TypeModel, products: DataFrame) -> DataFrame:
+    """Add each product's ``predicted_type`` and the model's ``confidence`` in it.
 
+    Terms that no example had are ignored, and of tied types the lowest wins. A model without
+    examples predicts null with confidence 0.
+    """
+    # A type scores every known term as unseen, and gains on those that it has seen.
+    gain = F.round(F.log1p(F.col("count") / SMOOTHING) * _SCALE).cast("long")
+    terms = products.select("product_id", F.explode(_terms()).alias("term"))
+    typed = F.isnotnull("product_type")
+    evidence = (
+        join_salted(terms, model.counts.withColumn("gain", gain), ["term"], by="product_id")
+        .groupBy("product_id", "product_type")
+        .agg(F.sum("gain").alias("gain"), F.count("*").alias("terms"))
+        .groupBy("product_id")
+        .agg(
+            F.collect_list(F.when(typed, F.struct("product_type", "gain"))).alias("gains"),
+            F.max("terms").alias("known_terms"),
+        )
+        .withColumn("gains", F.map_from_entries("gains"))
+    )
 
-def fit_type_model(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes on products that have a type. It counts terms and needs no iteration."""
-    stages = [
-        StringIndexer(inputCol="product_type", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.1),
-    ]
-    with Scratch(examples.sparkSession) as scratch:
-        terms = scratch.materialize(_with_terms(examples).select("product_type", "terms"))
-        return Pipeline(stages=stages).fit(terms)
+    def loss(kind: Column) -> Column:
+        gained = F.zeroifnull(F.try_element_at("gains", kind["product_type"])) / _SCALE
+        score = kind["prior"] + F.zeroifnull("known_terms") * kind["unseen"] + gained
+        return F.struct((-score).alias("loss"), kind["product_type"].alias("type"))
 
+    def add_odds(odds: Column, other: Column) -> Column:
+        return odds + F.exp(F.col("best.loss") - other["loss"])
 
-def predict_types(model: PipelineModel, products: DataFrame) -> DataFrame:
-    """Add each product's ``predicted_type`` and the model's ``confidence`` in it."""
-    indexer, *scoring = model.stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
-    scored = PipelineModel([*scoring, names]).transform(_with_terms(products))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(*products.columns, "predicted_type", confidence.alias("confidence"))
+    confidence = F.try_divide(F.lit(1.0), F.aggregate("losses", F.lit(0.0), add_odds))
+    return (
+        products.join(evidence, "product_id", "left")
+        .withColumn("types", model.types.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar())
+        .withColumn("losses", F.transform("types", loss))
+        .withColumn("best", F.array_min("losses"))
+        .select(
+            *products.columns,
+            F.col("best.type").alias("predicted_type"),
+            F.zeroifnull(confidence).alias("confidence"),
+        )
+    )
 
 
-def _with_terms(products: DataFrame) -> DataFrame:
+def _terms() -> Column:
     """Each distinct word of the name and of the description, and the price's order of magnitude."""
 
     def words(name: str) -> Column:
@@ -43,5 +96,4 @@ def _with_terms(products: DataFrame) -> DataFrame:
 
     name_words = F.transform(words("product_name"), lambda word: F.concat(F.lit("name:"), word))
     price_band = F.concat_ws(":", F.lit("price:"), F.floor(F.log2("product_price")))
-    terms = F.concat(name_words, words("product_description"), F.array(price_band))
-    return products.withColumn("terms", terms)
+    return F.concat(name_words, words("product_description"), F.array(price_band))

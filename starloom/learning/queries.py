@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
 from starloom.learning.completion import actual_days, fit_completion_model, predict_completion
+from starloom.learning.convergence import MAX_ITERATIONS
 from starloom.learning.demand import forecast_demand
 from starloom.learning.product_types import fit_type_model, predict_types
 from starloom.learning.recommendations import recommend
 from starloom.learning.repeat_purchase import repeat_probabilities
 from starloom.learning.segments import segment_customers
-from starloom.model import D_PRODUCT, F_ORDER, TEXT
+from starloom.model import D_PRODUCT, F_ORDER
 from starloom.storage.locations import read_tables
 from starloom.storage.scratch import Scratch
 from starloom.warehouse.star import read_priced_orders
@@ -39,21 +40,20 @@ def predict_product_type(
     """A predicted type for each product that has none or was written after ``cutoff``."""
     (products,) = read_tables(spark, location, D_PRODUCT)
     trusted = F.isnotnull("product_type") & (F.col("load_dttm") <= timestamp_literal(cutoff))
-    examples, others = products.where(trusted), products.where(~trusted)
-    if examples.isEmpty():
-        unknown = {"predicted_type": F.lit(None).cast(TEXT), "confidence": F.lit(0.0)}
-        predicted = others.withColumns(unknown)
-    else:
-        predicted = predict_types(fit_type_model(examples), others)
+    predicted = predict_types(fit_type_model(products.where(trusted)), products.where(~trusted))
     return predicted.select("product_id", "product_type", "predicted_type", "confidence")
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, location: str, cutoff: date = date(2024, 8, 1), horizon_days: int = 90
+    spark: SparkSession,
+    location: str,
+    cutoff: date = date(2024, 8, 1),
+    horizon_days: int = 90,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each customer's chance of ordering within the horizon from ``cutoff``, and if they did."""
     orders = read_priced_orders(spark, location, how="left")
-    return repeat_probabilities(orders, cutoff, horizon_days)
+    return repeat_probabilities(orders, cutoff, horizon_days, max_iterations)
 
 
 def recommend_craftsmen(
@@ -63,13 +63,15 @@ def recommend_craftsmen(
     return recommend(*read_tables(spark, location, F_ORDER), cutoff, count)
 
 
-def customer_segments(spark: SparkSession, location: str, segments: int = 6) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, location: str, segments: int = 6, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Customers clustered by how recently, how often and for how much they order."""
-    return segment_customers(read_priced_orders(spark, location), segments)
+    return segment_customers(read_priced_orders(spark, location), segments, max_iterations)
 
 
 def forecast_category_demand(
     spark: SparkSession, location: str, start: date = date(2024, 9, 2), weeks: int = 8
 ) -> DataFrame:
     """Forecast and actual orders per category for the weeks from ``start``."""
-    return forecast_demand(read_priced_orders(spark, location), start, weeks)
+    return forecast_demand(*read_tables(spark, location, F_ORDER, D_PRODUCT), start, weeks)

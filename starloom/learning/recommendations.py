@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.combine import spread
+from starloom.operators.combine import join_salted, spread
 from starloom.operators.numbering import top_per_group, with_group_position, with_position
 from starloom.storage.scratch import materialize
 
@@ -56,8 +56,10 @@ def recommend(facts: DataFrame, cutoff: date, count: int) -> DataFrame:
 
     ranks = _with_ranks(customers.withColumn("depth", F.col("known") + count))
     columns = ("customer_id", "craftsman_id", "score")
-    overall = ranks.join(craftsmen, "rank").select(*columns)
-    of_peers = ranks.join(_peer_rankings(purchases, customers, craftsmen), ["favourite", "rank"])
+    # Every customer asks for the first ranks, and many have the same favourite.
+    overall = join_salted(ranks, craftsmen, ["rank"], by="customer_id").select(*columns)
+    peer_rankings = _peer_rankings(purchases, customers, craftsmen)
+    of_peers = join_salted(ranks, peer_rankings, ["favourite", "rank"], by="customer_id")
     unknown = (
         overall.unionByName(of_peers.select(*columns))
         .groupBy("customer_id", "craftsman_id")

@@ -7,18 +7,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.learning.convergence import MAX_ITERATIONS, require_convergence
 from starloom.storage.scratch import materialize
 
 # Past orders are counted with weights that fade over each of these spans, in days.
 MEMORY_SPANS = (30, 120, 365)
 
 
-def repeat_probabilities(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def repeat_probabilities(
+    orders: DataFrame, cutoff: date, horizon_days: int, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """For each customer with an order before ``cutoff``, the chance of another within the horizon.
 
     The model is a logistic regression. It learns from the same question asked one horizon earlier,
     whose answers all lie before the cutoff. ``ordered_again`` shows what ``orders`` hold for the
-    predicted span and plays no part in the prediction.
+    predicted span and plays no part in the prediction. A fit that has not settled after
+    ``max_iterations`` raises ``ConvergenceError``.
     """
     horizon = timedelta(days=horizon_days)
     histories = materialize(
@@ -39,7 +43,8 @@ def repeat_probabilities(orders: DataFrame, cutoff: date, horizon_days: int) ->
         scored = customers.withColumn("probability", F.lit(0.5))
     else:
         labelled = examples.withColumn("label", F.col("ordered_again").cast("double"))
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled)
+        model = LogisticRegression(regParam=1e-3, maxIter=max_iterations, tol=1e-4).fit(labelled)
+        require_convergence("The regression", model.summary.totalIterations, max_iterations)
         chance = vector_to_array(F.col("probability"))[1]
         scored = model.transform(customers).withColumn("probability", chance)
     return scored.select("customer_id", "past_orders", "probability", "ordered_again")

@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total_money
+from starloom.learning.convergence import MAX_ITERATIONS, require_convergence
 from starloom.storage.scratch import materialize
 
 _MEASURES = ("recency_days", "count_order", "customer_money")
 
 
-def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFrame:
+def segment_customers(
+    orders: DataFrame, segments: int, max_iterations: int = MAX_ITERATIONS, seed: int = 0
+) -> DataFrame:
     """Cluster the customers of dated, priced ``orders`` with k-means.
 
-    The three measures are long-tailed, so distances use their standardized logarithms.
+    The three measures are long-tailed, so distances use their standardized logarithms. Centres that
+    still move after ``max_iterations`` raise ``ConvergenceError``.
     """
     totals = materialize(
         orders.where(F.isnotnull("order_created_date"))
@@ -31,10 +35,11 @@ def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFr
     points = totals.withColumn("recency_days", F.datediff(F.lit(today), "last_order")).withColumn(
         "point", array_to_vector(logarithms)
     )
-    return _cluster(points, segments, seed).select("customer_id", *_MEASURES, "segment")
+    clustered = _cluster(points, segments, max_iterations, seed)
+    return clustered.select("customer_id", *_MEASURES, "segment")
 
 
-def _cluster(points: DataFrame, segments: int, seed: int) -> DataFrame:
+def _cluster(points: DataFrame, segments: int, max_iterations: int, seed: int) -> DataFrame:
     undivided = points.withColumn("segment", F.lit(0))
     if points.isEmpty():
         return undivided
@@ -42,5 +47,7 @@ def _cluster(points: DataFrame, segments: int, seed: int) -> DataFrame:
     if not any(scaler.std):
         return undivided
     scaled = scaler.transform(points)
-    k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
-    return k_means.fit(scaled).transform(scaled)
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment")
+    model = k_means.setMaxIter(max_iterations).fit(scaled)
+    require_convergence("k-means", model.summary.numIter, max_iterations)
+    return model.transform(scaled)

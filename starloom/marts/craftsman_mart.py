@@ -12,7 +12,7 @@ from starloom.functions.money import craftsman_payout, rounded_to
 from starloom.marts.changes import confirmed_changes, touched_orders
 from starloom.marts.customer_report import BY_PERIOD
 from starloom.marts.load_log import load_log_of, log_load, read_watermark
-from starloom.marts.measures import summarize_months
+from starloom.marts.measures import cut_to, summarize_months
 from starloom.model import BIGINT, MEMBER_IDS, MONEY, MONEY_TOTAL, TEXT
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch
@@ -48,17 +48,15 @@ CRAFTSMAN_MART_LOG = load_log_of(CRAFTSMAN_MART)
 _ROUNDED = ("craftsman_money", "platform_money", "avg_price_order", "median_time_order_completed")
 
 
-def compute_craftsman_report(
-    star: Star, scratch: Scratch | None = None, only: DataFrame | None = None
-) -> DataFrame:
-    """One row per craftsman and month of their dated orders, or ``only`` for some.
+def compute_craftsman_report(star: Star) -> DataFrame:
+    """One row per craftsman and month of their dated orders.
 
     ``last_written`` is the latest stamp among a row's facts and their members.
     """
     dated = star.with_facts(star.facts.where(F.isnotnull("order_created_date")))
-    scratch, types = scratch or Scratch(star.facts.sparkSession), CRAFTSMAN_MART.schema
+    types = CRAFTSMAN_MART.schema
     return (
-        summarize_months(dated, "craftsman_id", "customer_id", scratch, only)
+        summarize_months(dated, "craftsman_id", "customer_id")
         .withColumnRenamed("partners", "count_customer")
         .withColumn("craftsman_money", craftsman_payout(F.col("turnover")))
         .withColumns({name: rounded_to(F.col(name), types[name].dataType) for name in _ROUNDED})
@@ -77,7 +75,7 @@ def build_craftsman_mart(
     draft.drop(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     with Scratch(store.spark) as scratch:
-        report = scratch.materialize(compute_craftsman_report(star, scratch))
+        report = scratch.materialize(compute_craftsman_report(star))
         run_together(
             store.spark,
             [
@@ -92,6 +90,7 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
     """Recompute the craftsman-months with an order that changed since the logged watermark.
 
     A busy seller changes every night, so the unit of work is a month and not a whole history.
+    After one scan of the facts for changes, only the folders of the due months are read.
     """
     draft = store.draft()
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
@@ -100,14 +99,15 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
     with Scratch(store.spark) as scratch:
         touched = touched_orders(star, watermark, MEMBER_IDS, scratch)
         due = scratch.materialize(touched.select("craftsman_id", period).dropna().distinct())
-        if due.isEmpty():
+        periods = [month for (month,) in due.select("report_period").distinct().collect()]
+        if not periods:
             return draft.copy()
-        report = scratch.materialize(compute_craftsman_report(star, scratch, only=due))
+        due_orders = cut_to(star.in_months(periods), due, scratch)
+        report = scratch.materialize(compute_craftsman_report(due_orders))
         changed = confirmed_changes(star, report, watermark, "craftsman_id")
         if changed.isEmpty():
             return draft.copy()
 
-        periods = draft.partitions_for(CRAFTSMAN_MART, due)
         kept = draft.read(CRAFTSMAN_MART, periods).join(due, key, "left_anti")
         draft.write(CRAFTSMAN_MART, kept.unionByName(report.drop("last_written")), periods)
         log_load(draft, CRAFTSMAN_MART_LOG, changed)

@@ -10,7 +10,6 @@ from starloom.functions.money import rounded_to
 from starloom.functions.rows import names_that_hold
 from starloom.marts.measures import summarize_months
 from starloom.model import BIGINT, DATE, MONEY, TEXT
-from starloom.storage.scratch import Scratch
 from starloom.table import Partitioning, Table, column
 from starloom.warehouse.star import Star
 
@@ -63,10 +62,8 @@ def rounded_measures() -> dict[str, Column]:
     return {name: rounded_to(F.col(name), CUSTOMER_MART.schema[name].dataType) for name in _ROUNDED}
 
 
-def compute_report(
-    star: Star, scratch: Scratch | None = None, only: DataFrame | None = None
-) -> DataFrame:
-    """One row per customer and month, or ``only`` for some, even if the mart cannot take it.
+def compute_report(star: Star) -> DataFrame:
+    """One row per customer and month, even if the mart cannot take it.
 
     ``reasons`` names a row's missing and overflowing values and is null for a good row.
     ``last_written`` is the latest stamp among its facts and their members.
@@ -76,9 +73,8 @@ def compute_report(
     violations = {f"null:{name}": F.isnull(name) for name in required} | {
         f"overflow:{name}": F.isnotnull(name) & value.isNull() for name, value in rounded.items()
     }
-    scratch = scratch or Scratch(star.facts.sparkSession)
     return (
-        summarize_months(star, "customer_id", "craftsman_id", scratch, only)
+        summarize_months(star, "customer_id", "craftsman_id")
         .withColumnsRenamed({"turnover": "customer_money", "top_partner": "popular_craftsman_id"})
         .select(
             *(rounded[name].alias(name) if name in rounded else name for name in REPORT_COLUMNS),

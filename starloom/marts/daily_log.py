@@ -1,6 +1,6 @@
 """A load log that keeps dates instead of times, as the legacy report's does."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from starloom.functions.dates import timestamp_literal
 from starloom.marts.delta import member_stamp
 from starloom.marts.load_log import read_watermark
 from starloom.model import BIGINT, DATE
-from starloom.storage.store import Snapshot, TableStore
+from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.table import Table, column
 from starloom.warehouse.star import Star
 
@@ -42,12 +42,23 @@ def advance_daily_log(store: TableStore, stamps: DataFrame, run_date: date) -> S
     draft.create(DAILY_LOG)
     watermark, stamp = read_watermark(draft, DAILY_LOG), F.col("stamp")
     in_delta = (stamp > timestamp_literal(watermark)) & (stamp < timestamp_literal(run_date))
-    entry = stamps.where(in_delta).agg(
+    log_run(draft, stamps.where(in_delta), watermark, run_date)
+    return draft.publish()
+
+
+def log_run(
+    draft: Draft, delta: DataFrame, watermark: datetime, run_date: date, covered: date | None = None
+) -> None:
+    """Append a run that found numbers of ``orders`` changed at some ``stamp`` since ``watermark``.
+
+    The next run starts from ``covered``, or else the latest stamp's date, or else the run's own.
+    """
+    next_start = F.coalesce(F.lit(covered), F.max("stamp").cast(DATE), F.lit(run_date))
+    entry = delta.agg(
         F.lit(draft.last_id(DAILY_LOG) + 1).alias("id"),
         F.lit(run_date).alias("run_date"),
         F.lit(watermark.date()).alias("watermark"),
         F.zeroifnull(F.sum("orders")).alias("delta_orders"),
-        F.coalesce(F.max(stamp).cast(DATE), F.lit(run_date)).alias("load_dttm"),
+        next_start.alias("load_dttm"),
     )
     draft.append(DAILY_LOG, entry)
-    return draft.publish()

@@ -16,8 +16,10 @@ from starloom.functions.dates import (
     period_label,
     timestamp_literal,
 )
-from starloom.model import CUSTOMER
+from starloom.marts.changes import written_after
+from starloom.model import CUSTOMER, MEMBER_IDS
 from starloom.operators.combine import join_summary
+from starloom.operators.prefilter import likely_matches, with_likely_match
 from starloom.warehouse.star import (
     CRAFTSMAN_STAMP,
     CUSTOMER_STAMP,
@@ -38,12 +40,33 @@ def known_customers(facts: DataFrame, watermark: datetime) -> DataFrame:
     return seen.select("customer_id").distinct()
 
 
+def changed_orders(star: Star, watermark: datetime, by_own_stamp: bool = False) -> DataFrame:
+    """The joined orders that changed by the member rule or, if asked, by the fact's own stamp.
+
+    The facts are first thinned out by the ids of the changed members, where they are read. Only
+    what is left is shuffled to fetch the members' fields.
+    """
+    since = timestamp_literal(watermark)
+    itself = F.lit(by_own_stamp) & (F.col("load_dttm") > since)
+    likely = star.with_facts(_likely_changed(star, watermark, itself))
+    return likely.orders().where(itself | (member_stamp() > since))
+
+
+def _likely_changed(star: Star, watermark: datetime, surely: Column) -> DataFrame:
+    facts, flags = star.facts, [f"likely_{id_column}" for id_column in MEMBER_IDS]
+    for id_column, flag in zip(MEMBER_IDS, flags):
+        changed = written_after(star.members(id_column), watermark)
+        facts = with_likely_match(facts, changed, [id_column], flag)
+    return facts.where(F.greatest(surely, *flags)).drop(*flags)
+
+
 def extract_delta(star: Star, watermark: datetime, known: DataFrame) -> DataFrame:
     """The orders that changed by the member rule, marked where the customer is ``known``."""
-    markers = known.withColumn("exist_customer_id", F.col("customer_id"))
-    marked = join_summary(star.sales(), markers, ["customer_id"], "left")
-    orders = marked.join(star.customers, "customer_id")
-    return orders.where(member_stamp() > timestamp_literal(watermark)).select(
+    orders, likely = changed_orders(star, watermark), _likely_changed(star, watermark, F.lit(False))
+    markers = likely_matches(known, likely, ["customer_id"]).withColumn(
+        "exist_customer_id", F.col("customer_id")
+    )
+    return join_summary(orders, markers, ["customer_id"], "left").select(
         "order_id",
         *(field.name for field in CUSTOMER),
         "product_id",

@@ -7,24 +7,87 @@ It has the same columns as the customer report, but they mean something else:
 * A customer keeps only the rows of the craftsmen with the highest such count. Other months vanish,
   and a tie between types repeats the row.
 * Nothing is rejected; a value that overflows its column is null.
+
+Orders are aggregated first, and customers and winners are then chosen among the aggregates.
 """
 
 from datetime import datetime
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import timestamp_literal
 from starloom.functions.money import craftsman_payout
 from starloom.marts.customer_report import REPORT_COLUMNS, rounded_measures
-from starloom.marts.delta import member_stamp
+from starloom.marts.delta import changed_orders, member_stamp
 from starloom.marts.load_log import NEVER_LOADED
 from starloom.marts.measures import monthly_measures
-from starloom.model import F_ORDER
 from starloom.operators.combine import join_summary
-from starloom.storage.scratch import materialize
+from starloom.operators.prefilter import likely_matches
+from starloom.storage.scratch import Scratch, materialize
 from starloom.warehouse.star import Star
 
+_PAIR = ["customer_id", "craftsman_id"]
+
+
+class LegacyDelta(NamedTuple):
+    """The changed ``orders``, their ``customers``, and each craftsman's leading types in them."""
+
+    star: Star
+    orders: DataFrame
+    customers: DataFrame
+    leading_types: DataFrame
+
+    @classmethod
+    def since(cls, star: Star, watermark: datetime, scratch: Scratch) -> Self:
+        """Count the changed orders, in one pass, by customer and by craftsman and type."""
+        orders, by_type = changed_orders(star, watermark), ["craftsman_id", "product_type"]
+        counts = scratch.materialize(
+            orders.groupingSets([by_type, ["customer_id"]], *by_type, "customer_id").agg(
+                F.count("*").alias("count"), F.max(member_stamp()).alias("stamp")
+            )
+        )
+        # Only a craftsman's own leading types can lead for a customer, so the rest never join.
+        rank = F.rank().over(Window.partitionBy("craftsman_id").orderBy(F.desc("count")))
+        leading_types = (
+            counts.where(F.isnull("customer_id"))
+            .withColumn("rank", rank)
+            .where(F.col("rank") == 1)
+            .select("craftsman_id", F.col("product_type").alias("top_product_category"), "count")
+        )
+        customers = counts.where(F.isnotnull("customer_id")).drop(*by_type)
+        return cls(star, orders, customers, scratch.materialize(leading_types))
+
+    def groups_of_new(self, known: DataFrame | None) -> DataFrame:
+        """The measures of customers who are not ``known``, from their changed orders alone."""
+        groups = monthly_measures(self.orders, _PAIR)
+        if known is None:
+            return groups
+        return join_summary(groups, known, ["customer_id"], "left_anti")
+
+    def groups_of_known(self, known: DataFrame) -> DataFrame:
+        """The measures of ``known`` customers with a changed order, from their whole history."""
+        history = likely_matches(self.star.facts, self.customers, ["customer_id"])
+        groups = monthly_measures(history.join(self.star.products, "product_id"), _PAIR)
+        due = self.customers.join(known, "customer_id", "left_semi")
+        return join_summary(groups, due, ["customer_id"], "left_semi")
+
+    def report(self, groups: DataFrame, scratch: Scratch) -> DataFrame:
+        """The report rows of those ``groups`` that win for their customer."""
+        candidates = scratch.materialize(
+            groups.join(self.leading_types, "craftsman_id")
+            .withColumn("customer_money", craftsman_payout(F.col("turnover")))
+            .withColumns(rounded_measures())
+            .drop("turnover", "month")
+        )
+        highest = candidates.groupBy("customer_id").agg(F.max("count").alias("count"))
+        return (
+            join_summary(candidates, highest, ["customer_id", "count"], "left_semi")
+            .withColumnRenamed("craftsman_id", "popular_craftsman_id")
+            .join(self.star.customers, "customer_id")
+            .select(*REPORT_COLUMNS)
+        )
+
 
 def legacy_rows_of_new_customers(
     star: Star, watermark: datetime = NEVER_LOADED, known: DataFrame | None = None
@@ -33,9 +96,9 @@ def legacy_rows_of_new_customers(
 
     With the defaults, those of an empty mart, this is the whole legacy report.
     """
-    delta = materialize(_flagged_orders(star, watermark).where("changed"))
-    new = delta if known is None else join_summary(delta, known, ["customer_id"], "left_anti")
-    return _legacy_rows(new, delta, star.customers)
+    with Scratch(star.facts.sparkSession) as scratch:
+        delta = LegacyDelta.since(star, watermark, scratch)
+        return materialize(delta.report(delta.groups_of_new(known), scratch))
 
 
 def legacy_rows_of_known_customers(star: Star, watermark: datetime, known: DataFrame) -> DataFrame:
@@ -43,46 +106,6 @@ def legacy_rows_of_known_customers(star: Star, watermark: datetime, known: DataF
 
     Types are counted in the changed orders only, so a craftsman without one drops out.
     """
-    orders = materialize(_flagged_orders(star, watermark))
-    delta = orders.where("changed")
-    due = delta.select("customer_id").distinct().join(known, "customer_id")
-    history = join_summary(orders, due, ["customer_id"], "left_semi")
-    return _legacy_rows(history, delta, star.customers)
-
-
-def _flagged_orders(star: Star, watermark: datetime) -> DataFrame:
-    return star.orders().select(
-        "customer_id",
-        "craftsman_id",
-        "product_type",
-        "product_price",
-        "order_created_date",
-        *F_ORDER.attributes,
-        (member_stamp() > timestamp_literal(watermark)).alias("changed"),
-    )
-
-
-def _legacy_rows(orders: DataFrame, delta: DataFrame, customers: DataFrame) -> DataFrame:
-    # Only a craftsman's own leading types can lead for a customer, so the rest never join.
-    rank = F.rank().over(Window.partitionBy("craftsman_id").orderBy(F.desc("count")))
-    leading_types = materialize(
-        delta.groupBy("craftsman_id", F.col("product_type").alias("top_product_category"))
-        .count()
-        .withColumn("rank", rank)
-        .where(F.col("rank") == 1)
-    )
-    # Winners are chosen among the pairs of buyer and seller, and only their orders are added up.
-    pair = ["customer_id", "craftsman_id"]
-    candidates = orders.select(*pair).distinct().join(leading_types, "craftsman_id")
-    candidates = materialize(candidates.select(*pair, "count"))
-    highest = candidates.groupBy("customer_id").agg(F.max("count").alias("count"))
-    winners = join_summary(candidates, highest, ["customer_id", "count"], "left_semi")
-    return (
-        monthly_measures(orders.join(winners, pair, "left_semi"), pair)
-        .withColumn("customer_money", craftsman_payout(F.col("turnover")))
-        .withColumns(rounded_measures())
-        .join(leading_types, "craftsman_id")
-        .withColumnRenamed("craftsman_id", "popular_craftsman_id")
-        .join(customers, "customer_id")
-        .select(*REPORT_COLUMNS)
-    )
+    with Scratch(star.facts.sparkSession) as scratch:
+        delta = LegacyDelta.since(star, watermark, scratch)
+        return materialize(delta.report(delta.groups_of_known(known), scratch))

@@ -1,7 +1,7 @@
 """The measures that every monthly report shares.
 
-Most customers and craftsmen have an order or two in a month, and a few have a large share of all
-orders. No one plan suits both, so the two kinds are summarized apart, with the same results.
+One customer or craftsman may have a large share of all orders, so no step gathers a member's orders
+or partners. Everything is merged from partial aggregates whose size the calendar bounds.
 """
 
 from collections.abc import Sequence
@@ -11,60 +11,86 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import created_month, days_to_complete, period_label
 from starloom.functions.money import mean_price, platform_fee
-from starloom.functions.statuses import status_counts
-from starloom.operators.combine import join_null_safe
-from starloom.operators.frequencies import counted_mode, frequent_keys
+from starloom.functions.statuses import STATUS_COUNTS, status_counts
+from starloom.operators.frequencies import most_counted
 from starloom.operators.merge import with_keys
+from starloom.operators.prefilter import likely_matches
 from starloom.storage.scratch import Scratch
 from starloom.warehouse.star import Star, latest_stamp
 
-# The orders of a member who has more than this many are never brought into one task.
-LARGE_MEMBER_ORDERS = 10_000
 
+def cut_to(star: Star, due: DataFrame, scratch: Scratch) -> Star:
+    """The star with only the facts of some members, or of pairs of a member and a ``report_period``.
 
-def summarize_months(
-    star: Star, member: str, partner: str, scratch: Scratch, only: DataFrame | None = None
-) -> DataFrame:
+    The facts are scanned once and written down. Their size is then known, and Spark sends a few
+    facts to the dimensions instead of shuffling those.
+    """
+    facts = star.facts.withColumn("report_period", period_label("order_created_date"))
+    wanted = with_keys(likely_matches(facts, due, due.columns), due)
+    return star.with_facts(scratch.materialize(wanted.drop("report_period", "order_id", "load_id")))
+
+
+def summarize_months(star: Star, member: str, partner: str) -> DataFrame:
     """One row per ``member`` and month, with the member's fields and exact, unrounded measures.
 
     ``member`` and ``partner`` are the id columns of the buyer and the seller, in either order.
-    ``only`` lists the members to summarize, or pairs of a member and a ``report_period``.
-
     Besides the ``monthly_measures`` a row has the most frequent ``top_product_category`` and
     ``top_partner``, the number of different ``partners``, and ``last_written``, the latest stamp
     among its facts and their members.
-    """
-
-    def orders_of(facts: DataFrame) -> DataFrame:
-        if only is not None:
-            period = period_label("order_created_date")
-            facts = with_keys(facts.withColumn("report_period", period), only)
-        orders = facts.join(star.members(partner), partner).join(star.products, "product_id")
-        return orders.withColumn("load_dttm", latest_stamp(orders))
 
-    def with_member(months: DataFrame) -> DataFrame:
-        members = star.members(member)
-        if only is not None:
-            members = members.join(only, member, "left_semi")
-        rows = months.join(members, member)
-        return rows.withColumn("last_written", latest_stamp(rows))
-
-    large = scratch.materialize(frequent_keys(star.facts, member, LARGE_MEMBER_ORDERS))
-    if large.isEmpty():
-        return with_member(_summarize_small(orders_of(star.facts), member, partner))
-    of_small = orders_of(star.facts.join(large, member, "left_anti"))
-    of_large = orders_of(star.facts.join(large, member, "left_semi"))
-    return with_member(_summarize_small(of_small, member, partner)).unionByName(
-        with_member(_summarize_large(of_large, member, partner))
+    In one pass, each month's orders are tallied three ways: by partner, by product type and by days
+    to complete. The modes and the median follow from those tallies.
+    """
+    orders = star.facts.join(star.members(partner), partner).join(star.products, "product_id")
+    way, days = F.col("way"), F.col("days")
+    by_partner, by_type, by_days = range(3)
+    carried = {
+        partner: (by_partner, F.col(partner)),
+        "days": (by_days, days_to_complete()),
+        # The tallies by type also carry the measures that simply add up.
+        "product_type": (by_type, F.col("product_type")),
+        "product_price": (by_type, F.col("product_price")),
+        "order_status": (by_type, F.col("order_status")),
+        "load_dttm": (by_type, latest_stamp(orders)),
+    }
+    tallies = (
+        orders.withColumn("month", created_month())
+        .withColumn("way", F.explode(F.lit([by_partner, by_type, by_days])))
+        .withColumns({name: F.when(way == own, value) for name, (own, value) in carried.items()})
+        .where((way != by_days) | days.isNotNull())
+        .groupBy(member, "month", partner, "product_type", "days")
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("product_price").alias("turnover"),
+            F.count("product_price").alias("priced"),
+            F.max("load_dttm").alias("load_dttm"),
+            *status_counts(),
+        )
+    )
+    turnover = F.sum("turnover")
+    months = tallies.groupBy(member, "month").agg(
+        period_label("month").alias("report_period"),
+        turnover.alias("turnover"),
+        platform_fee(turnover).alias("platform_money"),
+        F.sum(F.when(F.isnotnull(partner), F.col("count"))).alias("count_order"),
+        mean_price(turnover, F.sum("priced")).alias("avg_price_order"),
+        F.percentile(days, 0.5, F.col("count")).alias("median_time_order_completed"),
+        *(F.sum(name).alias(name) for name in STATUS_COUNTS),
+        most_counted("product_type").alias("top_product_category"),
+        most_counted(partner).alias("top_partner"),
+        F.count(partner).alias("partners"),
+        F.max("load_dttm").alias("load_dttm"),
     )
+    rows = months.join(star.members(member), member)
+    return rows.withColumn("last_written", latest_stamp(rows))
 
 
-def monthly_measures(orders: DataFrame, keys: Sequence[str], **further: Column) -> DataFrame:
+def monthly_measures(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarize ``orders`` by ``keys`` and ``month`` of creation, without rounding anything.
 
     Gives the ``report_period``, ``turnover`` (the sum of prices, whatever the status), the
-    platform's fee, the number of orders in all and by status, the mean price, the median days to
-    complete, and any ``further`` aggregates. Measures skip nulls and are null without values.
+    platform's fee, the number of orders in all and by status, the mean price and the median days to
+    complete. Measures skip nulls and are null without values.
 
     The median is exact. It is merged from partial results that hold one counter per different
     number of days, so the calendar bounds its memory, however many orders a group has.
@@ -75,37 +101,7 @@ def monthly_measures(orders: DataFrame, keys: Sequence[str], **further: Column)
         turnover.alias("turnover"),
         platform_fee(turnover).alias("platform_money"),
         F.count("*").alias("count_order"),
-        mean_price().alias("avg_price_order"),
+        mean_price(turnover, F.count("product_price")).alias("avg_price_order"),
         F.median(days_to_complete()).alias("median_time_order_completed"),
         *status_counts(),
-        *(aggregate.alias(name) for name, aggregate in further.items()),
-    )
-
-
-def _summarize_small(orders: DataFrame, member: str, partner: str) -> DataFrame:
-    """Partial results would be larger than these few orders, so the orders are shuffled instead.
-
-    That one shuffle also serves the join to the member's fields. No group here has more partners
-    than ``LARGE_MEMBER_ORDERS``.
-    """
-    return _summarize(
-        orders.repartition(member),
-        member,
-        top_partner=F.mode(partner, deterministic=True),
-        partners=F.size(F.collect_set(partner)).cast("long"),
-    )
-
-
-def _summarize_large(orders: DataFrame, member: str, partner: str) -> DataFrame:
-    """Orders are aggregated before the shuffle, and partners are counted under their own keys."""
-    group = [member, "month"]
-    partners = counted_mode(orders.withColumn("month", created_month()), group, partner)
-    partners = partners.withColumnsRenamed({"mode": "top_partner", "distinct": "partners"})
-    return join_null_safe(_summarize(orders, member), partners, group)
-
-
-def _summarize(orders: DataFrame, member: str, **further: Column) -> DataFrame:
-    top_type = F.mode("product_type", deterministic=True)
-    return monthly_measures(
-        orders, [member], top_product_category=top_type, load_dttm=F.max("load_dttm"), **further
     )

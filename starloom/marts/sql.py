@@ -85,20 +85,26 @@ def customer_report_of(orders: str) -> str:
 
 CUSTOMER_REPORT = customer_report_of(joined_orders())
 
-CRAFTSMAN_REPORT = f"""
-WITH orders AS MATERIALIZED ({joined_orders()} WHERE order_created_date IS NOT NULL)
-SELECT craftsman_id, craftsman_name, craftsman_email,
-       round(turnover * 0.9, 2)::DECIMAL(25, 2) AS craftsman_money,
-       platform_money::BIGINT AS platform_money, count_order, count_customer,
-       avg_price_order::DECIMAL(15, 2) AS avg_price_order, median_time_order_completed,
-       {_most_frequent("product_type", "craftsman_id")} AS top_product_category,
-       COLUMNS('count_order_.*'), report_period
-FROM (
-    SELECT craftsman_id, craftsman_name, craftsman_email, report_period,
-           count(DISTINCT customer_id) AS count_customer, {_MEASURES}
-    FROM orders GROUP BY 1, 2, 3, 4
-) m
-"""
+
+def craftsman_report_of(orders: str) -> str:
+    """The craftsman report over some ``joined_orders``."""
+    return f"""
+    WITH orders AS MATERIALIZED ({orders} WHERE order_created_date IS NOT NULL)
+    SELECT craftsman_id, craftsman_name, craftsman_email,
+           round(turnover * 0.9, 2)::DECIMAL(25, 2) AS craftsman_money,
+           platform_money::BIGINT AS platform_money, count_order, count_customer,
+           avg_price_order::DECIMAL(15, 2) AS avg_price_order, median_time_order_completed,
+           {_most_frequent("product_type", "craftsman_id")} AS top_product_category,
+           COLUMNS('count_order_.*'), report_period
+    FROM (
+        SELECT craftsman_id, craftsman_name, craftsman_email, report_period,
+               count(DISTINCT customer_id) AS count_customer, {_MEASURES}
+        FROM orders GROUP BY 1, 2, 3, 4
+    ) m
+    """
+
+
+CRAFTSMAN_REPORT = craftsman_report_of(joined_orders())
 
 
 def _violations(name: str) -> str:
@@ -117,9 +123,10 @@ FROM ({" UNION ALL ".join(map(_violations, REPORT_COLUMNS))})
 """
 
 
-def _legacy_report(watermark: str, reported: str) -> str:
+def legacy_report(watermark: str, reported: str, facts: str = "f_order") -> str:
+    """The legacy rows of the ``reported`` part of the relations ``orders`` and ``delta``."""
     return f"""
-    WITH orders AS MATERIALIZED ({joined_orders()}),
+    WITH orders AS MATERIALIZED ({joined_orders(facts)}),
     delta AS (FROM orders WHERE member_stamp > {watermark}),
     pairs AS (
         SELECT *, round(turnover * 0.9, 2) AS customer_money, craftsman_id AS popular_craftsman_id
@@ -137,13 +144,13 @@ def _legacy_report(watermark: str, reported: str) -> str:
     """
 
 
-LEGACY_REPORT = _legacy_report("TIMESTAMP '1900-01-01'", "FROM delta")
+LEGACY_REPORT = legacy_report("TIMESTAMP '1900-01-01'", "FROM delta")
 
-LEGACY_NEW_CUSTOMER_ROWS = _legacy_report(
+LEGACY_NEW_CUSTOMER_ROWS = legacy_report(
     WATERMARK, f"FROM delta WHERE customer_id NOT IN {_KNOWN_CUSTOMERS}"
 )
 
-LEGACY_KNOWN_CUSTOMER_ROWS = _legacy_report(
+LEGACY_KNOWN_CUSTOMER_ROWS = legacy_report(
     WATERMARK,
     f"FROM orders SEMI JOIN delta USING (customer_id) WHERE customer_id IN {_KNOWN_CUSTOMERS}",
 )

@@ -69,6 +69,14 @@ EXT_CUSTOMERS = Table("ext_customers", CUSTOMER)
 # The one layout that every source is brought to.
 ORDER_RECORDS = Table("order_records", (*ORDER, *CRAFTSMAN, *PRODUCT, *CUSTOMER))
 
+# Messages from all sources, each an order record as it stood at one moment. The rows that arrived
+# together are a delivery.
+UPDATED_AT = column("updated_at", TIMESTAMP, "When the source wrote this version, in UTC")
+ORDER_FEED = Table(
+    "order_feed",
+    (*ORDER_RECORDS.fields, column("source", TEXT), UPDATED_AT, column("delivered_at", TIMESTAMP)),
+)
+
 _LOAD_MARKS = (
     column("load_dttm", TIMESTAMP, "When the row was last written, in UTC", required=True),
     column("load_id", BIGINT, "The load that last wrote the row; null for adopted rows"),

@@ -25,6 +25,18 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str) -> DataFrame:
+    """An inner join for keys that are known to be hot, such as common words. It reads rows twice.
+
+    Each key's rows are dealt to as many lanes as there are shuffle partitions, by a hash of column
+    ``by``. The lookup rows are copied to just the lanes in use: all for a hot key, one for a rare.
+    """
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(by), F.lit(lanes)))
+    copies = dealt.select(*on, "_lane").distinct().join(lookup, list(on))
+    return join_summary(dealt, copies, [*on, "_lane"]).drop("_lane")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """NOT NULL and key checks, which Parquet does not enforce."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,39 +15,63 @@ class ConstraintError(ValueError):
     """Rows break a constraint of their table."""
 
 
-def enforce_constraints(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
-    """Check required columns and primary keys of several tables in one Spark action.
+class TableWrite(NamedTuple):
+    """Rows ``written`` in place of ``replaced`` ones, beside valid ones that were ``kept``.
 
-    Raises ``ConstraintError`` naming every broken constraint. Otherwise returns each table's
-    greatest id, 0 if it has none.
+    ``kept`` is None if the whole table was written. No earlier id exceeds ``last_id``.
     """
-    if not tables:
+
+    written: DataFrame
+    replaced: DataFrame
+    kept: DataFrame | None
+    last_id: int
+
+
+def enforce_constraints(writes: Mapping[Table, TableWrite]) -> dict[Table, int]:
+    """Check required columns and primary keys of several tables, normally in one Spark action.
+
+    An id that comes from a replaced row or exceeds all earlier ones cannot be among the kept rows,
+    so those are read only if some other id turns up. Raises ``ConstraintError`` naming every broken
+    constraint. Otherwise returns the greatest id written to each table, 0 if there is none.
+    """
+    if not writes:
         return {}
-    findings = union_all(_findings(table, rows) for table, rows in tables.items())
+    findings = union_all(_findings(table, write) for table, write in writes.items())
     found = {row.table_name: row for row in findings.collect()}
     problems = []
-    for table in tables:
+    for table, write in writes.items():
         finding = found[table.name]
         problems += [
             f"{table.name}.{name} holds nulls"
             for bit, name in enumerate(table.required)
             if finding.null_columns >> bit & 1
         ]
-        if finding.repeated_ids:
-            problems.append(f"{table.name}.{table.id_column} has {finding.repeated_ids} repeats")
+        repeats = finding.repeated_ids
+        if finding.unexplained_ids and write.kept is not None:
+            repeats += write.kept.join(write.written, table.id_column, "left_semi").count()
+        if repeats:
+            problems.append(f"{table.name}.{table.id_column} has {repeats} repeats")
     if problems:
         raise ConstraintError("; ".join(problems))
-    return {table: found[table.name].greatest_id for table in tables}
+    return {table: found[table.name].greatest_id for table in writes}
 
 
-def _findings(table: Table, rows: DataFrame) -> DataFrame:
+def _findings(table: Table, write: TableWrite) -> DataFrame:
     # One bit per required column keeps the rows that are shuffled for the id check narrow.
     bits = [F.isnull(name).cast("long") * (1 << bit) for bit, name in enumerate(table.required)]
-    row_id = F.col(table.id_column) if table.id_column else F.lit(None).cast("long")
-    return rows.agg(
+    own_id = F.col(table.id_column) if table.id_column else F.lit(None).cast("long")
+    columns = row_id, nulls, copies, freed = "row_id", "nulls", "copies", "freed"
+    ids = write.written.select(own_id, sum(bits, F.lit(0)), F.lit(1), F.lit(False)).toDF(*columns)
+    if table.id_column:
+        if write.kept is not None:
+            ids = ids.union(write.replaced.select(own_id, F.lit(0), F.lit(0), F.lit(True)))
+        ids = ids.groupBy(row_id).agg(F.bit_or(nulls), F.sum(copies), F.max(freed)).toDF(*columns)
+    surplus = F.when(F.isnotnull(row_id) & (F.col(copies) > 1), F.col(copies) - 1)
+    return ids.agg(
         F.lit(table.name).alias("table_name"),
-        F.zeroifnull(F.bit_or(sum(bits, F.lit(0)))).alias("null_columns"),
-        (F.count(row_id) - F.count_distinct(row_id)).alias("repeated_ids"),
+        F.zeroifnull(F.bit_or(nulls)).alias("null_columns"),
+        F.zeroifnull(F.sum(surplus)).alias("repeated_ids"),
+        F.count_if((F.col(row_id) <= write.last_id) & ~F.col(freed)).alias("unexplained_ids"),
         F.zeroifnull(F.max(row_id)).alias("greatest_id"),
     )
 

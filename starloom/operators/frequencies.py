@@ -4,24 +4,10 @@ Spark's ``mode`` needs one shuffle but holds a counter for each of a group's dif
 task. That is fine for a category, and too much for the sellers of a very large buyer.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def frequent_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
-    """The values of ``key`` that are on more than ``above`` rows."""
-    return rows.groupBy(key).count().where(F.col("count") > above).select(key)
-
-
 def most_counted(value: str, count: str = "count") -> Column:
-    """Aggregate over one row per value: the value with the highest count, the lowest on a tie."""
-    return F.min_by(value, F.struct(-F.col(count), value))
-
-
-def counted_mode(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``mode`` and number of ``distinct`` values, nulls aside, in constant memory."""
-    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    mode = most_counted(value).alias("mode")
-    return counts.groupBy(*keys).agg(mode, F.count("*").alias("distinct"))
+    """Aggregate over one row per value: the most counted one but null, the lowest on a tie."""
+    return F.min_by(value, F.when(F.isnotnull(value), F.struct(-F.col(count), value)))

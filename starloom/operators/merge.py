@@ -1,8 +1,8 @@
 """UPDATE and MERGE as joins: each returns what the table holds afterwards.
 
 Keys match with plain equality, so a null in a key matches nothing. The stored side may repeat a
-key any number of times. That is why these use a left and an anti join, which Spark can split on a
-hot key, and not a full outer join, which it cannot.
+key any number of times. That is why these use left joins, which Spark can split on a hot key, and
+not a full outer join, which it cannot.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import all_filled
-from starloom.operators.combine import join_null_safe, join_summary
+from starloom.operators.combine import join_null_safe
 from starloom.operators.numbering import with_new_ids
+from starloom.operators.prefilter import likely_matches
 from starloom.table import Table
 
 # Decides from the stored and the incoming values, both structs, whether a match is applied.
@@ -71,25 +72,49 @@ def update_from(
     )
 
 
+def effective_changes(
+    table: Table, stored: DataFrame, incoming: DataFrame, only_if: MatchRule | None = None
+) -> DataFrame:
+    """The ``incoming`` rows that would update a stored row, and those that are new: ``is_new``.
+
+    ``incoming`` holds each key without a null at most once. Stored rows are first thinned out to
+    the likely matches and made distinct, so neither a large table nor a hot key weighs on the join.
+    ``stored`` should have no columns beyond those that ``only_if`` needs.
+    """
+    key, values = list(table.natural_key), F.struct(*table.attributes)
+    keyed, is_new = all_filled(key), F.isnull("_stored")
+    versions = (
+        likely_matches(stored.drop(table.id_column), incoming, key)
+        .distinct()
+        .withColumn("_stored", values)
+        .drop(*table.attributes)
+    )
+    return (
+        incoming.where(keyed)
+        .join(versions, key, "left")
+        .where(is_new | only_if(F.col("_stored"), values) if only_if else F.lit(True))
+        .select(*incoming.columns, is_new.alias("is_new"))
+        .distinct()
+        .unionByName(incoming.where(~keyed).withColumn("is_new", F.lit(True)))
+    )
+
+
 def upsert(
     table: Table,
     stored: DataFrame,
-    incoming: DataFrame,
+    changes: DataFrame,
     last_id: int,
     marks: Mapping[str, Column],
     only_if: MatchRule | None = None,
 ) -> DataFrame:
-    """Update the attributes of rows that match on the natural key, and insert the rest.
+    """Apply ``effective_changes``: update the attributes of matching rows, and insert the new.
 
-    ``incoming`` holds each key without a null at most once. Inserted rows get ids above
-    ``last_id``, inserted and updated rows get ``marks``, and all other rows stay as they are.
+    Inserted rows get ids above ``last_id``, inserted and updated rows get ``marks``, and all other
+    rows stay as they are. ``stored`` need only hold the parts of the table that get an update.
     """
-    key = list(table.natural_key)
-    updated = update_from(stored, incoming, key, table.attributes, marks, only_if)
-    # With the semi join first, a small batch never causes a shuffle of all stored keys.
-    matched = stored.select(*key).join(incoming, key, "left_semi").distinct()
-    unmatched = join_summary(incoming, matched, key, "left_anti")
-    inserted = with_new_ids(unmatched, table.id_column, last_id, identity=incoming.columns)
+    updates, new = changes.where(~F.col("is_new")), changes.where("is_new").drop("is_new")
+    updated = update_from(stored, updates, table.natural_key, table.attributes, marks, only_if)
+    inserted = with_new_ids(new, table.id_column, last_id, identity=new.columns)
     return updated.unionByName(inserted.withColumns(dict(marks)).select(*stored.columns))
 
 

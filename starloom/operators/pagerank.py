@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.combine import join_summary
-from starloom.storage.scratch import Scratch
+from starloom.storage.scratch import Scratch, materialize
 
 
 def bipartite_pagerank(
@@ -22,7 +22,13 @@ def bipartite_pagerank(
     loop stops once no node's residual exceeds ``tolerance`` times the score it would have without
     any inflow from its own kind; that puts every score within ``tolerance`` of its exact value.
     """
-    scratch = Scratch(edges.sparkSession)
+    with Scratch(edges.sparkSession) as passes:
+        return materialize(_iterate(edges, ranked, other, damping, tolerance, passes))
+
+
+def _iterate(
+    edges: DataFrame, ranked: str, other: str, damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
     weight, score, residual = F.col("weight"), F.col("score"), F.col("residual")
     other_totals = edges.groupBy(other).agg(F.sum(weight).alias("total"))
     edges = scratch.materialize(

@@ -1,19 +1,24 @@
 """Stopping a job on purpose, to rehearse its recovery."""
 
 from collections.abc import Callable
-from contextlib import suppress
 
 
 class _Stopped(Exception):
     """Raised inside a job, which fails as it would on any other error."""
 
 
-def run_until(step: str, job: Callable[..., object]) -> None:
-    """Run ``job`` and make it fail as soon as it reports ``step`` through its ``on_step``."""
+def run_until(step: str, job: Callable[..., object]) -> bool:
+    """Run ``job`` and make it fail as soon as it reports ``step`` through its ``on_step``.
+
+    Returns whether it was stopped. A job that never reports the step runs to its end.
+    """
 
     def fail_at(reached: str) -> None:
         if reached == step:
             raise _Stopped(step)
 
-    with suppress(_Stopped):
+    try:
         job(on_step=fail_at)
+    except _Stopped:
+        return True
+    return False

@@ -1,27 +1,47 @@
-"""The nightly run: from the raw extracts to the refreshed customer report."""
+"""The nightly run: from the raw extracts to both refreshed marts."""
 
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from starloom.marts.customer_mart import Refresh, refresh_mart
-from starloom.storage.store import TableStore
-from starloom.warehouse.load import LoadResult, load_warehouse
+from starloom.marts.craftsman_mart import CRAFTSMAN_MART_LOG, refresh_craftsman_mart
+from starloom.marts.customer_mart import CUSTOMER_MART_LOG, Refresh, refresh_mart
+from starloom.marts.load_log import read_watermark
+from starloom.sources.records import Sources
+from starloom.storage.store import Snapshot, TableStore
+from starloom.warehouse.load import LoadResult, finished_load, load_warehouse
 from starloom.warehouse.merging import LoadRules
 from starloom.warehouse.star import Star
 
 
 def run_nightly(
     spark: SparkSession,
-    sources: str,
+    sources: Sources,
     warehouse: str,
     marts: str,
     stamp: datetime,
     rules: LoadRules = LoadRules(),
 ) -> tuple[LoadResult, Refresh]:
-    """Load the warehouse, then refresh the customer mart from exactly what that load published.
+    """Load the warehouse, then refresh both marts from exactly what that load published.
 
-    After a failure at any point, run it again with the same arguments.
+    A new load is refused before it writes if its ``stamp`` is not after the marts' watermarks,
+    since no refresh would ever see its rows. After a failure at any point, run it again with the
+    same arguments. Returns the load and the refresh of the customer mart.
     """
+    store = TableStore(spark, marts)
+    if not finished_load(TableStore(spark, warehouse).snapshot(), sources, stamp, rules):
+        _refuse_covered_stamp(store.snapshot(), stamp)
     loaded = load_warehouse(spark, sources, warehouse, stamp, rules)
-    return loaded, refresh_mart(Star.of(loaded.warehouse), TableStore(spark, marts))
+    star = Star.of(loaded.warehouse)
+    refresh = refresh_mart(star, store)
+    refresh_craftsman_mart(star, store)
+    # An earlier run may have stopped between publishing a mart and repointing its name.
+    store.snapshot().update_catalog()
+    return loaded, refresh
+
+
+def _refuse_covered_stamp(marts: Snapshot, stamp: datetime) -> None:
+    for log in filter(marts.has, (CUSTOMER_MART_LOG, CRAFTSMAN_MART_LOG)):
+        watermark = read_watermark(marts, log)
+        if stamp.replace(tzinfo=None) <= watermark:
+            raise ValueError(f"The load time {stamp} is not after {watermark} in {log.name}")

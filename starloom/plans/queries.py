@@ -10,12 +10,14 @@ from starloom.functions.dates import timestamp_literal
 from starloom.functions.rows import all_filled
 from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, REPORT_COLUMNS
-from starloom.marts.load_log import NEVER_LOADED
-from starloom.model import D_CRAFTSMAN, D_CUSTOMER, WAREHOUSE_TABLES
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, ORDER_FEED, WAREHOUSE_TABLES
 from starloom.operators.combine import union_all
+from starloom.plans.catch_up import catch_up
 from starloom.plans.drills import run_until
 from starloom.plans.nightly import run_nightly
-from starloom.storage.store import Snapshot, TableStore
+from starloom.plans.rehearsal import day_after_last_write
+from starloom.storage.locations import read_tables
+from starloom.storage.store import TableStore
 from starloom.warehouse.load import DIMENSIONS_WRITTEN, load_warehouse, trial_warehouse
 from starloom.warehouse.queries import TRIAL_STAMP
 from starloom.warehouse.repair import repair_duplicates
@@ -30,7 +32,7 @@ def sources_to_report(spark: SparkSession, location: str) -> DataFrame:
     warehouse, marts = trial_warehouse(spark, location), TableStore.temporary(spark)
     stored = warehouse.snapshot()
     build_mart(Star.of(stored), marts)
-    stamp = _day_after_last_write(stored)
+    stamp = day_after_last_write(stored)
     (load, _), refresh = run_nightly(spark, location, warehouse.root, marts.root, stamp)
 
     craftsman_id = load.stored_id(D_CRAFTSMAN, "popular_craftsman_id")
@@ -47,7 +49,7 @@ def mart_refresh_after_repair(spark: SparkSession, location: str) -> DataFrame:
     warehouse, marts = trial_warehouse(spark, location), TableStore.temporary(spark)
     stored = warehouse.snapshot()
     build_mart(Star.of(stored), marts)
-    repaired = repair_duplicates(warehouse, _day_after_last_write(stored))
+    repaired = repair_duplicates(warehouse, day_after_last_write(stored))
     return refresh_mart(Star.of(repaired), marts).after.read(CUSTOMER_MART).select(*REPORT_COLUMNS)
 
 
@@ -71,7 +73,8 @@ def warehouse_load_restart(
     store = trial_warehouse(spark, location)
     before = store.snapshot()
     job = partial(load_warehouse, spark, location, store.root, stamp)
-    run_until(DIMENSIONS_WRITTEN, job)
+    if not run_until(DIMENSIONS_WRITTEN, job):
+        raise RuntimeError("The load ran to its end, so no restart was rehearsed")
     after = job().warehouse
     return union_all(
         after.read(table).agg(
@@ -86,6 +89,7 @@ def warehouse_load_restart(
     )
 
 
-def _day_after_last_write(warehouse: Snapshot) -> datetime:
-    stamps = union_all(warehouse.read(table).select("load_dttm") for table in WAREHOUSE_TABLES)
-    return (stamps.agg(F.max("load_dttm")).first()[0] or NEVER_LOADED) + timedelta(days=1)
+def delivery_catch_up(spark: SparkSession, location: str) -> DataFrame:
+    """How each delivery of the feed, loaded in turn, restates the months of the customer mart."""
+    (feed,) = read_tables(spark, location, ORDER_FEED)
+    return catch_up(feed, trial_warehouse(spark, location), TableStore.temporary(spark))

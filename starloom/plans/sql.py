@@ -1,9 +1,15 @@
 """What the rehearsed runs return, stated independently in DuckDB SQL for the tests."""
 
 from starloom.marts.customer_report import REPORT_COLUMNS
-from starloom.marts.sql import customer_report_of, joined_orders
+from starloom.marts.sql import (
+    CRAFTSMAN_REPORT,
+    CUSTOMER_REPORT,
+    craftsman_report_of,
+    customer_report_of,
+    joined_orders,
+)
 from starloom.model import WAREHOUSE_TABLES
-from starloom.sources.sql import DISTINCT_RECORDS
+from starloom.sources.sql import DISTINCT_RECORDS, RECORD_COLUMNS
 from starloom.warehouse.sql import REPAIRED_FACTS, STAMP, actions_per_table, loaded_tables
 
 _AFTER_ONE_LOAD = f"WITH records AS ({DISTINCT_RECORDS}), {loaded_tables('', 'run1_')}"
@@ -42,3 +48,65 @@ TABLE_COUNTS_AFTER_LOAD = _AFTER_ONE_LOAD + " UNION ALL ".join(
     """
     for table in WAREHOUSE_TABLES
 )
+
+
+def _mart_rows(member: str, before: str, after: str) -> str:
+    return f"""
+    SELECT '{member}' AS mart,
+           (SELECT {member}_id FROM d_{member} WHERE {member}_id = a.{member}_id) stored_member_id,
+           a.{member}_name AS member_name, a.{member}_email AS member_email, report_period,
+           a.{member}_money::DECIMAL(25, 2) AS member_money, a.platform_money, a.count_order,
+           a.count_order_done, a.median_time_order_completed, a.top_product_category,
+           b.count_order AS orders_before, b.{member}_money::DECIMAL(25, 2) AS money_before
+    FROM ({after}) a LEFT JOIN ({before}) b USING ({member}_id, report_period)
+    """
+
+
+_LOADED_ORDERS = joined_orders("run1_f_order", "run1_")
+
+MARTS_AROUND_LOAD = f"""
+{_AFTER_ONE_LOAD}
+{_mart_rows("customer", CUSTOMER_REPORT, customer_report_of(_LOADED_ORDERS))}
+UNION ALL
+{_mart_rows("craftsman", CRAFTSMAN_REPORT, craftsman_report_of(_LOADED_ORDERS))}
+"""
+
+
+def _delivery(number: int) -> str:
+    before, after = f"after{number - 1}_" if number > 1 else "", f"after{number}_"
+    return f"""
+    records{number} AS (
+        SELECT DISTINCT {RECORD_COLUMNS} FROM order_feed JOIN deliveries USING (delivered_at)
+        WHERE number = {number}
+    ),
+    {loaded_tables(before, after, records=f"records{number}")},
+    mart{number} AS MATERIALIZED ({customer_report_of(joined_orders(f"{after}f_order", after))})
+    """
+
+
+def _restated(number: int) -> str:
+    differs = " OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in REPORT_COLUMNS)
+    return f"""
+    SELECT delivered_at, report_period, count(a.count_order) AS mart_rows,
+           coalesce(sum(a.count_order), 0)::BIGINT AS count_order,
+           coalesce(sum(a.count_order_done), 0)::BIGINT AS count_order_done,
+           coalesce(sum(a.customer_money), 0)::DECIMAL(25, 2) AS customer_money,
+           count(*) FILTER (b.count_order IS NULL) AS rows_inserted,
+           count(*) FILTER (a.count_order IS NULL) AS rows_deleted,
+           count(a.count_order + b.count_order) FILTER ({differs}) AS rows_changed
+    FROM mart{number} a FULL JOIN mart{number - 1} b USING (customer_id, report_period)
+    JOIN deliveries ON number = {number}
+    GROUP BY delivered_at, report_period
+    """
+
+
+# SQL has no loop, so this spells out the loads of a feed with up to six deliveries.
+RESTATED_MONTHS = f"""
+WITH deliveries AS (
+    SELECT delivered_at, row_number() OVER (ORDER BY delivered_at) AS number
+    FROM order_feed GROUP BY delivered_at
+),
+mart0 AS MATERIALIZED ({CUSTOMER_REPORT}),
+{", ".join(map(_delivery, range(1, 7)))}
+{" UNION ALL ".join(map(_restated, range(1, 7)))}
+"""

@@ -5,8 +5,9 @@ order with a null or unknown id is dropped, and an id listed in several versions
 each version.
 """
 
+import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom import model
 from starloom.model import D_CUSTOMER, ORDER_RECORDS
 from starloom.operators.combine import union_all
-from starloom.storage.locations import ExternalTables, open_tables
+from starloom.storage.locations import read_tables
 from starloom.storage.store import Draft
 from starloom.table import Table
 
@@ -73,17 +74,41 @@ CUSTOMER_TABLES = tuple(source.customers for source in SOURCES)
 SOURCE_TABLES = (*ORDER_TABLES, *LOOKUP_TABLES)
 
 
+@dataclass(frozen=True)
+class SourceLocation:
+    """Where one source keeps its tables, and its own ``names`` for any of them, by ours."""
+
+    location: str
+    names: Mapping[str, str] = field(default_factory=dict)
+
+
+# One location for all tables, or one for each source by its name. A location holds external
+# tables, or is a store into which text deliveries were landed.
+Sources = str | Mapping[str, SourceLocation]
+
+
+def describe_sources(sources: Sources) -> str:
+    """A text that is equal for equal ``sources``, by which a load records its input."""
+    if isinstance(sources, str):
+        return sources
+    return json.dumps({name: asdict(place) for name, place in sources.items()}, sort_keys=True)
+
+
 def read_extracts(
-    spark: SparkSession, location: str, tables: Collection[Table] = SOURCE_TABLES
+    spark: SparkSession, sources: Sources, tables: Collection[Table] = SOURCE_TABLES
 ) -> Extracts:
-    """Read source tables by their declared schemas, failing on a missing or mistyped column.
-
-    ``location`` holds external tables, or is a store into which text deliveries were landed.
-    """
-    opened = open_tables(spark, location)
-    if isinstance(opened, ExternalTables):
-        opened.check(tables)
-    return {table: opened.read(table) for table in tables}
+    """Read source tables by their declared schemas, failing on a missing or mistyped column."""
+    by_location: dict[str, dict[Table, Table]] = {}
+    for source in SOURCES:
+        for table in (table for table in source.tables if table in tables):
+            place = SourceLocation(sources) if isinstance(sources, str) else sources[source.name]
+            as_named = replace(table, name=place.names.get(table.name, table.name))
+            by_location.setdefault(place.location, {})[table] = as_named
+    return {
+        table: rows
+        for location, named in by_location.items()
+        for table, rows in zip(named, read_tables(spark, location, *named.values()))
+    }
 
 
 def source_records(source: Source, extracts: Extracts) -> DataFrame:

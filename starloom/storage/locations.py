@@ -1,7 +1,7 @@
 """Reading declared tables from a location: a store, a folder of Parquet files or a catalog."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from functools import partial
 from itertools import chain
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import prepare, run_together
+from starloom.storage.columns import SchemaError, misfits, misfits_in_files
 from starloom.storage.files import SharedPath
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table
@@ -16,43 +17,36 @@ from starloom.table import Table
 CATALOG_PREFIX = "catalog:"
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
-
-
 class ExternalTables(ABC):
     """Tables that another system wrote, so their columns cannot be taken on trust."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = prepare(spark)
         self.location = location.rstrip("/")
+        self._checked: set[Table] = set()
 
     @abstractmethod
     def has(self, table: Table) -> bool:
         """Whether the table exists."""
 
-    @abstractmethod
+    def check(self, tables: Iterable[Table]) -> None:
+        """Raise ``SchemaError`` if any part of a table lacks or mistypes a declared column."""
+        unchecked = [table for table in tables if table not in self._checked]
+        found = run_together(self.spark, (partial(self._misfits, table) for table in unchecked))
+        if any(found):
+            raise SchemaError(f"In {self.location}: {'; '.join(chain(*found))}")
+        self._checked.update(unchecked)
+
     def read(self, table: Table) -> DataFrame:
-        """The table's rows, by its declared schema."""
+        """The table's rows by its declared schema, once its columns have passed ``check``."""
+        self.check([table])
+        return self._rows(table)
 
     @abstractmethod
-    def column_types(self, table: Table) -> dict[str, str]:
-        """The columns that the table really has."""
-
-    def check(self, tables: Iterable[Table], ignoring: Collection[str] = ()) -> None:
-        """Fail on a mistyped column, or on a missing one that ``read`` would fill with nulls."""
-        found = run_together(self.spark, (partial(self._misfits, t, ignoring) for t in tables))
-        if any(found):
-            raise SchemaError(f"In {self.location}: {'; '.join(chain(*found))}")
+    def _rows(self, table: Table) -> DataFrame: ...
 
-    def _misfits(self, table: Table, ignoring: Collection[str]) -> list[str]:
-        stored = self.column_types(table)
-        declared = {field.name: field.dataType.simpleString() for field in table.fields}
-        return [
-            f"{table.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"
-            for name, kind in declared.items()
-            if stored.get(name) != kind and name not in ignoring
-        ]
+    @abstractmethod
+    def _misfits(self, table: Table) -> list[str]: ...
 
 
 class ParquetFolder(ExternalTables):
@@ -64,11 +58,11 @@ class ParquetFolder(ExternalTables):
     def has(self, table: Table) -> bool:
         return SharedPath(self.spark, self.path(table)).exists()
 
-    def read(self, table: Table) -> DataFrame:
+    def _rows(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
-    def column_types(self, table: Table) -> dict[str, str]:
-        return dict(self.spark.read.parquet(self.path(table)).dtypes)
+    def _misfits(self, table: Table) -> list[str]:
+        return misfits_in_files(self.spark, table, self.path(table))
 
 
 class CatalogSchema(ExternalTables):
@@ -77,13 +71,13 @@ class CatalogSchema(ExternalTables):
     def has(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
 
-    def read(self, table: Table) -> DataFrame:
+    def _rows(self, table: Table) -> DataFrame:
         rows = self.spark.table(self._name(table))
         missing = set(table.columns).difference(rows.columns)
         return table.conform(rows.withColumns(dict.fromkeys(missing, F.lit(None))))
 
-    def column_types(self, table: Table) -> dict[str, str]:
-        return dict(self.spark.table(self._name(table)).dtypes)
+    def _misfits(self, table: Table) -> list[str]:
+        return misfits(table, dict(self.spark.table(self._name(table)).dtypes))
 
     def _name(self, table: Table) -> str:
         return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table.name}"
@@ -107,7 +101,13 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return open_external(spark, location)
 
 
-def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Several tables. Those of a store are all as of the same moment."""
-    opened = open_tables(spark, location)
+def read_all(opened: Tables, *tables: Table) -> list[DataFrame]:
+    """Several tables. External ones have their columns checked side by side."""
+    if isinstance(opened, ExternalTables):
+        opened.check(tables)
     return [opened.read(table) for table in tables]
+
+
+def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
+    """Several tables by their location. Those of a store are all as of the same moment."""
+    return read_all(open_tables(spark, location), *tables)

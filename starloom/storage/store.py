@@ -11,7 +11,7 @@ folders of every table. Readers see all of a job's writes or none. Nothing is de
 import json
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.constraints import enforce_constraints
+from starloom.operators.constraints import TableWrite, enforce_constraints
 from starloom.session import prepare
+from starloom.storage.catalog import replace_view
 from starloom.storage.files import SharedPath
 from starloom.storage.scratch import Scratch
 from starloom.table import Table
@@ -33,6 +34,7 @@ logger = logging.getLogger(__name__)
 # The only partition of a table that is stored in one piece.
 WHOLE = "*"
 
+_CATALOG_NAMES = "catalog_names"
 _WRITE_FOLDER = re.compile(r"(?P<version>\d+)-[0-9a-f]{32}")
 
 
@@ -91,6 +93,16 @@ class TableStore:
         latest = self.snapshot()
         return Draft(self, latest.version, latest.contents)
 
+    def name_in_catalog(self, views: Mapping[str, Table]) -> None:
+        """Show tables as lasting views in Spark's catalog, now and after every later publish."""
+        draft = self.draft()
+        draft.create(*views.values())
+        names = {view: table.name for view, table in views.items()}
+        draft.notes.setdefault(_CATALOG_NAMES, {}).update(names)
+        # A name that the catalog refuses must fail here, before it is recorded.
+        draft.update_catalog()
+        draft.publish()
+
     def obsolete_folders(self, keep_versions: int) -> list[str]:
         """The data folders that neither the last ``keep_versions`` nor a running job can need."""
         latest = self.snapshot().version
@@ -140,6 +152,13 @@ class Snapshot:
         for name in self.contents.tables:
             self.read(self.table(name)).createOrReplaceTempView(name)
 
+    def update_catalog(self) -> None:
+        """Point the catalog names that tables were given at this version's folders."""
+        for view, name in self.notes.get(_CATALOG_NAMES, {}).items():
+            if name in self.contents.tables:
+                table = self.table(name)
+                replace_view(self.spark, view, table, self.folders(table))
+
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has ever held, so that a removed row's is not reused."""
         return self._stored(table.name).last_id
@@ -155,19 +174,25 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some of its partitions."""
-        folders = self.folders(table, partitions)
-        if not folders:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        return self._scan(table, self.folders(table, partitions))
+
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether the table has rows, and each lies in its partition's folders."""
+        stored = self._stored(table.name).partitions
+        return bool(stored) and WHOLE not in stored
 
     def partitions_for(self, table: Table, rows: DataFrame) -> list[str] | None:
         """The partitions to read and rewrite in order to change ``rows``; None for all of them."""
-        stored = self._stored(table.name).partitions
-        if not stored or WHOLE in stored:
+        if not self.is_partitioned(table):
             return None
         values = rows.select(F.expr(table.partitioning.expression)).distinct()
         return [str(value) for (value,) in values.collect()]
 
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
     def _stored(self, name: str) -> StoredTable:
         if name not in self.contents.tables:
             raise LookupError(f"There is no table {name} in {self.store.root}")
@@ -179,7 +204,8 @@ class Draft(Snapshot):
 
     def __init__(self, store: TableStore, version: int, contents: Contents):
         super().__init__(store, version, contents)
-        self._unchecked: dict[Table, set[str]] = {}
+        self._checked = self.copy()
+        self._unchecked: dict[str, Table] = {}
 
     def copy(self) -> Snapshot:
         """The draft as it is now, unaffected by its later writes."""
@@ -194,12 +220,13 @@ class Draft(Snapshot):
         """Forget tables if they exist. Earlier versions keep their files."""
         for table in tables:
             self.contents.tables.pop(table.name, None)
-            self._unchecked.pop(table, None)
+            self._unchecked.pop(table.name, None)
 
     def adopt(self, table: Table, location: str) -> None:
         """Use Parquet files written elsewhere as the table, without copying or changing them."""
         files = {WHOLE: [str(SharedPath(self.spark, location))]}
         self.contents.tables[table.name] = StoredTable(table.schema.jsonValue(), files)
+        self._unchecked[table.name] = table
 
     def reserve_ids(self, table: Table, last_id: int) -> None:
         """Keep all ids up to ``last_id`` from being given to new rows."""
@@ -210,21 +237,23 @@ class Draft(Snapshot):
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> None:
         """Replace the table with ``rows``, or replace only the named partitions."""
-        written = self._write_folders(table, rows)
-        stored = self._stored(table.name)
-        if partitions is None:
-            kept = {}
-        elif strays := set(written).difference(partitions):
+        written = self.append(table, rows, replacing=partitions)
+        if partitions is not None and (strays := set(written).difference(partitions)):
             raise ValueError(f"Rows of {table.name} lie outside the replaced partitions: {strays}")
-        else:
-            kept = {name: old for name, old in stored.partitions.items() if name not in partitions}
-        stored.partitions = kept | {name: [folder] for name, folder in written.items()}
 
-    def append(self, table: Table, rows: DataFrame) -> list[str]:
-        """Add ``rows`` without rewriting those already stored. Returns the partitions that grew."""
+    def append(
+        self, table: Table, rows: DataFrame, replacing: Collection[str] | None = ()
+    ) -> list[str]:
+        """Add ``rows`` without rewriting those stored, and return the partitions that got some.
+
+        The partitions in ``replacing``, or with None all of them, lose their earlier rows.
+        """
         written = self._write_folders(table, rows)
+        stored = self._stored(table.name).partitions
+        for name in list(stored) if replacing is None else replacing:
+            stored.pop(name, None)
         for name, folder in written.items():
-            self._stored(table.name).partitions.setdefault(name, []).append(folder)
+            stored.setdefault(name, []).append(folder)
         return list(written)
 
     def compact(self, table: Table, max_folders: int) -> list[str]:
@@ -248,6 +277,7 @@ class Draft(Snapshot):
         found = file.exists()
         if found:
             self.contents = Contents.read(file)
+            self._checked = self.copy()
         return found
 
     def publish(self) -> Snapshot:
@@ -259,7 +289,9 @@ class Draft(Snapshot):
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another job published {error} first") from error
         logger.info("Published version %d of %s", version, self.store.root)
-        return Snapshot(self.store, version, deepcopy(self.contents))
+        published = Snapshot(self.store, version, deepcopy(self.contents))
+        published.update_catalog()
+        return published
 
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.version + 1}-{uuid4().hex}"
@@ -281,18 +313,26 @@ class Draft(Snapshot):
                 for name in SharedPath(self.spark, path).names()
                 if name.startswith(f"{by}=")
             }
-        self._unchecked.setdefault(table, set()).update(written)
+        self._unchecked[table.name] = table
         return written
 
     def _check(self) -> None:
-        touched = {
-            table: self.read(table, partitions)
-            for table, partitions in self._unchecked.items()
-            if table.required
-        }
-        for table, greatest_id in enforce_constraints(touched).items():
+        tables = [table for table in self._unchecked.values() if table.required]
+        writes = {table: self._since_last_check(table) for table in tables}
+        for table, greatest_id in enforce_constraints(writes).items():
             self.reserve_ids(table, greatest_id)
         self._unchecked.clear()
+        self._checked = self.copy()
+
+    def _since_last_check(self, table: Table) -> TableWrite:
+        now = set(self.folders(table))
+        before = set(self._checked.folders(table) if self._checked.has(table) else ())
+        return TableWrite(
+            written=self._scan(table, now - before),
+            replaced=self._scan(table, before - now if now & before else ()),
+            kept=self._scan(table, now & before) if now & before else None,
+            last_id=self.last_id(table),
+        )
 
     def _saved_file(self, label: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.store.root}/_drafts/{self.version:010}-{label}.json")

@@ -4,6 +4,7 @@ No stream here sets an event-time watermark. Orders arrive up to ten months late
 years later, and a watermark would drop them.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.rows import digest
 from starloom.session import prepare
+from starloom.storage.columns import (
+    SchemaError,
+    marked_schema,
+    misfits_in_files,
+    refusing_markers,
+    schema_errors,
+)
+from starloom.storage.files import SharedPath
 from starloom.storage.store import Draft, TableStore
 from starloom.table import Table
 
@@ -18,12 +27,24 @@ from starloom.table import Table
 BATCH_BYTES = 16 * 1024**3
 
 
+class CheckpointError(RuntimeError):
+    """A stream's checkpoint is not the one that the store's batches were numbered by."""
+
+
 def read_feed(
     spark: SparkSession, feeds: str, table: Table, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that arrive in ``feeds/NAME``, read by the table's declared schema."""
-    reader = prepare(spark).readStream.schema(table.schema)
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{feeds}/{table.name}")
+    """The Parquet files that arrive in ``feeds/NAME``, read by the table's declared schema.
+
+    A missing or mistyped column raises ``SchemaError``: here for the files that have arrived, and
+    in ``run_stream`` for a later one, whose batch is then not published.
+    """
+    folder = f"{feeds}/{table.name}"
+    if any(not name.startswith(("_", ".")) for name in SharedPath(spark, folder).names()):
+        if found := misfits_in_files(spark, table, folder):
+            raise SchemaError(f"In {feeds}: {'; '.join(found)}")
+    reader = prepare(spark).readStream.schema(marked_schema(table))
+    return refusing_markers(table, reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 def relay(rows: DataFrame, feeds: str, table: Table) -> DataStreamWriter:
@@ -61,12 +82,17 @@ def publish_batches(
     """A writer that lets ``apply`` change the store for each batch, and publishes the result.
 
     The batch number is published with the tables. When Spark repeats a batch after a failure, the
-    store therefore knows whether it already holds it.
+    store therefore knows whether it already holds it. Numbers start again with a new checkpoint, so
+    the checkpoint's id is published too, and a stream that has lost its own fails.
     """
-    progress = f"last_batch:{name}"
+    progress, owner = f"last_batch:{name}", f"checkpoint:{name}"
+    checkpoint = f"{store.root}/_streams/{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
+        query_id = json.loads(SharedPath(store.spark, f"{checkpoint}/metadata").read_text())["id"]
+        if draft.notes.setdefault(owner, query_id) != query_id:
+            raise CheckpointError(f"{checkpoint} was lost. Restore it, or stream into a new store")
         if batch_id <= draft.notes.get(progress, -1):
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -77,7 +103,7 @@ def publish_batches(
 
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
 
@@ -90,4 +116,5 @@ def append_batches(rows: DataFrame, store: TableStore, table: Table) -> DataStre
 def run_stream(stream: DataStreamWriter, every: str | None = None) -> None:
     """Process what arrived since the last run and stop, or go on at intervals like ``1 minute``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    stream.trigger(**trigger).start().awaitTermination()
+    with schema_errors():
+        stream.trigger(**trigger).start().awaitTermination()

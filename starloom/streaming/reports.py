@@ -8,12 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import period_label
 from starloom.functions.money import platform_fee, total_money
-from starloom.marts.customer_mart import REJECTED_ROWS, replace_rows, stage_report
+from starloom.marts.customer_mart import (
+    CUSTOMER_MART_LOG,
+    REJECTED_ROWS,
+    replace_rows,
+    stage_report,
+)
 from starloom.marts.customer_report import CUSTOMER_MART
+from starloom.marts.measures import cut_to
 from starloom.model import BIGINT, DATE, F_ORDER, MONEY_SHARE, MONEY_TOTAL, TEXT
 from starloom.operators.merge import without_keys
 from starloom.storage.scratch import Scratch
-from starloom.storage.store import Draft, TableStore
+from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.streaming.feeds import publish_batches
 from starloom.table import Table, column
 from starloom.warehouse.star import Star
@@ -43,18 +49,27 @@ def customer_report_stream(star: Star, store: TableStore) -> DataStreamWriter:
     The facts of ``star`` are a stream and its dimensions are fixed. Exact medians and modes need
     all of a month's orders, so the facts are kept in a table by month and not in stream state. Each
     batch recomputes the customer-months that it touches, however old they are.
+
+    The stream knows no other facts, so it refuses a mart that was built from a warehouse.
     """
+    _refuse_built_mart(store.snapshot())
     return publish_batches(star.facts, store, CUSTOMER_MART.name, partial(_update_mart, star=star))
 
 
+def _refuse_built_mart(marts: Snapshot) -> None:
+    if marts.has(CUSTOMER_MART_LOG):
+        raise ValueError(f"The mart in {marts.store.root} was not built by this stream")
+
+
 def _update_mart(draft: Draft, batch: DataFrame, star: Star) -> None:
+    _refuse_built_mart(draft)
     draft.create(RECEIVED_FACTS, CUSTOMER_MART, REJECTED_ROWS)
     period = period_label("order_created_date").alias("report_period")
     months = draft.append(RECEIVED_FACTS, batch)
     received = star.with_facts(draft.read(RECEIVED_FACTS, months))
     with Scratch(draft.spark) as scratch:
         touched = scratch.materialize(batch.select("customer_id", period).distinct())
-        report = stage_report(received, scratch, only=touched)
+        report = stage_report(cut_to(received, touched, scratch), scratch)
         replace_rows(draft, report, months, keep=partial(without_keys, keys=touched))
 
 

@@ -18,9 +18,9 @@ from starloom.streaming.feeds import first_arrivals, publish_batches
 from starloom.table import Table
 from starloom.warehouse.merging import (
     Load,
-    LoadRules,
     merge_facts,
     merge_rows,
+    next_stamp,
     resolve_keys,
     winning_versions,
 )
@@ -33,9 +33,10 @@ def warehouse_stream(
 ) -> DataStreamWriter:
     """Upsert each batch of order ``records`` into the dimensions and then the facts.
 
-    Without a ``stamp`` each batch is a load of its own at the current time, so marts can be
-    refreshed while the stream runs. With one, all batches are parts of a single load and add up to
-    the same warehouse however they were cut; refresh the marts only once that load is complete.
+    All batches are parts of one load, in which the greatest values win. They add up to the same
+    warehouse however they are cut and in whatever order they come. Each is stamped with the current
+    time, so marts can be refreshed while the stream runs. With a fixed ``stamp``, refresh them only
+    once the stream has ended.
 
     A dated record that comes again just matches its own fact. An undated one would be inserted
     twice, so the stream remembers those, and only those.
@@ -47,9 +48,7 @@ def warehouse_stream(
 
 def _load_batch(draft: Draft, batch: DataFrame, stamp: datetime | None) -> None:
     draft.create(*WAREHOUSE_TABLES)
-    load, stamp = Load.latest(draft), stamp or utc_now()
-    if not load or (load.stamp, load.origin) != (stamp, _STREAM):
-        load = Load.begin(draft, stamp, _STREAM, LoadRules())
+    load = Load.carry_on(draft, stamp or next_stamp(draft, utc_now()), _STREAM)
     with Scratch(draft.spark) as scratch:
         records = scratch.materialize(batch)
         run_together(

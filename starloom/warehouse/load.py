@@ -4,7 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starloom.model import (
     BIGINT,
-    DIMENSIONS,
     F_ORDER,
     ORDER_KEY,
     ORDER_RECORDS,
@@ -22,13 +21,20 @@ from starloom.model import (
 )
 from starloom.operators.combine import union_all
 from starloom.operators.merge import changed_values
-from starloom.session import run_together
-from starloom.sources.records import read_extracts, stage_records
+from starloom.operators.prefilter import likely_matches
+from starloom.sources.records import Sources, describe_sources, read_extracts, stage_records
 from starloom.sources.screening import screen_staged_records
 from starloom.storage.locations import ParquetFolder, open_external
 from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.table import Table, column
-from starloom.warehouse.merging import Load, LoadRules, merge_dimension, merge_facts, resolve_keys
+from starloom.warehouse.merging import (
+    ADOPTED_UNTIL,
+    Load,
+    LoadRules,
+    merge_dimensions,
+    merge_facts,
+    resolve_keys,
+)
 from starloom.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
@@ -98,25 +104,24 @@ def adopt_warehouse(
 
     Parquet files are used where they lie, and catalog tables are copied. New ids will also exceed
     those that facts point to, so a fact whose member was deleted never ends up with someone else.
+    A null in a required column or a repeated id raises ``ConstraintError``.
     """
     draft, existing = store.draft(), open_external(store.spark, location)
     if draft.version:
         raise ValueError(f"{store.root} already holds tables")
-    existing.check(tables, ignoring=["load_dttm", "load_id"])
-    id_columns = [table.id_column for table in tables]
-    ids_in_use = union_all(
-        existing.read(table)
-        .agg(*(F.max(name).alias(name) for name in id_columns if name in table.columns))
-        .unpivot([], None, "id_column", "greatest")
-        for table in tables
-    ).collect()
+    existing.check(tables)
+    measured = ["load_dttm", *(table.id_column for table in tables)]
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = reduce(stack, map(existing.read, tables))
+    greatest = rows.agg(*(F.max(name).alias(name) for name in measured)).first()
     for table in tables:
         if isinstance(existing, ParquetFolder):
             draft.adopt(table, existing.path(table))
         else:
             draft.write(table, existing.read(table))
-        used = [greatest or 0 for name, greatest in ids_in_use if name == table.id_column]
-        draft.reserve_ids(table, max(used))
+        draft.reserve_ids(table, greatest[table.id_column] or 0)
+    if greatest.load_dttm:
+        draft.notes[ADOPTED_UNTIL] = greatest.load_dttm.isoformat()
     return draft.publish()
 
 
@@ -135,9 +140,19 @@ def trial_warehouse(
     return adopt_warehouse(TableStore.temporary(spark), location, tables).store
 
 
+def finished_load(
+    warehouse: Snapshot, sources: Sources, stamp: datetime, rules: LoadRules
+) -> LoadResult | None:
+    """The warehouse's last load, if it was made with these arguments."""
+    last = Load.latest(warehouse)
+    if last and (last.stamp, last.origin, last.rules) == (stamp, describe_sources(sources), rules):
+        return LoadResult(last, warehouse)
+    return None
+
+
 def load_warehouse(
     spark: SparkSession,
-    sources: str,
+    sources: Sources,
     warehouse: str,
     stamp: datetime,
     rules: LoadRules = LoadRules(),
@@ -153,15 +168,14 @@ def load_warehouse(
     """
     store = open_warehouse(spark, warehouse)
     draft = store.draft()
-    request = (stamp, sources, rules)
-    last = Load.latest(draft)
-    if last and (last.stamp, last.origin, last.rules) == request:
-        return LoadResult(last, store.snapshot(draft.version))
+    if finished := finished_load(draft.copy(), sources, stamp, rules):
+        return finished
 
+    request = (stamp, describe_sources(sources), rules)
     attempt = hashlib.sha256(repr(request).encode()).hexdigest()
     if not draft.resume(attempt):
         draft.create(*WAREHOUSE_TABLES)
-        _load_dimensions(draft, Load.begin(draft, *request))
+        _load_dimensions(draft, sources, Load.begin(draft, *request))
         draft.save(attempt)
         on_step(DIMENSIONS_WRITTEN)
 
@@ -173,26 +187,24 @@ def load_warehouse(
     return LoadResult(load, draft.publish())
 
 
-def _load_dimensions(draft: Draft, load: Load) -> None:
-    records = stage_records(draft, read_extracts(draft.spark, load.origin))
+def _load_dimensions(draft: Draft, sources: Sources, load: Load) -> None:
+    records = stage_records(draft, read_extracts(draft.spark, sources))
     if load.rules.screen:
         records = screen_staged_records(draft)
-    run_together(
-        draft.spark,
-        (partial(merge_dimension, draft, table, records, load) for table in DIMENSIONS.values()),
-    )
+    merge_dimensions(draft, records, load)
 
 
 def _log_changes(before: Snapshot, draft: Draft, load: Load) -> None:
+    def changes_in(table: Table) -> DataFrame:
+        written = draft.read(table).where(load.wrote_row())
+        earlier = likely_matches(before.read(table), written, [table.id_column])
+        changed = changed_values(earlier, written, table.id_column, table.attributes)
+        return changed.withColumns(load.marks() | {"table_name": F.lit(table.name)})
+
     changes = [
-        changed_values(
-            before.read(table),
-            draft.read(table).where(load.wrote_row()),
-            table.id_column,
-            table.attributes,
-        ).withColumns(load.marks() | {"table_name": F.lit(table.name)})
+        changes_in(table)
         for table in WAREHOUSE_TABLES
-        if before.has(table)
+        if before.has(table) and not set(before.folders(table)) <= set(draft.folders(table))
     ]
     draft.create(CHANGE_LOG)
     if changes:

@@ -1,7 +1,8 @@
 """The steps of a load, shared by the nightly job and the streaming one."""
 
-from dataclasses import asdict, dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timedelta
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,33 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
 from starloom.functions.rows import all_filled
-from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, MEMBER_IDS, WAREHOUSE_TABLES
-from starloom.operators.merge import conflicting_keys, greatest_per_key, upsert
+from starloom.model import (
+    D_CRAFTSMAN,
+    D_CUSTOMER,
+    D_PRODUCT,
+    DIMENSIONS,
+    F_ORDER,
+    MEMBER_IDS,
+    WAREHOUSE_TABLES,
+)
+from starloom.operators.merge import (
+    MatchRule,
+    conflicting_keys,
+    effective_changes,
+    greatest_per_key,
+    upsert,
+)
 from starloom.operators.numbering import with_position
+from starloom.session import run_together
 from starloom.storage.locations import Tables
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, Snapshot
 from starloom.table import Table
 
+# The note that holds the latest stamp in the tables that a warehouse was started from.
+ADOPTED_UNTIL = "adopted_until"
+_LATEST_LOAD = "load"
+
 
 class ConflictError(ValueError):
     """A strict load met a key that arrives in contradicting versions."""
@@ -45,13 +65,13 @@ class Load:
     ids_before: dict[str, int]
 
     @classmethod
-    def latest(cls, warehouse: Snapshot) -> Self | None:
-        """The last load that the warehouse has recorded."""
-        note = warehouse.notes.get("load")
-        if note is None:
+    def latest(cls, warehouse: Snapshot, note: str = _LATEST_LOAD) -> Self | None:
+        """The last load that the warehouse has recorded, in all or under one ``note``."""
+        noted = warehouse.notes.get(note)
+        if noted is None:
             return None
-        stamp, rules = datetime.fromisoformat(note["stamp"]), LoadRules(**note["rules"])
-        return cls(**note | {"stamp": stamp, "rules": rules})
+        stamp, rules = datetime.fromisoformat(noted["stamp"]), LoadRules(**noted["rules"])
+        return cls(**noted | {"stamp": stamp, "rules": rules})
 
     @classmethod
     def begin(cls, draft: Draft, stamp: datetime, origin: str, rules: LoadRules) -> Self:
@@ -66,9 +86,22 @@ class Load:
             raise ValueError(f"The load time {stamp} is not after the last one, {previous.stamp}")
         ids = {table.name: draft.last_id(table) for table in WAREHOUSE_TABLES if draft.has(table)}
         load = cls(previous.load_id + 1 if previous else 1, stamp, origin, rules, ids)
-        draft.notes["load"] = asdict(load) | {"stamp": stamp.isoformat()}
+        draft.notes[_LATEST_LOAD] = asdict(load) | {"stamp": stamp.isoformat()}
         return load
 
+    @classmethod
+    def carry_on(cls, draft: Draft, stamp: datetime, origin: str) -> Self:
+        """Record the next batch of a load that never ends, and begin that load with the first.
+
+        All batches write under the first one's number, so they know each other's rows whatever
+        else is loaded in between. Each has its own ``stamp``, which may also be the last batch's.
+        """
+        previous, first_batch = cls.latest(draft), f"first_batch:{origin}"
+        if not previous or (previous.stamp, previous.origin) != (stamp, origin):
+            cls.begin(draft, stamp, origin, LoadRules())
+        draft.notes.setdefault(first_batch, draft.notes[_LATEST_LOAD])
+        return replace(cls.latest(draft, first_batch), stamp=stamp)
+
     def marks(self) -> dict[str, Column]:
         """The columns that this load sets in every row it writes."""
         return {"load_dttm": timestamp_literal(self.stamp), "load_id": F.lit(self.load_id)}
@@ -101,6 +134,19 @@ class Load:
         return F.when(self.wrote_row(), incoming > stored).otherwise(replaces)
 
 
+def last_written(warehouse: Snapshot) -> datetime | None:
+    """A time that no stamp in the warehouse exceeds, found without reading its tables."""
+    load, adopted = Load.latest(warehouse), warehouse.notes.get(ADOPTED_UNTIL)
+    stamps = [load and load.stamp, adopted and datetime.fromisoformat(adopted)]
+    return max(filter(None, stamps), default=None)
+
+
+def next_stamp(warehouse: Snapshot, wanted: datetime) -> datetime:
+    """The ``wanted`` time, or else the first that is later than every stamp in the warehouse."""
+    last = last_written(warehouse)
+    return max(wanted, last + timedelta(microseconds=1)) if last else wanted
+
+
 def winning_versions(candidates: DataFrame, table: Table, rules: LoadRules) -> DataFrame:
     """One version per natural key. No source says which is newest, so the greatest wins."""
     key, attributes = table.natural_key, table.attributes
@@ -109,14 +155,29 @@ def winning_versions(candidates: DataFrame, table: Table, rules: LoadRules) -> D
     return greatest_per_key(candidates, key, attributes)
 
 
-def merge_rows(draft: Draft, table: Table, incoming: DataFrame, load: Load) -> None:
-    """Upsert ``incoming`` into a warehouse table, rewriting only the partitions it falls into."""
+def merge_rows(
+    draft: Draft, table: Table, incoming: DataFrame, load: Load, only_if: MatchRule | None = None
+) -> None:
+    """Upsert ``incoming`` into a warehouse table, by the load's own rule unless one is given.
+
+    Only partitions in which a stored row is updated or restamped are rewritten. In all others, new
+    rows are added as new files.
+    """
+    only_if, is_update = only_if or load.overwrites, ~F.col("is_new")
+    partitioned = draft.is_partitioned(table)
+    partition = F.expr(table.partitioning.expression) if partitioned else F.lit(None)
     with Scratch(draft.spark) as scratch:
         incoming = scratch.materialize(incoming)
-        partitions = draft.partitions_for(table, incoming)
-        stored, last_id = draft.read(table, partitions), draft.last_id(table)
-        merged = upsert(table, stored, incoming, last_id, load.marks(), load.overwrites)
-        draft.write(table, merged, partitions)
+        stored = draft.read(table, draft.partitions_for(table, incoming)).drop("load_dttm")
+        changes = scratch.materialize(effective_changes(table, stored, incoming, only_if))
+        touched = changes.groupBy(partition.cast("string")).agg(F.bool_or(is_update)).collect()
+        if not touched:
+            return
+        updated = [name for name, has_update in touched if has_update]
+        rewritten = None if updated and not partitioned else updated
+        stored, last_id = draft.read(table, rewritten), draft.last_id(table)
+        merged = upsert(table, stored, changes, last_id, load.marks(), only_if)
+        draft.append(table, merged, replacing=rewritten)
 
 
 def merge_dimension(draft: Draft, dimension: Table, records: DataFrame, load: Load) -> None:
@@ -124,6 +185,12 @@ def merge_dimension(draft: Draft, dimension: Table, records: DataFrame, load: Lo
     merge_rows(draft, dimension, winning_versions(records, dimension, load.rules), load)
 
 
+def merge_dimensions(draft: Draft, records: DataFrame, load: Load) -> None:
+    """Upsert all three dimensions, side by side."""
+    merge = partial(merge_dimension, draft, records=records, load=load)
+    run_together(draft.spark, (partial(merge, dimension) for dimension in DIMENSIONS.values()))
+
+
 def resolve_keys(records: DataFrame, warehouse: Tables, among: Column | None = None) -> DataFrame:
     """Replace each record's natural keys with every combination of member ids that has them.
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, ORDER_RECORDS
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, ORDER_FEED, ORDER_RECORDS
 from starloom.sources.records import (
     CUSTOMER_TABLES,
     customers_by_source,
@@ -17,9 +17,10 @@ from starloom.sources.records import (
     read_extracts,
     records_by_source,
 )
-from starloom.storage.locations import open_tables
+from starloom.storage.locations import open_tables, read_tables
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table
+from starloom.warehouse.history import ADDRESS_HISTORY, load_customer_history
 from starloom.warehouse.load import load_warehouse, trial_warehouse
 from starloom.warehouse.merging import (
     Load,
@@ -36,6 +37,7 @@ from starloom.warehouse.repair import (
     repair_duplicates,
 )
 from starloom.warehouse.star import Star
+from starloom.warehouse.versioned import described_orders, load_versioned
 
 # A fixed load time makes trial runs repeatable.
 TRIAL_STAMP = datetime(2025, 1, 1, 2)
@@ -129,6 +131,22 @@ def keyless_member_purge(spark: SparkSession, location: str) -> DataFrame:
     return purge_keyless_members(trial_warehouse(spark, location)).read(PURGED_MEMBERS)
 
 
+def customer_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each customer's addresses, and when each was stored, after loading the feed's deliveries."""
+    store = trial_warehouse(spark, location, [D_CUSTOMER])
+    was_stored = F.col("customer_id") <= store.snapshot().last_id(D_CUSTOMER)
+    loaded = load_customer_history(*read_tables(spark, location, ORDER_FEED), store)
+    stored_id = F.when(was_stored, F.col("customer_id")).alias("stored_id")
+    row_id, *others = ADDRESS_HISTORY.columns
+    return loaded.read(ADDRESS_HISTORY).select(row_id, stored_id, *others)
+
+
+def versioned_order_load(spark: SparkSession, location: str) -> DataFrame:
+    """Every order in its newest version, after loading the feed into an empty warehouse."""
+    (feed,) = read_tables(spark, location, ORDER_FEED)
+    return described_orders(load_versioned(feed, TableStore.temporary(spark)))
+
+
 def _merged_dimension(
     spark: SparkSession, location: str, dimension: Table, stamp: datetime
 ) -> DataFrame:

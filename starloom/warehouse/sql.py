@@ -54,10 +54,10 @@ def _resolved(records: str, prefix: str = "") -> str:
     """
 
 
-def loaded_tables(before: str, after: str, stamp: str = STAMP) -> str:
+def loaded_tables(before: str, after: str, stamp: str = STAMP, records: str = "records") -> str:
     """Table expressions for a load of ``records``, from and to tables with the given prefixes."""
-    candidates = {table: _members(table, "records") for table in DIMENSIONS.values()}
-    candidates[F_ORDER] = _resolved("records", after)
+    candidates = {table: _members(table, records) for table in DIMENSIONS.values()}
+    candidates[F_ORDER] = _resolved(records, after)
     return ",\n".join(
         f"{after}{table.name} AS MATERIALIZED ({upserted(table, before + table.name, rows, stamp)})"
         for table, rows in candidates.items()
@@ -183,3 +183,64 @@ UNREACHABLE_MEMBERS = " UNION ALL ".join(
     """
     for table in DIMENSIONS.values()
 )
+
+_OVER_TIME = "PARTITION BY stored_id, customer_name, customer_email ORDER BY valid_from NULLS FIRST"
+
+ADDRESS_SPANS = f"""
+WITH delivered AS (
+    SELECT DISTINCT ON (delivered_at, customer_name, customer_email) * FROM order_feed
+    WHERE customer_name IS NOT NULL AND customer_email IS NOT NULL
+    ORDER BY customer_address DESC NULLS LAST
+),
+states AS (
+    SELECT customer_id AS stored_id, customer_name, customer_email, customer_address,
+           NULL::TIMESTAMP AS valid_from
+    FROM d_customer
+    UNION ALL
+    SELECT c.customer_id, customer_name, customer_email, d.customer_address, delivered_at
+    FROM delivered d LEFT JOIN d_customer c USING (customer_name, customer_email)
+),
+moves AS (
+    FROM states
+    WINDOW w AS ({_OVER_TIME})
+    QUALIFY row_number() OVER w = 1
+         OR customer_address IS DISTINCT FROM lag(customer_address) OVER w
+)
+SELECT stored_id, customer_name, customer_email, (row_number() OVER spans)::INT AS version,
+       customer_address, valid_from, lead(valid_from) OVER spans AS valid_to
+FROM moves
+WINDOW spans AS ({_OVER_TIME})
+"""
+
+
+def _newest(key: str, order: str, shown: str) -> str:
+    greatest_first = ", ".join(f"{name} DESC NULLS LAST" for name in order.split(","))
+    return f"""(
+        SELECT {shown} FROM usable
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {greatest_first}) = 1
+    )"""
+
+
+def _newest_members(dimension: Table) -> str:
+    key, values = ", ".join(dimension.natural_key), ", ".join(dimension.attributes)
+    return f"JOIN {_newest(key, f'updated_at, {values}', f'{key}, {values}')} USING ({key})"
+
+
+_ORDER_FIELDS = "order_created_date, order_completion_date, order_status, updated_at"
+_NEWEST_ORDERS = _newest(
+    "source, order_id",
+    f"updated_at, {RECORD_COLUMNS}",
+    f"source, order_id, {_ORDER_FIELDS}, {MEMBER_KEY_COLUMNS}",
+)
+
+NEWEST_ORDER_VERSIONS = f"""
+WITH usable AS (
+    FROM order_feed
+    WHERE {" IS NOT NULL AND ".join(["order_id", *MEMBER_KEY_COLUMNS.split(",")])} IS NOT NULL
+)
+SELECT source, order_id AS source_order_id, {_ORDER_FIELDS},
+       craftsman_name, craftsman_address, craftsman_birthday, craftsman_email,
+       product_name, product_description, product_type, product_price,
+       customer_name, customer_address, customer_birthday, customer_email
+FROM {_NEWEST_ORDERS} {" ".join(map(_newest_members, DIMENSIONS.values()))}
+"""

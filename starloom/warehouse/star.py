@@ -4,13 +4,16 @@ No join here forces a broadcast, since every dimension grows with the business.
 dimension that it finds small enough, and otherwise splits the partitions of hot members.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import created_month
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, REVISIONS
-from starloom.storage.locations import Tables, open_tables, read_tables
+from starloom.storage.locations import Tables, open_tables, read_all, read_tables
+from starloom.storage.store import WHOLE, Snapshot
 
 # What each member's ``load_dttm`` is called next to the fact's own.
 CRAFTSMAN_STAMP = "craftsman_load_dttm"
@@ -33,18 +36,21 @@ class Star(NamedTuple):
     products: DataFrame
     customers: DataFrame
     revisions: DataFrame
+    # The store version that the facts are the whole table of, if any.
+    stored_in: Snapshot | None = None
 
     @classmethod
     def of(cls, tables: Tables) -> Self:
-        def dimension(table, stamp):
-            return tables.read(table).drop("load_id").withColumnRenamed("load_dttm", stamp)
-
+        facts, *dimensions = read_all(tables, F_ORDER, D_CRAFTSMAN, D_PRODUCT, D_CUSTOMER)
+        stamps = (CRAFTSMAN_STAMP, PRODUCT_STAMP, CUSTOMER_STAMP)
         return cls(
-            tables.read(F_ORDER),
-            dimension(D_CRAFTSMAN, CRAFTSMAN_STAMP),
-            dimension(D_PRODUCT, PRODUCT_STAMP),
-            dimension(D_CUSTOMER, CUSTOMER_STAMP),
+            facts,
+            *(
+                members.drop("load_id").withColumnRenamed("load_dttm", stamp)
+                for members, stamp in zip(dimensions, stamps)
+            ),
             tables.read(REVISIONS) if tables.has(REVISIONS) else REVISIONS.empty(tables.spark),
+            tables if isinstance(tables, Snapshot) else None,
         )
 
     @classmethod
@@ -53,7 +59,18 @@ class Star(NamedTuple):
 
     def with_facts(self, facts: DataFrame) -> Self:
         """The same dimensions around other facts."""
-        return self._replace(facts=facts)
+        return self._replace(facts=facts, stored_in=None)
+
+    def in_months(self, periods: Collection[str]) -> Self:
+        """The facts created in some months, given as ``yyyy-MM``, read from those folders alone."""
+        facts = self.stored_in.read(F_ORDER, [*periods, WHOLE]) if self.stored_in else self.facts
+        if not periods:
+            return self.with_facts(facts.limit(0))
+        # The range of dates lets Parquet skip row groups where there are no month folders.
+        months = F.array(*(F.lit(period).cast("date") for period in periods))
+        first, last = F.array_min(months), F.last_day(F.array_max(months))
+        span = F.col("order_created_date").between(first, last)
+        return self.with_facts(facts.where(span & F.array_contains(months, created_month())))
 
     def members(self, id_column: str) -> DataFrame:
         """The dimension that the facts' ``id_column`` points to."""

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("sql")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
@@ -26,19 +27,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

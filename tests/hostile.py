@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from starloom.model import DIMENSIONS, F_ORDER
+from starloom.model import DIMENSIONS, F_ORDER, ORDER_FEED
 from starloom.sources.records import LOOKUP_TABLES, ORDER_TABLES
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -50,7 +50,7 @@ STAMPS = [
 
 
 def hostile_tables(seed: int):
-    """Rows for all twelve tables, true only to the warehouse's few constraints."""
+    """Rows for all thirteen tables, true only to the warehouse's few constraints."""
     random = Random(seed)
 
     def maybe(value):
@@ -105,4 +105,19 @@ def hostile_tables(seed: int):
         for table in source_tables:
             rows = [source_row() for _ in range(size)]
             tables[table] = rows + random.sample(rows, size // 4)
+
+    # The first delivery is older than most stored stamps, and update times tie or fall after it.
+    deliveries = [datetime(2024, 3, 31, 2, 30), datetime(2024, 10, 1, 0, 0, 0, 1), STAMPS[-1]]
+    messages = [
+        source_row()
+        | {
+            "order_id": maybe(random.randrange(25) << random.choice([0, 40])),
+            "source": random.choice(["src1", "Src1", "ext"][: 2 + number % 2]),
+            "updated_at": maybe(random.choice(STAMPS[3:])),
+            "delivered_at": delivered_at,
+        }
+        for number, delivered_at in enumerate(deliveries)
+        for _ in range(90)
+    ]
+    tables[ORDER_FEED] = messages + random.sample(messages, 40)
     return tables

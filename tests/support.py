@@ -10,10 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_type
 
-from starloom.model import WAREHOUSE_TABLES
+from starloom.model import ORDER_FEED, WAREHOUSE_TABLES
 from starloom.sources.records import SOURCE_TABLES
 
-ALL_TABLES = (*SOURCE_TABLES, *WAREHOUSE_TABLES)
+ALL_TABLES = (*SOURCE_TABLES, *WAREHOUSE_TABLES, ORDER_FEED)
 
 LONG_AGO = datetime(2023, 1, 1, 2)
 
@@ -25,7 +25,7 @@ def arrow_table(table, rows):
 
 
 def write_tables(folder: Path, rows_by_table) -> str:
-    """Write all twelve tables to ``folder``, empty unless rows are given."""
+    """Write all thirteen tables to ``folder``, empty unless rows are given."""
     folder.mkdir(exist_ok=True)
     for table in ALL_TABLES:
         rows = arrow_table(table, rows_by_table.get(table, []))

@@ -27,6 +27,7 @@ at_every_size = pytest.mark.parametrize("location", ["large", "hostile", "empty"
         (queries.open_order_backlog, sql.DAILY_BACKLOG),
         (queries.overdue_open_orders, sql.OVERDUE_ORDERS),
         (queries.late_change_matrix, sql.LATE_CHANGES),
+        (queries.order_status_history, sql.STATUS_STAYS),
         (queries.craftsman_shared_customers, sql.SHARED_CUSTOMERS),
         (queries.customer_identity_clusters, sql.IDENTITY_CLUSTERS),
         (queries.customer_fuzzy_matches, sql.LIKELY_TYPOS),

@@ -23,6 +23,7 @@ from tests.support import (
         (queries.collapsed_repeat_orders, sql.REPEAT_PURCHASES),
         (queries.merge_conflicts, sql.CONTRADICTING_MEMBERS),
         (queries.source_id_crosswalk, sql.SOURCE_ID_MAP),
+        (queries.delivery_audit, sql.DELIVERY_COUNTS),
         (queries.key_audit, sql.KEY_STATISTICS),
         (queries.warehouse_integrity, sql.UNLINKED_IDS),
         (queries.order_setbacks, sql.UNDONE_ORDERS),

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from shutil import copy
 
 import pytest
 
@@ -29,7 +30,10 @@ def test_from_an_exported_warehouse_to_an_exported_report(spark, small, tmp_path
     warehouse, marts = tmp_path / "warehouse", tmp_path / "marts"
     run("adopt", exported=small, warehouse=warehouse)
     run("build-mart", warehouse=warehouse, marts=marts)
-    run("nightly --changed-only", sources=small, warehouse=warehouse, marts=marts)
+    run("name-table", store=marts, table="customer_report", view="monthly_customers")
+    copy(f"{small}/src1_orders_wide.parquet", tmp_path / "orders.parquet")
+    sources = f"--sources {small} src1={tmp_path} src1_orders_wide=orders"
+    run(f"nightly --changed-only {sources}", warehouse=warehouse, marts=marts)
     assert "rows_inserted" in capsys.readouterr().out
 
     run("audit-mart", warehouse=warehouse, marts=marts, output=tmp_path / "drift")
@@ -39,6 +43,10 @@ def test_from_an_exported_warehouse_to_an_exported_report(spark, small, tmp_path
     exported = spark.read.parquet(*capsys.readouterr().out.split())
     assert exported.count() == TableStore(spark, str(marts)).snapshot().read(CUSTOMER_MART).count()
 
+    assert spark.table("monthly_customers").count() == exported.count()
+    run("preview-refresh", warehouse=warehouse, marts=marts, output=tmp_path / "preview")
+    assert spark.read.parquet(str(tmp_path / "preview")).isEmpty()
+
     joined = "SELECT id FROM customer_report JOIN d_customer USING (customer_id)"
     run(f"sql --stores {warehouse} {marts}", statement=joined, output=tmp_path / "joined")
     assert spark.read.parquet(str(tmp_path / "joined")).count() == exported.count()

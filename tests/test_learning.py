@@ -11,6 +11,8 @@ import pytest
 
 from starloom.analytics.sql import DATED_ORDERS
 from starloom.learning import queries, recommendations
+from starloom.learning.convergence import ConvergenceError
+from starloom.learning.product_types import fit_type_model, predict_types
 from starloom.model import D_PRODUCT, F_ORDER
 from tests.support import (
     assert_matches_sql,
@@ -270,3 +272,23 @@ def test_forecasts_beat_the_long_run_mean(spark, medium):
     rows = rows_of(queries.forecast_category_demand(spark, medium))
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
     assert error < sum(abs(actual - totals[kind] / weeks) for kind, _, actual, _ in rows)
+
+
+def test_no_term_of_a_large_vocabulary_is_discarded(spark):
+    # A made-up catalogue in which each of 100,000 words gives the type away.
+    products = spark.range(200_000).selectExpr(
+        "id AS product_id",
+        "translate(string(id % 100000), '0123456789', 'abcdefghij') AS product_name",
+        "'made by hand' AS product_description",
+        "10 AS product_price",
+        "string(id % 4) AS product_type",
+    )
+    model = fit_type_model(products.where("product_id < 100000"))
+    predicted = predict_types(model, products.where("product_id >= 100000"))
+    assert predicted.where("predicted_type = product_type").count() == 100_000
+
+
+@pytest.mark.parametrize("query", [queries.customer_segments, queries.predict_repeat_purchase])
+def test_a_fit_that_runs_out_of_iterations_fails(spark, small, query):
+    with pytest.raises(ConvergenceError, match="within 2 iterations"):
+        query(spark, small, max_iterations=2)

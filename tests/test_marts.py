@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.audits.marts import mart_drift
 from starloom.functions.money import mean_price, rounded_to
-from starloom.marts import measures, queries, sql
+from starloom.marts import queries, sql
 from starloom.marts.craftsman_mart import (
     CRAFTSMAN_MART,
     CRAFTSMAN_MART_LOG,
@@ -28,8 +29,16 @@ from starloom.marts.customer_mart import (
     update_customer_details,
 )
 from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
+from starloom.marts.daily_log import DAILY_LOG
 from starloom.marts.export import REPORT_EXPORT, export_report
+from starloom.marts.legacy_mart import (
+    LEGACY_MART,
+    LEGACY_REJECTED_ROWS,
+    refresh_legacy_mart,
+    refreshed_rows,
+)
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
+from starloom.marts.preview import preview_refresh
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, MONEY
 from starloom.plans.drills import run_until
 from starloom.warehouse.load import trial_warehouse
@@ -119,13 +128,6 @@ def test_customer_report_matches_its_sql(spark, location):
     assert report.select("id").dropna().distinct().count() == report.count()
 
 
-@pytest.mark.parametrize("compute, limit", [(compute_report, 6), (compute_craftsman_report, 20)])
-def test_large_members_get_the_same_rows_as_small_ones(spark, hostile, monkeypatch, compute, limit):
-    expected = rows_of(compute(Star.at(spark, hostile)))
-    monkeypatch.setattr(measures, "LARGE_MEMBER_ORDERS", limit)
-    assert rows_of(compute(Star.at(spark, hostile))) == expected
-
-
 def test_the_time_zone_of_the_session_changes_nothing(spark, hostile, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
     assert_matches_sql(queries.delta_extract(spark, hostile), hostile, sql.CHANGED_ORDERS)
@@ -153,7 +155,8 @@ def test_the_hand_worked_legacy_report(shop):
 
 def test_a_mean_just_below_half_a_cent_is_rounded_once(spark):
     prices = spark.range(20_001).selectExpr("cast(id % 2 / 100 AS decimal(15,2)) AS product_price")
-    assert rows_of(prices.agg(rounded_to(mean_price(), MONEY))) == [(Decimal("0.00"),)]
+    mean = mean_price(F.sum("product_price"), F.count("product_price"))
+    assert rows_of(prices.agg(rounded_to(mean, MONEY))) == [(Decimal("0.00"),)]
 
 
 def test_a_build_replaces_mart_and_log_and_quarantines_bad_rows(spark, store, shop):
@@ -208,12 +211,56 @@ def test_a_refresh_keeps_ids_adds_months_and_moves_rows_in_and_out_of_quarantine
     assert store.snapshot().version == refresh.after.version
 
 
+def test_a_preview_names_the_customers_and_changes_of_the_next_refresh(store, shop):
+    assert rows_of(preview_refresh(shop(), store), "in_mart", "rows_inserted") == [
+        (False, 1),
+        (False, 2),
+        (False, 2),
+    ]
+    built = build_mart(shop(), store)
+    changed = shop(
+        {
+            D_PRODUCT: [product(1, "101", load_dttm=LATER), product(6, None, load_dttm=LATER)],
+            F_ORDER: [
+                fact(9, 2, 1, "2022-05-01", product_id=2, load_dttm=LATER),
+                fact(99, 3, 1, "2022-05-01", load_dttm=LATER),
+            ],
+        }
+    )
+    preview = preview_refresh(changed, store)
+    assert rows_of(preview) == [
+        (1, LONG_AGO, True, 1, 0, 0, 1, 1, 1),
+        (2, LONG_AGO, True, 2, 1, 1, 0, 1, -15),
+    ]
+    assert store.snapshot().version == built.version
+    assert rows_of(refresh_mart(changed, store).customers) == rows_of(preview, "customer_id")
+
+
+def test_the_legacy_mart_replaces_known_customers_and_logs_every_run(store, shop):
+    nameless = {D_CUSTOMER: [person("customer", 3, customer_name=None)]}
+    built = refresh_legacy_mart(shop(nameless), store, date(2023, 2, 1), covered=date(2023, 2, 1))
+    assert rows_of(built.read(LEGACY_REJECTED_ROWS), "reasons") == [("null:customer_name",)] * 2
+
+    changed = shop({D_CUSTOMER: [person("customer", number, load_dttm=LATER) for number in (2, 3)]})
+    refreshed = refresh_legacy_mart(changed, store, date(2023, 7, 1))
+    assert set(rows_of(refreshed_rows(built, refreshed), "customer_id", "action")) == {
+        (1, "kept"),
+        (2, "replaced"),
+        (3, "inserted"),
+    }
+    assert refreshed.read(LEGACY_MART).count() == 5 and refreshed.read(LEGACY_REJECTED_ROWS).isEmpty()
+    assert rows_of(refreshed.read(DAILY_LOG), "delta_orders", "load_dttm") == [
+        (4, LATER.date()),
+        (8, date(2023, 2, 1)),
+    ]
+
+
 def test_a_stopped_refresh_shows_nothing_and_can_be_run_again(store, shop):
     built = refresh_mart(shop(), store).after
     assert built.read(CUSTOMER_MART).count() == 5
     by_hand = fact(8, 3, 3, "2022-01-04", "2022-01-06", "done", load_dttm=LATER)
     corrected = shop({F_ORDER: [by_hand]})
-    run_until(MART_WRITTEN, partial(refresh_mart, corrected, store))
+    assert run_until(MART_WRITTEN, partial(refresh_mart, corrected, store))
     assert store.snapshot().contents == built.contents
 
     refresh = refresh_mart(corrected, store)

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from starloom.model import BIGINT, TEXT
 from starloom.operators.components import connected_components
-from starloom.operators.frequencies import counted_mode
-from starloom.operators.merge import greatest_per_key, upsert, with_keys, without_keys
+from starloom.operators.frequencies import most_counted
+from starloom.operators.merge import (
+    effective_changes,
+    greatest_per_key,
+    upsert,
+    with_keys,
+    without_keys,
+)
 from starloom.operators.numbering import (
     with_group_position,
     with_new_ids,
@@ -21,6 +27,7 @@ from starloom.operators.numbering import (
     with_serial_numbers,
 )
 from starloom.operators.pagerank import bipartite_pagerank
+from starloom.operators.prefilter import likely_matches, with_likely_match
 from starloom.operators.similarity import overlapping_sets, within_one_edit
 from starloom.storage.scratch import Scratch
 from starloom.table import Table, column
@@ -54,13 +61,10 @@ def test_upsert_equals_a_row_by_row_merge(spark, stored, incoming):
     expected += [(None, *pair, "new") for pair in unmatched | keyless]
 
     rows = [(number, *pair, "old") for number, pair in enumerate(stored)]
-    merged = upsert(
-        ITEMS,
-        frame(spark, "id bigint, key string, value string, mark string", rows),
-        greatest_per_key(frame(spark, "key string, value string", incoming), ["key"], ["value"]),
-        last_id=100,
-        marks={"mark": F.lit("new")},
-    ).collect()
+    items = frame(spark, "id bigint, key string, value string, mark string", rows)
+    arrived = greatest_per_key(frame(spark, "key string, value string", incoming), ["key"], ["value"])
+    changes = effective_changes(ITEMS, items, arrived)
+    merged = upsert(ITEMS, items, changes, last_id=100, marks={"mark": F.lit("new")}).collect()
     assert len({row.id for row in merged}) == len(merged)
     actual = [(row.id if row.id <= 100 else None, *row[1:]) for row in merged]
     assert Counter(actual) == Counter(expected)
@@ -108,10 +112,20 @@ def test_serial_numbers_are_unique_and_the_same_on_every_read(spark):
     assert rows_of(numbered.where("id > 4000"), "serial", "id") == [r for r in rows if r[1] > 4000]
 
 
-def test_counted_mode_skips_nulls_and_takes_the_lowest_of_a_tie(spark):
+def test_the_most_counted_value_is_not_null_and_the_lowest_of_a_tie(spark):
     rows = [(1, 9), (1, 9), (1, 2), (2, 5), (2, -5), (3, None), (3, None), (3, 7), (4, None)]
-    modes = counted_mode(frame(spark, "g int, v int", rows), ["g"], "v")
-    assert rows_of(modes) == [(1, 9, 2), (2, -5, 2), (3, 7, 1)]
+    counts = frame(spark, "g int, v int", rows).groupBy("g", "v").count()
+    modes = counts.groupBy("g").agg(most_counted("v"))
+    assert rows_of(modes) == [(1, 9), (2, -5), (3, 7), (4, None)]
+
+
+def test_a_prefilter_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(200_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    keys = rows.where("key IS NULL OR key % 10 = 0")
+    flagged = with_likely_match(rows, keys, ["key"], "likely")
+    kept = rows_of(likely_matches(rows, keys, ["key"]))
+    assert flagged.count() == 200_000 and rows_of(flagged.where("likely"), "key") == kept
+    assert set(rows_of(keys)) <= set(kept) and len(kept) < 20_200
 
 
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark):

@@ -1,7 +1,30 @@
+from datetime import date, datetime
+from functools import partial
+
 import pytest
 
+from starloom.marts.craftsman_mart import CRAFTSMAN_MART
+from starloom.marts.customer_mart import build_mart
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, ORDER_FEED, SRC1_ORDERS
 from starloom.plans import queries, sql
-from tests.support import assert_matches_sql, by_name
+from starloom.plans.catch_up import DELIVERY_LOADED, MART_REFRESHED, catch_up
+from starloom.plans.drills import run_until
+from starloom.plans.nightly import run_nightly
+from starloom.plans.rehearsal import rehearse_night
+from starloom.storage.locations import read_tables
+from starloom.warehouse.load import trial_warehouse
+from starloom.warehouse.star import Star
+from tests.support import (
+    LONG_AGO,
+    assert_matches_sql,
+    by_name,
+    fact,
+    person,
+    product,
+    record,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -16,3 +39,42 @@ from tests.support import assert_matches_sql, by_name
 )
 def test_query_matches_its_sql(spark, location, query, expected):
     assert_matches_sql(query(spark, location), location, expected)
+
+
+def test_both_marts_are_current_under_their_names_after_a_night(spark, location):
+    assert_matches_sql(rehearse_night(spark, location, location), location, sql.MARTS_AROUND_LOAD)
+
+
+def test_a_night_that_no_refresh_would_see_is_refused_and_a_finished_one_is_not(spark, store, tmp_path):
+    tables = {
+        D_CUSTOMER: [person("customer", 1)],
+        D_CRAFTSMAN: [person("craftsman", 1)],
+        D_PRODUCT: [product(1)],
+        F_ORDER: [fact(1, 1, 1, "2022-01-05")],
+        SRC1_ORDERS: [record(order_created_date=date(2022, 1, 9))],
+    }
+    location = write_tables(tmp_path / "tables", tables)
+    warehouse = trial_warehouse(spark, location)
+    build_mart(Star.at(spark, location), store)
+    night = partial(run_nightly, spark, location, warehouse.root, store.root)
+    with pytest.raises(ValueError, match="is not after"):
+        night(LONG_AGO)
+    assert warehouse.snapshot().version == 1
+
+    for _ in range(2):
+        night(datetime(2023, 1, 2))
+        assert (warehouse.snapshot().version, store.snapshot().version) == (2, 3)
+    assert rows_of(store.snapshot().read(CRAFTSMAN_MART), "count_order") == [(2,)]
+
+
+def test_catching_up_takes_each_delivery_once_however_often_it_stops(spark, store, hostile):
+    (feed,), warehouse = read_tables(spark, hostile, ORDER_FEED), trial_warehouse(spark, hostile)
+    job = partial(catch_up, feed, warehouse, store)
+    for step in (DELIVERY_LOADED, MART_REFRESHED, DELIVERY_LOADED):
+        assert run_until(step, job)
+    assert_matches_sql(job(), hostile, sql.RESTATED_MONTHS)
+    assert not run_until(DELIVERY_LOADED, job) and warehouse.snapshot().version == 4
+
+
+def test_an_empty_feed_restates_nothing(spark, empty):
+    assert_matches_sql(queries.delivery_catch_up(spark, empty), empty, sql.RESTATED_MONTHS)

@@ -1,21 +1,62 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.analytics import queries as analytics
-from starloom.marts import measures
+from starloom.audits import queries as audits
+from starloom.learning import queries as learning
+from starloom.marts import queries as marts
 from starloom.marts.changes import touched_orders
+from starloom.marts.craftsman_mart import build_craftsman_mart, refresh_craftsman_mart
+from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import compute_report
 from starloom.marts.queries import TRIAL_WATERMARK
-from starloom.model import MEMBER_IDS
-from starloom.operators.combine import join_summary
-from starloom.operators.merge import greatest_per_key, update_from, with_keys
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, MEMBER_IDS
+from starloom.operators.combine import join_salted, join_summary
+from starloom.operators.merge import effective_changes, greatest_per_key, update_from, with_keys
 from starloom.operators.similarity import overlapping_sets, within_one_edit
 from starloom.storage.scratch import Scratch
+from starloom.warehouse.load import trial_warehouse
 from starloom.warehouse.star import Star
+from tests.support import by_name, duck, person, product, rows_of, write_tables
+from tests.tasks import recording
+
+FACTS = 90_000
+RECENTLY = datetime(2024, 12, 1)
+
+
+@pytest.fixture(scope="module")
+def skewed(tmp_path_factory):
+    """A warehouse in which one product, craftsman and customer each have a third of the facts.
+
+    One small customer was written after the trial watermark.
+    """
+    folder = tmp_path_factory.mktemp("skewed")
+    customers = [person("customer", number) for number in range(6000)]
+    customers[7]["load_dttm"] = RECENTLY
+    members = {
+        D_CUSTOMER: customers,
+        D_CRAFTSMAN: [person("craftsman", number) for number in range(500)],
+        D_PRODUCT: [product(number, f"{number % 97}", f"type {number % 9}") for number in range(2000)],
+    }
+    duck(write_tables(folder, members)).execute(f"""
+        COPY (
+            SELECT n AS order_id,
+                if(n % 3 = 0, 0, hash(n * 5 + 1) % 2000)::BIGINT AS product_id,
+                if(n % 3 = 1, 0, hash(n * 5 + 2) % 500)::BIGINT AS craftsman_id,
+                if(n % 3 = 2, 0, hash(n * 5 + 3) % 6000)::BIGINT AS customer_id,
+                DATE '2024-01-01' + (hash(n * 5 + 4) % 300)::INT AS order_created_date,
+                if(n % 2 = 0, order_created_date + (n % 20)::INT, NULL) AS order_completion_date,
+                if(n % 2 = 0, 'done', 'created') AS order_status,
+                TIMESTAMP '2023-01-01' AS load_dttm
+            FROM range({FACTS}) numbers(n)
+        ) TO '{folder}/f_order.parquet' (ROW_GROUP_SIZE 4096)
+    """)
+    return str(folder)
 
 
 @pytest.fixture
@@ -25,6 +66,7 @@ def as_if_large(configure):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "64",
+            "spark.sql.files.maxPartitionBytes": "64k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
@@ -49,8 +91,9 @@ def plan_of(rows, capsys) -> str:
         lambda rows: join_summary(rows, rows.groupBy("key").count(), ["key"]),
         lambda rows: with_keys(rows, rows.select("key").distinct()),
         lambda rows: update_from(rows, greatest_per_key(rows, ["key"], ["v"]), ["key"], ["v"]),
+        lambda rows: join_salted(rows, rows.select("key").distinct(), ["key"], by="v"),
     ],
-    ids=["summary", "filter", "update"],
+    ids=["summary", "filter", "update", "salted"],
 )
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_on_a_third_of_the_rows_is_split(spark, as_if_large, join, hot_key):
@@ -79,11 +122,69 @@ def test_the_pairs_of_one_large_group_come_from_many_tasks(spark):
     assert largest_share(within_one_edit(twins, "id", "name", ["birthday"], tile_size=32)) < 0.25
 
 
-def test_the_report_prunes_columns_and_stays_in_the_jvm(spark, small, monkeypatch, capsys):
-    monkeypatch.setattr(measures, "LARGE_MEMBER_ORDERS", 20)
+@pytest.mark.parametrize(
+    "query",
+    [
+        marts.customer_report,
+        marts.craftsman_report,
+        marts.legacy_customer_report,
+        analytics.late_change_matrix,
+        analytics.open_order_backlog,
+        analytics.overdue_open_orders,
+        audits.nonstandard_labels,
+        learning.forecast_category_demand,
+        learning.recommend_craftsmen,
+    ],
+    ids=by_name,
+)
+def test_no_task_gets_half_of_a_hot_members_facts(spark, skewed, as_if_large, tmp_path, query):
+    with recording(spark, tmp_path / "log") as work:
+        query(spark, skewed).write.format("noop").mode("append").save()
+    assert work.busiest_task() < FACTS / 6
+
+
+def test_the_copies_of_a_stored_key_are_merged_before_an_upsert_matches(spark, as_if_large, tmp_path):
+    stored = spark.range(0, FACTS, 1, 16).selectExpr(
+        "id AS customer_id",
+        "string(if(id % 3 = 0, 0, id)) AS customer_name",
+        "'' AS customer_email",
+        "'' AS customer_address",
+        "DATE '2000-01-01' AS customer_birthday",
+    )
+    incoming = stored.where("customer_id < 3").drop("customer_id")
+    with recording(spark, tmp_path / "log") as work:
+        assert rows_of(effective_changes(D_CUSTOMER, stored, incoming), "is_new") == [(False,)] * 3
+    assert work.rows_shuffled() < 100
+
+
+def test_a_small_delta_shuffles_no_unchanged_fact(spark, skewed, as_if_large, tmp_path):
+    with recording(spark, tmp_path / "log") as work:
+        assert set(rows_of(marts.delta_extract(spark, skewed), "exist_customer_id")) == {(7,)}
+    # The 8,500 members are all that need to be shuffled besides the delta.
+    assert work.rows_shuffled() < 9_000
+
+
+def test_a_refresh_for_one_fact_scans_the_facts_at_most_twice(spark, skewed, store, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    warehouse = trial_warehouse(spark, skewed).draft()
+    build_mart(Star.of(warehouse), store)
+    build_craftsman_mart(Star.of(warehouse), store)
+    stamp = F.expr("if(order_id = 1, TIMESTAMP_NTZ '2025-01-01', load_dttm)")
+    warehouse.write(F_ORDER, warehouse.read(F_ORDER).withColumn("load_dttm", stamp))
+    corrected = Star.of(warehouse.publish())
+
+    with recording(spark, tmp_path / "customers") as work:
+        assert refresh_mart(corrected, store).customers.count() == 1
+    assert FACTS <= work.rows_scanned("/f_order/") <= 2 * FACTS
+    with recording(spark, tmp_path / "craftsmen") as work:
+        assert refresh_craftsman_mart(corrected, store).version == 4
+    assert FACTS < work.rows_scanned("/f_order/") < 1.15 * FACTS
+
+
+def test_the_report_reads_the_facts_once_and_stays_in_the_jvm(spark, small, capsys):
     plan = plan_of(compute_report(Star.at(spark, small)), capsys)
     unwanted = "product_description|craftsman_name|Cartesian|NestedLoop|Python|SinglePartition"
-    assert "Union" in plan and not re.search(unwanted, plan)
+    assert plan.count("f_order.parquet") == 1 and not re.search(unwanted, plan)
 
 
 def test_best_sellers_are_cut_to_length_before_the_shuffle(spark, small, capsys):

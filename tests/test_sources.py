@@ -7,7 +7,8 @@ from starloom.sources import queries, sql
 from starloom.sources.delimited import DIALECT, ingest_delivery, malformed_rows_table
 from starloom.sources.records import distinct_records, read_extracts, stage_records
 from starloom.sources.screening import QUARANTINED_RECORDS, screen_staged_records
-from starloom.storage.locations import ParquetFolder, SchemaError
+from starloom.storage.columns import SchemaError
+from starloom.storage.locations import ParquetFolder
 from starloom.table import Table, column
 from tests.support import (
     arrow_table,

@@ -80,6 +80,27 @@ def test_an_appended_id_is_checked_against_the_stored_ones(store):
         draft.publish()
 
 
+def test_an_id_cannot_be_published_in_a_second_partition(store):
+    publish(store, FILED, (1, "a"), (2, "b"))
+    with pytest.raises(ConstraintError, match="filed.id has 1 repeats"):
+        publish(store, FILED, (1, "b"), (2, "b"), partitions=["b"])
+    assert store.snapshot().version == 1
+
+
+def test_a_catalog_name_shows_the_table_as_last_published(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "год 2024"))
+    store.name_in_catalog({"filed_notes": FILED})
+    assert spark.table("filed_notes").dtypes == [("id", "bigint"), ("topic", "string")]
+    publish(store, FILED, (1, "a"))
+    assert rows_of(spark.table("filed_notes")) == [(1, "a")]
+    publish(store, FILED, (2, "b"), partitions=["b"])
+    store.draft().write(FILED, notes(store, (3, "unpublished")))
+
+    reader = spark.newSession()
+    assert rows_of(reader.table("filed_notes")) == [(1, "a"), (2, "b")]
+    assert reader.catalog.listColumns("filed_notes")[0].description == "The note's number"
+
+
 def test_replacing_partitions_leaves_the_other_folders_alone(store):
     first = publish(store, FILED, (1, "a/b=c"), (2, "b"), (9, "c"))
     assert first.partitions_for(FILED, notes(store, (5, "a/b=c"))) == ["a/b=c"]
@@ -154,10 +175,10 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_scratch_lies_in_the_sql_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///sql"}, sparkContext=context)
+    assert shared_folder(session).startswith("hdfs:///sql/")
 
 
 def test_a_setting_of_the_session_owner_is_respected(spark, configure):

@@ -2,12 +2,15 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starloom.marts.customer_mart import REJECTED_ROWS
+from starloom import commands
+from starloom.audits.marts import mart_drift
+from starloom.marts.customer_mart import REJECTED_ROWS, build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART
 from starloom.model import (
     D_CRAFTSMAN,
@@ -21,7 +24,7 @@ from starloom.model import (
     SRC2_ORDERS,
 )
 from starloom.sources.records import LOOKUP_TABLES, ORDER_TABLES, read_extracts
-from starloom.storage.store import Draft
+from starloom.storage.store import Draft, TableStore
 from starloom.streaming import orders, reports
 from starloom.streaming.feeds import append_batches, first_arrivals, read_feed, relay, run_stream
 from starloom.streaming.warehouse import warehouse_stream
@@ -160,13 +163,47 @@ def test_batches_under_one_stamp_add_up_to_one_load(feeds, store, tmp_path):
     assert rows_of(warehouse.read(F_ORDER)) == rows_of(store.snapshot(version=2).read(F_ORDER))
 
 
-def test_without_a_stamp_each_batch_is_a_later_load(feeds, store):
-    states = []
-    for address in "BA":
-        feeds.deliver(SRC1_ORDERS, record(customer_address=address))
-        run_stream(warehouse_stream(feeds[SRC1_ORDERS], store))
-        states += rows_of(store.snapshot().read(D_CUSTOMER), "customer_address", "load_dttm")
-    assert [address for address, _ in states] == ["B", "A"] and states[0][1] < states[1][1]
+def test_the_warehouse_is_the_same_however_the_feed_is_cut_or_ordered(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    keyless, undated = record(7, customer_email=None), record(9, order_created_date=None)
+    done = record(order_status="done", order_completion_date=date(2024, 3, 9), customer_address="A")
+    first, second = [done, keyless, undated], [record(customer_address="B"), keyless, undated]
+    results = []
+    for name, batches in {"one": [first + second], "two": [first, second], "back": [second, first]}.items():
+        feeds, warehouse = Feeds(spark, tmp_path / name), str(tmp_path / name / "warehouse")
+        marts = TableStore(spark, str(tmp_path / name / "marts"))
+        for rows in batches:
+            feeds.deliver(ORDER_RECORDS, *rows)
+            commands.stream_load(spark, str(feeds.folder), warehouse)
+            star = Star.at(spark, warehouse)
+            if name == "back":
+                assert mart_drift(refresh_mart(star, marts).after.read(CUSTOMER_MART), star).isEmpty()
+        orders = rows_of(star.orders(), "order_created_date", *F_ORDER.attributes)
+        results.append((orders, rows_of(star.customers, "customer_email", "customer_address")))
+    expected_orders = [(None, None, "created"), (date(2024, 3, 5), date(2024, 3, 9), "done")]
+    assert results == [(expected_orders, [(None, "1 Mill Lane"), ("customer1@example.com", "B")])] * 3
+
+
+def test_a_store_copied_without_its_checkpoint_refuses_new_input(spark, feeds, store, tmp_path):
+    feeds.deliver(SRC1_ORDERS, record(1))
+    run_stream(append_batches(feeds[SRC1_ORDERS], store, ORDER_RECORDS))
+    copy = copytree(store.root, str(tmp_path / "copy"), ignore=ignore_patterns("_streams"))
+    feeds.deliver(SRC1_ORDERS, record(2))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="was lost"):
+            run_stream(append_batches(feeds[SRC1_ORDERS], TableStore(spark, copy), ORDER_RECORDS))
+
+
+def test_a_stream_does_not_write_into_a_mart_that_it_did_not_build(feeds, store, star):
+    arriving = star.with_facts(feeds[F_ORDER])
+    started_earlier = reports.customer_report_stream(arriving, store)
+    built = build_mart(star, store)
+    feeds.deliver(F_ORDER, fact(1, 1, 1, "2022-01-01"))
+    with pytest.raises(ValueError, match="not built by this stream"):
+        reports.customer_report_stream(arriving, store)
+    with pytest.raises(StreamingQueryException, match="not built by this stream"):
+        run_stream(started_earlier)
+    assert store.snapshot().version == built.version
 
 
 def test_late_orders_correct_the_median_and_mode_of_an_old_month(feeds, store, star):

@@ -3,6 +3,7 @@ from decimal import Decimal
 from functools import partial
 from itertools import count
 from pathlib import Path
+from shutil import copy
 
 import pytest
 
@@ -12,11 +13,15 @@ from starloom.model import (
     D_PRODUCT,
     DIMENSIONS,
     F_ORDER,
+    ORDER_FEED,
     SRC1_ORDERS,
     WAREHOUSE_TABLES,
 )
+from starloom.operators.constraints import ConstraintError
 from starloom.plans.drills import run_until
+from starloom.sources.records import SOURCES, SourceLocation
 from starloom.sources.screening import QUARANTINED_RECORDS
+from starloom.storage.locations import read_tables
 from starloom.warehouse import queries, sql
 from starloom.warehouse.load import (
     CHANGE_LOG,
@@ -34,6 +39,7 @@ from starloom.warehouse.repair import (
     repair_duplicates,
 )
 from starloom.warehouse.star import Star
+from starloom.warehouse.versioned import QUARANTINED_MESSAGES, described_orders, load_versioned
 from tests.support import (
     ALL_TABLES,
     LONG_AGO,
@@ -108,6 +114,54 @@ def test_first_load_matches_its_sql_and_gives_each_key_one_id(spark, location):
         assert len(members) == len({row[0] for row in members}) == len({row[1:] for row in members})
 
 
+def test_each_source_can_have_its_own_location_and_table_names(spark, hostile, tmp_path):
+    sources = {}
+    for source in SOURCES:
+        names = {table.name: f"table{number}" for number, table in enumerate(source.tables)}
+        sources[source.name] = SourceLocation(str(tmp_path / source.name), names)
+        (tmp_path / source.name).mkdir()
+        for ours, theirs in names.items():
+            copy(f"{hostile}/{ours}.parquet", tmp_path / source.name / f"{theirs}.parquet")
+    job = partial(load_warehouse, spark, sources, trial_warehouse(spark, hostile).root)
+    loaded = job(queries.TRIAL_STAMP)
+    assert_matches_sql(loaded.facts(), hostile, sql.LOADED_FACTS, generated=["order_id"])
+    assert job(queries.TRIAL_STAMP).load == loaded.load
+
+
+def test_customer_history_matches_its_sql_under_stable_ids(spark, location):
+    result = queries.customer_history(spark, location)
+    assert_matches_sql(result, location, sql.ADDRESS_SPANS, generated=["customer_id"])
+    customers = set(rows_of(result, "customer_id", "stored_id", *D_CUSTOMER.natural_key))
+    assert len(customers) == len({row[0] for row in customers}) == result.where("version = 1").count()
+
+
+def test_a_versioned_load_matches_its_sql(spark, location):
+    result = queries.versioned_order_load(spark, location)
+    assert_matches_sql(result, location, sql.NEWEST_ORDER_VERSIONS, generated=["order_id"])
+
+
+def test_a_versioned_load_keeps_ids_ignores_late_news_and_takes_a_delivery_once(spark, store, tmp_path):
+    def message(delivered_at, updated_at, number=1, **changes):
+        return record(number, **changes, source="ext", delivered_at=delivered_at, updated_at=updated_at)
+
+    first = [message(MONDAY, MONDAY), message(MONDAY, MONDAY, None, product_price=None)]
+    later = [
+        message(TUESDAY, TUESDAY, product_price=Decimal(12), order_status="created"),
+        message(WEDNESDAY, MONDAY, order_status="done"),
+        message(WEDNESDAY, MONDAY, 2),
+    ]
+    states = []
+    for name, messages in (("first", first), ("all", first + later)):
+        location = write_tables(tmp_path / name, {ORDER_FEED: messages})
+        loaded = load_versioned(*read_tables(spark, location, ORDER_FEED), store)
+        shown = ("source_order_id", "product_price", "order_status", "order_id")
+        states.append(rows_of(described_orders(loaded), *shown))
+    assert [row[:3] for row in states[1]] == [(1, 12, "created"), (2, 10, "created")]
+    assert states[0][0][3] == states[1][0][3] and loaded.version == 3
+    reasons = rows_of(loaded.read(QUARANTINED_MESSAGES), "reasons")
+    assert reasons == [("null:order_id,null:product_price",)]
+
+
 def test_sources_and_an_existing_warehouse_can_come_from_the_catalog(spark, hostile):
     for table in ALL_TABLES:
         rows = spark.read.parquet(f"{hostile}/{table.name}.parquet")
@@ -155,6 +209,22 @@ def test_a_load_rewrites_only_the_months_it_touches(load):
     ]
 
 
+def test_new_members_and_orders_are_added_without_rewriting_a_file(load):
+    first = load(MONDAY, record()).warehouse
+    strangers = person("customer", 2) | person("craftsman", 2) | {"product_name": "another"}
+    second = load(TUESDAY, record(2, **strangers)).warehouse
+    for table in WAREHOUSE_TABLES:
+        assert set(first.folders(table)) < set(second.folders(table))
+        assert second.read(table).count() == 2
+
+
+def test_a_changed_only_reload_of_the_same_sources_keeps_every_folder(spark, small):
+    job = partial(load_warehouse, spark, small, trial_warehouse(spark, small).root)
+    first, second = (job(day, LoadRules(changed_only=True)).warehouse for day in (MONDAY, TUESDAY))
+    for table in WAREHOUSE_TABLES:
+        assert set(first.folders(table)) <= set(second.folders(table))
+
+
 def test_a_changed_only_load_restamps_and_logs_only_real_changes(load):
     load(MONDAY, record(), changed_only=True)
     second = load(TUESDAY, record(order_status="delivery"), changed_only=True)
@@ -193,7 +263,7 @@ def test_a_published_load_is_not_applied_twice_and_time_cannot_go_back(spark, st
 def test_a_stopped_load_shows_nothing_and_resumes_to_the_same_rows(spark, store, hostile, step):
     adopted = adopt_warehouse(store, hostile)
     job = partial(load_warehouse, spark, hostile, store.root, MONDAY)
-    run_until(step, job)
+    assert run_until(step, job)
     assert store.snapshot().contents == adopted.contents
 
     steps = []
@@ -213,6 +283,13 @@ def test_a_new_member_never_takes_the_id_of_a_deleted_one(store, load, tmp_path)
         adopt_warehouse(store, str(tmp_path / "exported"))
 
 
+def test_a_warehouse_with_a_doubled_id_is_not_adopted(store, tmp_path):
+    exported = write_tables(tmp_path / "exported", {D_CUSTOMER: [person("customer", 1)] * 2})
+    with pytest.raises(ConstraintError, match="d_customer.customer_id has 1 repeats"):
+        adopt_warehouse(store, exported)
+    assert store.snapshot().version == 0
+
+
 def test_a_load_into_a_folder_of_exported_tables_builds_on_them(store, load):
     write_tables(Path(store.root), {D_CUSTOMER: [person("customer", 1), person("customer", 7)]})
     customers = load(MONDAY, record()).warehouse.read(D_CUSTOMER)
