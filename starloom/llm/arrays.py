@@ -45,6 +45,11 @@ class Ragged(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
 
+    def to_binary(self) -> pa.Array:
+        """Rows of bytes as binary values, without copying them."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+
 
 def struct(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()

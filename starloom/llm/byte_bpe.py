@@ -3,15 +3,16 @@
 A text is split into pre-tokens by a pattern. Their bytes form a linked list, and the pairs of
 neighbours that spell a token wait in a ``RankQueue``. Merging costs little more than constant time
 for each byte, so a pre-token of megabytes, such as a run of one letter, is no harder than prose.
+A worker splits and merges each different word once, for as long as it remembers the result.
 """
 
 from array import array
 from base64 import b64decode
-from collections.abc import Collection, Iterator
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import accumulate, islice, pairwise
+from itertools import pairwise
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,41 +20,66 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import Ragged, struct
+from starloom.llm.arrays import Ragged, changes, struct
 from starloom.llm.documents import with_computed
 from starloom.llm.rank_queue import RankQueue
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, words, numbers, marks and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of at most so many pre-tokens of at most so many characters.
-_REMEMBERED, _REMEMBERED_CHARS = 500_000, 40
-_PIECES_AT_ONCE = 1 << 18
-_NO_PAIR = -1
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+_BYTES = np.arange(256)
+_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
+_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in _BYTES])
+_ASCII_OTHER = (_BYTES < 0x80) & ~_ASCII_LETTER
+# In UTF-8, all white space beyond ASCII begins with one of these four bytes.
+_NEVER_SPACE = ~_ASCII_SPACE & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+
+# A worker remembers the ids of at most so many words of at most so many bytes.
+_REMEMBERED, _REMEMBERED_BYTES = 500_000, 48
+_NO_PAIR = (1 << 30) - 1
+_ID_BYTES = 4
+
+
+class _Chain(NamedTuple):
+    """A doubly linked list of tokens, each known by the position of its first byte in ``data``.
+
+    ``is_bound`` marks where pre-tokens meet, and ``waiting`` holds the rank of the pair that a
+    token now forms with the following one.
+    """
+
+    data: bytes
+    is_bound: bytes
+    following: memoryview
+    preceding: memoryview
+    waiting: memoryview
 
 
 class ByteBpe:
     """A vocabulary in which a token's id is also the rank of the merge that makes it."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each single byte")
         self._ranks = ranks
         self._size = max(ranks.values()) + 1
-        self._pattern = regex.compile(pattern)
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     @classmethod
-    def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:
+    def load(cls, path: str) -> Self:
         """Read a local ``.tiktoken`` file: a Base64 token and its rank on each line."""
         fields = Path(path).read_bytes().split()
-        return cls(dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]))), pattern)
+        return cls(dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]))))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null. Special tokens' strings are ordinary text."""
-        packed = [b"".join(map(self._ids, self._split(text or ""))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return Ragged.of_lengths(ids, [len(row) // ids.itemsize for row in packed]).to_arrow()
+        data = Ragged.of_bytes(texts)
+        words = _words(data)
+        distinct = words.to_binary().dictionary_encode()
+        packed = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids = Ragged.of_bytes(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        bounds = ids.bounds[np.searchsorted(words.bounds, data.bounds)] // _ID_BYTES
+        return Ragged(ids.values.view(np.int32), bounds).to_arrow()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list. Unknown ids raise an error."""
@@ -68,79 +94,103 @@ class ByteBpe:
         by_id = {rank: token for token, rank in self._ranks.items()}
         return pa.array(map(by_id.get, range(self._size)), pa.binary())
 
+    @cached_property
+    def _byte_pairs(self) -> np.ndarray:
+        ranks = [self._ranks.get(pair.to_bytes(2), _NO_PAIR) for pair in range(1 << 16)]
+        return np.array(ranks, np.int32).reshape(256, 256)
+
     @cached_property
     def _queue(self) -> RankQueue:
         return RankQueue(self._size)
 
-    def _split(self, text: str) -> Iterator[list[str]]:
-        """All pre-tokens of a text, a bounded number at a time."""
-        if len(text) <= _PIECES_AT_ONCE and not self._pattern.groups:
-            yield self._pattern.findall(text, concurrent=False)
-            return
-        matches = self._pattern.finditer(text)
-        while pieces := [match[0] for match in islice(matches, _PIECES_AT_ONCE)]:
-            yield pieces
-
-    def _ids(self, pieces: list[str]) -> bytes:
+    def _recall(self, words: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of different words, of which only the unknown ones are encoded."""
         known = self._known
-        new = {piece for piece in pieces if piece not in known}
-        known.update(zip(new, self._merge([piece.encode() for piece in new])))
-        ids = b"".join(map(known.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > _REMEMBERED_CHARS:
-                del known[piece]
+        packed = list(map(known.get, words))
+        unknown = [index for index, ids in enumerate(packed) if ids is None]
+        for index, ids in zip(unknown, self._encode_words([words[index] for index in unknown])):
+            packed[index] = ids
+            if len(words[index]) <= _REMEMBERED_BYTES:
+                known[words[index]] = ids
         if len(known) > _REMEMBERED:
-            # The pre-tokens that were met first are the common ones, so the latest are forgotten.
+            # The words that were met first are the common ones, so the latest are forgotten.
             for _ in range(len(known) - _REMEMBERED * 3 // 4):
                 known.popitem()
-        return ids
-
-    def _merge(self, pieces: Collection[bytes]) -> list[bytes]:
-        """The packed ids of each pre-token. They share one list and queue, but never merge."""
-        data, rank_of, push = b"".join(pieces), self._ranks.get, self._queue.push
-        bounds = list(pairwise(accumulate(map(len, pieces), initial=0)))
-        # A token is known by its first byte. It links to its neighbours and notes the rank that it
-        # waits under, so that entries which a merge has overtaken are recognised.
-        following, preceding = array("i", range(1, len(data) + 2)), array("i", range(-1, len(data)))
-        waiting = array("i", [_NO_PAIR]) * len(data)
-        is_bound = bytearray(len(data) + 1)
-
-        for start, stop in bounds:
-            is_bound[start] = is_bound[stop] = True
-            if rank_of(data[start:stop]) is not None:
-                following[start] = stop
-                continue
-            for left in range(start, stop - 1):
-                rank = waiting[left] = rank_of(data[left : left + 2], _NO_PAIR)
-                if rank != _NO_PAIR:
-                    push(rank, left)
-
-        for rank, left in self._queue.drain():
-            if waiting[left] != rank:
-                continue
-            right = following[left]
-            stop = following[left] = following[right]
-            waiting[left] = waiting[right] = _NO_PAIR
-            if not is_bound[stop]:
-                preceding[stop] = left
-                rank = waiting[left] = rank_of(data[left : following[stop]], _NO_PAIR)
-                if rank != _NO_PAIR:
-                    push(rank, left)
-            if not is_bound[left]:
-                left = preceding[left]
-                rank = waiting[left] = rank_of(data[left:stop], _NO_PAIR)
-                if rank != _NO_PAIR:
-                    push(rank, left)
-
-        packed = []
-        for start, stop in bounds:
-            ids = array("i")
+        return packed
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of each word. Pre-tokens share one list and queue, but never merge."""
+        chain = self._link(words)
+        self._merge(chain, self._size)
+        data, following, ranks = chain.data, chain.following, self._ranks
+        packed, start = [], 0
+        for word in words:
+            ids, stop = array("i"), start + len(word)
             while start < stop:
-                ids.append(rank_of(data[start : following[start]]))
+                ids.append(ranks[data[start : following[start]]])
                 start = following[start]
             packed.append(ids.tobytes())
         return packed
 
+    def _link(self, words: Sequence[bytes]) -> _Chain:
+        """Chain up single bytes and queue their pairs. A pre-token that is a token stays whole."""
+        pieces = [piece.encode() for word in words for piece in _PRE_TOKEN.findall(word.decode())]
+        data, whole = b"".join(pieces), np.array([piece in self._ranks for piece in pieces], bool)
+        values, bounds = Ragged.of_bytes(pa.array(pieces, pa.large_binary()))
+
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[bounds] = True
+        following = np.arange(1, len(data) + 2, dtype=np.int32)
+        preceding = following - 2
+        following[bounds[:-1][whole]] = bounds[1:][whole]
+        waiting = self._byte_pairs[values, np.roll(values, -1)]
+        waiting[is_bound[1:] | np.repeat(whole, np.diff(bounds))] = _NO_PAIR
+
+        positions = np.argsort(waiting, kind="stable")[: np.count_nonzero(waiting != _NO_PAIR)]
+        for first, stop in pairwise([*np.flatnonzero(changes(waiting[positions])), len(positions)]):
+            self._queue.extend(int(waiting[positions[first]]), positions[first:stop].tolist())
+        return _Chain(data, is_bound.tobytes(), *map(memoryview, (following, preceding, waiting)))
+
+    def _merge(self, chain: _Chain, limit: int) -> None:
+        """Make all merges of ranks below ``limit``, skipping entries that a merge has overtaken."""
+        data, is_bound, following, preceding, waiting = chain
+        rank_of, push = self._ranks.get, self._queue.push
+        for rank, positions in self._queue.drain(limit):
+            for left in positions:
+                if waiting[left] != rank:
+                    continue
+                right = following[left]
+                stop = following[left] = following[right]
+                before = after = waiting[left] = waiting[right] = _NO_PAIR
+                if not is_bound[stop]:
+                    preceding[stop] = left
+                    after = waiting[left] = rank_of(data[left : following[stop]], _NO_PAIR)
+                    if after != _NO_PAIR:
+                        push(after, left)
+                if not is_bound[left]:
+                    left = preceding[left]
+                    before = waiting[left] = rank_of(data[left:stop], _NO_PAIR)
+                    if before != _NO_PAIR:
+                        push(before, left)
+                if before < rank or after < rank:
+                    # These go first. They make longer tokens, so the nesting stays shallow.
+                    self._merge(chain, rank)
+
+
+def _words(texts: Ragged) -> Ragged:
+    """Cut texts into words, which the pattern splits alike whether they stand alone or together.
+
+    A word ends where letters end, and before the last white space in front of something else. Only
+    the places that single bytes prove are cut, so a word may hold any number of pre-tokens.
+    """
+    data, cuts = texts.values, np.zeros(len(texts.values) + 1, bool)
+    cuts[1:-1] = _ASCII_LETTER[data[:-1]] & _ASCII_OTHER[data[1:]]
+    cuts[:-2] |= _ASCII_SPACE[data[:-1]] & _NEVER_SPACE[data[1:]]
+    # What follows the last byte of a text belongs to the next one, and proves nothing.
+    cuts[texts.bounds[1:] - 1] = False
+    cuts[texts.bounds] = True
+    return Ragged(data, np.flatnonzero(cuts))
+
 
 def with_token_ids(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add the ``token_ids`` of each whole text. A null or empty text has an empty list."""

@@ -1,7 +1,6 @@
 """A priority queue for small integer priorities: a bucket per rank under a tree of bitmaps."""
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
 
 class RankQueue:
@@ -17,36 +16,37 @@ class RankQueue:
         self._levels = [[0] * -(-ranks // 64)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * -(-len(self._levels[-1]) // 64))
-        self._lowest = 0
 
     def push(self, rank: int, position: int) -> None:
         bucket = self._buckets[rank]
         if not bucket:
-            index = rank
-            for level in self._levels:
-                word = level[index >> 6]
-                level[index >> 6] = word | 1 << (index & 63)
-                if word:
-                    break
-                index >>= 6
-        if rank < self._lowest:
-            self._lowest = rank
-        heappush(bucket, position)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Remove and yield ranks and positions until none is left. More may be pushed meanwhile."""
-        upwards, downwards = self._levels, self._levels[::-1]
-        while downwards[0][0]:
-            rank = 0
-            for level in downwards:
-                word = level[rank]
-                rank = rank << 6 | (word & -word).bit_length() - 1
-            self._lowest, bucket = rank, self._buckets[rank]
-            while bucket and self._lowest == rank:
-                yield rank, heappop(bucket)
-            if not bucket:
-                for level in upwards:
-                    level[rank >> 6] ^= 1 << (rank & 63)
-                    rank >>= 6
-                    if level[rank]:
-                        break
+            self._flip(rank)
+        bucket.append(position)
+
+    def extend(self, rank: int, positions: list[int]) -> None:
+        if positions and not self._buckets[rank]:
+            self._flip(rank)
+        self._buckets[rank] += positions
+
+    def drain(self, limit: int) -> Iterator[tuple[int, list[int]]]:
+        """Remove and yield the lowest bucket while it is below ``limit``. Pushes may go on."""
+        while self._levels[-1][0] and (rank := self._first_set()) < limit:
+            positions, self._buckets[rank] = self._buckets[rank], []
+            self._flip(rank)
+            positions.sort()
+            yield rank, positions
+
+    def _first_set(self) -> int:
+        index = 0
+        for level in reversed(self._levels):
+            word = level[index]
+            index = index << 6 | (word & -word).bit_length() - 1
+        return index
+
+    def _flip(self, index: int) -> None:
+        for level in self._levels:
+            before = level[index >> 6]
+            after = level[index >> 6] = before ^ 1 << (index & 63)
+            if before and after:
+                return
+            index >>= 6

@@ -42,25 +42,28 @@ def expected_count():
     return lambda text: len(processor.encode(text or ""))
 
 
+AROUND_CUTS = "astlé'1.😀—  \n\t\x0b\x1c\x85\xa0\u1680\u2003\u3000"
 ENTRIES = st.lists(st.tuples(st.integers(0, 5) | st.integers(0, 4_999), st.integers(0, 9)))
 
 
-@given(ENTRIES, ENTRIES)
-def test_the_queue_always_hands_out_its_least_entry(waiting, later):
+@given(ENTRIES, ENTRIES, st.integers(0, 5_000))
+def test_the_queue_always_hands_out_its_lowest_bucket(waiting, later, limit):
     queue = RankQueue(5_000)
-    for entry in waiting:
-        queue.push(*entry)
-    for entry in queue.drain():
-        assert entry == min(waiting)
-        waiting.remove(entry)
+    for rank, position in waiting:
+        queue.extend(rank, [position])
+    for rank, positions in queue.drain(limit):
+        assert rank == min(waiting)[0] < limit
+        assert positions == sorted(position for other, position in waiting if other == rank)
+        waiting = [entry for entry in waiting if entry[0] != rank]
         if later:
             waiting.append(later.pop())
             queue.push(*waiting[-1])
-    assert not waiting
+    assert all(rank >= limit for rank, _ in waiting)
 
 
-@settings(deadline=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text("ast' \n\x1c\x85 1.😀")))
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text(AROUND_CUTS)))
+@example(["two  ", "texts\n\n", "", "meet"])
 @example(["a" * 300_001, prose("unspaced", 5_000).replace(" ", ""), " " * 999 + "7" * 999])
 def test_ids_equal_the_library_and_decode_to_the_text(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts, pa.string()))
@@ -68,6 +71,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(vocabulary, expected_ids,
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=60))
 def test_merges_that_lead_to_lower_ranks_equal_the_library(tokens, text):
     singles = [bytes([byte]) for byte in range(256)]
