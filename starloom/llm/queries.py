@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.byte_bpe import ByteBpe, with_decoded, with_token_ids
+from starloom.llm.byte_bpe import ByteBpe, with_round_trip
 from starloom.llm.decontamination import with_contamination
 from starloom.llm.documents import text_or_empty
 from starloom.llm.language import train_language_model, with_language
@@ -98,9 +98,8 @@ def page_archive_round_trip(spark: SparkSession, location: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the bytes they give back."""
     vocabulary = ByteBpe.load(tokenizer_file(BYTE_VOCABULARY))
-    encoded = with_token_ids(read_table(spark, location, "documents"), vocabulary)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return with_decoded(encoded, vocabulary).select(
+    return with_round_trip(read_table(spark, location, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -96,9 +96,10 @@ def test_round_trip_query_equals_the_library(spark, corpus, expected_ids):
     assert counted(token_round_trip(spark, corpus)) == expected
 
 
-def test_encoding_leaves_other_columns_alone(spark, vocabulary):
-    encoded = with_token_ids(documents(spark, odd_rows()), vocabulary)
-    assert_columns_kept(with_decoded(encoded, vocabulary))
+def test_ids_decode_in_a_step_of_their_own_and_other_columns_stay(spark, vocabulary):
+    result = with_decoded(with_token_ids(documents(spark, odd_rows()), vocabulary), vocabulary)
+    assert counted(result, "decoded") == Counter(((text or "").encode(),) for _, text in odd_rows())
+    assert_columns_kept(result)
 
 
 def test_count_query_equals_the_library(spark, corpus, expected_count):
