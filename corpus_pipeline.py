@@ -13,7 +13,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.byte_bpe import ByteBpe, with_decoded, with_token_ids
+from starloom.llm.byte_bpe import ByteBpe, with_round_trip
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.documents import text_or_empty, unused_name
 from starloom.llm.language import keep_identified, train_language_model
@@ -59,7 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary = ByteBpe.load(tokenizer_file(BYTE_VOCABULARY))
     decoded = unused_name(docs, "decoded")
     return (
-        with_decoded(with_token_ids(docs, vocabulary), vocabulary, decoded)
+        with_round_trip(docs, vocabulary, decoded)
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
         .withColumn("round_trip", F.col(decoded) == text_or_empty().cast("binary"))
         .drop(decoded)
