@@ -41,24 +41,17 @@ _OCCURRENCES = "anchor long, digest long, offset int, repeat_length int, repeat_
 Batches = Iterator[pa.RecordBatch]
 
 
-def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_size: int = BUCKET_SIZE
-) -> DataFrame:
-    """All occurrences of all maximal repeats: ``repeat_id``, ``doc_id``, ``start``, ``length``.
+def find_occurrences(docs: DataFrame, min_length: int, bucket_size: int, nested: bool) -> DataFrame:
+    """Each document key's ``start`` and ``length`` of the repeats that are maximal in a segment.
 
-    Positions count UTF-8 bytes from 0, and occurrences may overlap or lie in one document. Repeats
-    are maximal within a segment, which has fewer than twice ``min_length`` bytes, so a longer one
-    comes as a chain of overlapping groups. Null and short texts have no rows.
+    All occurrences of one string have the same ``repeat_id``. Without ``nested``, those that lie
+    inside a longer one are left out.
     """
-    found = _find(docs, min_length, bucket_size, nested=True)
-    listed = found.groupBy(*KEY).agg(
-        F.collect_set(F.struct("repeat_id", "start", "length")).alias("found")
-    )
-    return (
-        join_by_key(docs.select("doc_id", "text"), listed, "inner")
-        .select("doc_id", F.inline("found"))
-        .select("repeat_id", "doc_id", "start", "length")
-    )
+    if min(min_length, bucket_size) < 1:
+        raise ValueError("min_length and bucket_size must be positive")
+    texts = docs.select(*key_columns(), F.lit(1).cast("long").alias("copies"), "text")
+    search = _Search(min_length, ceil(min_length / 3), bucket_size, nested)
+    return search.run(texts, Workspace(docs.sparkSession))
 
 
 def with_repeats_cut(
@@ -70,7 +63,7 @@ def with_repeats_cut(
     (the maximal removed runs of UTF-8 bytes, as ``start`` and ``stop``) and the ``kept_bytes``.
     A null text counts as empty. ``bucket_size`` bounds a task's work and never changes the result.
     """
-    spans = _spans(_find(docs, min_length, bucket_size, nested=False), "removed_spans")
+    spans = _spans(find_occurrences(docs, min_length, bucket_size, nested=False), "removed_spans")
     marked = join_by_key(docs, spans, "left").withColumn(
         "removed_spans", F.coalesce("removed_spans", F.array())
     )
@@ -89,7 +82,7 @@ def remove_repeats(
     A character that a span cuts in two goes with it. Null texts stay null.
     """
     column = unused_name(docs, "spans")
-    spans = _spans(_find(docs, min_length, bucket_size, nested=False), column)
+    spans = _spans(find_occurrences(docs, min_length, bucket_size, nested=False), column)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept = [
@@ -102,14 +95,6 @@ def remove_repeats(
     return with_computed(marked, cut, "text string", "text", column).drop(column)
 
 
-def _find(docs: DataFrame, min_length: int, bucket_size: int, nested: bool) -> DataFrame:
-    if min(min_length, bucket_size) < 1:
-        raise ValueError("min_length and bucket_size must be positive")
-    texts = docs.select(*key_columns(), F.lit(1).cast("long").alias("copies"), "text")
-    search = _Search(min_length, ceil(min_length / 3), bucket_size, nested)
-    return search.run(texts, Workspace(docs.sparkSession))
-
-
 def _spans(occurrences: DataFrame, name: str) -> DataFrame:
     """Merge each document's occurrences into a sorted list of runs that do not touch."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "length")
@@ -142,7 +127,7 @@ def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 @dataclass(frozen=True)
 class _Search:
-    """One level of the search. Without ``nested``, occurrences inside longer ones are left out."""
+    """One level of the search."""
 
     min_length: int
     anchor_length: int

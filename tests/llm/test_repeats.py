@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 
 from starloom.llm.arrays import Ragged
 from starloom.llm.queries import repeated_passages
-from starloom.llm.repeats import remove_repeats, repeat_groups, with_repeats_cut
+from starloom.llm.repeat_groups import repeat_groups
+from starloom.llm.repeats import remove_repeats, with_repeats_cut
 from starloom.llm.suffix_array import maximal_repeats, sort_suffixes
-from tests.llm.corpus import assert_columns_kept, counted, documents, prose, stored_rows
+from tests.llm.corpus import assert_columns_kept, counted, documents, odd_rows, prose, stored_rows
 
 
 def cut_by_brute_force(rows, length):
@@ -74,15 +75,35 @@ def test_crowded_buckets_and_periodic_texts_change_nothing(spark, length, bucket
     assert_columns_kept(result)
 
 
-def test_a_group_lists_every_occurrence_and_not_just_neighbours(spark):
-    passage = prose("passage", 50, "abcdefgh")[:200]
-    rows = [(n, f"{chr(75 + n) * n}{passage}{chr(75 + n)}") for n in range(6)]
-    rows.append((6, f"{passage}-{passage}+"))
-    groups = repeat_groups(documents(spark, rows))
-    assert groups.select("repeat_id").distinct().count() == 1
-    assert counted(groups, "doc_id", "start", "length") == Counter(
-        [*((n, n, 200) for n in range(6)), (6, 0, 200), (6, 201, 200)]
-    )
+def test_groups_are_maximal_and_list_every_occurrence(spark):
+    chance, passage, length = random.Random(1), prose("passage", 90, "abcdefgh"), 14
+    texts = [f"{chr(75 + n) * n}{passage}{chr(75 + n)}" for n in range(6)]
+    texts += [f"{passage}-{passage}+", passage[100:400], passage[:300]]
+    texts += ["".join(chance.choices("yz", k=chance.randint(0, 90))) for _ in range(40)]
+    rows = [*enumerate(texts), *odd_rows()[:8]]
+    encoded, groups = [(n, (text or "").encode()) for n, text in rows], defaultdict(list)
+    for row in repeat_groups(documents(spark, rows), length).collect():
+        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+
+    text_of, windows, reported = dict(encoded), defaultdict(list), {}
+    for n, text in encoded:
+        for at in range(len(text) - length + 1):
+            windows[text[at : at + length]].append((n, at))
+    for (_, size), places in groups.items():
+        (string,) = {text_of[n][at : at + size] for n, at in places}
+        found = [(n, at) for n, at in windows[string[:length]] if text_of[n].startswith(string, at)]
+        assert sorted(places) == sorted(found) and string not in reported
+        for step in (-1, size):
+            beside = [text_of[n][at + step : at + step + 1] for n, at in places]
+            assert len(places) > 1 and (len(set(beside)) > 1 or b"" in beside)
+        reported[string] = len(places)
+    assert reported[passage.encode()] == 8 and reported[passage[100:300].encode()] == 10
+    inside = {(s[at : at + length], n) for s, n in reported.items() for at in range(len(s))}
+    assert all((window, len(at)) in inside for window, at in windows.items() if len(at) > 1)
+
+
+def test_without_repeats_there_are_no_groups(spark):
+    assert repeat_groups(documents(spark, odd_rows()[:6])).collect() == []
 
 
 def test_removal_leaves_valid_text_and_nulls(spark):
