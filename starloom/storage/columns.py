@@ -5,6 +5,7 @@ as a default value. So each column is given a marker as its default, and a file
 turns up lacks that column. The executors do the reading, on any file system that Spark can reach.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
@@ -34,6 +35,8 @@ _MARKERS = {
 _MISSING = "is missing in"
 # How Spark reports files that disagree on a type, or hold another than the one asked for.
 _TYPE_ERRORS = ("CANNOT_MERGE", "Failed merging schema", "PARQUET_COLUMN_DATA_TYPE_MISMATCH")
+# A failed stream also quotes its plan, where the complaint's words stand without column and file.
+_COLUMN_ERROR = re.compile("|".join([rf"\w {_MISSING} \w", *_TYPE_ERRORS]))
 
 
 class SchemaError(ValueError):
@@ -93,7 +96,7 @@ def schema_errors() -> Iterator[None]:
         yield
     except (PySparkException, Py4JJavaError) as error:
         for line in str(error).splitlines():
-            if any(sign in line for sign in (_MISSING, *_TYPE_ERRORS)):
+            if _COLUMN_ERROR.search(line):
                 raise SchemaError(line) from error
         raise
 
