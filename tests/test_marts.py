@@ -243,12 +243,17 @@ def test_the_legacy_mart_replaces_known_customers_and_logs_every_run(store, shop
 
     changed = shop({D_CUSTOMER: [person("customer", number, load_dttm=LATER) for number in (2, 3)]})
     refreshed = refresh_legacy_mart(changed, store, date(2023, 7, 1))
-    assert set(rows_of(refreshed_rows(built, refreshed), "customer_id", "action")) == {
-        (1, "kept"),
-        (2, "replaced"),
-        (3, "inserted"),
-    }
-    assert refreshed.read(LEGACY_MART).count() == 5 and refreshed.read(LEGACY_REJECTED_ROWS).isEmpty()
+    # Among the changed orders alone, the two types of craftsman 1 tie.
+    assert rows_of(refreshed_rows(built, refreshed), *KEY, "top_product_category", "action") == [
+        (1, "2022-01", "toys", "kept"),
+        (2, "2022-01", "decor", "replaced"),
+        (2, "2022-01", "toys", "replaced"),
+        (2, "2022-02", "decor", "replaced"),
+        (2, "2022-02", "toys", "replaced"),
+        (3, "2022-01", "decor", "inserted"),
+        (3, "2022-01", "toys", "inserted"),
+    ]
+    assert refreshed.read(LEGACY_REJECTED_ROWS).isEmpty()
     assert rows_of(refreshed.read(DAILY_LOG), "delta_orders", "load_dttm") == [
         (4, LATER.date()),
         (8, date(2023, 2, 1)),
