@@ -26,7 +26,7 @@ def audit_deliveries(feed: DataFrame) -> DataFrame:
     previous = F.get(schedule, F.array_position(schedule, F.col("delivered_at")).cast("int") - 2)
 
     order = Window.partitionBy("source", "order_id").orderBy("delivered_at")
-    earlier = F.col("earlier")
+    before, earlier = order.rowsBetween(Window.unboundedPreceding, -1), F.col("earlier")
     counts = {
         "new_orders": F.count_if(earlier.isNull()),
         "newer_orders": F.count_if(updated > earlier),
@@ -38,7 +38,7 @@ def audit_deliveries(feed: DataFrame) -> DataFrame:
         .withColumn("late", updated < previous)
         .groupBy(*slot, "order_id")
         .agg(F.max(updated).alias("updated_at"), F.count_if("late").alias("late_rows"))
-        .withColumn("earlier", F.max(updated).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("earlier", F.max(updated).over(before))
         .groupBy(*slot)
         .agg(
             F.sum("late_rows").alias("late_rows"),

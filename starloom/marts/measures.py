@@ -20,7 +20,7 @@ from starloom.warehouse.star import Star, latest_stamp
 
 
 def cut_to(star: Star, due: DataFrame, scratch: Scratch) -> Star:
-    """The star with only the facts of some members, or of pairs of a member and a ``report_period``.
+    """The star with only the facts of some members, or pairs of a member and a ``report_period``.
 
     The facts are scanned once and written down. Their size is then known, and Spark sends a few
     facts to the dimensions instead of shuffling those.

@@ -43,7 +43,7 @@ class Work:
 
 @contextmanager
 def recording(spark, folder: Path):
-    """Write an event log to a new ``folder`` for the length of the block, and yield its ``Work``."""
+    """Write an event log to a new ``folder`` during the block, and yield its ``Work``."""
     folder.mkdir()
     jvm, context, work = spark._jvm, spark._jsc.sc(), Work()
     settings = context.getConf()

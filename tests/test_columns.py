@@ -1,4 +1,4 @@
-"""Every file of an input must have the declared columns. The faulty files are made for the tests."""
+"""Every file of an input must have the declared columns. The faulty files are made up."""
 
 from datetime import datetime
 from pathlib import Path

@@ -62,7 +62,8 @@ def test_upsert_equals_a_row_by_row_merge(spark, stored, incoming):
 
     rows = [(number, *pair, "old") for number, pair in enumerate(stored)]
     items = frame(spark, "id bigint, key string, value string, mark string", rows)
-    arrived = greatest_per_key(frame(spark, "key string, value string", incoming), ["key"], ["value"])
+    versions = frame(spark, "key string, value string", incoming)
+    arrived = greatest_per_key(versions, ["key"], ["value"])
     changes = effective_changes(ITEMS, items, arrived)
     merged = upsert(ITEMS, items, changes, last_id=100, marks={"mark": F.lit("new")}).collect()
     assert len({row.id for row in merged}) == len(merged)

@@ -45,7 +45,7 @@ def test_both_marts_are_current_under_their_names_after_a_night(spark, location)
     assert_matches_sql(rehearse_night(spark, location, location), location, sql.MARTS_AROUND_LOAD)
 
 
-def test_a_night_that_no_refresh_would_see_is_refused_and_a_finished_one_is_not(spark, store, tmp_path):
+def test_a_night_that_no_refresh_would_see_is_refused_unless_it_is_a_rerun(spark, store, tmp_path):
     tables = {
         D_CUSTOMER: [person("customer", 1)],
         D_CRAFTSMAN: [person("craftsman", 1)],

@@ -41,7 +41,7 @@ def skewed(tmp_path_factory):
     members = {
         D_CUSTOMER: customers,
         D_CRAFTSMAN: [person("craftsman", number) for number in range(500)],
-        D_PRODUCT: [product(number, f"{number % 97}", f"type {number % 9}") for number in range(2000)],
+        D_PRODUCT: [product(n, f"{n % 97}", f"type {n % 9}") for n in range(2000)],
     }
     duck(write_tables(folder, members)).execute(f"""
         COPY (
@@ -143,7 +143,7 @@ def test_no_task_gets_half_of_a_hot_members_facts(spark, skewed, as_if_large, tm
     assert work.busiest_task() < FACTS / 6
 
 
-def test_the_copies_of_a_stored_key_are_merged_before_an_upsert_matches(spark, as_if_large, tmp_path):
+def test_the_copies_of_a_stored_key_are_merged_before_an_upsert(spark, as_if_large, tmp_path):
     stored = spark.range(0, FACTS, 1, 16).selectExpr(
         "id AS customer_id",
         "string(if(id % 3 = 0, 0, id)) AS customer_name",
@@ -164,7 +164,9 @@ def test_a_small_delta_shuffles_no_unchanged_fact(spark, skewed, as_if_large, tm
     assert work.rows_shuffled() < 9_000
 
 
-def test_a_refresh_for_one_fact_scans_the_facts_at_most_twice(spark, skewed, store, tmp_path, configure):
+def test_a_refresh_for_one_fact_scans_the_facts_at_most_twice(
+    spark, skewed, store, tmp_path, configure
+):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     warehouse = trial_warehouse(spark, skewed).draft()
     build_mart(Star.of(warehouse), store)

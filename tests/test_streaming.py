@@ -169,7 +169,8 @@ def test_the_warehouse_is_the_same_however_the_feed_is_cut_or_ordered(spark, tmp
     done = record(order_status="done", order_completion_date=date(2024, 3, 9), customer_address="A")
     first, second = [done, keyless, undated], [record(customer_address="B"), keyless, undated]
     results = []
-    for name, batches in {"one": [first + second], "two": [first, second], "back": [second, first]}.items():
+    cuts = {"one": [first + second], "two": [first, second], "back": [second, first]}
+    for name, batches in cuts.items():
         feeds, warehouse = Feeds(spark, tmp_path / name), str(tmp_path / name / "warehouse")
         marts = TableStore(spark, str(tmp_path / name / "marts"))
         for rows in batches:
@@ -177,11 +178,13 @@ def test_the_warehouse_is_the_same_however_the_feed_is_cut_or_ordered(spark, tmp
             commands.stream_load(spark, str(feeds.folder), warehouse)
             star = Star.at(spark, warehouse)
             if name == "back":
-                assert mart_drift(refresh_mart(star, marts).after.read(CUSTOMER_MART), star).isEmpty()
+                refreshed = refresh_mart(star, marts).after.read(CUSTOMER_MART)
+                assert mart_drift(refreshed, star).isEmpty()
         orders = rows_of(star.orders(), "order_created_date", *F_ORDER.attributes)
         results.append((orders, rows_of(star.customers, "customer_email", "customer_address")))
     expected_orders = [(None, None, "created"), (date(2024, 3, 5), date(2024, 3, 9), "done")]
-    assert results == [(expected_orders, [(None, "1 Mill Lane"), ("customer1@example.com", "B")])] * 3
+    expected_customers = [(None, "1 Mill Lane"), ("customer1@example.com", "B")]
+    assert results == [(expected_orders, expected_customers)] * 3
 
 
 def test_a_store_copied_without_its_checkpoint_refuses_new_input(spark, feeds, store, tmp_path):

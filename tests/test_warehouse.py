@@ -132,7 +132,8 @@ def test_customer_history_matches_its_sql_under_stable_ids(spark, location):
     result = queries.customer_history(spark, location)
     assert_matches_sql(result, location, sql.ADDRESS_SPANS, generated=["customer_id"])
     customers = set(rows_of(result, "customer_id", "stored_id", *D_CUSTOMER.natural_key))
-    assert len(customers) == len({row[0] for row in customers}) == result.where("version = 1").count()
+    assert len(customers) == len({row[0] for row in customers})
+    assert len(customers) == result.where("version = 1").count()
 
 
 def test_a_versioned_load_matches_its_sql(spark, location):
@@ -140,9 +141,12 @@ def test_a_versioned_load_matches_its_sql(spark, location):
     assert_matches_sql(result, location, sql.NEWEST_ORDER_VERSIONS, generated=["order_id"])
 
 
-def test_a_versioned_load_keeps_ids_ignores_late_news_and_takes_a_delivery_once(spark, store, tmp_path):
+def test_a_versioned_load_keeps_ids_ignores_late_news_and_takes_a_delivery_once(
+    spark, store, tmp_path
+):
     def message(delivered_at, updated_at, number=1, **changes):
-        return record(number, **changes, source="ext", delivered_at=delivered_at, updated_at=updated_at)
+        times = {"delivered_at": delivered_at, "updated_at": updated_at}
+        return record(number, **changes, **times, source="ext")
 
     first = [message(MONDAY, MONDAY), message(MONDAY, MONDAY, None, product_price=None)]
     later = [
