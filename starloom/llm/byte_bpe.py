@@ -216,8 +216,8 @@ def with_round_trip(docs: DataFrame, vocabulary: ByteBpe, output: str = "decoded
     """``with_token_ids`` and then ``with_decoded``, in one Python worker for each task."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode_and_decode(texts: pa.Array) -> pa.Array:
+    def round_trip(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
         return struct(token_ids=ids, **{output: shared.value.decode(ids)})
 
-    return with_computed(docs, encode_and_decode, f"token_ids array<int>, `{output}` binary", "text")
+    return with_computed(docs, round_trip, f"token_ids array<int>, `{output}` binary", "text")

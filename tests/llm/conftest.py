@@ -8,9 +8,10 @@ from tests.llm.corpus import odd_rows, prose, write_corpus
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
     item, page = prose("item", 30), f"<p>{prose('page', 40)}</p>"
+    notice = "Under the MIT license, the Apache-License and the MIT License."
     rows = [
         *odd_rows(),
-        (1, f"{prose(1, 20)} {item} Under the MIT license, the Apache-License and the MIT License."),
+        (1, f"{prose(1, 20)} {item} {notice}"),
         (2, prose(2, 200)),
         (3, prose(2, 200) + " and a little more"),
     ]

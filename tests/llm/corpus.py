@@ -21,7 +21,8 @@ CLASHING = (
 def prose(seed, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyzéñ") -> str:
     """Random words, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def with_words_replaced(text: str, places, seed="") -> str:
@@ -78,8 +79,9 @@ def stored_rows(location: str, table: str, *columns) -> list[tuple]:
 def write_corpus(folder: Path, documents=(), pages=(), benchmark=()) -> str:
     """The three tables as Parquet. Rows are tuples, and missing values at their end are null."""
     number, text = pa.int64(), pa.string()
+    details = dict(lang=text, source=text, n_chars=number)
     tables = {
-        "documents": (documents, dict(doc_id=number, text=text, lang=text, source=text, n_chars=number)),
+        "documents": (documents, dict(doc_id=number, text=text) | details),
         "pages": (pages, dict(page_id=number, url=text, html=text)),
         "benchmark": (benchmark, dict(item_id=number, text=text)),
     }

@@ -71,7 +71,8 @@ def test_items_with_replaced_words_equal_brute_force(spark):
     for doc_id in range(600):
         size, item = chance.choice(items)
         edited = with_words_replaced(item, chance.sample(range(size), chance.randint(0, size // 3)))
-        rows.append((doc_id, f"{prose('a', doc_id % 3 * 9)} {edited} {prose('b', doc_id % 2 * 20)}"))
+        before, after = prose("a", doc_id % 3 * 9), prose("b", doc_id % 2 * 20)
+        rows.append((doc_id, f"{before} {edited} {after}"))
     result = with_contamination(documents(spark, rows), benchmark(spark, items))
     found = {row.doc_id: {overlap.item_id for overlap in row.overlaps} for row in result.collect()}
     assert found == {doc_id: items_by_brute_force(text, items) for doc_id, text in rows}

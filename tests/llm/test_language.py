@@ -59,7 +59,7 @@ def test_every_row_gets_a_language_and_a_score(spark, corpus):
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(labelled, model):
     assert list(model.automata) == ["aa", "bb"]
-    assert all(10 * 200 < automaton.text_length <= 20 * 257 for automaton in model.automata.values())
+    assert all(10 * 200 < learned.text_length <= 20 * 257 for learned in model.automata.values())
     again = train_language_model(labelled.repartition(3), sample_rows=20)
     assert np.array_equal(again.automata["aa"].target, model.automata["aa"].target)
     with pytest.raises(ValueError, match="more than 1 languages"):
@@ -76,7 +76,8 @@ def test_the_whole_text_decides_and_its_neighbours_do_not(model):
 
 def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, labelled, model):
     clean = prose("clean", 30, LETTERS["bb"])
-    docs = documents(spark, [(1, clean), (1, clean), (2, "совсем другой язык"), (3, "42"), (4, None)])
+    foreign = "совсем другой язык"
+    docs = documents(spark, [(1, clean), (1, clean), (2, foreign), (3, "42"), (4, None)])
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns and counted(kept, "doc_id") == {(1,): 2}
     assert_columns_kept(with_language(docs, model))

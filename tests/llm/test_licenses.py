@@ -57,7 +57,8 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
 def test_each_notice_is_found_at_the_end_of_a_long_text(spark):
     texts = [f"{prose(n, 5_000)} {notice.text.upper()}" for n, notice in enumerate(NOTICES)]
     for notice, found in zip(NOTICES, matches(spark, texts, templates=NOTICES)):
-        assert [(label, start, score) for label, start, _, score in found] == [(notice.label, 5_000, 1)]
+        beginnings = [(label, start, score) for label, start, _, score in found]
+        assert beginnings == [(notice.label, 5_000, 1)]
 
 
 def test_other_columns_stay_and_empty_templates_are_refused(spark):

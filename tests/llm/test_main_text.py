@@ -16,6 +16,7 @@ GOOD = " ".join(["The potter was at the wheel for most of the day, and it was a
 NEAR_GOOD = "The kiln is fired on the first of the month, and it takes a day to cool."
 KEYWORDS = "mugs bowls plates vases teapots jugs tiles planters lamps buttons beads " * 3
 LINKS = "<div><a href='/'>Home</a> | <a href='/shop'>Shop</a> | <a href='/about'>About</a></div>"
+FRAGMENTS = [" ", *"< > </ <![ <!-- <? & &# ; p li a href= td article ' x".split()]
 
 PAGES = {
     "short blocks follow good neighbours": (
@@ -61,7 +62,7 @@ def test_main_text(page, expected):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- <? & &# ; p li a href= td article ' x".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
@@ -78,8 +79,10 @@ def test_query_returns_the_articles_of_realistic_pages(spark, medium):
 
 def test_every_page_gets_a_text(spark, corpus):
     result = page_texts(spark, corpus).where("n_chars = length(text)")
-    assert counted(result, "page_id", "url") == Counter(stored_rows(corpus, "pages", "page_id", "url"))
+    pages = stored_rows(corpus, "pages", "page_id", "url")
+    assert counted(result, "page_id", "url") == Counter(pages)
 
 
 def test_other_columns_stay(spark):
-    assert_columns_kept(with_main_text(documents(spark, odd_rows()).selectExpr("*", "text AS html")))
+    pages = documents(spark, odd_rows()).selectExpr("*", "text AS html")
+    assert_columns_kept(with_main_text(pages))

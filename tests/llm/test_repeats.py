@@ -18,6 +18,8 @@ from starloom.llm.repeats import remove_repeats, with_repeats_cut
 from starloom.llm.suffix_array import maximal_repeats, sort_suffixes
 from tests.llm.corpus import assert_columns_kept, counted, documents, odd_rows, prose, stored_rows
 
+SEGMENT = st.tuples(st.integers(0, 1), st.integers(0, 2), st.text("ab", min_size=3))
+
 
 def cut_by_brute_force(rows, length):
     """Each row's id, bytes, kept bytes and number of removed runs."""
@@ -39,7 +41,7 @@ def test_query_equals_brute_force(spark, corpus):
     )
 
 
-@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 2), st.text("ab", min_size=3)), min_size=1))
+@given(st.lists(SEGMENT, min_size=1))
 def test_the_scan_finds_all_occurrences_of_just_the_maximal_repeats(segments):
     buckets, anchors, texts = zip(*sorted(segments))
     places = defaultdict(set)
@@ -56,7 +58,8 @@ def test_the_scan_finds_all_occurrences_of_just_the_maximal_repeats(segments):
         for (_, _, string), found in places.items()
         if diverse(found, -1) and diverse(found, len(string))
     ]
-    suffixes = sort_suffixes(Ragged.of_bytes(pa.array(texts)), np.array(buckets), np.array(anchors), 3)
+    data = Ragged.of_bytes(pa.array(texts))
+    suffixes = sort_suffixes(data, np.array(buckets), np.array(anchors), 3)
     occurrences = list(zip(suffixes.segment.tolist(), suffixes.start.tolist()))
     actual = [(size, sorted(occurrences[a:b])) for size, a, b in maximal_repeats(suffixes)]
     assert sorted(actual) == sorted(expected)
@@ -66,7 +69,7 @@ def test_the_scan_finds_all_occurrences_of_just_the_maximal_repeats(segments):
 def test_crowded_buckets_and_periodic_texts_change_nothing(spark, length, bucket_size):
     chance, passage = random.Random(length), prose("passage", 60)
     texts = ["".join(chance.choices("ab", k=chance.randint(0, 90))) for _ in range(80)]
-    texts += [f"{prose(n, 30)}{passage[n : n + 90 + 9 * n]}{prose(-n - 0.5, 30)}" for n in range(25)]
+    texts += [prose(n, 30) + passage[n : 90 + 10 * n] + prose(-n - 0.5, 30) for n in range(25)]
     texts += ["c" * (length - 1), "d" * length, "e" * (length + 1), "fg" * 40_000, "hij" * 67]
     rows = list(enumerate(texts))
     result = with_repeats_cut(documents(spark, rows), length, bucket_size)

@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, with_decoded, with_token_ids
-from starloom.llm.queries import BYTE_VOCABULARY, PIECE_MODEL, document_token_counts, token_round_trip
+from starloom.llm.queries import (
+    BYTE_VOCABULARY,
+    PIECE_MODEL,
+    document_token_counts,
+    token_round_trip,
+)
 from starloom.llm.rank_queue import RankQueue
 from starloom.llm.runtime import tokenizer_file
 from starloom.llm.token_counts import with_token_counts
@@ -21,8 +26,9 @@ from tests.llm.corpus import assert_columns_kept, counted, documents, odd_rows,
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +97,8 @@ def test_round_trip_query_equals_the_library(spark, corpus, expected_ids):
     expected = Counter()
     for doc_id, text in stored_rows(corpus, "documents", "doc_id", "text"):
         ids = expected_ids(text or "")
-        digests = (sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text or ""))
+        listed = " ".join(map(str, ids))
+        digests = (sha256(value.encode()).hexdigest() for value in (listed, text or ""))
         expected[doc_id, len(ids), *digests] += 1
     assert counted(token_round_trip(spark, corpus)) == expected
 
@@ -112,7 +119,8 @@ def test_count_query_equals_the_library(spark, corpus, expected_count):
 @pytest.mark.parametrize("chunk, overlap", [(37, 1), (101, 24)])
 def test_any_cut_gives_the_same_counts(spark, expected_count, chunk, overlap):
     # Chunks that begin out of step with a long run share no token until their overlaps widen.
-    runs = [f"x{unit * 700}y" for unit in (" ", "a", "=", "ab", "\n", "\N{GRINNING FACE}", "漢", "▁")]
+    units = " ", "a", "=", "ab", "\n", "\N{GRINNING FACE}", "漢", "▁"
+    runs = [f"x{unit * 700}y" for unit in units]
     sizes = range(chunk - 1, chunk + overlap + 3)
     texts = [*runs, " ".join(runs), *(prose(size, 60)[:size] for size in sizes)]
     rows = [*enumerate(texts), *odd_rows()[:-1]]

@@ -25,13 +25,16 @@ HTML = f"<p>{prose('page', 300)}</p>"
 def record(kind: str, block: bytes, *fields: str) -> bytes:
     """A record as another tool might write it, made up for the tests."""
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <urn:{kind}>", *fields]
-    return "\r\n".join([*lines, f"content-length:{len(block)}\r\n\r\n"]).encode() + block + b"\r\n" * 2
+    head = "\r\n".join([*lines, f"content-length:{len(block)}\r\n\r\n"])
+    return head.encode() + block + b"\r\n" * 2
 
 
 @pytest.fixture
 def chunks(spark):
     rows = documents(spark, [(2, HTML), (1, HTML), (3, None)])
-    pages = rows.selectExpr("*", "doc_id AS page_id", "'http://example.com/' AS url", "text AS html")
+    pages = rows.selectExpr(
+        "*", "doc_id AS page_id", "'http://example.com/' AS url", "text AS html"
+    )
     return page_records(pages, NOON, chunk_bytes=500)
 
 
@@ -81,7 +84,8 @@ def test_records_with_a_missing_chunk_are_refused(chunks, tmp_path):
 
 
 def test_uncompressed_archives_of_other_tools_are_read(spark, tmp_path):
-    response = record("response", b"HTTP/1.0 200 OK\r\n\r\n\xff\x00", "Content-Type: application/http")
+    message = b"HTTP/1.0 200 OK\r\n\r\n\xff\x00"
+    response = record("response", message, "Content-Type: application/http")
     (tmp_path / "crawl.warc").write_bytes(record("warcinfo", b"a\r\n\r\nb") + response)
     assert counted(read_archives(spark, str(tmp_path)), header("WARC-Type"), "data") == {
         ("warcinfo", b"a\r\n\r\nb"): 1,

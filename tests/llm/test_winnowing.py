@@ -7,7 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import PLACE_BITS, rolling_hashes
-from starloom.llm.winnowing import GRAM, WINDOW, likeness, matching_positions, winnow, with_fingerprints
+from starloom.llm.winnowing import (
+    GRAM,
+    WINDOW,
+    likeness,
+    matching_positions,
+    winnow,
+    with_fingerprints,
+)
 from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose
 from tests.support import frame
 
@@ -16,7 +23,8 @@ def positions_by_brute_force(text: bytes, gram: int, window: int) -> list[int]:
     if len(text) < gram + window - 1:
         return [0] * bool(text)
     grams = (np.frombuffer(text[at : at + gram], np.uint8) for at in range(len(text) - gram + 1))
-    order = [(int(rolling_hashes(data, gram)[0]) >> PLACE_BITS, -at) for at, data in enumerate(grams)]
+    hashes = [int(rolling_hashes(data, gram)[0]) for data in grams]
+    order = [(value >> PLACE_BITS, -at) for at, value in enumerate(hashes)]
     return sorted({-min(order[at : at + window])[1] for at in range(len(order) - window + 1)})
 
 
@@ -25,7 +33,8 @@ def positions_by_brute_force(text: bytes, gram: int, window: int) -> list[int]:
 @example(["a" * 9, prose("several blocks", 11_000), "ab" * 9], 3, 5)
 def test_each_window_keeps_its_rightmost_minimum(texts, gram, window):
     found = winnow(pa.array(texts, pa.string()), gram, window).field("positions").to_pylist()
-    assert found == [positions_by_brute_force((text or "").encode(), gram, window) for text in texts]
+    encoded = [(text or "").encode() for text in texts]
+    assert found == [positions_by_brute_force(text, gram, window) for text in encoded]
 
 
 def test_a_shared_passage_of_the_guaranteed_length_is_located(spark):
@@ -36,7 +45,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_located(spark):
     both = with_fingerprints(frame(spark, "a string, b string, n int", rows), ["a", "b"])
     matches = matching_positions(F.col("a_fingerprint"), F.col("b_fingerprint"))
     for n, found in both.select("n", matches).collect():
-        assert found and all(right - left == n <= left <= n + length - GRAM for left, right in found)
+        assert found
+        assert all(right - left == n <= left <= n + length - GRAM for left, right in found)
 
 
 def test_likeness_follows_the_shared_share(spark):
