@@ -31,12 +31,7 @@ from starloom.marts.customer_mart import (
 from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
 from starloom.marts.daily_log import DAILY_LOG
 from starloom.marts.export import REPORT_EXPORT, export_report
-from starloom.marts.legacy_mart import (
-    LEGACY_MART,
-    LEGACY_REJECTED_ROWS,
-    refresh_legacy_mart,
-    refreshed_rows,
-)
+from starloom.marts.legacy_mart import LEGACY_REJECTED_ROWS, refresh_legacy_mart, refreshed_rows
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.marts.preview import preview_refresh
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, MONEY
