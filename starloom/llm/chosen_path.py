@@ -29,7 +29,8 @@ TOKENS = 128
 _STRIDE = 3
 _SIGNS = 32
 
-_MEMBERS = "bucket long, node long"
+_PATHS = "bucket long, node long, signs int"
+_MEMBERS = "bucket long, node long, size long"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,7 +43,7 @@ def embed(sets: Ragged) -> tuple[pa.Array, np.ndarray]:
         least = np.minimum.reduceat(elements * multiplier, sets.bounds[:-1])
         tokens[:, index] = mix(least.astype(np.uint64)).astype(np.uint16)
     signs = (tokens[:, :_SIGNS] & 1).astype(np.int64) @ (1 << np.arange(_SIGNS))
-    return pa.array([row.tobytes() for row in tokens], pa.binary()), signs
+    return pa.array([row.tobytes() for row in tokens], pa.binary()), signs.astype(np.int32)
 
 
 def _tokens(batch: pa.RecordBatch) -> np.ndarray:
@@ -71,7 +72,7 @@ class ChosenPath:
             raise ValueError("Need 0 < threshold <= 1, 0 < recall < 1 and bucket_size > 1")
 
     def candidates(self, sets: DataFrame, results: Workspace) -> DataFrame:
-        """Rows of ``bucket`` and ``node``, such that similar sets share a bucket.
+        """Rows of ``bucket``, its ``size`` and a ``node``, such that similar sets share a bucket.
 
         ``sets`` has a unique ``node`` and the ``tokens`` and ``signs`` from ``embed``.
         """
@@ -101,26 +102,23 @@ class ChosenPath:
         steps: Workspace,
     ) -> int:
         """Split until every bucket is added to ``small`` or ``dense``. Returns the depth."""
+        size, alike = F.col("size"), _mean_similarity() >= self._least_agreement / TOKENS
         for depth in count(_STRIDE, _STRIDE):
             with Workspace(sets.sparkSession) as splitting:
-                parents = frontier.select("node", "tokens", "paths")
-                paths = splitting.materialize(parents.mapInArrow(self._split, _MEMBERS))
-                sizes = paths.groupBy("bucket").count().where(F.col("count") > 1)
+                parents = frontier.select("node", "signs", "tokens", "paths")
+                paths = splitting.materialize(parents.mapInArrow(self._split, _PATHS))
+                sizes = paths.groupBy("bucket").agg(F.count("*").alias("size")).where(size > 1)
                 members = steps.materialize(join_summary(paths, sizes, ["bucket"]))
-            fits = F.col("count") <= self.bucket_size
-            small.append(members.where(fits).drop("count"))
-            if members.where(~fits).isEmpty():
-                return depth
+            small.append(members.where(size <= self.bucket_size).select("bucket", "node"))
 
-            large = members.where(~fits).join(sets.select("node", "signs"), "node")
-            alike = (_mean_similarity() >= self._least_agreement / TOKENS).alias("alike")
-            judged = join_summary(large, large.groupBy("bucket").agg(alike), ["bucket"])
-            judged = steps.materialize(judged.select("bucket", "node", "alike"))
+            large = members.where(size > self.bucket_size)
+            verdicts = steps.materialize(large.groupBy("bucket").agg(alike.alias("alike")))
+            judged = large.drop("signs").join(verdicts, "bucket")
             dense.append(judged.where("alike").drop("alike"))
-            mixed = judged.where(~F.col("alike"))
-            if mixed.isEmpty():
+            if verdicts.where(~F.col("alike")).isEmpty():
                 return depth
-            frontier = mixed.select("node", F.array("bucket").alias("paths")).join(sets, "node")
+            mixed = judged.where(~F.col("alike")).select("node", F.array("bucket").alias("paths"))
+            frontier = steps.materialize(mixed).join(sets, "node")
 
     def _split(self, batches: Batches) -> Batches:
         whole, fraction = divmod(1 / self.threshold, 1)
@@ -134,8 +132,8 @@ class ChosenPath:
                 parents, nth = np.nonzero(samples[:, None] > np.arange(whole + 1))
                 rows, branches = rows[parents], mix(paths[parents] + nth.astype(np.uint64) + 1)
                 paths = mix(branches ^ tokens[rows, branches % TOKENS])
-            nodes = batch["node"].take(rows)
-            yield pa.record_batch({"bucket": paths.view(np.int64), "node": nodes})
+            owners = {name: batch[name].take(rows) for name in ("node", "signs")}
+            yield pa.record_batch({"bucket": paths.view(np.int64)} | owners)
 
     def _sift(self, batches: Batches) -> Batches:
         """Compare the tokens of all pairs in small buckets, and keep the groups that hang together.
@@ -156,8 +154,9 @@ class ChosenPath:
                     labels = merge_labels(labels, close, close + distance)
             names = np.zeros(len(batch), np.int64)
             np.add.at(names, labels, mix(nodes.view(np.uint64)).view(np.int64))
-            grouped = np.bincount(labels)[labels] > 1
-            yield pa.record_batch({"bucket": names[labels[grouped]], "node": nodes[grouped]})
+            sizes = np.bincount(labels)[labels]
+            groups = pa.record_batch({"bucket": names[labels], "node": nodes, "size": sizes})
+            yield groups.filter(sizes > 1)
 
     @cached_property
     def _odds(self) -> np.ndarray:

@@ -2,26 +2,22 @@
 
 1. Documents with the same shingles become one node, so copies cost nothing further.
 2. The chosen-path search finds buckets of nodes that may be similar, from short sketches alone.
-3. Those nodes' texts are compared exactly, in tiles of bounded size. A tile returns a link count
-   and a root for each node, and never the pairs themselves.
+3. Those nodes' texts are verified exactly. That gives link counts and roots, and never the pairs.
 4. The connected components of the roots are the classes.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import changes, merge_labels, struct, whole_groups
+from starloom.llm.arrays import struct
 from starloom.llm.chosen_path import ChosenPath, embed
 from starloom.llm.documents import KEY, join_by_key, key_columns, text_or_empty, with_computed
 from starloom.llm.hashing import shingle_hashes
 from starloom.llm.runtime import Workspace
-from starloom.operators.combine import join_summary, spread
+from starloom.llm.verification import Verifier
+from starloom.operators.combine import join_summary
 from starloom.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -29,10 +25,6 @@ THRESHOLD = 0.8
 RECALL = 0.999
 BUCKET_SIZE = 256
 
-# One side of a tile holds about ``bucket_size`` texts, or fewer if they exceed this many bytes.
-_BLOCK_BYTES = 2 << 20
-_MATRIX_COLUMNS = 4096
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -54,7 +46,7 @@ def similarity_classes(
     spark = docs.sparkSession
     with Workspace(spark) as steps:
         search = ChosenPath(threshold, recall, bucket_size)
-        rows, nodes, classes = _classify(docs, search, shingle_words, steps)
+        rows, nodes, classes = _classify(docs, search, shingle_words, steps, count_links=True)
         described = rows.join(join_summary(nodes, classes, ["component"]), "node")
         class_id = F.when(~F.col("keeper.anonymous"), F.col("keeper.doc")).alias("class_id")
         return Workspace(spark).materialize(
@@ -76,13 +68,13 @@ def drop_near_duplicates(
     spark = docs.sparkSession
     with Workspace(spark) as steps:
         search = ChosenPath(threshold, recall, bucket_size)
-        _, _, classes = _classify(docs, search, shingle_words, steps)
+        _, _, classes = _classify(docs, search, shingle_words, steps, count_links=False)
         keepers = Workspace(spark).materialize(classes.select("keeper.doc", "keeper.version"))
     return join_by_key(docs, keepers, "left_semi", once=True)
 
 
 def _classify(
-    docs: DataFrame, search: ChosenPath, shingle_words: int, steps: Workspace
+    docs: DataFrame, search: ChosenPath, shingle_words: int, steps: Workspace, count_links: bool
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's node, each node's component and links, and each component's keeper and size."""
     texts = docs.select("doc_id", *key_columns(), text_or_empty().alias("text"))
@@ -93,9 +85,9 @@ def _classify(
         node = np.add.reduceat(sets.values, sets.bounds[:-1]).view(np.int64)
         return struct(node=node, tokens=tokens, signs=signs)
 
-    sketched = with_computed(texts, sketch, "node long, tokens binary, signs long", "text")
-    rows = steps.materialize(sketched.withColumn("bytes", F.octet_length("text")).drop("text"))
-    rank = F.struct(F.isnull("doc_id").alias("anonymous"), *KEY, "bytes")
+    sketched = with_computed(texts, sketch, "node long, tokens binary, signs int", "text")
+    rows = steps.materialize(sketched.drop("text"))
+    rank = F.struct(F.isnull("doc_id").alias("anonymous"), *KEY)
     sets = steps.materialize(
         rows.groupBy("node", "signs", "tokens").agg(
             F.count("*").alias("copies"), F.min(rank).alias("first")
@@ -103,15 +95,8 @@ def _classify(
     )
 
     buckets = search.candidates(sets, steps)
-    seats = _seat(buckets, sets.select("node", "copies", "first.*"), search.bucket_size, steps)
-    seated = texts.drop("doc_id").join(seats, KEY).dropDuplicates(KEY)
-    compared = steps.materialize(
-        spread(seated.select("node", "copies", "text", F.inline("seats")), "tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(
-            partial(_compare, search.threshold, shingle_words), "node long, root long, links long"
-        )
-    )
+    verifier = Verifier(search.threshold, shingle_words, search.bucket_size, count_links)
+    compared = verifier.links(buckets, sets.select("node", "copies", "first.*"), texts, steps)
 
     edges = compared.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
@@ -127,81 +112,3 @@ def _classify(
         F.min("first").alias("keeper"), F.sum("copies").alias("class_size")
     )
     return rows, nodes, classes
-
-
-def _seat(buckets: DataFrame, nodes: DataFrame, block_size: int, steps: Workspace) -> DataFrame:
-    """List each node's ``seats`` in tiles, so that two nodes of a bucket meet in exactly one.
-
-    A node joins the party of the lowest node that it shares a bucket with, and a large party is
-    cut into blocks. A tile compares a block with itself or with one other. As similar nodes nearly
-    always pick the same party, a text usually travels to one tile, however many buckets it is in.
-    """
-    lowest = buckets.groupBy("bucket").agg(F.min("node").alias("lowest"))
-    parties = (
-        join_summary(buckets, lowest, ["bucket"])
-        .groupBy("node")
-        .agg(F.min("lowest").alias("party"))
-        .join(nodes, "node")
-    )
-    room = F.least(F.greatest("bytes", F.lit(_BLOCK_BYTES // block_size)), F.lit(_BLOCK_BYTES))
-    sizes = parties.groupBy("party").agg(F.ceil(F.sum(room) / _BLOCK_BYTES).alias("blocks"))
-    members = steps.materialize(join_summary(parties, sizes, ["party"]))
-
-    present = buckets.join(members, "node").select("bucket", "party", "blocks").distinct()
-    meetings = (
-        buckets.join(present, "bucket")
-        .select("node", F.col("party").alias("other"), F.col("blocks").alias("other_blocks"))
-        .distinct()
-        .join(members, "node")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
-    )
-    own = F.xxhash64("party", F.pmod("node", "blocks"))
-    other = F.xxhash64("other", "other_block")
-    seat = F.struct(
-        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        (own <= other).alias("left"),
-        (own >= other).alias("right"),
-    )
-    return steps.materialize(
-        meetings.groupBy("node", "copies", *KEY).agg(F.collect_list(seat).alias("seats"))
-    )
-
-
-def _compare(
-    threshold: float, shingle_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "tile"):
-        shingles = shingle_hashes(batch["text"], shingle_words)
-        tiles, nodes, copies, on_left, on_right = (
-            np.asarray(batch[name]) for name in ("tile", "node", "copies", "left", "right")
-        )
-        roots, links = nodes.copy(), np.zeros(len(batch), np.int64)
-        for start, stop in pairwise([*np.flatnonzero(changes(tiles)), len(batch)]):
-            tile = slice(start, stop)
-            ordered = (np.sort(shingles.row(index)) for index in range(start, stop))
-            sets = [hashes[changes(hashes)] for hashes in ordered]
-            left, right = np.flatnonzero(on_left[tile]), np.flatnonzero(on_right[tile])
-            similar = np.zeros((len(sets), len(sets)), bool)
-            similar[np.ix_(left, right)] = _jaccard(sets, left, right) >= threshold
-            similar |= similar.T
-            np.fill_diagonal(similar, False)
-            links[tile] = similar @ copies[tile]
-            roots[tile] = nodes[tile][merge_labels(np.arange(len(sets)), *np.nonzero(similar))]
-        yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-
-def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The similarity of each ``left`` to each ``right`` set, by multiplying incidence matrices."""
-    sizes, elements = np.array([len(members) for members in sets]), np.concatenate(sets)
-    order = np.argsort(elements, kind="stable")
-    new = changes(elements[order])
-    recurring = ~(new & np.append(new[1:], True))
-    rows = np.repeat(np.arange(len(sets)), sizes)[order[recurring]]
-    pages, columns = np.divmod(np.cumsum(new[recurring]) - 1, _MATRIX_COLUMNS)
-
-    shared = np.zeros((len(left), len(right)))
-    for start, stop in pairwise([*np.flatnonzero(changes(pages)), len(pages)]):
-        incidence = np.zeros((len(sets), columns[stop - 1] + 1), np.float32)
-        incidence[rows[start:stop], columns[start:stop]] = 1
-        shared += incidence[left] @ incidence[right].T
-    return shared / (sizes[left, None] + sizes[right] - shared)

@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     stored_rows,
     with_words_replaced,
 )
+from tests.tasks import recording
 
 
 def classes_by_brute_force(rows) -> Counter:
@@ -38,7 +39,7 @@ def classes_by_brute_force(rows) -> Counter:
                 for member in (merged := classes[a] | classes[b]):
                     classes[member] = merged
     ids = [doc_id for doc_id, _ in rows]
-    names = [min((ids[n] for n in members if ids[n] is not None), default=None) for members in classes]
+    names = [min({ids[n] for n in members} - {None}, default=None) for members in classes]
     return Counter((ids[n], names[n], links[n]) for n in range(len(rows)))
 
 
@@ -65,10 +66,23 @@ def test_large_groups_chains_and_shared_passages_equal_brute_force(spark):
     texts += [f"{prose('passage', 60)} {prose(n, 30)}" for n in range(80)]
     chance.shuffle(texts)
     rows = list(enumerate(texts))
-    result = similarity_classes(documents(spark, rows), recall=0.9999, bucket_size=16)
-    assert counted(result, "doc_id", "class_id", "n_links") == classes_by_brute_force(rows)
+    docs, expected = documents(spark, rows), classes_by_brute_force(rows)
+    result = similarity_classes(docs, recall=0.9999, bucket_size=16)
+    assert counted(result, "doc_id", "class_id", "n_links") == expected
     sizes = counted(result, "class_id", "class_size")
     assert all(size == members for (_, size), members in sizes.items())
+    kept = drop_near_duplicates(docs, recall=0.9999, bucket_size=16)
+    assert counted(kept, "doc_id") == {(class_id,): 1 for _, class_id, _ in expected}
+
+
+def test_the_variants_of_a_template_are_all_linked_without_meeting(spark, tmp_path):
+    template, variants = prose("template", 120), 3_000
+    rows = [(n, with_words_replaced(template, [n % 120], n)) for n in range(variants)]
+    with recording(spark, tmp_path / "log") as work:
+        result = similarity_classes(documents(spark, rows), bucket_size=2)
+    assert counted(result, "class_id", "n_links") == {(0, variants - 1): variants}
+    # In tiles of two by two, each text would be sent 1,500 times.
+    assert work.rows_shuffled() < 200 * variants
 
 
 @pytest.mark.parametrize("recall", [0.7, 0.999])
@@ -77,15 +91,17 @@ def test_pairs_at_the_threshold_reach_the_recall_and_those_below_stay_apart(spar
     for n in range(1000):
         words = prose(n, 54).split()
         rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words[: 44 - n % 2]))]
-    linked = similarity_classes(documents(spark, rows), recall=recall).where("n_links > 0").collect()
+    classes = similarity_classes(documents(spark, rows), recall=recall)
+    linked = classes.where("n_links > 0").collect()
     assert all(row.class_id % 4 == 0 for row in linked)
     assert len(linked) / 1000 >= recall - 0.005
 
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose("text", 100), prose("other", 100)
-    rows = [(None, text), (7, text.upper()), (5, f"{text} more"), (8, other), (8, other), (9, "few")]
-    docs = documents(spark, [*rows, (9, "fewer"), (None, "nameless"), (11, None), (10, "")])
+    rows = [(None, text), (7, text.upper()), (5, f"{text} more"), (8, other), (8, other)]
+    rows += [(9, "few"), (9, "fewer"), (None, "nameless"), (11, None), (10, "")]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert counted(kept, "doc_id", "text") == Counter(
