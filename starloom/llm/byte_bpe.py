@@ -36,7 +36,8 @@ _ASCII_OTHER = (_BYTES < 0x80) & ~_ASCII_LETTER
 _NEVER_SPACE = ~_ASCII_SPACE & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 # A worker remembers the ids of at most so many words of at most so many bytes.
-_REMEMBERED, _REMEMBERED_BYTES = 500_000, 48
+_REMEMBERED, _REMEMBERED_BYTES = 300_000, 48
+_WORDS_AT_ONCE = 1 << 14
 _NO_PAIR = (1 << 30) - 1
 _ID_BYTES = 4
 
@@ -108,10 +109,12 @@ class ByteBpe:
         known = self._known
         packed = list(map(known.get, words))
         unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(unknown, self._encode_words([words[index] for index in unknown])):
-            packed[index] = ids
-            if len(words[index]) <= _REMEMBERED_BYTES:
-                known[words[index]] = ids
+        for done in range(0, len(unknown), _WORDS_AT_ONCE):
+            some = unknown[done : done + _WORDS_AT_ONCE]
+            for index, ids in zip(some, self._encode_words([words[index] for index in some])):
+                packed[index] = ids
+                if len(words[index]) <= _REMEMBERED_BYTES:
+                    known[words[index]] = ids
         if len(known) > _REMEMBERED:
             # The words that were met first are the common ones, so the latest are forgotten.
             for _ in range(len(known) - _REMEMBERED * 3 // 4):

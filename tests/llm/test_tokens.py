@@ -85,6 +85,13 @@ def test_merges_that_lead_to_lower_ranks_equal_the_library(tokens, text):
     assert ByteBpe(ranks).encode(pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
 
 
+def test_forgetting_words_changes_nothing(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr("starloom.llm.byte_bpe._REMEMBERED", 100)
+    monkeypatch.setattr("starloom.llm.byte_bpe._WORDS_AT_ONCE", 64)
+    for text in (prose(1, 500), prose(2, 500), prose(1, 900)):
+        assert vocabulary.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+
+
 def test_unknown_ids_are_refused_and_null_lists_stay_null(vocabulary):
     lists = pa.list_(pa.int32())
     assert vocabulary.decode(pa.array([None, []], lists)).to_pylist() == [None, b""]
