@@ -3,12 +3,20 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as property_settings
 
 from starloom.session import build_session
 from starloom.storage.store import TableStore
 from tests.hostile import hostile_tables
 from tests.support import write_tables
 
+# Spark keeps the machine busy, so the time that an example takes says nothing about it.
+property_settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+property_settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
