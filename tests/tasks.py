@@ -19,6 +19,10 @@ class Work:
         written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self.tasks())
         return sum(metrics["Shuffle Records Written"] for metrics in written)
 
+    def bytes_shuffled(self) -> int:
+        written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self.tasks())
+        return sum(metrics["Shuffle Bytes Written"] for metrics in written)
+
     def busiest_task(self) -> int:
         """The most rows that one task got from a shuffle."""
         read = (task["Task Metrics"]["Shuffle Read Metrics"] for task in self.tasks())
