@@ -79,7 +79,7 @@ def build_craftsman_mart(
         run_together(
             store.spark,
             [
-                partial(draft.write, CRAFTSMAN_MART, report),
+                partial(draft.write, CRAFTSMAN_MART, report, rebalance=False),
                 partial(log_load, draft, CRAFTSMAN_MART_LOG, report, watermark),
             ],
         )
@@ -109,6 +109,7 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
             return draft.copy()
 
         kept = draft.read(CRAFTSMAN_MART, periods).join(due, key, "left_anti")
-        draft.write(CRAFTSMAN_MART, kept.unionByName(report.drop("last_written")), periods)
+        mart = kept.unionByName(report.drop("last_written"))
+        draft.write(CRAFTSMAN_MART, mart, periods, rebalance=False)
         log_load(draft, CRAFTSMAN_MART_LOG, changed)
     return draft.publish()

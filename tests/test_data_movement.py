@@ -6,7 +6,8 @@ from hashlib import shake_128
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.marts.customer_report import compute_report
+from starloom.marts.customer_mart import build_mart
+from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
 from starloom.warehouse.star import Star
 from tests.support import fact, person, product, rows_of, write_tables
@@ -51,3 +52,10 @@ def test_a_report_shuffles_each_order_once_for_all_its_measures(spark, shop, rec
     # The three joins to the members take one shuffle each.
     assert work.rows_shuffled() < 4.5 * FACTS
     assert rows_of(report.agg(F.sum("count_order"))) == [(FACTS,)]
+
+
+def test_a_mart_is_written_without_shuffling_its_rows(spark, shop, store, recorded):
+    with recorded as work:
+        built = build_mart(Star.at(spark, shop), store)
+    assert built.read(CUSTOMER_MART).count() == FACTS
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
