@@ -14,6 +14,7 @@ from starloom.marts.customer_report import BY_PERIOD
 from starloom.marts.load_log import load_log_of, log_load, read_watermark
 from starloom.marts.measures import cut_to, summarize_months
 from starloom.model import BIGINT, MEMBER_IDS, MONEY, MONEY_TOTAL, TEXT
+from starloom.operators.keysets import KeySet
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Snapshot, TableStore
@@ -94,21 +95,22 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
     """
     draft = store.draft()
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
-    key, watermark = list(CRAFTSMAN_MART.natural_key), read_watermark(draft, CRAFTSMAN_MART_LOG)
+    watermark = read_watermark(draft, CRAFTSMAN_MART_LOG)
     period = period_label("order_created_date").alias("report_period")
     with Scratch(store.spark) as scratch:
         touched = touched_orders(star, watermark, MEMBER_IDS, scratch)
-        due = scratch.materialize(touched.select("craftsman_id", period).dropna().distinct())
-        periods = [month for (month,) in due.select("report_period").distinct().collect()]
+        months = scratch.materialize(touched.select("craftsman_id", period).dropna().distinct())
+        periods = [month for (month,) in months.select("report_period").distinct().collect()]
         if not periods:
             return draft.copy()
+        due = KeySet.of(months, scratch)
         due_orders = cut_to(star.in_months(periods), due, scratch)
         report = scratch.materialize(compute_craftsman_report(due_orders))
         changed = confirmed_changes(star, report, watermark, "craftsman_id")
         if changed.isEmpty():
             return draft.copy()
 
-        kept = draft.read(CRAFTSMAN_MART, periods).join(due, key, "left_anti")
+        kept = due.outside(draft.read(CRAFTSMAN_MART, periods))
         mart = kept.unionByName(report.drop("last_written"))
         draft.write(CRAFTSMAN_MART, mart, periods, rebalance=False)
         log_load(draft, CRAFTSMAN_MART_LOG, changed)

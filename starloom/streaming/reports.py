@@ -17,7 +17,7 @@ from starloom.marts.customer_mart import (
 from starloom.marts.customer_report import CUSTOMER_MART
 from starloom.marts.measures import cut_to
 from starloom.model import BIGINT, DATE, F_ORDER, MONEY_SHARE, MONEY_TOTAL, TEXT
-from starloom.operators.merge import without_keys
+from starloom.operators.keysets import KeySet
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.streaming.feeds import publish_batches
@@ -69,8 +69,10 @@ def _update_mart(draft: Draft, batch: DataFrame, star: Star) -> None:
     received = star.with_facts(draft.read(RECEIVED_FACTS, months))
     with Scratch(draft.spark) as scratch:
         touched = scratch.materialize(batch.select("customer_id", period).distinct())
-        report = stage_report(cut_to(received, touched, scratch), scratch)
-        replace_rows(draft, report, months, keep=partial(without_keys, keys=touched))
+        due = KeySet.of(touched, scratch)
+        outdated = due.inside(draft.read(CUSTOMER_MART, months))
+        report = stage_report(cut_to(received, due, scratch), scratch, outdated)
+        replace_rows(draft, report, months, keep=due.outside)
 
 
 def weekly_fees_stream(

@@ -6,11 +6,13 @@ from hashlib import shake_128
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.marts.customer_mart import build_mart
+from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
+from starloom.operators.keysets import MAX_BITMAPS, KeySet
+from starloom.storage.scratch import Scratch
 from starloom.warehouse.star import Star
-from tests.support import fact, person, product, rows_of, write_tables
+from tests.support import fact, frame, person, product, rows_of, write_tables
 from tests.tasks import recording
 
 FACTS = 6000
@@ -59,3 +61,29 @@ def test_a_mart_is_written_without_shuffling_its_rows(spark, shop, store, record
         built = build_mart(Star.at(spark, shop), store)
     assert built.read(CUSTOMER_MART).count() == FACTS
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
+
+
+def half_restamped(star: Star) -> Star:
+    """The star with the orders of every second customer written again."""
+    stamp = F.when(F.col("customer_id") % 2 == 0, F.lit(LATER).cast("timestamp_ntz"))
+    return star.with_facts(star.facts.withColumn("load_dttm", F.coalesce(stamp, "load_dttm")))
+
+
+@pytest.mark.parametrize("max_bitmaps", [MAX_BITMAPS, 1])
+def test_a_key_set_is_exact_however_scattered_its_ids(spark, max_bitmaps):
+    ids = [None, -(2**63), -513, -512, -1, 0, 1, 63, 64, 511, 512, 2**40, 2**63 - 1]
+    pairs = [(number, period) for number in ids for period in (None, "", "a")]
+    rows, keys = (frame(spark, "id bigint, period string", some) for some in (pairs, pairs[::2]))
+    due = KeySet.of(keys, Scratch(spark), max_bitmaps)
+    assert rows_of(due.inside(rows)) == pairs[::2]
+    assert rows_of(due.outside(rows)) == pairs[1::2]
+
+
+def test_a_refresh_keeps_ids_without_shuffling_mart_rows(spark, shop, store, recorded):
+    star = Star.at(spark, shop)
+    built = build_mart(star, store)
+    with recorded as work:
+        refresh = refresh_mart(half_restamped(star), store)
+    assert refresh.customers.count() == 300
+    assert rows_of(refresh.after.read(CUSTOMER_MART)) == rows_of(built.read(CUSTOMER_MART))
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
