@@ -11,6 +11,8 @@ from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.storage.scratch import Scratch
+from starloom.streaming.feeds import read_feed, run_stream
+from starloom.streaming.reports import customer_report_stream
 from starloom.warehouse.star import Star
 from tests.support import fact, frame, person, product, rows_of, write_tables
 from tests.tasks import recording
@@ -87,3 +89,17 @@ def test_a_refresh_keeps_ids_without_shuffling_mart_rows(spark, shop, store, rec
     assert refresh.customers.count() == 300
     assert rows_of(refresh.after.read(CUSTOMER_MART)) == rows_of(built.read(CUSTOMER_MART))
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
+
+
+def test_a_streamed_batch_shuffles_no_mart_row(spark, shop, store, recorded, tmp_path):
+    star, feeds = Star.at(spark, shop), str(tmp_path / "feeds")
+
+    def deliver(condition):
+        star.facts.where(condition).write.parquet(f"{feeds}/{F_ORDER.name}", mode="append")
+        run_stream(customer_report_stream(star.with_facts(read_feed(spark, feeds, F_ORDER)), store))
+
+    deliver("order_id % 7 > 0")
+    with recorded as work:
+        deliver("order_id % 7 = 0")
+    assert store.snapshot().read(CUSTOMER_MART).count() == FACTS
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
