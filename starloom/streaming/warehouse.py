@@ -55,7 +55,7 @@ def _load_batch(draft: Draft, batch: DataFrame, stamp: datetime | None) -> None:
             draft.spark,
             (partial(_merge_members, draft, table, records, load) for table in DIMENSIONS.values()),
         )
-        merge_facts(draft, resolve_keys(records, draft, load.may_have_met()), load)
+        merge_facts(draft, resolve_keys(records, draft, load.may_have_met(), merged=True), load)
 
 
 def _merge_members(draft: Draft, dimension: Table, records: DataFrame, load: Load) -> None:

@@ -10,9 +10,12 @@ from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
+from starloom.operators.merge import upsert
 from starloom.storage.scratch import Scratch
 from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.reports import customer_report_stream
+from starloom.warehouse.load import trial_warehouse
+from starloom.warehouse.merging import resolve_keys
 from starloom.warehouse.star import Star
 from tests.support import fact, frame, person, product, rows_of, write_tables
 from tests.tasks import recording
@@ -103,3 +106,32 @@ def test_a_streamed_batch_shuffles_no_mart_row(spark, shop, store, recorded, tmp
         deliver("order_id % 7 = 0")
     assert store.snapshot().read(CUSTOMER_MART).count() == FACTS
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
+
+
+def test_an_upsert_shuffles_only_the_rows_that_it_may_update(spark, shop, recorded):
+    stored = Star.at(spark, shop).facts.drop("load_dttm", "load_id")
+    changes = stored.where("order_id < 3").select(*F_ORDER.natural_key, *F_ORDER.attributes)
+    changes = changes.withColumns({"order_status": F.lit("done"), "is_new": F.lit(False)})
+    with recorded as work:
+        merged = rows_of(upsert(F_ORDER, stored, changes, FACTS, {}), "order_id", "order_status")
+    assert merged == [(n, "done" if n < 3 else "created") for n in range(FACTS)]
+    assert work.rows_shuffled() < 100
+
+
+def test_merged_members_are_found_without_shuffling_their_keys(spark, shop, recorded):
+    draft = trial_warehouse(spark, shop).draft()
+    long_name = F.col("customer_address")
+    draft.write(D_CUSTOMER, draft.read(D_CUSTOMER).withColumn("customer_name", long_name))
+    records = Scratch(spark).materialize(Star.of(draft).orders())
+    with recorded as work:
+        found = rows_of(resolve_keys(records, draft, merged=True), *F_ORDER.natural_key)
+    assert found == rows_of(records, *F_ORDER.natural_key)
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 5
+
+
+def test_keys_that_share_a_hash_are_told_apart(spark, shop, monkeypatch):
+    stored, xxhash64 = trial_warehouse(spark, shop).snapshot(), F.xxhash64
+    records = Star.of(stored).orders()
+    monkeypatch.setattr(F, "xxhash64", lambda *values: xxhash64(*values) % 500)
+    found = resolve_keys(records, stored, merged=True)
+    assert rows_of(found, *F_ORDER.natural_key) == rows_of(records, *F_ORDER.natural_key)
