@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import created_month
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, REVISIONS
+from starloom.operators.combine import join_null_safe
 from starloom.storage.locations import Tables, open_tables, read_all, read_tables
 from starloom.storage.store import WHOLE, Snapshot
 
@@ -94,13 +95,18 @@ class Star(NamedTuple):
     def described_facts(self) -> DataFrame:
         """Every fact with its members, null where one is missing.
 
-        Products join last, so that their long descriptions are never shuffled once per fact.
+        Each listing, a product with its seller, is described once and joins last. So neither the
+        products' nor the craftsmen's texts are shuffled once per fact.
         """
-        return (
-            self.facts.join(self.craftsmen, "craftsman_id", "left")
-            .join(self.customers, "customer_id", "left")
+        listing = ["craftsman_id", "product_id"]
+        listings = (
+            self.facts.select(*listing)
+            .distinct()
+            .join(self.craftsmen, "craftsman_id", "left")
             .join(self.products, "product_id", "left")
         )
+        bought = self.facts.join(self.customers, "customer_id", "left")
+        return join_null_safe(bought, listings, listing, "left")
 
 
 def read_priced_orders(spark: SparkSession, location: str, how: str = "inner") -> DataFrame:

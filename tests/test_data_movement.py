@@ -135,3 +135,12 @@ def test_keys_that_share_a_hash_are_told_apart(spark, shop, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *values: xxhash64(*values) % 500)
     found = resolve_keys(records, stored, merged=True)
     assert rows_of(found, *F_ORDER.natural_key) == rows_of(records, *F_ORDER.natural_key)
+
+
+def test_facts_are_described_without_shuffling_a_craftsman_for_each(spark, shop, recorded):
+    described = Star.at(spark, shop).described_facts().drop("customer_address")
+    with recorded as work:
+        rows = described.collect()
+    assert sorted(row.order_id for row in rows) == list(range(FACTS))
+    assert all(row.craftsman_address == long_text(row.craftsman_id) for row in rows)
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2.5
