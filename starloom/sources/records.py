@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from starloom import model
 from starloom.model import D_CUSTOMER, ORDER_RECORDS
 from starloom.operators.combine import union_all
+from starloom.operators.prefilter import repeated_hashes, split_by_repeats
 from starloom.storage.locations import read_tables
+from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft
 from starloom.table import Table
 
@@ -73,6 +75,9 @@ LOOKUP_TABLES = tuple(lookup.table for source in SOURCES for lookup in source.lo
 CUSTOMER_TABLES = tuple(source.customers for source in SOURCES)
 SOURCE_TABLES = (*ORDER_TABLES, *LOOKUP_TABLES)
 
+# The columns of a record that every order table holds itself.
+_OWN_COLUMNS = (*(column.name for column in model.ORDER), *model.MEMBER_IDS)
+
 
 @dataclass(frozen=True)
 class SourceLocation:
@@ -137,8 +142,19 @@ def distinct_records(extracts: Extracts) -> DataFrame:
 
 
 def stage_records(draft: Draft, extracts: Extracts) -> DataFrame:
-    """Replace the staging table with the distinct order records, and read them back."""
-    draft.write(ORDER_RECORDS, distinct_records(extracts))
+    """Replace the staging table with the distinct order records, and read them back.
+
+    Equal records come from order rows with equal ids, dates and status. So only the records of such
+    rows are shuffled to be compared, and all others are written as they are.
+    """
+    orders = union_all(extracts[table].select(*_OWN_COLUMNS) for table in ORDER_TABLES)
+    unique, alike = dict(extracts), dict(extracts)
+    with Scratch(draft.spark) as scratch:
+        repeated = scratch.materialize(repeated_hashes(orders, _OWN_COLUMNS))
+        for table in ORDER_TABLES:
+            unique[table], alike[table] = split_by_repeats(extracts[table], repeated, _OWN_COLUMNS)
+        records = records_by_source(unique).drop("source").unionByName(distinct_records(alike))
+        draft.write(ORDER_RECORDS, records)
     return draft.read(ORDER_RECORDS)
 
 

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
-from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, SRC1_ORDERS
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.operators.merge import upsert
+from starloom.sources.records import read_extracts, stage_records
 from starloom.storage.scratch import Scratch
 from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.reports import customer_report_stream
 from starloom.warehouse.load import trial_warehouse
 from starloom.warehouse.merging import resolve_keys
 from starloom.warehouse.star import Star
-from tests.support import fact, frame, person, product, rows_of, write_tables
+from tests.support import fact, frame, person, product, record, rows_of, write_tables
 from tests.tasks import recording
 
 FACTS = 6000
@@ -144,3 +145,13 @@ def test_facts_are_described_without_shuffling_a_craftsman_for_each(spark, shop,
     assert sorted(row.order_id for row in rows) == list(range(FACTS))
     assert all(row.craftsman_address == long_text(row.craftsman_id) for row in rows)
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2.5
+
+
+def test_staging_shuffles_only_the_records_that_may_repeat(spark, store, recorded, tmp_path):
+    records = [record(n, product_description=long_text(n)) for n in range(FACTS)]
+    again = [*records[:5], record(7, product_description="Same order, other words.")]
+    location = write_tables(tmp_path / "sources", {SRC1_ORDERS: records + again})
+    with recorded as work:
+        staged = stage_records(store.draft(), read_extracts(spark, location))
+    assert staged.count() == staged.distinct().count() == FACTS + 1
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 10
