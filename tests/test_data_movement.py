@@ -155,3 +155,13 @@ def test_staging_shuffles_only_the_records_that_may_repeat(spark, store, recorde
         staged = stage_records(store.draft(), read_extracts(spark, location))
     assert staged.count() == staged.distinct().count() == FACTS + 1
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 10
+
+
+def test_refreshed_rows_are_shuffled_once_to_tell_what_happened(spark, shop, store, recorded):
+    star = Star.at(spark, shop)
+    build_mart(star, store)
+    refresh = refresh_mart(half_restamped(star), store)
+    with recorded as work:
+        actions = [row.action for row in refresh.rows().collect()]
+    assert actions.count("updated") == actions.count("kept") == FACTS / 2
+    assert work.bytes_shuffled() < 1.5 * FACTS * TEXT_BYTES
