@@ -10,8 +10,9 @@ from starloom.functions.dates import timestamp_literal, utc_now
 from starloom.functions.rows import all_filled
 from starloom.model import BIGINT, DIMENSIONS, F_ORDER, REVISIONS, TEXT, TIMESTAMP
 from starloom.operators.combine import join_summary, union_all
+from starloom.operators.prefilter import repeated_hashes, split_by_repeats
 from starloom.session import run_together
-from starloom.storage.scratch import Scratch
+from starloom.storage.scratch import DENSE_CODEC, Scratch
 from starloom.storage.store import Draft, Snapshot, TableStore
 from starloom.table import Table, column
 from starloom.warehouse.merging import Load, LoadRules
@@ -121,7 +122,10 @@ def _repair_dimension(draft: Draft, dimension: Table) -> None:
 
 
 def _repair_facts(draft: Draft, stamp: datetime) -> None:
-    facts = before = draft.read(F_ORDER)
+    """Only the facts that may share their key once repointed are shuffled to be collapsed."""
+    key = F_ORDER.natural_key
+    identity, moved = F.struct(F_ORDER.id_column, *key), F.isnotnull("moved_from")
+    facts = draft.read(F_ORDER).withColumn("moved_from", identity)
     for dimension in DIMENSIONS.values():
         facts = (
             facts.join(_replacements(draft, dimension), dimension.id_column, "left")
@@ -129,12 +133,19 @@ def _repair_facts(draft: Draft, stamp: datetime) -> None:
             .drop("surviving_id")
         )
     with Scratch(draft.spark) as scratch:
-        survivors = scratch.materialize(collapse_facts(facts))
+        facts = facts.withColumn("moved_from", F.nullif("moved_from", identity))
+        facts = scratch.materialize(facts, DENSE_CODEC)
+        repeated = scratch.materialize(repeated_hashes(facts, key))
+        unique, alike = split_by_repeats(facts, repeated, key)
+        affected = scratch.materialize(alike.unionByName(unique.where(moved)))
+        survivors = scratch.materialize(collapse_facts(affected))
+        repaired = F_ORDER.conform(unique.where(~moved)).union(F_ORDER.conform(survivors))
+        before = affected.select(F.coalesce("moved_from", identity).alias("old")).select("old.*")
         revised = _in_only_one(before, survivors).withColumn("load_dttm", timestamp_literal(stamp))
         run_together(
             draft.spark,
             [
-                partial(draft.write, F_ORDER, survivors),
+                partial(draft.write, F_ORDER, repaired, rebalance=False),
                 partial(draft.write, MERGED_FACTS, survivors.where(F.col("merged_facts") > 1)),
                 partial(draft.append, REVISIONS, revised),
             ],

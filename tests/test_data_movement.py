@@ -17,6 +17,7 @@ from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.reports import customer_report_stream
 from starloom.warehouse.load import trial_warehouse
 from starloom.warehouse.merging import resolve_keys
+from starloom.warehouse.repair import repair_duplicates
 from starloom.warehouse.star import Star
 from tests.support import fact, frame, person, product, record, rows_of, write_tables
 from tests.tasks import recording
@@ -165,3 +166,12 @@ def test_refreshed_rows_are_shuffled_once_to_tell_what_happened(spark, shop, sto
         actions = [row.action for row in refresh.rows().collect()]
     assert actions.count("updated") == actions.count("kept") == FACTS / 2
     assert work.bytes_shuffled() < 1.5 * FACTS * TEXT_BYTES
+
+
+def test_a_repair_shuffles_only_hashes_and_ids_of_sound_facts(spark, shop, recorded):
+    warehouse = trial_warehouse(spark, shop)
+    stored = rows_of(warehouse.snapshot().read(F_ORDER))
+    with recorded as work:
+        repaired = repair_duplicates(warehouse, LATER)
+    assert rows_of(repaired.read(F_ORDER)) == stored
+    assert work.rows_shuffled() < 4.5 * FACTS
