@@ -13,9 +13,8 @@ from starloom.marts.daily_log import DAILY_LOG, log_run
 from starloom.marts.legacy_report import LegacyDelta
 from starloom.marts.load_log import read_watermark
 from starloom.operators.combine import join_summary
-from starloom.operators.merge import with_keys, without_keys
+from starloom.operators.keysets import KeySet
 from starloom.operators.numbering import with_serial_numbers
-from starloom.operators.prefilter import likely_matches
 from starloom.session import run_together
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Snapshot, TableStore
@@ -46,8 +45,8 @@ def refresh_legacy_mart(
     watermark, stored = read_watermark(draft, DAILY_LOG), draft.read(LEGACY_MART)
     with Scratch(store.spark) as scratch:
         delta = LegacyDelta.since(star, watermark, scratch)
-        due = delta.customers.select("customer_id")
-        known = likely_matches(stored, due, ["customer_id"]).select("customer_id").distinct()
+        due = KeySet.of(delta.customers.select("customer_id"), scratch)
+        known = due.inside(stored).select("customer_id").distinct()
         groups = delta.groups_of_new(known).unionByName(delta.groups_of_known(known))
         gaps = {f"null:{name}": F.isnull(name) for name in LEGACY_MART.required if name != "id"}
         report = with_serial_numbers(delta.report(groups, scratch), "id", scratch).withColumns(
@@ -55,16 +54,16 @@ def refresh_legacy_mart(
         )
 
         accepted = report.where(F.isnull("reasons")).drop("reasons")
-        periods = draft.partitions_for(LEGACY_MART, with_keys(stored, due).unionByName(accepted))
-        mart = without_keys(draft.read(LEGACY_MART, periods), due).unionByName(accepted)
-        rejected = without_keys(draft.read(LEGACY_REJECTED_ROWS), due).unionByName(
+        periods = draft.partitions_for(LEGACY_MART, due.inside(stored).unionByName(accepted))
+        mart = due.outside(draft.read(LEGACY_MART, periods)).unionByName(accepted)
+        rejected = due.outside(draft.read(LEGACY_REJECTED_ROWS)).unionByName(
             report.where(F.isnotnull("reasons")).drop("id")
         )
         stamps = delta.customers.withColumnRenamed("count", "orders")
         run_together(
             store.spark,
             [
-                partial(draft.write, LEGACY_MART, mart, periods),
+                partial(draft.write, LEGACY_MART, mart, periods, rebalance=False),
                 partial(draft.write, LEGACY_REJECTED_ROWS, rejected),
                 partial(log_run, draft, stamps, watermark, run_date, covered),
             ],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
+from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, SRC1_ORDERS
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.operators.merge import upsert
@@ -175,3 +176,10 @@ def test_a_repair_shuffles_only_hashes_and_ids_of_sound_facts(spark, shop, recor
         repaired = repair_duplicates(warehouse, LATER)
     assert rows_of(repaired.read(F_ORDER)) == stored
     assert work.rows_shuffled() < 4.5 * FACTS
+
+
+def test_the_legacy_mart_is_written_without_shuffling_its_rows(spark, shop, store, recorded):
+    with recorded as work:
+        built = refresh_legacy_mart(Star.at(spark, shop), store, LATER.date())
+    assert built.read(LEGACY_MART).count() > FACTS / 4
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 3
