@@ -22,12 +22,14 @@ from starloom.marts.customer_report import REPORT_COLUMNS, rounded_measures
 from starloom.marts.delta import changed_orders, member_stamp
 from starloom.marts.load_log import NEVER_LOADED
 from starloom.marts.measures import monthly_measures
+from starloom.model import F_ORDER
 from starloom.operators.combine import join_summary
 from starloom.operators.prefilter import likely_matches
-from starloom.storage.scratch import Scratch, materialize
+from starloom.storage.scratch import DENSE_CODEC, Scratch, materialize
 from starloom.warehouse.star import Star
 
 _PAIR = ["customer_id", "craftsman_id"]
+_MEASURED = ["order_created_date", *F_ORDER.attributes, "product_type", "product_price"]
 
 
 class LegacyDelta(NamedTuple):
@@ -40,11 +42,13 @@ class LegacyDelta(NamedTuple):
 
     @classmethod
     def since(cls, star: Star, watermark: datetime, scratch: Scratch) -> Self:
-        """Count the changed orders, in one pass, by customer and by craftsman and type."""
-        orders, by_type = changed_orders(star, watermark), ["craftsman_id", "product_type"]
+        """Join the changed orders once, and count them by customer and by craftsman and type."""
+        changed = changed_orders(star, watermark).withColumn("stamp", member_stamp())
+        orders = scratch.materialize(changed.select(*_PAIR, *_MEASURED, "stamp"), DENSE_CODEC)
+        by_type = ["craftsman_id", "product_type"]
         counts = scratch.materialize(
             orders.groupingSets([by_type, ["customer_id"]], *by_type, "customer_id").agg(
-                F.count("*").alias("count"), F.max(member_stamp()).alias("stamp")
+                F.count("*").alias("count"), F.max("stamp").alias("stamp")
             )
         )
         # Only a craftsman's own leading types can lead for a customer, so the rest never join.

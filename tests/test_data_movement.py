@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
+from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, SRC1_ORDERS
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.operators.merge import upsert
@@ -183,3 +184,11 @@ def test_the_legacy_mart_is_written_without_shuffling_its_rows(spark, shop, stor
         built = refresh_legacy_mart(Star.at(spark, shop), store, LATER.date())
     assert built.read(LEGACY_MART).count() > FACTS / 4
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 3
+
+
+def test_the_legacy_report_joins_the_changed_orders_once(spark, shop, recorded, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    star = Star.at(spark, shop)
+    with recorded as work:
+        assert not legacy_rows_of_new_customers(star).isEmpty()
+    assert work.rows_scanned("/f_order.parquet") == FACTS
