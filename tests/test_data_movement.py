@@ -6,7 +6,7 @@ from hashlib import shake_128
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.marts.customer_mart import build_mart, refresh_mart
+from starloom.marts.customer_mart import build_mart, refresh_mart, update_customer_details
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
@@ -192,3 +192,14 @@ def test_the_legacy_report_joins_the_changed_orders_once(spark, shop, recorded,
     with recorded as work:
         assert not legacy_rows_of_new_customers(star).isEmpty()
     assert work.rows_scanned("/f_order.parquet") == FACTS
+
+
+def test_a_new_address_shuffles_no_other_customers_rows(spark, shop, store, recorded):
+    star = Star.at(spark, shop)
+    build_mart(star, store)
+    moved = star.customers.where("customer_id = 7").withColumn("customer_address", F.lit("Ash"))
+    with recorded as work:
+        mart = update_customer_details(store, moved).read(CUSTOMER_MART)
+    assert mart.count() == FACTS
+    assert rows_of(mart.where("customer_address = 'Ash'"), "customer_id") == [(7,)] * 10
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 10
