@@ -27,7 +27,9 @@ def export_report(report: DataFrame, store: TableStore) -> Snapshot:
     """
     order = ["report_period", F.desc("count_order"), "customer_id"]
     rows = with_position(report.select(*REPORT_COLUMNS), order, "position")
-    rows = with_group_position(rows, ["report_period"], "position", "period_position")
+    rows = with_group_position(
+        rows, ["report_period"], "position", "period_position", few_groups=True
+    )
     draft = store.draft()
     draft.write(REPORT_EXPORT, rows)
     return draft.publish()

@@ -52,7 +52,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     they are measured.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = Scratch(rows.sparkSession).materialize(_with_places(ordered))
+    ranges = Scratch(rows.sparkSession).materialize(_with_places(ordered), DENSE_CODEC)
 
     # One number per shuffle partition, however many rows are numbered.
     sizes = dict(ranges.groupBy("_partition").count().collect())
@@ -62,15 +62,17 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def with_group_position(
-    rows: DataFrame, group: Sequence[str], position: str, name: str
+    rows: DataFrame, group: Sequence[str], position: str, name: str, few_groups: bool = False
 ) -> DataFrame:
     """Add the 1-based place within ``group``, given a ``position`` that sorts by the group first.
 
     Unlike a window, this never brings a whole group into one task. The group must not be null.
+    With ``few_groups``, such as calendar months, the rows are not shuffled either.
     """
     starts = rows.groupBy(*group).agg(F.min(position).alias("_start"))
     place = F.col(position) - F.col("_start") + 1
-    return join_summary(rows, starts, group).select(*rows.columns, place.alias(name))
+    joined = join_summary(rows, F.broadcast(starts) if few_groups else starts, group)
+    return joined.select(*rows.columns, place.alias(name))
 
 
 def top_per_group(

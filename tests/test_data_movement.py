@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.marts.customer_mart import build_mart, refresh_mart, update_customer_details
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
+from starloom.marts.export import REPORT_EXPORT, export_report
 from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, SRC1_ORDERS
@@ -203,3 +204,11 @@ def test_a_new_address_shuffles_no_other_customers_rows(spark, shop, store, reco
     assert mart.count() == FACTS
     assert rows_of(mart.where("customer_address = 'Ash'"), "customer_id") == [(7,)] * 10
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 10
+
+
+def test_an_export_shuffles_its_rows_only_to_sort_them(spark, shop, store, recorded):
+    report = Scratch(spark).materialize(compute_report(Star.at(spark, shop)))
+    with recorded as work:
+        exported = export_report(report, store).read(REPORT_EXPORT)
+    assert rows_of(exported.agg(F.max("position"), F.max("period_position"))) == [(FACTS, 600)]
+    assert work.rows_shuffled() < 2.5 * FACTS
