@@ -66,7 +66,7 @@ def _update_mart(draft: Draft, batch: DataFrame, star: Star) -> None:
     draft.create(RECEIVED_FACTS, CUSTOMER_MART, REJECTED_ROWS)
     period = period_label("order_created_date").alias("report_period")
     months = draft.append(RECEIVED_FACTS, batch, rebalance=False)
-    received = star.with_facts(draft.read(RECEIVED_FACTS, months))
+    received = star.with_facts(draft.read(RECEIVED_FACTS, months)).without_stamps()
     with Scratch(draft.spark) as scratch:
         touched = scratch.materialize(batch.select("customer_id", period).distinct())
         due = KeySet.of(touched, scratch)

@@ -1,12 +1,19 @@
 """How many rows and bytes the jobs shuffle when no table is small enough to broadcast."""
 
 from datetime import datetime
+from functools import partial
 from hashlib import shake_128
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.marts.customer_mart import build_mart, refresh_mart, update_customer_details
+from starloom.marts.customer_mart import (
+    CUSTOMER_MART_LOG,
+    MART_WRITTEN,
+    build_mart,
+    refresh_mart,
+    update_customer_details,
+)
 from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.marts.export import REPORT_EXPORT, export_report
 from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
@@ -14,6 +21,7 @@ from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, SRC1_ORDERS
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.operators.merge import upsert
+from starloom.plans.drills import run_until
 from starloom.sources.records import read_extracts, stage_records
 from starloom.storage.scratch import Scratch
 from starloom.streaming.feeds import read_feed, run_stream
@@ -22,7 +30,7 @@ from starloom.warehouse.load import trial_warehouse
 from starloom.warehouse.merging import resolve_keys
 from starloom.warehouse.repair import repair_duplicates
 from starloom.warehouse.star import Star
-from tests.support import fact, frame, person, product, record, rows_of, write_tables
+from tests.support import LONG_AGO, fact, frame, person, product, record, rows_of, write_tables
 from tests.tasks import recording
 
 FACTS = 6000
@@ -212,3 +220,42 @@ def test_an_export_shuffles_its_rows_only_to_sort_them(spark, shop, store, recor
         exported = export_report(report, store).read(REPORT_EXPORT)
     assert rows_of(exported.agg(F.max("position"), F.max("period_position"))) == [(FACTS, 600)]
     assert work.rows_shuffled() < 2.5 * FACTS
+
+
+@pytest.mark.parametrize("max_bitmaps", [MAX_BITMAPS, 1])
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_key_set_marks_rows_as_a_join_would(spark, max_bitmaps, copies):
+    rows = frame(spark, "id bigint", [(None,), (-1,), (5,), (6,), (600,)])
+    keys = frame(spark, "id bigint", [(-1,), (600,), *[(5,)] * copies])
+    marked = KeySet.of(keys, Scratch(spark), max_bitmaps).marked(rows, "found")
+    expected = [(None, False), (-1, True), *[(5, True)] * copies, (6, False), (600, True)]
+    assert rows_of(marked) == expected
+
+
+def test_a_build_finds_the_craftsmen_without_shuffling_the_facts(spark, shop, store, recorded):
+    with recorded as work:
+        built = build_mart(Star.at(spark, shop), store, LONG_AGO)
+    assert built.read(CUSTOMER_MART).count() == FACTS
+    assert work.rows_shuffled() < 3.5 * FACTS
+
+
+def test_a_restarted_refresh_publishes_the_rows_it_had_written(spark, shop, store, recorded):
+    built = build_mart(Star.at(spark, shop), store)
+    job = partial(refresh_mart, half_restamped(Star.at(spark, shop)), store)
+    assert run_until(MART_WRITTEN, job)
+    with recorded as work:
+        refresh = job()
+    assert refresh.customers.count() == 300
+    assert refresh.after.contents.tables.keys() == built.contents.tables.keys()
+    assert rows_of(refresh.after.read(CUSTOMER_MART)) == rows_of(built.read(CUSTOMER_MART))
+    assert rows_of(refresh.after.read(CUSTOMER_MART_LOG)) == [(1, LONG_AGO), (2, LATER)]
+    assert work.rows_shuffled() < FACTS / 10
+
+
+def test_a_refresh_restarted_on_other_rows_computes_anew(spark, shop, store):
+    build_mart(Star.at(spark, shop), store)
+    star = half_restamped(Star.at(spark, shop))
+    assert run_until(MART_WRITTEN, partial(refresh_mart, star, store))
+    done = star.with_facts(star.facts.withColumn("order_status", F.lit("done")))
+    mart = refresh_mart(done, store).after.read(CUSTOMER_MART)
+    assert rows_of(mart.agg(F.sum("count_order_done"))) == [(FACTS / 2,)]
