@@ -19,12 +19,15 @@ from starloom.functions.dates import (
 from starloom.marts.changes import written_after
 from starloom.model import CUSTOMER, MEMBER_IDS
 from starloom.operators.combine import join_summary
+from starloom.operators.keysets import KeySet
 from starloom.operators.prefilter import likely_matches, with_likely_match
+from starloom.storage.scratch import Scratch
 from starloom.warehouse.star import (
     CRAFTSMAN_STAMP,
     CUSTOMER_STAMP,
     MEMBER_STAMPS,
     PRODUCT_STAMP,
+    STAMP_OF,
     Star,
 )
 
@@ -52,6 +55,25 @@ def changed_orders(star: Star, watermark: datetime, by_own_stamp: bool = False)
     return likely.orders().where(itself | (member_stamp() > since))
 
 
+def changed_facts(star: Star, watermark: datetime, scratch: Scratch) -> DataFrame:
+    """The ``changed_orders``, by the fact's own stamp too, without their members' fields.
+
+    Bitmaps tell which members exist and which changed. Ids that cannot be packed are joined.
+    """
+    since = timestamp_literal(watermark)
+    facts, flags = star.facts, [f"changed_{id_column}" for id_column in MEMBER_IDS]
+    for id_column, flag in zip(MEMBER_IDS, flags):
+        is_changed = (F.col(STAMP_OF[id_column]) > since).alias(flag)
+        members = star.members(id_column).select(id_column, is_changed).dropna(subset=id_column)
+        existing = KeySet.of(members.select(id_column), scratch)
+        if existing.bitmaps is None:
+            facts = facts.join(members, id_column)
+        else:
+            changed = KeySet.of(members.where(flag).select(id_column), scratch)
+            facts = changed.marked(existing.inside(facts), flag)
+    return facts.where(F.greatest(F.col("load_dttm") > since, *flags)).drop(*flags)
+
+
 def _likely_changed(star: Star, watermark: datetime, surely: Column) -> DataFrame:
     facts, flags = star.facts, [f"likely_{id_column}" for id_column in MEMBER_IDS]
     for id_column, flag in zip(MEMBER_IDS, flags):

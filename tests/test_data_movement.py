@@ -18,6 +18,7 @@ from starloom.marts.customer_report import CUSTOMER_MART, compute_report
 from starloom.marts.export import REPORT_EXPORT, export_report
 from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
+from starloom.marts.preview import preview_refresh
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, SRC1_ORDERS
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.operators.merge import upsert
@@ -259,3 +260,19 @@ def test_a_refresh_restarted_on_other_rows_computes_anew(spark, shop, store):
     done = star.with_facts(star.facts.withColumn("order_status", F.lit("done")))
     mart = refresh_mart(done, store).after.read(CUSTOMER_MART)
     assert rows_of(mart.agg(F.sum("count_order_done"))) == [(FACTS / 2,)]
+
+
+def one_customer_moved(star: Star) -> Star:
+    """The star with a space added to the address of customer 8."""
+    address = F.expr("concat(customer_address, if(customer_id = 8, ' ', ''))")
+    return star._replace(customers=star.customers.withColumn("customer_address", address))
+
+
+def test_a_preview_compares_texts_without_shuffling_mart_rows(spark, shop, store, recorded):
+    star = Star.at(spark, shop)
+    build_mart(star, store)
+    with recorded as work:
+        preview = preview_refresh(one_customer_moved(half_restamped(star)), store)
+    expected = [(n, 10, 0) if n == 8 else (n, 0, 10) for n in range(0, 600, 2)]
+    assert rows_of(preview, "customer_id", "rows_changed", "rows_same") == expected
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 3
