@@ -6,23 +6,38 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import created_month, period_label
 from starloom.functions.money import money_or_zero, total_money
 from starloom.functions.rows import all_filled, names_that_hold
-from starloom.marts.customer_report import CUSTOMER_MART, accepted_rows, compute_report
+from starloom.marts.customer_report import (
+    CUSTOMER_MART,
+    accepted_rows,
+    arrange_for_report,
+    compute_report,
+)
 from starloom.marts.preview import COMPARED, side_by_side
 from starloom.model import MONEY_TOTAL
+from starloom.operators.prefilter import likely_matches
+from starloom.storage.scratch import DENSE_CODEC, Scratch
 from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP, Star
 
 
 def mart_drift(stored: DataFrame, star: Star) -> DataFrame:
-    """The rows of a mart that are ``missing``, ``surplus`` or ``different`` next to a rebuild."""
+    """The rows of a mart that are ``missing``, ``surplus`` or ``different`` next to a rebuild.
+
+    Digests tell which rows disagree, and only those are shuffled to be compared column by column.
+    """
+    key, scratch = list(CUSTOMER_MART.natural_key), Scratch(stored.sparkSession)
+    report = compute_report(arrange_for_report(star.without_stamps(), scratch))
+    rebuilt = scratch.materialize(accepted_rows(report), DENSE_CODEC)
     old, new = F.col("before"), F.col("after")
+    disagreeing = side_by_side(stored, rebuilt, shown=()).where(~old.eqNullSafe(new))
+    drifted = scratch.materialize(disagreeing.select(*key))
     differing = names_that_hold({name: ~old[name].eqNullSafe(new[name]) for name in COMPARED})
     drift = F.when(old.isNull(), "missing").when(new.isNull(), "surplus").otherwise("different")
     money_gap = money_or_zero(new["customer_money"]) - money_or_zero(old["customer_money"])
     return (
-        side_by_side(stored, accepted_rows(compute_report(star)))
+        side_by_side(*(likely_matches(rows, drifted, key) for rows in (stored, rebuilt)))
         .where(~old.eqNullSafe(new))
         .select(
-            *CUSTOMER_MART.natural_key,
+            *key,
             drift.alias("drift"),
             F.when(drift == "different", differing).alias("columns_differing"),
             money_gap.cast(MONEY_TOTAL).alias("money_gap"),

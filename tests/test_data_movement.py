@@ -7,6 +7,7 @@ from hashlib import shake_128
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.audits.marts import mart_drift
 from starloom.marts.customer_mart import (
     CUSTOMER_MART_LOG,
     MART_WRITTEN,
@@ -276,3 +277,13 @@ def test_a_preview_compares_texts_without_shuffling_mart_rows(spark, shop, store
     expected = [(n, 10, 0) if n == 8 else (n, 0, 10) for n in range(0, 600, 2)]
     assert rows_of(preview, "customer_id", "rows_changed", "rows_same") == expected
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 3
+
+
+def test_an_audit_shuffles_only_the_mart_rows_that_drifted(spark, shop, store, recorded):
+    star = Star.at(spark, shop)
+    stored = build_mart(star, store).read(CUSTOMER_MART)
+    changed = one_customer_moved(star.with_facts(star.facts.where("order_id != 3")))
+    with recorded as work:
+        drift = rows_of(mart_drift(stored, changed), "customer_id", "drift", "columns_differing")
+    assert drift == [(3, "surplus", None), *[(8, "different", "customer_address")] * 10]
+    assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
