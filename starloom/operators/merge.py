@@ -73,30 +73,41 @@ def update_from(
 
 
 def effective_changes(
-    table: Table, stored: DataFrame, incoming: DataFrame, only_if: MatchRule | None = None
+    table: Table,
+    stored: DataFrame,
+    incoming: DataFrame,
+    only_if: MatchRule | None = None,
+    confirmed_id: str | None = None,
 ) -> DataFrame:
     """The ``incoming`` rows that would update a stored row, and those that are new: ``is_new``.
 
     ``incoming`` holds each key without a null at most once. Stored rows are first thinned out to
     the likely matches and made distinct, so neither a large table nor a hot key weighs on the join.
     ``stored`` should have no columns beyond those that ``only_if`` needs.
+
+    ``confirmed_id`` names a further column. Where an update applies to a single stored row, and
+    that row already has its values, the column holds the row's id.
     """
     key, values = list(table.natural_key), F.struct(*table.attributes)
-    keyed, is_new = all_filled(key), F.isnull("_stored")
+    keyed, is_new, single = all_filled(key), F.isnull("_stored"), F.count("*") == 1
     versions = (
-        likely_matches(stored.drop(table.id_column), incoming, key)
-        .distinct()
+        likely_matches(stored, incoming, key)
+        .groupBy(*stored.drop(table.id_column).columns)
+        .agg(F.when(single, F.min(table.id_column)).alias("_id"))
         .withColumn("_stored", values)
         .drop(*table.attributes)
     )
-    return (
+    same_id = F.when(F.col("_stored") == values, F.col("_id"))
+    keyless = incoming.where(~keyed).withColumn("is_new", F.lit(True))
+    changes = (
         incoming.where(keyed)
         .join(versions, key, "left")
         .where(is_new | only_if(F.col("_stored"), values) if only_if else F.lit(True))
-        .select(*incoming.columns, is_new.alias("is_new"))
-        .distinct()
-        .unionByName(incoming.where(~keyed).withColumn("is_new", F.lit(True)))
+        .groupBy(*incoming.columns, is_new.alias("is_new"))
+        .agg(F.when(single, F.min(same_id)).alias("_id"))
+        .unionByName(keyless, allowMissingColumns=True)
     )
+    return changes.withColumnRenamed("_id", confirmed_id) if confirmed_id else changes.drop("_id")
 
 
 def upsert(

@@ -19,7 +19,7 @@ from starloom.operators.prefilter import repeated_hashes, split_by_repeats
 from starloom.storage.locations import read_tables
 from starloom.storage.scratch import Scratch
 from starloom.storage.store import Draft
-from starloom.table import Table
+from starloom.table import Partitioning, Table
 
 Extracts = Mapping[Table, DataFrame]
 
@@ -141,11 +141,12 @@ def distinct_records(extracts: Extracts) -> DataFrame:
     return records_by_source(extracts).drop("source").distinct()
 
 
-def stage_records(draft: Draft, extracts: Extracts) -> DataFrame:
+def stage_records(draft: Draft, extracts: Extracts, by: Partitioning | None = None) -> DataFrame:
     """Replace the staging table with the distinct order records, and read them back.
 
     Equal records come from order rows with equal ids, dates and status. So only the records of such
-    rows are shuffled to be compared, and all others are written as they are.
+    rows are shuffled to be compared, and all others are written as they are, into the folders that
+    ``by`` names if it is given.
     """
     orders = union_all(extracts[table].select(*_OWN_COLUMNS) for table in ORDER_TABLES)
     unique, alike = dict(extracts), dict(extracts)
@@ -154,7 +155,7 @@ def stage_records(draft: Draft, extracts: Extracts) -> DataFrame:
         for table in ORDER_TABLES:
             unique[table], alike[table] = split_by_repeats(extracts[table], repeated, _OWN_COLUMNS)
         records = records_by_source(unique).drop("source").unionByName(distinct_records(alike))
-        draft.write(ORDER_RECORDS, records)
+        draft.write(replace(ORDER_RECORDS, partitioning=by), records, rebalance=False)
     return draft.read(ORDER_RECORDS)
 
 

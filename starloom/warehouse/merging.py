@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +20,7 @@ from starloom.model import (
     WAREHOUSE_TABLES,
 )
 from starloom.operators.combine import union_all
+from starloom.operators.keysets import KeySet
 from starloom.operators.merge import (
     MatchRule,
     conflicting_keys,
@@ -30,7 +30,6 @@ from starloom.operators.merge import (
 )
 from starloom.operators.numbering import with_position
 from starloom.operators.prefilter import repeated_hashes, split_by_repeats
-from starloom.session import run_together
 from starloom.storage.locations import Tables
 from starloom.storage.scratch import DENSE_CODEC, Scratch
 from starloom.storage.store import Draft, Snapshot
@@ -164,7 +163,7 @@ def merge_rows(
     """Upsert ``incoming`` into a warehouse table, by the load's own rule unless one is given.
 
     Only partitions in which a stored row is updated or restamped are rewritten. In all others, new
-    rows are added as new files.
+    rows are added as new files. Rows that are only restamped are found by id, without a shuffle.
     """
     only_if, is_update = only_if or load.overwrites, ~F.col("is_new")
     partitioned = draft.is_partitioned(table)
@@ -172,7 +171,7 @@ def merge_rows(
     with Scratch(draft.spark) as scratch:
         incoming = scratch.materialize(incoming, DENSE_CODEC)
         stored = draft.read(table, draft.partitions_for(table, incoming)).drop("load_dttm")
-        changes = effective_changes(table, stored, incoming, only_if)
+        changes = effective_changes(table, stored, incoming, only_if, "confirmed_id")
         changes = scratch.materialize(changes, DENSE_CODEC)
         touched = changes.groupBy(partition.cast("string")).agg(F.bool_or(is_update)).collect()
         if not touched:
@@ -180,19 +179,29 @@ def merge_rows(
         updated = [name for name, has_update in touched if has_update]
         rewritten = None if updated and not partitioned else updated
         stored, last_id = draft.read(table, rewritten), draft.last_id(table)
-        merged = upsert(table, stored, changes, last_id, load.marks(), only_if)
+        altering = changes.where(F.isnull("confirmed_id")).drop("confirmed_id")
+        merged = upsert(table, stored, altering, last_id, load.marks(), only_if)
+        if updated:
+            confirmed = changes.select(F.col("confirmed_id").alias(table.id_column)).dropna()
+            merged = _restamped(merged, KeySet.of(confirmed, scratch), load)
         draft.append(table, merged, replacing=rewritten, rebalance=not updated)
 
 
+def _restamped(rows: DataFrame, ids: KeySet, load: Load) -> DataFrame:
+    due, marks = F.col("_due"), load.marks()
+    restamped = {name: F.when(due, mark).otherwise(F.col(name)) for name, mark in marks.items()}
+    return ids.marked(rows, "_due").withColumns(restamped).drop("_due")
+
+
 def merge_dimension(draft: Draft, dimension: Table, records: DataFrame, load: Load) -> None:
     """Upsert the members that the order records name. Their source ids are discarded."""
     merge_rows(draft, dimension, winning_versions(records, dimension, load.rules), load)
 
 
 def merge_dimensions(draft: Draft, records: DataFrame, load: Load) -> None:
-    """Upsert all three dimensions, side by side."""
-    merge = partial(merge_dimension, draft, records=records, load=load)
-    run_together(draft.spark, (partial(merge, dimension) for dimension in DIMENSIONS.values()))
+    """Upsert all three dimensions, in turn, so that a lost executor sets back only one of them."""
+    for dimension in DIMENSIONS.values():
+        merge_dimension(draft, dimension, records, load)
 
 
 def resolve_keys(

@@ -20,16 +20,17 @@ from starloom.marts.export import REPORT_EXPORT, export_report
 from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.marts.preview import preview_refresh
-from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, SRC1_ORDERS
+from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, ORDER_RECORDS, SRC1_ORDERS
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.operators.merge import upsert
 from starloom.plans.drills import run_until
 from starloom.sources.records import read_extracts, stage_records
+from starloom.sources.screening import QUARANTINED_RECORDS
 from starloom.storage.scratch import Scratch
 from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.reports import customer_report_stream
-from starloom.warehouse.load import trial_warehouse
-from starloom.warehouse.merging import resolve_keys
+from starloom.warehouse.load import load_warehouse, trial_warehouse
+from starloom.warehouse.merging import Load, LoadRules, merge_rows, resolve_keys
 from starloom.warehouse.repair import repair_duplicates
 from starloom.warehouse.star import Star
 from tests.support import LONG_AGO, fact, frame, person, product, record, rows_of, write_tables
@@ -287,3 +288,27 @@ def test_an_audit_shuffles_only_the_mart_rows_that_drifted(spark, shop, store, r
         drift = rows_of(mart_drift(stored, changed), "customer_id", "drift", "columns_differing")
     assert drift == [(3, "surplus", None), *[(8, "different", "customer_address")] * 10]
     assert work.bytes_shuffled() < FACTS * TEXT_BYTES / 2
+
+
+def test_resent_rows_are_restamped_without_a_second_join(spark, shop, recorded):
+    draft = trial_warehouse(spark, shop).draft()
+    status = F.expr("if(order_id = 3, 'done', order_status)")
+    resent = draft.read(F_ORDER).where("order_id > 0").withColumn("order_status", status)
+    load = Load.begin(draft, LATER, shop, LoadRules())
+    with recorded as work:
+        merge_rows(draft, F_ORDER, resent.select(*F_ORDER.natural_key, *F_ORDER.attributes), load)
+    expected = [(n, "done" if n == 3 else "created", LATER, 1) for n in range(1, FACTS)]
+    merged = rows_of(draft.read(F_ORDER), "order_id", "order_status", "load_dttm", "load_id")
+    assert merged == [(0, "created", LONG_AGO, None), *expected]
+    assert work.rows_shuffled() < 4.5 * FACTS
+
+
+def test_a_screened_load_writes_each_valid_record_once(spark, store, tmp_path):
+    records = [record(1), record(2), record(3, order_status="lost")]
+    location = write_tables(tmp_path / "sources", {SRC1_ORDERS: records})
+    loaded = load_warehouse(spark, location, store.root, LATER, LoadRules(screen=True)).warehouse
+    quarantined = rows_of(loaded.read(QUARANTINED_RECORDS), "order_id", "reasons")
+    assert quarantined == [(3, "unknown_status")]
+    assert rows_of(loaded.read(ORDER_RECORDS), "order_id") == [(1,), (2,)]
+    written = spark.read.parquet(f"{store.root}/{ORDER_RECORDS.name}", recursiveFileLookup=True)
+    assert written.count() == len(records)
