@@ -16,7 +16,7 @@ from starloom.marts.measures import cut_to, summarize_months
 from starloom.model import BIGINT, MEMBER_IDS, MONEY, MONEY_TOTAL, TEXT
 from starloom.operators.keysets import KeySet
 from starloom.session import run_together
-from starloom.storage.scratch import Scratch
+from starloom.storage.scratch import DENSE_CODEC, Scratch
 from starloom.storage.store import Snapshot, TableStore
 from starloom.table import Table, column
 from starloom.warehouse.star import Star
@@ -75,8 +75,9 @@ def build_craftsman_mart(
     draft = store.draft()
     draft.drop(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
+    star = star.without_stamps() if watermark else star
     with Scratch(store.spark) as scratch:
-        report = scratch.materialize(compute_craftsman_report(star))
+        report = _stage_report(star, scratch)
         run_together(
             store.spark,
             [
@@ -104,8 +105,8 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
         if not periods:
             return draft.copy()
         due = KeySet.of(months, scratch)
-        due_orders = cut_to(star.in_months(periods), due, scratch)
-        report = scratch.materialize(compute_craftsman_report(due_orders))
+        due_orders = cut_to(star.in_months(periods).with_stamps_since(watermark), due, scratch)
+        report = _stage_report(due_orders, scratch)
         changed = confirmed_changes(star, report, watermark, "craftsman_id")
         if changed.isEmpty():
             return draft.copy()
@@ -115,3 +116,8 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
         draft.write(CRAFTSMAN_MART, mart, periods, rebalance=False)
         log_load(draft, CRAFTSMAN_MART_LOG, changed)
     return draft.publish()
+
+
+def _stage_report(star: Star, scratch: Scratch) -> DataFrame:
+    report = compute_craftsman_report(star.matched_to("customer_id", scratch))
+    return scratch.materialize(report, DENSE_CODEC)

@@ -8,6 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.audits.marts import mart_drift
+from starloom.marts.craftsman_mart import (
+    CRAFTSMAN_MART,
+    CRAFTSMAN_MART_LOG,
+    build_craftsman_mart,
+    refresh_craftsman_mart,
+)
 from starloom.marts.customer_mart import (
     CUSTOMER_MART_LOG,
     MART_WRITTEN,
@@ -312,3 +318,18 @@ def test_a_screened_load_writes_each_valid_record_once(spark, store, tmp_path):
     assert rows_of(loaded.read(ORDER_RECORDS), "order_id") == [(1,), (2,)]
     written = spark.read.parquet(f"{store.root}/{ORDER_RECORDS.name}", recursiveFileLookup=True)
     assert written.count() == len(records)
+
+
+def test_the_craftsman_mart_finds_buyers_without_shuffling_the_facts(spark, shop, store, recorded):
+    star = Star.at(spark, shop)
+    star = star._replace(customers=star.customers.where("customer_id != 7"))
+    with recorded as work:
+        built = build_craftsman_mart(star, store, LONG_AGO).read(CRAFTSMAN_MART)
+    assert rows_of(built.agg(F.sum("count_order"))) == [(FACTS - 10,)]
+    assert work.rows_shuffled() < 3.5 * FACTS
+
+    stamp = F.expr(f"if(customer_id = 8, TIMESTAMP_NTZ '{LATER}', customers_load_dttm)")
+    star = star._replace(customers=star.customers.withColumn("customers_load_dttm", stamp))
+    refreshed = refresh_craftsman_mart(star, store)
+    assert rows_of(refreshed.read(CRAFTSMAN_MART)) == rows_of(built)
+    assert rows_of(refreshed.read(CRAFTSMAN_MART_LOG)) == [(1, LONG_AGO), (2, LATER)]
