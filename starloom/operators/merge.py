@@ -74,7 +74,7 @@ def update_from(
 
 def effective_changes(
     table: Table,
-    stored: DataFrame,
+    stored: DataFrame | None,
     incoming: DataFrame,
     only_if: MatchRule | None = None,
     confirmed_id: str | None = None,
@@ -83,11 +83,14 @@ def effective_changes(
 
     ``incoming`` holds each key without a null at most once. Stored rows are first thinned out to
     the likely matches and made distinct, so neither a large table nor a hot key weighs on the join.
-    ``stored`` should have no columns beyond those that ``only_if`` needs.
+    ``stored`` should have no columns beyond those that ``only_if`` needs. With None, all are new.
 
     ``confirmed_id`` names a further column. Where an update applies to a single stored row, and
     that row already has its values, the column holds the row's id.
     """
+    if stored is None:
+        no_id = {confirmed_id: F.lit(None).cast("long")} if confirmed_id else {}
+        return incoming.withColumns({"is_new": F.lit(True)} | no_id)
     key, values = list(table.natural_key), F.struct(*table.attributes)
     keyed, is_new, single = all_filled(key), F.isnull("_stored"), F.count("*") == 1
     versions = (

@@ -170,9 +170,11 @@ def merge_rows(
     partition = F.expr(table.partitioning.expression) if partitioned else F.lit(None)
     with Scratch(draft.spark) as scratch:
         incoming = scratch.materialize(incoming, DENSE_CODEC)
-        stored = draft.read(table, draft.partitions_for(table, incoming)).drop("load_dttm")
+        named = draft.partitions_for(table, incoming)
+        stored = draft.read(table, named).drop("load_dttm") if draft.folders(table, named) else None
         changes = effective_changes(table, stored, incoming, only_if, "confirmed_id")
-        changes = scratch.materialize(changes, DENSE_CODEC)
+        if stored is not None:
+            changes = scratch.materialize(changes, DENSE_CODEC)
         touched = changes.groupBy(partition.cast("string")).agg(F.bool_or(is_update)).collect()
         if not touched:
             return

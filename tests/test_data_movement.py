@@ -333,3 +333,13 @@ def test_the_craftsman_mart_finds_buyers_without_shuffling_the_facts(spark, shop
     refreshed = refresh_craftsman_mart(star, store)
     assert rows_of(refreshed.read(CRAFTSMAN_MART)) == rows_of(built)
     assert rows_of(refreshed.read(CRAFTSMAN_MART_LOG)) == [(1, LONG_AGO), (2, LATER)]
+
+
+def test_rows_for_an_empty_table_are_shuffled_only_to_get_ids(spark, shop, store, recorded):
+    draft, fields = store.draft(), [*D_CUSTOMER.natural_key, *D_CUSTOMER.attributes]
+    draft.create(D_CUSTOMER)
+    incoming = Star.at(spark, shop).customers.select(*fields)
+    with recorded as work:
+        merge_rows(draft, D_CUSTOMER, incoming, Load.begin(draft, LATER, shop, LoadRules()))
+    assert rows_of(draft.publish().read(D_CUSTOMER), *fields) == rows_of(incoming)
+    assert work.rows_shuffled() < 1.1 * incoming.count()
