@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.bits import bit_of, bits_up_to, greatest_in, word_of
 from starloom.functions.rows import all_filled
 from starloom.operators.combine import union_all
 from starloom.table import Table
@@ -60,22 +61,34 @@ def _findings(table: Table, write: TableWrite) -> DataFrame:
     # One bit per required column keeps the rows that are shuffled for the id check narrow.
     bits = [F.isnull(name).cast("long") * (1 << bit) for bit, name in enumerate(table.required)]
     own_id = F.col(table.id_column) if table.id_column else F.lit(None).cast("long")
-    columns = row_id, nulls, copies, freed = "row_id", "nulls", "copies", "freed"
-    ids = write.written.select(own_id, sum(bits, F.lit(0)), F.lit(1), F.lit(False)).toDF(*columns)
+    columns = ("word", "written", "freed", "nulls", "copies")
+    word, written, freed, nulls, copies = map(F.col, columns)
+    place, bit, none = word_of(own_id), bit_of(own_id), F.lit(0).cast("long")
+    counted = F.isnotnull(own_id).cast("long")
+    ids = write.written.select(place, bit, none, sum(bits, none), counted).toDF(*columns)
     if table.id_column:
         if write.kept is not None:
-            ids = ids.union(write.replaced.select(own_id, F.lit(0), F.lit(0), F.lit(True)))
-        ids = ids.groupBy(row_id).agg(F.bit_or(nulls), F.sum(copies), F.max(freed)).toDF(*columns)
-    surplus = F.when(F.isnotnull(row_id) & (F.col(copies) > 1), F.col(copies) - 1)
+            ids = ids.union(write.replaced.select(place, none, bit, none, none))
+        merged = (*map(F.bit_or, (written, freed, nulls)), F.sum(copies))
+        ids = ids.groupBy(word).agg(*merged).toDF(*columns)
+    earlier = written.bitwiseAND(bits_up_to(word, write.last_id))
+    unexplained = earlier.bitwiseAND(F.bitwise_not(freed))
     return ids.agg(
         F.lit(table.name).alias("table_name"),
         F.zeroifnull(F.bit_or(nulls)).alias("null_columns"),
-        F.zeroifnull(F.sum(surplus)).alias("repeated_ids"),
-        F.count_if((F.col(row_id) <= write.last_id) & ~F.col(freed)).alias("unexplained_ids"),
-        F.zeroifnull(F.max(row_id)).alias("greatest_id"),
+        F.zeroifnull(F.sum(copies - F.bit_count(written))).alias("repeated_ids"),
+        F.zeroifnull(F.sum(F.bit_count(unexplained))).alias("unexplained_ids"),
+        F.zeroifnull(F.max(greatest_in(word, written.bitwiseOR(freed)))).alias("greatest_id"),
     )
 
 
+def distinct_ids(rows: DataFrame, id_column: str) -> Column:
+    """A scalar subquery: exactly how many different ids ``rows`` hold, not counting null."""
+    row_id = F.col(id_column)
+    words = rows.groupBy(word_of(row_id)).agg(F.bit_or(bit_of(row_id)).alias("bits"))
+    return words.agg(F.zeroifnull(F.sum(F.bit_count("bits")))).scalar()
+
+
 def key_statistics(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says how far ``key`` is from being a primary key of ``rows``."""
     filled, copies = all_filled(key), F.col("count")

@@ -12,6 +12,7 @@ from starloom.marts.customer_mart import build_mart, refresh_mart
 from starloom.marts.customer_report import CUSTOMER_MART, REPORT_COLUMNS
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, ORDER_FEED, WAREHOUSE_TABLES
 from starloom.operators.combine import union_all
+from starloom.operators.constraints import distinct_ids
 from starloom.plans.catch_up import catch_up
 from starloom.plans.drills import run_until
 from starloom.plans.nightly import run_nightly
@@ -81,7 +82,7 @@ def warehouse_load_restart(
             F.lit(table.name).alias("table_name"),
             before.read(table).agg(F.count("*")).scalar().alias("rows_before"),
             F.count("*").alias("rows_after"),
-            F.count_distinct(table.id_column).alias("distinct_ids"),
+            distinct_ids(after.read(table), table.id_column).alias("distinct_ids"),
             F.count_if(F.col("load_dttm") == timestamp_literal(stamp)).alias("rows_stamped"),
             F.count_if(~all_filled(table.natural_key)).alias("null_key_rows"),
         )

@@ -27,6 +27,12 @@ from starloom.marts.legacy_mart import LEGACY_MART, refresh_legacy_mart
 from starloom.marts.legacy_report import legacy_rows_of_new_customers
 from starloom.marts.preview import preview_refresh
 from starloom.model import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER, ORDER_RECORDS, SRC1_ORDERS
+from starloom.operators.constraints import (
+    ConstraintError,
+    TableWrite,
+    distinct_ids,
+    enforce_constraints,
+)
 from starloom.operators.keysets import MAX_BITMAPS, KeySet
 from starloom.operators.merge import upsert
 from starloom.plans.drills import run_until
@@ -35,6 +41,7 @@ from starloom.sources.screening import QUARANTINED_RECORDS
 from starloom.storage.scratch import Scratch
 from starloom.streaming.feeds import read_feed, run_stream
 from starloom.streaming.reports import customer_report_stream
+from starloom.table import Table
 from starloom.warehouse.load import load_warehouse, trial_warehouse
 from starloom.warehouse.merging import Load, LoadRules, merge_rows, resolve_keys
 from starloom.warehouse.repair import repair_duplicates
@@ -343,3 +350,22 @@ def test_rows_for_an_empty_table_are_shuffled_only_to_get_ids(spark, shop, store
         merge_rows(draft, D_CUSTOMER, incoming, Load.begin(draft, LATER, shop, LoadRules()))
     assert rows_of(draft.publish().read(D_CUSTOMER), *fields) == rows_of(incoming)
     assert work.rows_shuffled() < 1.1 * incoming.count()
+
+
+def test_ids_are_checked_without_shuffling_a_row_for_each(spark, shop, recorded):
+    with recorded as work:
+        adopted = trial_warehouse(spark, shop).snapshot()
+    assert adopted.last_id(F_ORDER) == FACTS - 1
+    assert work.rows_shuffled() < FACTS / 10
+
+
+@pytest.mark.parametrize("last", [-1, 63, 64, 2**63 - 1])
+def test_id_checks_are_exact_at_the_edges_of_a_word(spark, last):
+    table = Table("ids", F_ORDER.fields[:1], id_column="order_id")
+    ids = frame(spark, "order_id bigint", [(-(2**63),), (last - 1,), (last,)])
+    again, nothing = ids.where(F.col("order_id") == last), table.empty(spark)
+    assert enforce_constraints({table: TableWrite(ids, nothing, None, 0)}) == {table: last}
+    for written, kept in [(ids.union(again), None), (again, ids)]:
+        with pytest.raises(ConstraintError, match="has 1 repeats"):
+            enforce_constraints({table: TableWrite(written, nothing, kept, last)})
+    assert rows_of(spark.range(1).select(distinct_ids(ids.union(again), "order_id"))) == [(3,)]
