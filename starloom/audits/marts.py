@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import created_month, period_label
+from starloom.functions.dates import period_label
 from starloom.functions.money import money_or_zero, total_money
-from starloom.functions.rows import all_filled, names_that_hold
+from starloom.functions.rows import names_that_hold
 from starloom.marts.customer_report import (
     CUSTOMER_MART,
     accepted_rows,
@@ -14,9 +14,10 @@ from starloom.marts.customer_report import (
 )
 from starloom.marts.preview import COMPARED, side_by_side
 from starloom.model import MONEY_TOTAL
-from starloom.operators.prefilter import likely_matches
+from starloom.operators.keysets import KeySet
+from starloom.operators.prefilter import certain_misses, likely_matches
 from starloom.storage.scratch import DENSE_CODEC, Scratch
-from starloom.warehouse.star import CRAFTSMAN_STAMP, CUSTOMER_STAMP, PRODUCT_STAMP, Star
+from starloom.warehouse.star import PRODUCT_STAMP, STAMP_OF, Star
 
 
 def mart_drift(stored: DataFrame, star: Star) -> DataFrame:
@@ -77,25 +78,47 @@ def report_coverage(star: Star, mart: DataFrame) -> DataFrame:
 
     An order is left out if it has a ``missing_member`` or if its report row was ``rejected``. The
     ``reported`` totals equal the mart's, and all three add up to the fact table's.
+
+    Facts are judged where they are read, and only their counts per product are shuffled.
     """
+    scratch = Scratch(mart.sparkSession)
+    facts = star.facts.withColumn("report_period", period_label("order_created_date"))
+    doubtful = scratch.materialize(_months_not_listed_once(facts, mart))
+    for id_column in ("craftsman_id", "customer_id"):
+        members = star.members(id_column).dropna(subset=[id_column, STAMP_OF[id_column]])
+        facts = KeySet.of(members.select(id_column), scratch).marked(facts, f"has_{id_column}")
+
     key = list(CUSTOMER_MART.natural_key)
+    looked_up = (
+        likely_matches(facts, doubtful, key)
+        .join(likely_matches(mart.select("id", *key), doubtful, key), key, "left")
+        .select(*facts.columns, F.isnotnull("id").alias("listed"))
+    )
+    listed = certain_misses(facts, doubtful, key).withColumn("listed", F.lit(True))
+    joins = (F.col("has_craftsman_id") & F.col("has_customer_id")).alias("joins")
     fate = (
-        F.when(~F.col("joins") | F.isnull(CUSTOMER_STAMP), "missing_member")
-        .when(F.isnull("id"), "rejected")
+        F.when(~F.col("joins") | F.isnull(PRODUCT_STAMP), "missing_member")
+        .when(~F.col("listed"), "rejected")
         .otherwise("reported")
     )
+    money = total_money(F.col("product_price") * F.col("count"))
     return (
-        star.facts.join(star.craftsmen, "craftsman_id", "left")
+        looked_up.unionByName(listed)
+        .groupBy("product_id", "report_period", joins, "listed")
+        .count()
         .join(star.products, "product_id", "left")
-        .groupBy(
-            "customer_id",
-            created_month().alias("month"),
-            all_filled([CRAFTSMAN_STAMP, PRODUCT_STAMP]).alias("joins"),
-        )
-        .agg(F.count("*").alias("orders"), F.sum("product_price").alias("money"))
-        .withColumn("report_period", period_label("month"))
-        .join(star.customers, "customer_id", "left")
-        .join(mart.select("id", *key), key, "left")
         .groupBy("report_period", fate.alias("fate"))
-        .agg(F.sum("orders").alias("count_order"), total_money("money").alias("order_money"))
+        .agg(F.sum("count").alias("count_order"), money.alias("order_money"))
+    )
+
+
+def _months_not_listed_once(facts: DataFrame, mart: DataFrame) -> DataFrame:
+    key = list(CUSTOMER_MART.natural_key)
+    return (
+        facts.select(*key, F.lit(0).alias("listed"))
+        .union(mart.select(*key, F.lit(1)))
+        .groupBy(*key)
+        .agg(F.sum("listed").alias("listed"))
+        .where(F.col("listed") != 1)
+        .select(*key)
     )

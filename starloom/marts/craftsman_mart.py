@@ -12,7 +12,7 @@ from starloom.functions.money import craftsman_payout, rounded_to
 from starloom.marts.changes import confirmed_changes, touched_orders
 from starloom.marts.customer_report import BY_PERIOD
 from starloom.marts.load_log import load_log_of, log_load, read_watermark
-from starloom.marts.measures import cut_to, summarize_months
+from starloom.marts.measures import cut_to, summarize_months, with_stamps_to_log
 from starloom.model import BIGINT, MEMBER_IDS, MONEY, MONEY_TOTAL, TEXT
 from starloom.operators.keysets import KeySet
 from starloom.session import run_together
@@ -54,10 +54,9 @@ def compute_craftsman_report(star: Star) -> DataFrame:
 
     ``last_written`` is the latest stamp among a row's facts and their members.
     """
-    dated = star.with_facts(star.facts.where(F.isnotnull("order_created_date")))
     types = CRAFTSMAN_MART.schema
     return (
-        summarize_months(dated, "craftsman_id", "customer_id")
+        summarize_months(_dated(star), "craftsman_id", "customer_id")
         .withColumnRenamed("partners", "count_customer")
         .withColumn("craftsman_money", craftsman_payout(F.col("turnover")))
         .withColumns({name: rounded_to(F.col(name), types[name].dataType) for name in _ROUNDED})
@@ -75,7 +74,7 @@ def build_craftsman_mart(
     draft = store.draft()
     draft.drop(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
     draft.create(CRAFTSMAN_MART, CRAFTSMAN_MART_LOG)
-    star = star.without_stamps() if watermark else star
+    star = with_stamps_to_log(_dated(star), watermark)
     with Scratch(store.spark) as scratch:
         report = _stage_report(star, scratch)
         run_together(
@@ -118,6 +117,10 @@ def refresh_craftsman_mart(star: Star, store: TableStore) -> Snapshot:
     return draft.publish()
 
 
+def _dated(star: Star) -> Star:
+    return star.with_facts(star.facts.where(F.isnotnull("order_created_date")))
+
+
 def _stage_report(star: Star, scratch: Scratch) -> DataFrame:
     report = compute_craftsman_report(star.matched_to("customer_id", scratch))
     return scratch.materialize(report, DENSE_CODEC)

@@ -7,7 +7,7 @@ from hashlib import shake_128
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.audits.marts import mart_drift
+from starloom.audits.marts import mart_drift, report_coverage
 from starloom.marts.craftsman_mart import (
     CRAFTSMAN_MART,
     CRAFTSMAN_MART_LOG,
@@ -369,3 +369,25 @@ def test_id_checks_are_exact_at_the_edges_of_a_word(spark, last):
         with pytest.raises(ConstraintError, match="has 1 repeats"):
             enforce_constraints({table: TableWrite(written, nothing, kept, last)})
     assert rows_of(spark.range(1).select(distinct_ids(ids.union(again), "order_id"))) == [(3,)]
+
+
+def test_coverage_shuffles_no_fact_to_its_members(spark, shop, store, recorded):
+    star = Star.at(spark, shop)
+    star = star._replace(customers=star.customers.where("customer_id != 7"))
+    mart = build_mart(star, store).read(CUSTOMER_MART).where("customer_id != 8")
+    with recorded as work:
+        totals = rows_of(report_coverage(star, mart), "fate", "count_order", "order_money")
+    each_month = [("missing_member", 1, 10), ("rejected", 1, 10), ("reported", 598, 5980)]
+    assert totals == sorted(each_month * 10)
+    assert work.rows_shuffled() < 4.5 * FACTS
+
+
+@pytest.mark.parametrize("orphans", [1, 100])
+def test_a_build_logs_no_stamp_of_a_fact_that_lacks_a_member(spark, shop, store, orphans):
+    star, orphaned = Star.at(spark, shop), f"order_id < {orphans}"
+    changes = {
+        "product_id": F.expr(f"if({orphaned}, -1, product_id)"),
+        "load_dttm": F.expr(f"if({orphaned}, TIMESTAMP_NTZ '{LATER}', load_dttm)"),
+    }
+    built = build_mart(star.with_facts(star.facts.withColumns(changes)), store)
+    assert rows_of(built.read(CUSTOMER_MART_LOG)) == [(1, LONG_AGO)]
